@@ -29,33 +29,45 @@ def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(f"count > {max_group_rows(rows.sparkSession)}")
 
 
-def _hottest_keys(rows: DataFrame, key: str) -> Snapshot:
-    """A bounded list, in column ``_hot``, of the most crowded values of the expression ``key``."""
-    crowded = _crowded_keys(rows.selectExpr(f"{key} AS _hot"), ["_hot"])
+def _hottest_keys(rows: DataFrame, keys: Sequence[str]) -> Snapshot:
+    """The hashes, in column ``_hot``, of a bounded number of the most crowded keys, null included."""
+    crowded = _crowded_keys(rows.selectExpr(f"xxhash64({', '.join(keys)}) AS _hot"), ["_hot"])
     return snapshot(crowded.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select("_hot"))
 
 
+def _join_hot(rows: DataFrame, hot: Snapshot, keys: Sequence[str], how: str) -> DataFrame:
+    return rows.join(F.broadcast(hot.frame), F.expr(f"xxhash64({', '.join(keys)}) = _hot"), how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Snapshot) -> DataFrame:
+    """Spread each hot key's rows over many tasks, each with a copy of that key's table entries."""
+
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        return derive(_join_hot(frame, hot, keys, "left"), _salt=salt).drop("_hot")
+
+    copies = salted(table, f"explode(sequence(0, IF(_hot IS NULL, 0, {_SALTS - 1})))")
+    spread = salted(rows, f"IF(_hot IS NULL, 0, pmod(hash(*), {_SALTS}))")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_join(rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed ``rows`` to a table: inner, left, left semi or left anti.
 
     A table that fits is broadcast. Otherwise only its entries for the hottest keys are, so the
-    rows of those keys stay where they lie and the rest goes through an even shuffle.
+    rows of those keys stay where they lie and the rest goes through an even shuffle. If even
+    those entries do not fit, the hot keys are salted.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), keys, how)
-    key = f"xxhash64({', '.join(keys)})"
-    hot = _hottest_keys(rows, key)
+    hot = _hottest_keys(rows, keys)
     if not hot.rows:
         return rows.join(table.frame, keys, how)
-
-    def part(frame: DataFrame, side: str) -> DataFrame:
-        return frame.join(F.broadcast(hot.frame), F.expr(f"{key} = _hot"), side)
-
-    entries = snapshot(part(table.frame, "left_semi"))
-    hot_table = F.broadcast(entries.frame) if fits_broadcast(entries) else entries.frame
-    in_place = part(rows, "left_semi").join(hot_table, keys, how)
-    return part(rows, "left_anti").join(table.frame, keys, how).unionByName(in_place)
+    entries = snapshot(_join_hot(table.frame, hot, keys, "left_semi"))
+    if not fits_broadcast(entries):
+        return _salted_join(rows, table.frame, keys, how, hot)
+    in_place = _join_hot(rows, hot, keys, "left_semi").join(F.broadcast(entries.frame), keys, how)
+    return _join_hot(rows, hot, keys, "left_anti").join(table.frame, keys, how).unionByName(in_place)
 
 
 def stream_lookup_join(
@@ -66,19 +78,9 @@ def stream_lookup_join(
     Hot keys are salted rather than split off, because a restarted query must read its source
     as many times as before, however the table has grown.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return stream.join(F.broadcast(table.frame), keys, how)
-    key = f"xxhash64({', '.join(keys)})"
-    hot = _hottest_keys(landed(), key)
-
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
-        marked = frame.join(F.broadcast(hot.frame), F.expr(f"{key} = _hot"), "left")
-        return derive(marked, _salt=salt).drop("_hot")
-
-    copies = salted(table.frame, f"explode(sequence(0, IF(_hot IS NULL, 0, {_SALTS - 1})))")
-    spread = salted(stream, f"IF(_hot IS NULL, 0, pmod(hash(*), {_SALTS}))")
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return stream.join(F.broadcast(table.frame), list(keys), how)
+    return _salted_join(stream, table.frame, keys, how, _hottest_keys(landed(), keys))
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,8 @@ _RECOMMENDED = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Spark 4.1 can plan a join on a union's partitioning and then fail to deliver it.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Readings compress to about six bytes a row, so even small files are worth splitting.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,3 +47,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same &= pc.equal(ours, theirs).fill_null(True).to_numpy()
         wrong = np.flatnonzero(~same)[:3]
         assert same.all(), f"{field.name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+
+
+def within_rank_error(estimate: float, values, probability: float, error: float) -> bool:
+    """Whether an estimated quantile lies among the values whose rank is off by at most ``error``."""
+    ordered, size = np.sort(values), len(values)
+    ranks = np.clip([np.floor((probability - error) * size), np.ceil((probability + error) * size) + 1], 1, size)
+    low, high = ordered[ranks.astype(int) - 1]
+    return bool(low <= estimate <= high)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
