@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.config import CLEANING_PRESETS, INGEST_PRESETS, CleaningPreset
 from airshed.jobs import exports, merges
 from airshed.jobs.end_to_end import run_end_to_end
-from airshed.jobs.ingest import run_ingest
+from airshed.jobs.ingest import import_responses, run_ingest
 from airshed.jobs.preprocess import run_preprocess
 from airshed.queries import catalog
 from airshed.session import build_session
@@ -48,6 +48,11 @@ def _show_report(report: DataFrame) -> None:
     _show(report.orderBy("stage", "metric", "item"))
 
 
+def _pack(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Pack API responses saved as single files into page tables."""
+    import_responses(spark, options.source, options.target)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn stored API pages into the raw tables."""
     raw = run_ingest(spark, options.source, options.target, INGEST_PRESETS[options.download], options.station_limit)
@@ -124,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--keep-outliers", action="store_true", help="skip the outlier step")
         return sub
 
-    for action in (_ingest, _preprocess, _run, _quarantine):
+    for action in (_pack, _ingest, _preprocess, _run, _quarantine):
         command(action)
     command(_convert).add_argument("--sort", action="store_true", help="order by country, station and date")
     command(_merge, ("table", list(_MERGES)))

@@ -60,6 +60,7 @@ EUROPE_BOX = BoundingBox(south=34.0, north=72.0, west=-25.0, east=45.0)
 STUDY_PERIOD = Period(date(2022, 1, 1), date(2025, 12, 31))
 
 DEFAULT_UNIT = "µg/m³"
+LOCATIONS_PER_PAGE = 100
 DAYS_PER_PAGE = 1000
 STATIONS_PER_COUNTRY = 50
 
@@ -108,6 +109,7 @@ class CleaningPreset:
         normalize_names: Repair case and padding of pollutant names before testing them.
         iqr_multiplier: Width of the outlier fences, in interquartile ranges.
         drop_outliers: Remove readings outside the fences.
+        quartile_accuracy: Sketch the fences' quartiles with this accuracy; ``None`` is exact.
         flag_exceedances: Add ``above_who``, and the monthly ``max`` and ``pct_above_who``.
         min_profile_pollutants: Means that a simple profile needs to be kept.
         cap_quantile: Profile features are lowered to this quantile of their column.
@@ -121,6 +123,7 @@ class CleaningPreset:
     normalize_names: bool = True
     iqr_multiplier: float = 3.0
     drop_outliers: bool = True
+    quartile_accuracy: int | None = None
     flag_exceedances: bool = True
     min_profile_pollutants: int = 2
     cap_quantile: float = 0.995

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from airshed.plans.profiles import raw_profiles
 from airshed.plans.reports import ingest_report
 from airshed.schemas import STATION_COLUMNS
 from airshed.session import concurrently, once
+from airshed.sources import responses
 from airshed.sources.folder import DataFolder
 from airshed.sources.ordered import in_total_order
 from airshed.sources.output import OutputFolder
@@ -96,6 +98,18 @@ def run_ingest(
     return RawTables(stations, readings, profiles, bad_pages, report)
 
 
+def import_responses(spark: SparkSession, source: str, target: str) -> None:
+    """Pack a folder of saved response files, and its ``country_config``, into the tables that ingest reads."""
+    tables = {
+        "country_config": lambda: DataFolder(spark, source).table("country_config"),
+        "api_countries": lambda: responses.read_countries(spark, source),
+        "location_pages": lambda: responses.read_location_pages(spark, source).hint("rebalance"),
+        "day_pages": lambda: responses.read_day_pages(spark, source).hint("rebalance"),
+    }
+    output = OutputFolder(spark, target)
+    concurrently(spark, *(partial(output.parquet, name, build) for name, build in tables.items()))
+
+
 def validate_pages(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Label every stored attempt, and overwrite ``quarantine_pages`` with the failed and corrupt ones."""
     tables, kinds = DataFolder(spark, source), (LOCATIONS, DAYS)

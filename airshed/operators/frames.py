@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.numbers import nan_to_null
-from airshed.functions.sql import rows_from
+from airshed.functions.sql import named, rows_from
 
 # Up to this limit Spark trims every group before the shuffle on its own.
 _NATIVE_TOP_LIMIT = 1000
@@ -35,6 +35,15 @@ def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", rows_from([expressions]))
 
 
+def gather(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for aggregates that build lists or sketches.
+
+    Spark sorts the input of those by key. A leading hash settles most comparisons at once.
+    """
+    hashed = rows.groupBy(*named(_hash=f"xxhash64({', '.join(keys)})"), *keys)
+    return hashed.agg(*named(**aggregates)).drop("_hash")
+
+
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     return derive(rows, **{name: nan_to_null(f"`{name}`") for name, kind in rows.dtypes if kind in ("double", "float")})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.sql import literal, named
 from airshed.operators.frames import derive, union_all
-from airshed.operators.quantiles import aggregate_with_quantiles
+from airshed.operators.quantiles import select_quantiles
 from airshed.operators.skew import Split, lookup_join
 from airshed.sources.scratch import snapshot, stage
 
@@ -34,32 +34,33 @@ def _fences_from_quartiles(rows: DataFrame, multiplier: float) -> DataFrame:
     return derive(rows, low_fence=f"q1 - {reach}", high_fence=f"q3 + {reach}")
 
 
-def with_fences(rows: Split, keys: Sequence[str], multiplier: float) -> Split:
-    """Add the exact ``q1``, ``q3``, ``low_fence`` and ``high_fence`` of each row's group.
+def with_fences(rows: Split, keys: Sequence[str], multiplier: float, accuracy: int | None = None) -> Split:
+    """Add the ``q1``, ``q3``, ``low_fence`` and ``high_fence`` of each row's group.
 
     The rows need a ``value`` column, and ``keys`` must include the key they were split by.
-    Ordinary groups take a single shuffle; the rows of crowded groups take none.
+    Ordinary groups take a single shuffle; the rows of crowded groups take none. Quartiles are
+    exact, or with an ``accuracy`` sketched in one pass to within ``1 / accuracy`` of the true rank.
     """
+    both = "percentile(value, array(0.25, 0.75))"
+    if accuracy:
+        both = f"percentile_approx(value, array(0.25, 0.75), {accuracy})"
+
+    def unpacked(part: DataFrame) -> DataFrame:
+        return derive(part, q1="_both[0]", q3="_both[1]").drop("_both")
 
     def by_window(part: DataFrame) -> DataFrame:
-        both = derive(part, _q=f"percentile(value, array(0.25, 0.75)) OVER (PARTITION BY {', '.join(keys)})")
-        return derive(both, q1="_q[0]", q3="_q[1]").drop("_q")
+        return unpacked(derive(part, _both=f"{both} OVER (PARTITION BY {', '.join(keys)})"))
 
     def by_lookup(part: DataFrame) -> DataFrame:
-        quartiles = aggregate_with_quantiles(stage(part.select(*keys, "value")), keys, "value", _QUARTILES)
+        if accuracy:
+            quartiles = unpacked(part.groupBy(*keys).agg(*named(_both=both)))
+        else:
+            quartiles = select_quantiles(part, keys, "value", _QUARTILES)
         return lookup_join(part, snapshot(quartiles), keys)
 
     return rows.map(by_window, by_lookup).map(lambda part: _fences_from_quartiles(part, multiplier))
 
 
-def approximate_fences(rows: DataFrame, keys: Sequence[str], multiplier: float, accuracy: int = 2000) -> DataFrame:
-    """Per group: ``readings``, and fences from quartiles within ``1 / accuracy`` of the true rank."""
-    sketched = rows.groupBy(*keys).agg(
-        *named(readings="count(*)", _q=f"percentile_approx(value, array(0.25, 0.75), {accuracy})")
-    )
-    return _fences_from_quartiles(derive(sketched, q1="_q[0]", q3="_q[1]").drop("_q"), multiplier)
-
-
 def trim_until_stable(rows: Split, keys: Sequence[str], multiplier: float) -> DataFrame:
     """Repeat the fence test on each group's survivors until it removes nothing.
 
@@ -93,12 +94,13 @@ def _trim_in_tasks(rows: DataFrame, keys: Sequence[str], multiplier: float) -> D
 def _trim_in_passes(rows: DataFrame, keys: Sequence[str], multiplier: float) -> DataFrame:
     """Trim groups too large for a task. The survivors are always a range, so only ranges change."""
     values = stage(rows.select(*keys, "value"))
-    described = {"size": "count(*)", "mean": "avg(value)", "least": "min(value)", "greatest": "max(value)"}
+    described = named(size="count(*)", mean="avg(value)", least="min(value)", greatest="max(value)")
     unstable = "least < low_fence OR greatest > high_fence"
     survivors, history = values, []
     for number in count():
-        quartiles = aggregate_with_quantiles(survivors, keys, "value", _QUARTILES, described)
-        state = snapshot(_fences_from_quartiles(quartiles, multiplier), unstable=f"count_if({unstable})")
+        fences = _fences_from_quartiles(select_quantiles(survivors, keys, "value", _QUARTILES), multiplier)
+        groups = survivors.groupBy(*keys).agg(*described).join(fences, list(keys))
+        state = snapshot(groups, unstable=f"count_if({unstable})")
         history.append(derive(state.frame, number=str(number)))
         if not state.measured["unstable"]:
             break

@@ -76,6 +76,10 @@ def _nearby_pairs(cubes: DataFrame) -> DataFrame:
     return derive(pairs, a="one.first.id", b="other.first.id").where("a < b")
 
 
+def _unsettled_cubes(judged: DataFrame) -> DataFrame:
+    return judged.where("NOT linked").selectExpr("explode(array(one_parent, other_parent)) AS cube")
+
+
 def _linked_cubes(placed: DataFrame, cubes: DataFrame) -> DataFrame:
     """Edges between the top-level cubes, named by their first ids, that hold two points in reach."""
     gap = " + ".join(f"pow(greatest(0, one.min_{a} - other.max_{a}, other.min_{a} - one.max_{a}), 2)" for a in _AXES)
@@ -88,7 +92,8 @@ def _linked_cubes(placed: DataFrame, cubes: DataFrame) -> DataFrame:
         links.append(judged.frame.where("linked").select("a", "b"))
         if not judged.measured["unsettled"]:
             break
-        finer = _cubes(placed, level)
+        involved = judged.subset(_unsettled_cubes)
+        finer = _cubes(lookup_join(derive(placed, cube=_cube(level - 1)), involved, ["cube"], "left_semi"), level)
         pairs = judged.frame.join(links[-1], ["a", "b"], "left_anti")
         for side in ("one", "other"):
             pairs = pairs.join(finer.selectExpr(f"parent AS {side}_parent", f"struct(*) AS {side}"), f"{side}_parent")

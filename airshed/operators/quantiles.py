@@ -3,7 +3,7 @@
 Spark's ``percentile`` holds a whole group in one task. Here only groups of a checked size are
 sorted that way. In a larger group the wanted rank is closed in on: each pass counts the values
 per slice of the current range and keeps the one slice that holds the rank. Only counts are
-shuffled, and a trillion values take about four passes.
+shuffled. Tens of millions of values take two passes, and a trillion about four.
 """
 
 from __future__ import annotations
@@ -14,12 +14,20 @@ from pyspark.sql import DataFrame
 
 from airshed.functions.numbers import interpolate, quantile_of, value_where
 from airshed.functions.sql import literal, named, rows_from
-from airshed.operators.frames import derive, union_all
+from airshed.operators.frames import derive, gather, union_all
 from airshed.operators.skew import lookup_join
 from airshed.session import max_group_rows
 from airshed.sources.scratch import Snapshot, snapshot, stage
 
 _SLICES = 4096
+# Before any range is known, each slice is under 1% wider than the last. That suits values of any
+# scale, and the offset keeps the logarithm of every double positive.
+_FIRST_SLICE = "IF(_value = 0, 0, signum(_value) * rint(128 * (ln(abs(_value)) + 750)))"
+
+
+def _group_of(keys: Sequence[str]) -> str:
+    """The keys as one struct, so that a null key joins like any other."""
+    return f"struct({', '.join(keys)})"
 
 
 def aggregate_with_quantiles(
@@ -44,76 +52,84 @@ def aggregate_with_quantiles(
     limit = max_group_rows(rows.sparkSession)
 
     def by_sorting(small: DataFrame) -> DataFrame:
-        gathered = small.groupBy(*keys).agg(*named(**aggregates, _sorted=f"sort_array(collect_list({value}))"))
+        gathered = gather(small, keys, **aggregates, _sorted=f"sort_array(collect_list({value}))")
         return derive(gathered, **{name: quantile_of("_sorted", p) for name, p in quantiles.items()}).drop("_sorted")
 
     if group_bound is not None and group_bound <= limit:
         return by_sorting(rows)
-
-    group = f"struct({', '.join(keys)})"
-    extents = named(**aggregates, _size=f"count({value})", _low=f"min({value})", _high=f"max({value})")
-    large = rows.groupBy(*keys).agg(*extents).where(f"_size > {limit}")
-    large = snapshot(derive(large, _group=group, _id="monotonically_increasing_id()"))
+    large = rows.groupBy(*keys).agg(*named(**aggregates, _size=f"count({value})")).where(f"_size > {limit}")
+    large = snapshot(large.selectExpr(f"{_group_of(keys)} AS _group", *aggregates))
     if not large.rows:
         return by_sorting(rows)
 
-    keyed = derive(rows, _group=group)
-    small = lookup_join(keyed, large.subset(lambda frame: frame.select("_group")), ["_group"], "left_anti")
-    selected = _select(keyed.selectExpr("_group", f"{value} AS _value"), large, quantiles)
-    return by_sorting(small).unionByName(large.frame.join(selected, "_id").select(*keys, *aggregates, *quantiles))
-
-
-def _select(values: DataFrame, groups: Snapshot, quantiles: Mapping[str, float]) -> DataFrame:
-    """Close in on each quantile of each group; returns ``_id`` and one column per quantile."""
-    limit = max_group_rows(values.sparkSession)
-    bracket = ["_group", "_id", "_low", "_high", "_size"]
-    positions = [
-        {"_name": literal(name), "_position": f"{literal(float(p))} * (_size - 1)"} for name, p in quantiles.items()
-    ]
-    targets = groups.frame.selectExpr(*bracket, rows_from(positions))
-    brackets = groups.subset(lambda frame: frame.select(*bracket))
-    answers, worth_staging = [], False
-    while True:
-        inside = lookup_join(values, brackets, ["_group"]).where("_value BETWEEN _low AND _high")
-        if worth_staging:
+    keyed = derive(rows, _group=_group_of(keys))
+    selected = select_quantiles(lookup_join(keyed, large, ["_group"], "left_semi"), keys, value, quantiles)
+    described = derive(selected, _group=_group_of(keys)).join(large.frame, "_group").drop("_group")
+    return by_sorting(lookup_join(keyed, large, ["_group"], "left_anti")).unionByName(described)
+
+
+def select_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """The ``quantiles`` of each group that has values, by closing in on them. Best for few, large groups."""
+    limit = max_group_rows(rows.sparkSession)
+    values = rows.selectExpr(f"{_group_of(keys)} AS _group", f"{value} AS _value").where("_value IS NOT NULL")
+    positions = (
+        {"name": literal(name), "position": f"{literal(float(p))} * (total - 1)"} for name, p in quantiles.items()
+    )
+    step = _holding_slices(_count_slices(values, ["_group"], _FIRST_SLICE).selectExpr("*", rows_from(positions)))
+    steps = [step.frame]
+
+    # A range with few enough values gets a slice for each, which settles its quantile.
+    finer_slice = f"""CASE WHEN size <= {limit} THEN _value
+                           WHEN _value = least THEN -1
+                           WHEN _value = greatest THEN {_SLICES + 1}
+                           ELSE floor((_value - least) / (greatest - least) * {_SLICES}) END"""
+    while step.measured["largest_open"]:
+        ranges = step.subset(lambda frame: frame.where("answer IS NULL"))
+        inside = lookup_join(values, ranges, [name for name in ("_group", "name") if name in values.columns])
+        inside = inside.where("_value BETWEEN least AND greatest")
+        if step.measured["largest_open"] > limit:
+            # More passes will follow, and they need only the few values that are still in range.
             inside = stage(inside)
-            values = inside.select("_group", "_value")
-        step = snapshot(_narrow(inside, targets, limit), largest="max(IF(_answer IS NULL, _size, 0))")
-        answers.append(step.frame.where("_answer IS NOT NULL"))
-        if not step.measured["largest"]:
-            break
-        targets = step.frame.where("_answer IS NULL")
-        brackets = step.subset(lambda frame: frame.where("_answer IS NULL").select(*bracket).distinct())
-        worth_staging = step.measured["largest"] > limit
-    columns = {name: value_where("_answer", f"_name = {literal(name)}") for name in quantiles}
-    return union_all(answers).groupBy("_id").agg(*named(**columns))
-
-
-def _narrow(inside: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
-    """Move each target to the slice of its bracket that holds it, and answer it where possible.
-
-    A bracket of at most ``limit`` values gets a slice per distinct value. A target is answered
-    when its slice is constant or when it sits on the slice's last value.
-    """
-    slice_of = f"""CASE WHEN _size <= {limit} THEN _value
-                        WHEN _value = _low THEN -1
-                        WHEN _value = _high THEN {_SLICES + 1}
-                        ELSE floor((_value - _low) / (_high - _low) * {_SLICES}) END"""
-    slices = inside.groupBy("_id", "_low", *named(slice=slice_of)).agg(
+            values = inside.select("_group", "name", "_value")
+        step = _holding_slices(_count_slices(inside, ["_group", "name", "position"], finer_slice))
+        steps.append(step.frame)
+
+    answers = {name: value_where("answer", f"name = {literal(name)}") for name in quantiles}
+    return union_all(steps).groupBy("_group").agg(*named(**answers)).select("_group.*", *quantiles)
+
+
+def _count_slices(values: DataFrame, ranges: Sequence[str], slice_of: str) -> DataFrame:
+    """Per range and slice: its size and ends, the values before it and in all, and the next value."""
+    slices = values.groupBy(*ranges, *named(slice=slice_of)).agg(
         *named(size="count(*)", least="min(_value)", greatest="max(_value)")
     )
-    in_order = "OVER (PARTITION BY _id, _low ORDER BY slice)"
-    slices = derive(slices, earlier=f"sum(size) {in_order} - size", following=f"lead(least) {in_order}")
-    hits = derive(slices.join(targets, ["_id", "_low"]), _position="_position - earlier")
-    answer = f"""CASE WHEN _position >= size - 1 THEN {interpolate("greatest", "following", "_position")}
-                      WHEN least = greatest THEN least END"""
-    return hits.where("_position >= 0 AND _position < size").select(
-        "_group", "_id", "_name", "_position", *named(_low="least", _high="greatest", _size="size", _answer=answer)
+    in_order = f"PARTITION BY {', '.join(ranges)} ORDER BY slice"
+    return derive(
+        slices,
+        earlier=f"sum(size) OVER ({in_order}) - size",
+        total=f"sum(size) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+        following=f"lead(least) OVER ({in_order})",
+    )
+
+
+def _holding_slices(slices: DataFrame) -> Snapshot:
+    """Keep the slice that holds each wanted ``position``, now counted from that slice's start.
+
+    The ``answer`` is known if the slice is constant or the position lies on its last value.
+    """
+    answer = f"""CASE WHEN position >= size - 1 THEN {interpolate("greatest", "following", "position")}
+                      WHEN least = greatest THEN least END AS answer"""
+    holding = derive(slices, position="position - earlier").where("position >= 0 AND position < size")
+    return snapshot(
+        holding.selectExpr("_group", "name", "position", "least", "greatest", "size", answer),
+        largest_open="max(IF(answer IS NULL, size, 0))",
     )
 
 
 def column_quantiles(table: Snapshot, columns: Mapping[str, str], probability: float) -> dict[str, float | None]:
     """One quantile of each named expression over the whole table; ``None`` where it has no values."""
-    cells = table.frame.selectExpr(rows_from({"name": literal(name), "value": sql} for name, sql in columns.items()))
-    found = aggregate_with_quantiles(cells, ["name"], "value", {"quantile": probability}, group_bound=table.rows)
-    return dict.fromkeys(columns) | dict(found.collect())
+    numbered = ({"number": str(number), "value": sql} for number, sql in enumerate(columns.values()))
+    cells = table.frame.selectExpr(rows_from(numbered))
+    found = aggregate_with_quantiles(cells, ["number"], "value", {"quantile": probability}, group_bound=table.rows)
+    by_number = dict(found.collect())
+    return {name: by_number.get(number) for number, name in enumerate(columns)}

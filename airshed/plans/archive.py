@@ -18,6 +18,11 @@ from airshed.schemas import SERIES
 from airshed.sources.folder import DataFolder
 
 
+def with_series_fences(readings: Split, preset: CleaningPreset = FULL) -> Split:
+    """Add the quartiles and outlier fences of each reading's station and pollutant."""
+    return with_fences(readings, SERIES, preset.iqr_multiplier, preset.quartile_accuracy)
+
+
 @dataclass(frozen=True)
 class Archive:
     """Raw stations and readings under one cleaning preset.
@@ -58,7 +63,7 @@ class Archive:
     @cached_property
     def fenced(self) -> Split:
         """The plausible readings with the quartiles and fences of their station and pollutant."""
-        return with_fences(self.plausible, SERIES, self.preset.iqr_multiplier)
+        return with_series_fences(self.plausible, self.preset)
 
     @cached_property
     def clean(self) -> Split:
@@ -83,18 +88,25 @@ class Archive:
         """Why a reading can be rejected, in the order of the tests."""
         return [*row_rules(self.preset), "outlier", "invalid_station"]
 
-    def rejected(self) -> DataFrame:
-        """Every raw reading that cleaning drops, as it came, with the first ``reason`` that applies."""
+    def rejected_alone(self) -> DataFrame:
+        """The raw readings that break a row rule, with the first such ``reason``."""
+        return self._as_they_came(judge_rows(self.raw_readings, self.preset))
+
+    def rejected_in_context(self) -> DataFrame:
+        """The raw readings that pass the row rules but are outliers, or else lack a clean station."""
         passing = self.by_station.map(lambda rows: judge_rows(rows, self.preset).where("reason IS NULL"))
         passing = passing.join(self.stations.selectExpr("location_id", "true AS is_valid"), "left")
         reasons = {"invalid_station": "is_valid IS NULL"}
         if self.preset.drop_outliers:
-            passing = with_fences(passing, SERIES, self.preset.iqr_multiplier)
+            passing = with_series_fences(passing, self.preset)
             reasons = {"outlier": f"NOT {INSIDE_FENCES}"} | reasons
+        return self._as_they_came(derive(passing.union(), reason=first_match(reasons)))
 
-        def as_they_came(judged: DataFrame) -> DataFrame:
-            restored = derive(judged.where("reason IS NOT NULL"), date="raw_date", parameter="raw_parameter")
-            return restored.selectExpr(*self.raw_readings.columns, "reason")
+    def rejected(self) -> DataFrame:
+        """Every raw reading that cleaning drops, as it came, with the first ``reason`` that applies."""
+        # Each input split has only a few bad rows, which would otherwise make a file of their own.
+        return self.rejected_alone().hint("rebalance").unionByName(self.rejected_in_context())
 
-        in_context = as_they_came(derive(passing.union(), reason=first_match(reasons)))
-        return as_they_came(judge_rows(self.raw_readings, self.preset)).unionByName(in_context)
+    def _as_they_came(self, judged: DataFrame) -> DataFrame:
+        restored = derive(judged.where("reason IS NOT NULL"), date="raw_date", parameter="raw_parameter")
+        return restored.selectExpr(*self.raw_readings.columns, "reason")

@@ -9,17 +9,18 @@ from airshed.functions.numbers import mean_where, percent, value_where
 from airshed.functions.pollutants import exceedance_flag
 from airshed.functions.sql import first_match, literal, named, rows_from
 from airshed.operators.frames import derive, union_all, without_nan
-from airshed.operators.outliers import INSIDE_FENCES, with_fences
+from airshed.operators.outliers import INSIDE_FENCES
 from airshed.operators.skew import split_crowded
-from airshed.plans.archive import Archive
+from airshed.plans.archive import Archive, with_series_fences
 from airshed.plans.readings import plausible_readings
 from airshed.schemas import SERIES, SERIES_DAY, STATION_COLUMNS, STATION_DETAILS
 
 
 def cleaning_funnel(archive: Archive) -> DataFrame:
     """For each cleaning rule in turn, how many readings it receives, removes and passes on."""
-    tally = union_all([archive.rejected().select("reason"), archive.raw_readings.selectExpr("count(*) AS loaded")])
-    removed = {reason: f"count_if(reason = {literal(reason)})" for reason in archive.reasons}
+    counts = [rejects.groupBy("reason").count() for rejects in (archive.rejected_alone(), archive.rejected_in_context())]
+    tally = union_all([*counts, archive.raw_readings.selectExpr("count(*) AS loaded")])
+    removed = {reason: f"sum(IF(reason = {literal(reason)}, count, 0))" for reason in archive.reasons}
     steps, remaining = [], "loaded"
     for step, reason in enumerate(archive.reasons, start=1):
         steps.append(
@@ -45,8 +46,7 @@ def series_fences(raw_readings: DataFrame, preset: CleaningPreset = FULL) -> Dat
         below="count_if(value < low_fence)",
         above="count_if(value > high_fence)",
     )
-    fenced = with_fences(passing, SERIES, preset.iqr_multiplier)
-    return fenced.map(lambda rows: rows.groupBy(*SERIES).agg(*figures)).union()
+    return with_series_fences(passing, preset).map(lambda rows: rows.groupBy(*SERIES).agg(*figures)).union()
 
 
 def outlier_impact(archive: Archive) -> DataFrame:

@@ -9,7 +9,7 @@ from airshed.functions.dates import season_of
 from airshed.functions.numbers import mean_where
 from airshed.functions.sql import literal, named, rows_from
 from airshed.operators.frames import derive
-from airshed.operators.quantiles import aggregate_with_quantiles
+from airshed.operators.quantiles import aggregate_with_quantiles, select_quantiles
 from airshed.schemas import COUNTRY_MONTH
 from airshed.sources.scratch import stage
 
@@ -84,8 +84,8 @@ def seasonal_distributions(readings: DataFrame) -> DataFrame:
     narrow = readings.selectExpr("country_code AS own_country", "season AS own_season", "parameter", "value", "above_who")
     rows = stage(narrow).selectExpr("*", groups).where("country_code IS NOT NULL")
     keys = ["level", "country_code", "season", "parameter"]
-    aggregates = {"readings": "count(*)", "mean": "avg(value)", "pct_above_who": PCT_ABOVE_GUIDELINE}
-    result = aggregate_with_quantiles(rows, keys, "value", QUARTILES, aggregates)
+    totals = rows.groupBy(*keys).agg(*named(readings="count(*)", mean="avg(value)", pct_above_who=PCT_ABOVE_GUIDELINE))
+    result = totals.join(select_quantiles(rows, keys, "value", QUARTILES), keys)
     return result.selectExpr(*keys, "readings", "mean", *QUARTILES, "pct_above_who")
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.config import EUROPE, IngestPreset
 from airshed.plans import listings
-from airshed.plans.pages import LOCATIONS, current_pages, parse_pages
 from airshed.sources.folder import DataFolder
 from airshed.sources.scratch import Snapshot
 
@@ -35,9 +34,7 @@ class Download:
     @cached_property
     def stations(self) -> DataFrame:
         """The selected listings, with their sensors."""
-        pages = listings.pages_to_ingest(self.tables.table("location_pages"), self.countries)
-        current = current_pages(parse_pages(pages, LOCATIONS), LOCATIONS)
-        return listings.select_stations(current, self.countries, self.preset)
+        return listings.listed_stations(self.tables.table("location_pages"), self.countries, self.preset)
 
     @cached_property
     def manifest(self) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from airshed.functions.sql import first_match, named
 from airshed.operators.frames import derive, union_all
+from airshed.operators.skew import lookup_join
 from airshed.plans.pages import DAYS, LOCATIONS, UNKNOWN_DAY_TOTAL, PageKind, parse_pages, with_result_count
-from airshed.sources.scratch import checkpoint
+from airshed.sources.scratch import checkpoint, snapshot
 
 
 def _per_page(parsed: DataFrame, kind: PageKind, **of_current: str) -> DataFrame:
@@ -84,9 +85,9 @@ def resume_plan(day_pages: DataFrame, manifest: DataFrame) -> DataFrame:
     good = pages.where("entries IS NOT NULL")
     candidates = union_all([pages.selectExpr("endpoint", "1 AS page"), good.selectExpr("endpoint", "page + 1 AS page")])
     holes = candidates.distinct().join(good, DAYS.page_key, "left_anti")
-    first_holes = holes.groupBy("endpoint").agg(*named(next_page="min(page)"))
+    first_holes = snapshot(holes.groupBy("endpoint").agg(*named(next_page="min(page)")))
     progress = (
-        pages.join(first_holes, "endpoint")
+        lookup_join(pages, first_holes, ["endpoint"])
         .groupBy("endpoint", "next_page")
         .agg(
             *named(

@@ -31,6 +31,14 @@ def station_episodes(days: DataFrame) -> DataFrame:
     return runs.agg(*figures).drop("run")
 
 
+def stuck_runs(days: DataFrame, min_days: int = 7) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive days on which a series reported one and the same value."""
+    level = [*SERIES, "daily_mean"]
+    runs = with_run_id(days.where("daily_min = daily_max"), level).groupBy(*level, "run")
+    runs = runs.agg(*named(**_SPAN, value="daily_mean", above_who="max(above_who)"))
+    return runs.where(f"days >= {min_days}").drop("daily_mean", "run")
+
+
 def country_episodes(station_days: DataFrame) -> DataFrame:
     """Runs of days on which most of a country's reporting stations broke the guideline."""
     series = ["country_code", "parameter"]

@@ -61,6 +61,22 @@ def newest_readings(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy(*SERIES).agg(*named(newest=newest)).select(*SERIES, "newest.*").drop("received_at")
 
 
+def delivery_audit(feed: DataFrame, late_after_hours: float = 48) -> DataFrame:
+    """Per sensor: replays, revisions, delays since the end of the measured day, and when it was last heard."""
+    sent = feed.groupBy("delivery_id", "sensor_id", "received_at", "period_start").count()
+    delay = "((unix_micros(received_at) - unix_micros(period_start)) / 3.6e9 - 24)"
+    figures = named(
+        deliveries="count(*)",
+        replays="sum(count - 1)",
+        revisions=f"count(period_start) - count(DISTINCT {utc_date('period_start')})",
+        late=f"count_if({delay} > {late_after_hours})",
+        mean_delay_hours=f"avg({delay})",
+        max_delay_hours=f"max({delay})",
+        last_heard=utc_date("max(received_at)"),
+    )
+    return sent.groupBy("sensor_id").agg(*figures)
+
+
 def screen(deliveries: DataFrame, fences: Snapshot) -> DataFrame:
     """Judge each delivery against the fences of its series: ``ok``, ``low``, ``high`` or ``no_history``."""
     verdicts = {"no_history": "high_fence IS NULL", "low": "value < low_fence", "high": "value > high_fence"}

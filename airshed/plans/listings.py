@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airshed.config import DAYS_PER_PAGE, DEFAULT_UNIT, IngestPreset
 from airshed.functions.dates import within
@@ -11,7 +10,7 @@ from airshed.functions.sql import first_match, literal, literals, named
 from airshed.functions.text import days_endpoint
 from airshed.operators.frames import derive, top_per_group
 from airshed.operators.skew import lookup_join
-from airshed.plans.pages import page_readings
+from airshed.plans.pages import LOCATIONS, current_pages, page_readings, parse_pages
 from airshed.schemas import READING_COLUMNS, STATION_COLUMNS
 from airshed.sources.scratch import Snapshot, snapshot
 
@@ -32,11 +31,6 @@ def resolve_countries(country_config: DataFrame, api_countries: DataFrame, prese
     return snapshot(wanted.join(first_entries, "country_code", "left"))
 
 
-def pages_to_ingest(location_pages: DataFrame, countries: Snapshot) -> DataFrame:
-    """The official-monitor listings of the given countries, picked before any body is parsed."""
-    return lookup_join(location_pages.where("monitor"), countries, ["countries_id"], "left_semi")
-
-
 def _entries(current: DataFrame) -> DataFrame:
     entries = current.selectExpr("countries_id", "monitor", "page", "posexplode(results) AS (page_pos, entry)")
     return derive(
@@ -68,6 +62,12 @@ def select_stations(current: DataFrame, countries: Snapshot, preset: IngestPrese
     return lookup_join(kept, countries, ["countries_id"]).selectExpr(*STATION_COLUMNS, "page", "page_pos", "sensors")
 
 
+def listed_stations(location_pages: DataFrame, countries: Snapshot, preset: IngestPreset) -> DataFrame:
+    """:func:`select_stations` from raw fetch attempts, parsing only the bodies that can matter."""
+    relevant = lookup_join(location_pages.where("monitor"), countries, ["countries_id"], "left_semi")
+    return select_stations(current_pages(parse_pages(relevant, LOCATIONS), LOCATIONS), countries, preset)
+
+
 def first_per_country(listings: DataFrame, limit: int) -> DataFrame:
     """Each country's first ``limit`` listings in API order, numbered in ``place``."""
     return top_per_group(listings, ["country_code"], "page, page_pos", limit)
@@ -121,11 +121,9 @@ def request_manifest(listings: DataFrame, preset: IngestPreset) -> DataFrame:
 def station_readings(listings: DataFrame, current_day_pages: DataFrame, preset: IngestPreset) -> DataFrame:
     """The raw readings table: every wanted sensor's daily means with its station's columns.
 
-    Sensors meet whole pages, so the wide rows come into being only after the shuffle.
+    Sensors meet whole pages, so the wide rows come into being only after the join.
     """
-    sensors = wanted_sensors(listings, preset)
-    pages = sensors.join(
-        current_day_pages.select("endpoint", "results"), F.expr(f"endpoint = {days_endpoint('sensor_id')}")
-    )
+    sensors = snapshot(derive(wanted_sensors(listings, preset), endpoint=days_endpoint("sensor_id")))
+    pages = lookup_join(current_day_pages.select("endpoint", "results"), sensors, ["endpoint"])
     readings = page_readings(pages).selectExpr(*READING_COLUMNS)
     return readings.where(within("date", preset.period)) if preset.cut_to_period else readings

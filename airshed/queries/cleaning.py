@@ -10,7 +10,7 @@ from airshed.config import BASIC, FULL, CleaningPreset
 from airshed.jobs import exports
 from airshed.jobs.preprocess import CleaningRun, run_preprocess
 from airshed.operators.outliers import trim_until_stable
-from airshed.plans import audits, countries, reports, stations
+from airshed.plans import audits, countries, episodes, feed, reports, stations
 from airshed.plans.archive import Archive
 from airshed.schemas import SERIES
 from airshed.session import concurrently
@@ -109,6 +109,16 @@ def repeated_reading_audit(spark: SparkSession, folder: str) -> DataFrame:
     return Archive.open(spark, folder).clean.map(audits.repeated_readings).union()
 
 
+def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """A week or more of one unchanging value: a sensor fault that no fence catches."""
+    return Archive.open(spark, folder).daily.map(episodes.stuck_runs).union()
+
+
+def feed_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How promptly and how often each feed sensor delivers, to find the slow and the silent ones."""
+    return feed.delivery_audit(DataFolder(spark, folder).table("reading_feed"))
+
+
 def station_metadata_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Readings whose station is unknown, or whose station columns disagree with the list."""
     return audits.metadata_conflicts(Archive.open(spark, folder))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.plans import countries, episodes, estimates, maps, reports
 from airshed.plans.archive import Archive
 from airshed.plans.series import annual_summary
+from airshed.plans.units import in_mass_units
 from airshed.sources.folder import DataFolder
 
 
@@ -15,6 +16,12 @@ def monthly_country_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     return countries.monthly_aggregates(Archive.open(spark, folder).clean.union())
 
 
+def converted_monthly_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly statistics with ppm readings first put into µg/m³, so that they do not dilute the means."""
+    tables = DataFolder(spark, folder)
+    return countries.monthly_aggregates(Archive(tables.stations(), in_mass_units(tables.readings())).clean.union())
+
+
 def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's month against the same month a year earlier."""
     return countries.year_over_year(monthly_country_aggregates(spark, folder))

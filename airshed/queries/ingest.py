@@ -27,6 +27,11 @@ def ingest_global_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_ingest(spark, folder, scratch_folder(spark), GLOBAL).readings
 
 
+def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What the Europe ingest wrote per country and pollutant, and how many bad pages it skipped."""
+    return run_ingest(spark, folder, scratch_folder(spark), EUROPE).report
+
+
 def pages_to_monthly_run(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly country statistics from one restartable run of ingest and cleaning."""
     return run_end_to_end(spark, folder, scratch_folder(spark)).monthly()

@@ -41,6 +41,7 @@ TABLES = {
     },
 }
 
+COUNTRY_ENTRY = "struct<id: bigint, code: string, name: string>"
 LOCATION_ENTRY = """struct<
     id: bigint, name: string, locality: string,
     coordinates: struct<latitude: double, longitude: double>,

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airshed.config import FULL, CleaningPreset
 from airshed.operators.skew import stream_lookup_join
 from airshed.plans.stations import clean_stations
+from airshed.session import session_settings
 from airshed.sources import files
 from airshed.sources.folder import DataFolder
 from airshed.sources.scratch import Snapshot, checkpoint, snapshot
@@ -22,6 +23,13 @@ from airshed.sources.versioned import VersionedTable
 # Bounds a batch, so that a long backlog is worked off in steps that each survive a stop.
 _BYTES_PER_BATCH = 32 * 1024**3
 
+# State is never expired, so unless the session has chosen otherwise it is kept off the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 
 @dataclass
 class StreamJob(ABC):
@@ -61,14 +69,16 @@ class StreamJob(ABC):
         """Look for new files every ``interval``, or without one work off those present and stop."""
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         streams = self.folder.as_streams(**(limit or {"maxBytesPerTrigger": _BYTES_PER_BATCH}))
-        return (
+        writer = (
             self.transform(self.read(streams))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._store_batch)
             .option("checkpointLocation", files.child(self.target, "checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
         )
+        chosen = self.spark.conf.get(_STATE_STORE, None)
+        with session_settings(self.spark, {} if chosen else _STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has landed and return the result."""

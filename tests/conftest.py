@@ -14,7 +14,9 @@ from airshed.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session,
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-Xmn300m",
+        "spark.buffer.pageSize": "1m",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

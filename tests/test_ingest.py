@@ -4,7 +4,7 @@ from dataclasses import replace
 from datetime import date
 
 from airshed.config import EUROPE, GLOBAL
-from airshed.jobs.ingest import run_ingest, validate_pages
+from airshed.jobs.ingest import import_responses, run_ingest, validate_pages
 from airshed.plans.download import Download
 from airshed.plans.listings import resolve_countries
 from airshed.queries import ingest
@@ -117,3 +117,21 @@ def test_audits_tell_the_ways_a_download_falls_short(spark, tmp_path):
         (3, 2, 0, 3),
         (5, 2, 1, 3),
     ]
+
+
+def test_saved_response_files_are_packed_into_page_tables(spark, tmp_path):
+    saved = {
+        "country_config.csv": "country_code,country_name,in_europe,in_global\nXA,Avaria,true,false\n",
+        "countries/0.json": '{"results": [\n{"id": 5, "code": "XA"},\n{"id": 6, "code": "XA"}\n]}',
+        "locations/countries_id=5/monitor=true/page=1/1.json": location_page(1, [location(1, {11: 2})])["body"],
+        "days/sensor_id=11/page=1/9.json": day_page(9, [1])["body"],
+        "days/sensor_id=11/page=1/10.json": day_page(10, [2, 3])["body"].replace(",", ",\n"),
+        "days/sensor_id=11/page=1/11.json": '{"results": [',
+    }
+    for name, text in saved.items():
+        (tmp_path / "saved" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "saved" / name).write_text(text)
+    import_responses(spark, f"{tmp_path}/saved", f"{tmp_path}/pages")
+    raw = run_ingest(spark, f"{tmp_path}/pages", f"{tmp_path}/raw")
+    assert values_of(raw.readings, "country_name", "value") == [("Avaria", 2), ("Avaria", 3)]
+    assert values_of(raw.bad_pages, "fetch_id", "endpoint") == [(11, "sensors/11/days")]

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from airshed.operators.outliers import approximate_fences, trim_until_stable, with_fences
+from airshed.operators.outliers import trim_until_stable, with_fences
 from airshed.operators.quantiles import aggregate_with_quantiles
 from airshed.operators.skew import split_crowded
 from airshed.session import MAX_GROUP_ROWS, session_settings
@@ -80,8 +80,9 @@ def test_trimming_repeats_until_nothing_goes(spark, task_size):
         assert figures == pytest.approx(trimmed_by_brute_force(GROUPS[name]))
 
 
-def test_approximate_quartiles_keep_their_rank_error(spark):
-    for row in approximate_fences(as_rows(spark, GROUPS), ["name"], 3.0, accuracy=200).collect():
-        values = GROUPS[row["name"]]
-        assert row["readings"] == len(values)
-        assert within_rank_error(row["q1"], values, 0.25, 0.005) and within_rank_error(row["q3"], values, 0.75, 0.005)
+def test_approximate_quartiles_keep_their_rank_error(spark, task_size):
+    fenced = with_fences(split_crowded(as_rows(spark, GROUPS), "name"), ["name"], 3.0, accuracy=200).union()
+    found = fenced.groupBy("name", "q1", "q3").count().collect()
+    assert {name: size for name, _, _, size in found} == {name: len(values) for name, values in GROUPS.items()}
+    for name, q1, q3, _ in found:
+        assert within_rank_error(q1, GROUPS[name], 0.25, 0.005) and within_rank_error(q3, GROUPS[name], 0.75, 0.005)

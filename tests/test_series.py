@@ -147,5 +147,5 @@ def test_approximate_filter_writes_what_its_own_fences_keep(spark, sample, tmp_p
     assert found.keys() == groups.keys()
     for key, (size, q1, q3, kept) in found.items():
         assert (size, kept) == (len(groups[key]), groups[key].between(q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)).sum())
-    written = spark.read.parquet(str(tmp_path / "measurements_kept.parquet"))
+    written = spark.read.parquet(str(tmp_path / "measurements_screened.parquet" / "is_kept=true"))
     assert written.count() == sum(row[-1] for row in found.values())

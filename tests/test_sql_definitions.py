@@ -12,6 +12,7 @@ QUERIES = catalog()
 # Reports have their lines even when there is nothing to count.
 ROWS_WITHOUT_INPUT = {
     "preprocess_full_run": 9,
+    "ingest_report": 4,
     "quality_report": 16,
     "dataset_summary": 4,
     "cleaning_funnel": 9,
