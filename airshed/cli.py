@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from airshed.jobs.ingest import import_responses, run_ingest
 from airshed.jobs.preprocess import run_preprocess
 from airshed.queries import catalog
 from airshed.session import build_session
-from airshed.sources.formats import write_csv, write_parquet
+from airshed.sources.output import OutputFolder
 from airshed.streaming import feed, pages, readings
 
 _SHOWN_ROWS = 200
@@ -72,13 +72,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite raw readings, from CSV or nanosecond Parquet, as typed Parquet."""
-    (exports.export_sorted_readings if options.sort else exports.convert_readings)(spark, options.source, options.target)
+    job = exports.export_sorted_readings if options.sort else exports.convert_readings
+    job(spark, options.source, options.target)
 
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the stations and readings that cleaning drops, with the reasons."""
-    exports.quarantine_stations(spark, options.source, options.target, _cleaning(options))
-    _show(exports.quarantine_readings(spark, options.source, options.target, _cleaning(options)).groupBy("reason").count())
+    for job in (exports.quarantine_stations, exports.quarantine_readings):
+        _show(job(spark, options.source, options.target, _cleaning(options)).groupBy("reason").count())
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,49 +96,59 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer one of the listed questions about a data folder."""
     rows = catalog()[options.name](spark, options.source)
-    if options.output is None:
+    if options.target is None:
         _show(rows)
-    elif options.output.endswith(".csv"):
-        write_csv(rows, options.output, byte_order_mark=True)
+    elif options.csv:
+        OutputFolder(spark, options.target).csv(options.name, lambda: rows, byte_order_mark=True)
     else:
-        write_parquet(rows, options.output)
+        OutputFolder(spark, options.target).parquet(options.name, lambda: rows)
 
 
-def _table_path(path: str) -> str:
-    if not path.endswith((".parquet", ".csv")):
-        raise argparse.ArgumentTypeError("must end in .parquet or .csv, as the path is overwritten")
-    return path
+def _arguments(*specifications: tuple[str, dict]) -> argparse.ArgumentParser:
+    group = argparse.ArgumentParser(add_help=False)
+    for name, settings in specifications:
+        group.add_argument(name, **settings)
+    return group
 
 
 def _parser() -> argparse.ArgumentParser:
+    source = ("source", {"help": "folder with the input tables"})
+    folders = _arguments(source, ("target", {"help": "folder for the outputs"}))
+    download = _arguments(
+        ("--download", {"choices": INGEST_PRESETS, "default": "europe", "help": "ingest preset"}),
+        ("--station-limit", {"type": int, "help": "keep each country's first so many stations"}),
+    )
+    cleaning = _arguments(
+        ("--cleaning", {"choices": CLEANING_PRESETS, "default": "full", "help": "cleaning preset"}),
+        ("--keep-outliers", {"action": "store_true", "help": "skip the outlier step"}),
+    )
+    order = _arguments(("--sort", {"action": "store_true", "help": "order by country, station and date"}))
+    pace = _arguments(
+        ("--every", {"help": "keep running at this interval, such as '5 minutes'"}),
+        ("--files-per-batch", {"type": int, "help": "the most files in one batch"}),
+    )
+    question = _arguments(
+        ("name", {"choices": catalog(), "metavar": "name", "help": "one of the names that 'list' prints"}),
+        source,
+        ("target", {"nargs": "?", "help": "folder for the result; without it, the first rows are shown"}),
+        ("--csv", {"action": "store_true", "help": "write CSV for BI tools instead of Parquet"}),
+    )
+    actions = {
+        "pack": (_pack, [folders]),
+        "ingest": (_ingest, [folders, download]),
+        "preprocess": (_preprocess, [folders, cleaning]),
+        "run": (_run, [folders, download, cleaning]),
+        "convert": (_convert, [folders, order]),
+        "quarantine": (_quarantine, [folders, cleaning]),
+        "merge": (_merge, [_arguments(("table", {"choices": _MERGES})), folders, cleaning]),
+        "stream": (_stream, [_arguments(("job", {"choices": _STREAMS})), folders, cleaning, pace]),
+        "query": (_query, [question]),
+    }
     parser = argparse.ArgumentParser(prog="airshed", description="Air-quality ingest, cleaning and analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(action: Callable, subject: tuple[str, Sequence[str]] | None = None) -> argparse.ArgumentParser:
-        sub = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action)
-        if subject:
-            sub.add_argument(subject[0], choices=subject[1])
-        sub.add_argument("source", help="folder with the input tables")
-        if action is not _query:
-            sub.add_argument("target", help="folder for the outputs")
-        if action in (_ingest, _run):
-            sub.add_argument("--download", choices=INGEST_PRESETS, default="europe", help="ingest preset")
-            sub.add_argument("--station-limit", type=int, help="keep each country's first so many stations")
-        if action in (_preprocess, _run, _quarantine, _merge, _stream):
-            sub.add_argument("--cleaning", choices=CLEANING_PRESETS, default="full", help="cleaning preset")
-            sub.add_argument("--keep-outliers", action="store_true", help="skip the outlier step")
-        return sub
-
-    for action in (_pack, _ingest, _preprocess, _run, _quarantine):
-        command(action)
-    command(_convert).add_argument("--sort", action="store_true", help="order by country, station and date")
-    command(_merge, ("table", list(_MERGES)))
-    stream = command(_stream, ("job", list(_STREAMS)))
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int, help="the most files in one batch")
-    query = command(_query, ("name", list(catalog())))
-    query.add_argument("--output", type=_table_path, help="overwrite this .parquet or .csv folder with the result")
+    for name, (action, parents) in actions.items():
+        command = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
     commands.add_parser("list", help="List the queries.")
     return parser
 

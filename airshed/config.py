@@ -114,7 +114,8 @@ class CleaningPreset:
         min_profile_pollutants: Means that a simple profile needs to be kept.
         cap_quantile: Profile features are lowered to this quantile of their column.
         drop_null_keys: Leave rows with a null grouping column out of profiles and months.
-        extended_outputs: Also publish the extended profiles and the BI exports.
+        extended_profiles: Publish the sixteen-feature profiles.
+        bi_exports: Publish the CSV exports for BI tools.
     """
 
     pollutants: tuple[Pollutant, ...] = POLLUTANTS
@@ -128,7 +129,8 @@ class CleaningPreset:
     min_profile_pollutants: int = 2
     cap_quantile: float = 0.995
     drop_null_keys: bool = True
-    extended_outputs: bool = True
+    extended_profiles: bool = True
+    bi_exports: bool = True
 
     @property
     def pollutant_names(self) -> list[str]:
@@ -136,5 +138,7 @@ class CleaningPreset:
 
 
 FULL = CleaningPreset()
-BASIC = CleaningPreset(window=None, normalize_names=False, flag_exceedances=False, extended_outputs=False)
+BASIC = CleaningPreset(
+    window=None, normalize_names=False, flag_exceedances=False, extended_profiles=False, bi_exports=False
+)
 CLEANING_PRESETS = {"full": FULL, "basic": BASIC}

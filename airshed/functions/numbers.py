@@ -33,6 +33,11 @@ def is_constant(value: str) -> str:
     return f"(min({value}) = max({value}))"
 
 
+def steady_mean(value: str) -> str:
+    """Aggregate: the mean, which for equal values is exactly that value."""
+    return f"IF({is_constant(value)}, min({value}), avg({value}))"
+
+
 def sample_deviation(value: str) -> str:
     """Aggregate: the sample standard deviation, null for one value and exactly 0 for equal ones."""
     return f"IF(count({value}) > 1 AND {is_constant(value)}, 0, stddev_samp({value}))"

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.config import EUROPE, FULL, CleaningPreset, IngestPreset
-from airshed.functions.sql import first_match, named
+from airshed.functions.sql import first_match
 from airshed.operators.frames import derive, union_all
 from airshed.operators.skew import lookup_join
 from airshed.plans import feed
@@ -20,7 +20,7 @@ from airshed.plans.countries import monthly_aggregates
 from airshed.plans.download import Download
 from airshed.plans.listings import LISTING_ORDER
 from airshed.plans.stations import clean_stations
-from airshed.schemas import COUNTRY_MONTH, SERIES, SERIES_DAY, STATION, STATION_DETAILS
+from airshed.schemas import COUNTRY_MONTH, MONTHLY, SERIES, SERIES_DAY, STATION, STATION_DETAILS
 from airshed.session import concurrently
 from airshed.sources import files
 from airshed.sources.folder import DataFolder
@@ -37,21 +37,9 @@ _STORED_READING = {
     "unit": "string",
     "origin": "string",
 }
-_STORED_MONTH = {
-    "country_code": "string",
-    "country_name": "string",
-    "year": "int",
-    "month": "int",
-    "season": "string",
-    "parameter": "string",
-    "mean": "double",
-    "median": "double",
-    "p25": "double",
-    "p75": "double",
-    "max": "double",
-    "count": "bigint",
-    "pct_above_who": "double",
-}
+
+# Stations are pooled per country and pollutant, so that is how far a change can reach.
+_POOL = ["country_code", "parameter"]
 
 
 def station_registry(spark: SparkSession, folder: str) -> VersionedTable:
@@ -66,7 +54,7 @@ def reading_store(spark: SparkSession, folder: str) -> VersionedTable:
 
 def monthly_store(spark: SparkSession, folder: str) -> VersionedTable:
     """The stored monthly statistics."""
-    return VersionedTable(spark, files.child(folder, "monthly"), _STORED_MONTH, COUNTRY_MONTH)
+    return VersionedTable(spark, files.child(folder, "monthly"), MONTHLY, COUNTRY_MONTH)
 
 
 def merge_stations(
@@ -131,10 +119,10 @@ def refresh_monthly(spark: SparkSession, source: str, target: str, preset: Clean
         scope, series = _reach_of_changes(stored, changes)
         unchanged = lookup_join(lookup_join(stored, series, SERIES, "left_semi"), changes, SERIES_DAY, "left_anti")
         recomputed = monthly(union_all([unchanged, changes.frame]))
-        return scope, checkpoint(lookup_join(recomputed, scope, scope.frame.columns, "left_semi").select(*_STORED_MONTH))
+        return scope, checkpoint(lookup_join(recomputed, scope, _POOL, "left_semi").select(*MONTHLY))
 
     _, (scope, fresh) = concurrently(spark, start, recompute)
-    stale = lookup_join(months.read(), scope, scope.frame.columns, "left_semi").select(*_STORED_MONTH)
+    stale = lookup_join(months.read(), scope, _POOL, "left_semi").select(*MONTHLY)
     months.upsert(fresh.subtract(stale), removed=stale.join(fresh, COUNTRY_MONTH, "left_anti"))
     return months.read()
 
@@ -150,14 +138,14 @@ def _feed_changes(archive: Archive, source: str) -> Snapshot:
     """Each sensor's current reading per day, with the country of its clean station."""
     deliveries = DataFolder(archive.raw_readings.sparkSession, source).table("reading_feed")
     stations = snapshot(archive.stations.select("location_id", "country_code", "country_name"))
-    accepted = lookup_join(feed.plausible_deliveries(deliveries, archive.preset), stations, ["location_id"], "left_semi")
+    plausible = feed.plausible_deliveries(deliveries, archive.preset)
+    accepted = lookup_join(plausible, stations, ["location_id"], "left_semi")
     current = lookup_join(feed.current_readings(accepted), stations, ["location_id"])
     return snapshot(current.selectExpr(*(name for name in _STORED_READING if name != "origin")))
 
 
 def _reach_of_changes(stored: DataFrame, changes: Snapshot) -> tuple[Snapshot, Snapshot]:
     """The countries and pollutants that changed series feed, and all the series that feed those."""
-    pool = ["country_code", "parameter"]
-    feeds = checkpoint(union_all([stored, changes.frame]).select("location_id", *pool).distinct())
-    scope = snapshot(feeds.join(changes.frame.select(*SERIES).distinct(), SERIES).select(*pool).distinct())
-    return scope, snapshot(lookup_join(feeds, scope, pool, "left_semi").select(*SERIES))
+    feeds = checkpoint(union_all([stored, changes.frame]).select("location_id", *_POOL).distinct())
+    scope = snapshot(feeds.join(changes.frame.select(*SERIES).distinct(), SERIES).select(*_POOL).distinct())
+    return scope, snapshot(lookup_join(feeds, scope, _POOL, "left_semi").select(*SERIES))

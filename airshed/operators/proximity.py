@@ -84,7 +84,8 @@ def _linked_cubes(placed: DataFrame, cubes: DataFrame) -> DataFrame:
     """Edges between the top-level cubes, named by their first ids, that hold two points in reach."""
     gap = " + ".join(f"pow(greatest(0, one.min_{a} - other.max_{a}, other.min_{a} - one.max_{a}), 2)" for a in _AXES)
     apart = " + ".join(f"pow(one.first.{axis} - other.first.{axis}, 2)" for axis in _AXES)
-    verdict = named(one_parent="one.cube", other_parent="other.cube", linked=f"sqrt({apart}) <= {_REACH + _FLOAT_NOISE}")
+    linked = f"sqrt({apart}) <= {_REACH + _FLOAT_NOISE}"
+    verdict = named(one_parent="one.cube", other_parent="other.cube", linked=linked)
     pairs, links = _nearby_pairs(cubes), []
     for level in count(1):
         candidates = pairs.where(f"sqrt({gap}) <= {_REACH}").select("a", "b", *verdict)

@@ -18,7 +18,8 @@ from airshed.schemas import SERIES, SERIES_DAY, STATION_COLUMNS, STATION_DETAILS
 
 def cleaning_funnel(archive: Archive) -> DataFrame:
     """For each cleaning rule in turn, how many readings it receives, removes and passes on."""
-    counts = [rejects.groupBy("reason").count() for rejects in (archive.rejected_alone(), archive.rejected_in_context())]
+    rejects = (archive.rejected_alone(), archive.rejected_in_context())
+    counts = [rows.groupBy("reason").count() for rows in rejects]
     tally = union_all([*counts, archive.raw_readings.selectExpr("count(*) AS loaded")])
     removed = {reason: f"sum(IF(reason = {literal(reason)}, count, 0))" for reason in archive.reasons}
     steps, remaining = [], "loaded"

@@ -10,7 +10,7 @@ from airshed.functions.numbers import mean_where
 from airshed.functions.sql import literal, named, rows_from
 from airshed.operators.frames import derive
 from airshed.operators.quantiles import aggregate_with_quantiles, select_quantiles
-from airshed.schemas import COUNTRY_MONTH
+from airshed.schemas import COUNTRY_MONTH, MONTHLY
 from airshed.sources.scratch import stage
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -29,9 +29,8 @@ def monthly_aggregates(readings: DataFrame, preset: CleaningPreset = FULL, store
         aggregates |= {"max": "max(value)", "pct_above_who": PCT_ABOVE_GUIDELINE}
     rows = (readings.where(HAS_COUNTRY) if preset.drop_null_keys else readings).selectExpr(*COUNTRY_MONTH, *inputs)
     months = aggregate_with_quantiles(rows if stored else stage(rows), COUNTRY_MONTH, "value", QUARTILES, aggregates)
-    figures = [name for name in ("mean", "median", "p25", "p75", "max", "count", "pct_above_who") if name in months.columns]
-    season = f"{season_of('month')} AS season"
-    return months.selectExpr("country_code", "country_name", "year", "month", season, "parameter", *figures)
+    months = derive(months, season=season_of("month"))
+    return months.selectExpr(*(name for name in MONTHLY if name in months.columns))
 
 
 def year_over_year(monthly: DataFrame) -> DataFrame:
@@ -43,7 +42,8 @@ def year_over_year(monthly: DataFrame) -> DataFrame:
 
     compared = derive(monthly, previous_mean=previous("mean"), previous_pct_above_who=previous("pct_above_who"))
     ratio = "try_divide(mean, previous_mean) AS mean_ratio"
-    return compared.selectExpr(*COUNTRY_MONTH, "mean", "previous_mean", ratio, "pct_above_who", "previous_pct_above_who")
+    shares = ["pct_above_who", "previous_pct_above_who"]
+    return compared.selectExpr(*COUNTRY_MONTH, "mean", "previous_mean", ratio, *shares)
 
 
 def compare_presets(basic: DataFrame, full: DataFrame) -> DataFrame:
@@ -81,7 +81,8 @@ def seasonal_distributions(readings: DataFrame) -> DataFrame:
         "overall": ("'ALL'", "'ALL'"),
     }
     groups = rows_from({"level": literal(name), "country_code": c, "season": s} for name, (c, s) in levels.items())
-    narrow = readings.selectExpr("country_code AS own_country", "season AS own_season", "parameter", "value", "above_who")
+    own = named(own_country="country_code", own_season="season")
+    narrow = readings.select(*own, "parameter", "value", "above_who")
     rows = stage(narrow).selectExpr("*", groups).where("country_code IS NOT NULL")
     keys = ["level", "country_code", "season", "parameter"]
     totals = rows.groupBy(*keys).agg(*named(readings="count(*)", mean="avg(value)", pct_above_who=PCT_ABOVE_GUIDELINE))

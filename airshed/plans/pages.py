@@ -72,9 +72,8 @@ def parse_pages(attempts: DataFrame, kind: PageKind) -> DataFrame:
     page = f"struct<meta: struct<found: string>, results: array<{kind.entry}>, _end: boolean>"
     # from_json ignores whatever follows the first value, so the body must reach a closing mark.
     document = """concat('[', body, ',{"_end":true}]')"""
-    parsed = derive_once(
-        attempts, _json=f"IF(http_status = 200, from_json({document}, {literal(f'array<{page}>')}, {_STRICT_JSON}), NULL)"
-    )
+    decoded = f"from_json({document}, {literal(f'array<{page}>')}, {_STRICT_JSON})"
+    parsed = derive_once(attempts, _json=f"IF(http_status = 200, {decoded}, NULL)")
     whole = "size(_json) = 2 AND get(_json, 1)._end AND get(_json, 0).results IS NOT NULL"
     fault = first_match({"failed": "NOT http_status <=> 200", "corrupt": f"({whole}) IS NOT TRUE"})
     return derive(

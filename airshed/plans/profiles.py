@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from airshed.config import FULL, SUMMER_MONTHS, WINTER_MONTHS, CleaningPreset
 from airshed.functions.dates import in_months
-from airshed.functions.numbers import mean_where, sample_deviation, value_where
+from airshed.functions.numbers import mean_where, sample_deviation, steady_mean, value_where
 from airshed.functions.sql import first_match, literal, literals, named
 from airshed.operators.frames import derive, normalize_headers, without_nan
 from airshed.operators.quantiles import column_quantiles
@@ -55,10 +55,10 @@ def simple_profile_repair(profiles: DataFrame, stations: DataFrame, preset: Clea
 
 def series_statistics(readings: DataFrame) -> DataFrame:
     """Per station and pollutant: level, variability and the winter and summer means, years pooled."""
-    statistics = {"readings": "count(*)", "mean_value": "avg(value)", "std_value": sample_deviation("value")}
+    statistics = {"readings": "count(*)", "mean_value": steady_mean("value"), "std_value": sample_deviation("value")}
     for season, months in (("winter", WINTER_MONTHS), ("summer", SUMMER_MONTHS)):
-        statistics[f"{season}_readings"] = f"count_if({in_months('month', months)})"
-        statistics[f"{season}_mean"] = mean_where("value", in_months("month", months))
+        in_season = f"IF({in_months('month', months)}, value, NULL)"
+        statistics |= {f"{season}_readings": f"count({in_season})", f"{season}_mean": steady_mean(in_season)}
     return readings.groupBy(*SERIES).agg(*named(**statistics))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from airshed.config import FULL, CleaningPreset
 from airshed.functions.dates import iso_date, season_of, within
-from airshed.functions.numbers import is_constant, nan_to_null
+from airshed.functions.numbers import nan_to_null, steady_mean
 from airshed.functions.pollutants import exceedance_flag, outside_physical_range
 from airshed.functions.sql import first_match, literals, named
 from airshed.functions.text import normalized_name
@@ -72,7 +72,7 @@ def daily_means(readings: DataFrame, preset: CleaningPreset = FULL) -> DataFrame
     days = readings.groupBy(*SERIES_DAY).agg(
         *named(
             readings="count(*)",
-            daily_mean=f"IF({is_constant('value')}, min(value), avg(value))",
+            daily_mean=steady_mean("value"),
             daily_min="min(value)",
             daily_max="max(value)",
         )

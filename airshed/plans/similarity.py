@@ -44,7 +44,7 @@ class ProfileSpace:
     @cached_property
     def vectors(self) -> Snapshot:
         """``(id, vector)``: each station's z-scores in the order of ``features``."""
-        return snapshot(self.profiles.selectExpr("location_id AS id", f"array({', '.join(self._z.values())}) AS vector"))
+        return snapshot(self.profiles.select(*named(id="location_id", vector=f"array({', '.join(self._z.values())})")))
 
     def standardized(self) -> DataFrame:
         """One row per station and feature, with its ``value`` and ``z``."""
@@ -60,8 +60,8 @@ class ProfileSpace:
         """The principal components, one row per component and feature; none if no feature varies."""
         fitted = principal_components(self.vectors.frame, len(self.features), components)
         cells = (
-            {"component": str(number), "feature": literal(name), "loading": literal(x), "explained_share": literal(share)}
-            for number, (row, share) in enumerate(zip(fitted.loadings, fitted.explained_shares, strict=True), start=1)
+            {"component": str(rank), "feature": literal(name), "loading": literal(x), "explained_share": literal(share)}
+            for rank, (row, share) in enumerate(zip(fitted.loadings, fitted.explained_shares, strict=True), start=1)
             for name, x in zip(self.features, row, strict=True)
         )
         table = self.profiles.sparkSession.sql(f"SELECT {rows_from(cells)}")

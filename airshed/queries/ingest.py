@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.config import EUROPE, GLOBAL, STATIONS_PER_COUNTRY
+from airshed.config import EUROPE, FULL, GLOBAL, STATIONS_PER_COUNTRY
 from airshed.jobs.end_to_end import run_end_to_end
 from airshed.jobs.exports import export_sorted_readings
 from airshed.jobs.ingest import READING_ORDER, run_ingest, validate_pages
@@ -34,7 +36,7 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages_to_monthly_run(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly country statistics from one restartable run of ingest and cleaning."""
-    return run_end_to_end(spark, folder, scratch_folder(spark)).monthly()
+    return run_end_to_end(spark, folder, scratch_folder(spark), EUROPE, replace(FULL, bi_exports=False)).monthly()
 
 
 def page_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
 WITH underlain AS (
     SELECT location_id, 'mean_' || parameter AS feature, mean_value AS measured FROM station_pollutant_stats
     UNION ALL SELECT location_id, 'std_' || parameter, std_value FROM station_pollutant_stats
-    UNION ALL SELECT location_id, 'winter_' || parameter, winter_mean FROM station_pollutant_stats WHERE winter_readings > 0
-    UNION ALL SELECT location_id, 'summer_' || parameter, summer_mean FROM station_pollutant_stats WHERE summer_readings > 0
+    UNION ALL SELECT location_id, 'winter_' || parameter, winter_mean FROM station_pollutant_stats
+        WHERE winter_readings > 0
+    UNION ALL SELECT location_id, 'summer_' || parameter, summer_mean FROM station_pollutant_stats
+        WHERE summer_readings > 0
 ),
 blocks AS (
     SELECT location_id, unnest(['mean_', 'std_', 'winter_', 'summer_']) AS prefix

@@ -4,7 +4,8 @@ SELECT 'countries' AS stage, 'stations' AS metric, code AS item,
     (SELECT count(*) FROM ingest_stations WHERE code IN (country_code, 'TOTAL'))::DOUBLE AS figure, NULL::DATE AS day
 FROM lines
 UNION ALL
-SELECT 'countries', 'readings', code, (SELECT count(*) FROM ingest_europe_run WHERE code IN (country_code, 'TOTAL')), NULL
+SELECT 'countries', 'readings', code,
+    (SELECT count(*) FROM ingest_europe_run WHERE code IN (country_code, 'TOTAL')), NULL
 FROM lines
 UNION ALL SELECT 'parameters', 'readings', parameter, count(*), NULL FROM ingest_europe_run GROUP BY parameter
 UNION ALL SELECT 'dates', 'first_date', '', NULL, min(date) FROM ingest_europe_run

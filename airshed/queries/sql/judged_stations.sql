@@ -1,5 +1,7 @@
 WITH typed AS (
-    SELECT * REPLACE (if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude)
+    SELECT * REPLACE (
+        if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude
+    )
     FROM stations
 )
 SELECT *, CASE

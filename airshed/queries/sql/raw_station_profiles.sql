@@ -1,6 +1,7 @@
 WITH used AS (
     SELECT * FROM typed_readings SEMI JOIN pollutant_limits USING (parameter)
-    WHERE value >= 0 AND COLUMNS('location_id|station_name|city|country_code|country_name|latitude|longitude') IS NOT NULL
+    WHERE value >= 0
+        AND COLUMNS('location_id|station_name|city|country_code|country_name|latitude|longitude') IS NOT NULL
 )
 SELECT location_id, station_name, city, country_code, country_name, latitude, longitude,
     avg(value) FILTER (parameter = 'no2') AS no2,

@@ -1,4 +1,4 @@
-"""Declared columns of the input tables and of the API's JSON entries."""
+"""Declared columns of the tables and of the API's JSON entries."""
 
 from __future__ import annotations
 
@@ -41,6 +41,23 @@ TABLES = {
     },
 }
 
+# The published monthly statistics. Without the guideline flag there is no max and no pct_above_who.
+MONTHLY = {
+    "country_code": "string",
+    "country_name": "string",
+    "year": "int",
+    "month": "int",
+    "season": "string",
+    "parameter": "string",
+    "mean": "double",
+    "median": "double",
+    "p25": "double",
+    "p75": "double",
+    "max": "double",
+    "count": "bigint",
+    "pct_above_who": "double",
+}
+
 COUNTRY_ENTRY = "struct<id: bigint, code: string, name: string>"
 LOCATION_ENTRY = """struct<
     id: bigint, name: string, locality: string,

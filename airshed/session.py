@@ -28,7 +28,10 @@ _RECOMMENDED = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Readings compress to about six bytes a row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # A run is many short jobs; these cut the fixed cost of building and compiling each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

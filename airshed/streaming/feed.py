@@ -124,7 +124,8 @@ class AlertEpisodes(FeedJob):
 
     @property
     def episodes(self) -> VersionedTable:
-        columns = _columns(*SERIES, start_date="date", end_date="date", days="int", alerts="bigint", peak_value="double")
+        span = {"start_date": "date", "end_date": "date", "days": "int"}
+        columns = _columns(*SERIES, **span, alerts="bigint", peak_value="double")
         return self.table("episodes", columns, [*SERIES, "start_date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -14,22 +14,12 @@ from airshed.operators.skew import lookup_join
 from airshed.plans.countries import HAS_COUNTRY, PCT_ABOVE_GUIDELINE
 from airshed.plans.profiles import series_statistics
 from airshed.plans.readings import annotate, plausible_readings
-from airshed.schemas import COUNTRY_MONTH, SERIES
+from airshed.schemas import COUNTRY_MONTH, MONTHLY, SERIES
 from airshed.sources.folder import DataFolder
 from airshed.sources.versioned import VersionedTable
 from airshed.streaming.job import StreamJob
 
-_MONTH = {
-    "country_code": "string",
-    "country_name": "string",
-    "year": "int",
-    "month": "int",
-    "parameter": "string",
-    "count": "bigint",
-    "mean": "double",
-    "max": "double",
-    "pct_above_who": "double",
-}
+_MONTH = {name: MONTHLY[name] for name in (*COUNTRY_MONTH, "count", "mean", "max", "pct_above_who")}
 _FEATURES = {
     "location_id": "bigint",
     "parameter": "string",

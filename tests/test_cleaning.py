@@ -18,7 +18,8 @@ def clean(spark, readings, **options):
 
 
 def test_first_located_copy_decides_and_box_edges_are_inside(spark):
-    copies = [(1, 10, 10), (1, 50, 10), (2, nan, 10), (2, 51, 10), (2, 52, 10), (3, 34, -25), (4, 72, 45), (5, 33.99, 0)]
+    copies = [(1, 10, 10), (1, 50, 10), (2, nan, 10), (2, 51, 10), (2, 52, 10)]
+    copies += [(3, 34, -25), (4, 72, 45), (5, 33.99, 0)]
     raw = frame(spark, "stations", [station(location_id=n, latitude=lat, longitude=lon) for n, lat, lon in copies])
     raw = raw.orderBy("ingest_seq", ascending=False)
     assert values_of(clean_stations(raw), "location_id", "latitude") == [(2, 51), (3, 34), (4, 72)]

@@ -20,7 +20,8 @@ def test_literals_come_back_unchanged(evaluate):
 
 def test_only_iso_dates_are_read(evaluate):
     valid = ["2024-02-29", "2024-02-29T23:00:00Z", "2024-02-29 00:00:00", "2024-02-29x"]
-    invalid = ["2023-02-29", "2024-2-9", "2024-02-9 ", "20240229", "29.02.2024", " 2024-02-29", "2024", "", "0000-01-01"]
+    invalid = ["2023-02-29", "2024-2-9", "2024-02-9 ", "2024-02-9T", "02024-2-09", "+2024-2-09", "2024-2- 09"]
+    invalid += ["20240229", "29.02.2024", " 2024-02-29", "2024", "", "0000-01-01", "2024-02-é9", "-024-02-09"]
     parsed = evaluate(*(dates.iso_date(literal(day)) for day in valid + invalid))
     assert parsed == [date(2024, 2, 29)] * len(valid) + [None] * len(invalid)
 

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,7 @@ def flood_fill(nodes, neighbours_of):
 def test_components_of_a_chain_a_star_and_a_random_graph(spark, task_rows):
     random = np.random.default_rng(0)
     chain = random.permutation(400).tolist()
-    edges = [*zip(chain, chain[1:], strict=False), *((1000, 1000 + n) for n in range(1, 200)), (0, 0), (chain[1], chain[0])]
+    edges = [*pairwise(chain), *((1000, 1000 + n) for n in range(1, 200)), (0, 0), (chain[1], chain[0])]
     edges += [(a, b) for a, b in random.integers(2000, 2400, (220, 2)).tolist() if a != b]
     adjacent, found = defaultdict(set), defaultdict(list)
     for a, b in edges:
@@ -48,7 +48,8 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, task_rows):
 
 def sites_by_haversine(points):
     lat, lon = np.radians(points[["latitude", "longitude"]].to_numpy()).T
-    half_chord = np.sin((lat[:, None] - lat) / 2) ** 2 + np.outer(np.cos(lat), np.cos(lat)) * np.sin((lon[:, None] - lon) / 2) ** 2
+    north, east = np.sin((lat[:, None] - lat) / 2), np.sin((lon[:, None] - lon) / 2)
+    half_chord = north**2 + np.outer(np.cos(lat), np.cos(lat)) * east**2
     linked = 2 * EARTH_RADIUS_METRES * np.arcsin(np.sqrt(half_chord)) <= 100
     ids = points.iloc[:, 0].to_numpy()
     groups = flood_fill(range(len(points)), lambda row: np.flatnonzero(linked[row]))
@@ -65,7 +66,7 @@ def test_sites_in_crowds_chains_and_across_the_date_line(spark):
         *(random.uniform(0, 40, (60, 2)) + (15_000 + 138.5 * n, 0) for n in range(10)),
     ]
     degrees = np.vstack([np.vstack(metres) * DEGREES_PER_METRE + (10, 0), [(60, 179.9996), (60, -179.9996)]])
-    points = pd.DataFrame({"id": random.permutation(len(degrees)), "latitude": degrees[:, 0], "longitude": degrees[:, 1]})
+    points = pd.DataFrame(degrees, random.permutation(len(degrees)), ["latitude", "longitude"]).reset_index(names="id")
     found = proximity_groups(spark.createDataFrame(points), 100).collect()
     assert sorted(found) == sites_by_haversine(points)
 

@@ -39,7 +39,7 @@ def test_only_a_whole_json_object_with_results_is_good(spark, tmp_path):
 
 
 def test_latest_good_attempt_counts(spark, tmp_path):
-    attempts = [day_page(1, [1]), day_page(2, [2]), day_page(3, [3], http_status=500), day_page(4, [4], http_status=None)]
+    attempts = [day_page(n, [n], http_status=status) for n, status in enumerate([200, 200, 500, None], start=1)]
     folder = write_download(tmp_path, [location_page(1, [location(1, {11: 2})])], attempts)
     states = values_of(ingest.page_validation(spark, folder).where("kind = 'days'"), "fetch_id", "state")
     assert states == [(1, "superseded"), (2, "current"), (3, "failed"), (4, "failed")]
@@ -50,8 +50,9 @@ def test_first_dictionary_entry_decides_the_country_id(spark):
     config = [{"country_code": code, "country_name": code, "in_europe": True} for code in ("XA", "XB", "XC", "XD")]
     entries = [(9, 2, "XA"), (1, 1, "XA"), (2, 0, "XB"), (3, 3, "XB"), (4, None, "XC"), (5, 4, "XC"), (6, 5, "xd")]
     dictionary = [{"list_pos": place, "countries_id": key, "code": code} for place, key, code in entries]
-    resolved = resolve_countries(frame(spark, "country_config", config), frame(spark, "api_countries", dictionary), EUROPE)
-    assert dict(values_of(resolved.frame, "country_code", "countries_id")) == {"XA": 1} | dict.fromkeys(["XB", "XC", "XD"])
+    tables = frame(spark, "country_config", config), frame(spark, "api_countries", dictionary)
+    resolved = values_of(resolve_countries(*tables, EUROPE).frame, "country_code", "countries_id")
+    assert resolved == [("XA", 1), ("XB", None), ("XC", None), ("XD", None)]
 
 
 def test_selection_needs_a_latitude_and_a_wanted_sensor(spark, tmp_path):

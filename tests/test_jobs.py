@@ -81,7 +81,7 @@ def test_refresh_follows_moved_fences_into_months_that_got_no_change(spark, tmp_
     source = write_folder(
         tmp_path / "in",
         stations=[station(), station(**elsewhere)],
-        measurements_daily=[reading(5.0, date="2023-01-01"), reading(90.0, date="2023-02-01"), *series([3], **elsewhere)],
+        measurements_daily=[*series([5]), reading(90.0, date="2023-02-01"), *series([3], **elsewhere)],
         reading_feed=[delivery(day, day, 5.0) for day in range(1, 5)],
     )
     refreshed = merges.refresh_monthly(spark, source, str(tmp_path / "out"))
@@ -93,8 +93,9 @@ def test_refresh_follows_moved_fences_into_months_that_got_no_change(spark, tmp_
 
 def test_command_line_chains_ingest_into_queries(spark, tiny, tmp_path, capsys):
     main(["ingest", tiny, f"{tmp_path}/raw", "--station-limit", "50"])
-    main(["query", "clean_stations", f"{tmp_path}/raw", "--output", f"{tmp_path}/stations.parquet"])
+    main(["query", "clean_stations", f"{tmp_path}/raw", str(tmp_path)])
     main(["list"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/stations.parquet"), run_sql(statement("downloaded_clean_stations"), tiny))
+    written = spark.read.parquet(f"{tmp_path}/clean_stations.parquet")
+    assert_same_rows(written, run_sql(statement("downloaded_clean_stations"), tiny))
     printed = capsys.readouterr().out
     assert "TOTAL" in printed and "monthly_country_aggregates" in printed

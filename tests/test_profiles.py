@@ -25,7 +25,8 @@ def simple(spark, readings):
 
 
 def extended(spark, readings):
-    return profiles.extended_profile_repair(profiles.series_statistics(archive(spark, readings).clean.union())).repaired()
+    statistics = profiles.series_statistics(archive(spark, readings).clean.union())
+    return profiles.extended_profile_repair(statistics).repaired()
 
 
 def test_half_the_pollutants_or_a_null_city_suffice_only_for_an_extended_profile(spark):

@@ -56,7 +56,8 @@ def test_stuck_sensor_is_constant_however_often_its_rows_repeat(spark):
 
 def test_usual_mean_leaves_the_month_itself_out(spark):
     days = days_of(spark, [reading(0.0, date="2022-06-01"), reading(0.3, date="2024-06-01")])
-    assert values_of(monthly_anomalies(days), "year", "usual_mean", "anomaly_ratio") == [(2022, 0.3, 0), (2024, 0, None)]
+    anomalies = values_of(monthly_anomalies(days), "year", "usual_mean", "anomaly_ratio")
+    assert anomalies == [(2022, 0.3, 0), (2024, 0, None)]
     assert trends.robust_trends(days).first().slope_per_year == 0.15
 
 
@@ -74,12 +75,14 @@ def test_seasonal_model_matches_least_squares(spark, sample, daily):
 
 
 def test_estimate_falls_back_from_country_to_pooled_to_none(spark):
-    pairs = spark.range(30).selectExpr("id AS location_id", "'XA' AS country_code", "id + 0D AS pm10", "2D * id - 4 AS pm25")
+    columns = ["id AS location_id", "'XA' AS country_code", "double(id) AS pm10", "2D * id - 4 AS pm25"]
+    pairs = spark.range(30).selectExpr(*columns)
     gaps = spark.sql("VALUES (1, 'XA', 1, NULL), (2, 'XB', 10, NULL), (3, NULL, 20, NULL)")
 
     def estimates(training):
         particles = training.union(gaps).selectExpr("*", "DATE '2023-01-01' AS date")
-        return values_of(models.estimate_pm25(particles).selectExpr("model", "round(pm25_estimate, 6) AS x"), "model", "x")
+        estimated = models.estimate_pm25(particles).selectExpr("model", "round(pm25_estimate, 6) AS estimate")
+        return values_of(estimated, "model", "estimate")
 
     assert estimates(pairs) == [("country", 0), ("pooled", 16), ("pooled", 36)]
     assert estimates(pairs.limit(29)) == [("none", None)] * 3
@@ -90,7 +93,8 @@ def test_forecast_beats_the_baseline_on_the_held_out_year(spark, sample, daily,
     cases = daily.merge(daily[SERIES].assign(date=daily.date + pd.Timedelta(days=1)))
     training, held_out = cases[cases.date.dt.year < 2025], cases[cases.date.dt.year == 2025]
     shares = held_out.parameter.map(training.groupby("parameter").above_who.mean())
-    baseline, error = ((shares - held_out.above_who) ** 2).mean(), ((forecast.probability - forecast.actual) ** 2).mean()
+    baseline = ((shares - held_out.above_who) ** 2).mean()
+    error = ((forecast.probability - forecast.actual) ** 2).mean()
     assert (len(forecast), forecast.actual.sum()) == (len(held_out), held_out.above_who.sum())
     assert forecast.probability.between(0, 1).all() and error < 0.7 * baseline
     reported = spark.read.parquet(str(tmp_path / "forecast_errors.parquet")).first()

@@ -19,7 +19,8 @@ from tests.compare import run_sql
 
 
 def vectors_of(spark, points):
-    return snapshot(spark.createDataFrame(pa.table({"id": range(len(points)), "vector": np.array(points, float).tolist()})))
+    table = pa.table({"id": range(len(points)), "vector": points.tolist()})
+    return snapshot(spark.createDataFrame(table))
 
 
 def blobs(count, size, width, spread):
@@ -98,7 +99,8 @@ def test_principal_components_match_a_singular_value_decomposition(spark, sample
 
 
 def test_profiles_that_do_not_vary(spark):
-    flat = ProfileSpace(spark.range(3).selectExpr("id AS location_id", "0.1D AS a", "double(NULL) AS b", "7D AS c"), [*"abc"])
+    same = spark.range(3).selectExpr("id AS location_id", "0.1D AS a", "double(NULL) AS b", "7D AS c")
+    flat = ProfileSpace(same, ["a", "b", "c"])
     assert set(values_of(flat.standardized(), "z")) == {0}
     assert flat.loadings().isEmpty()
     assert set(values_of(flat.scores(), "pc1", "pc2", "pc3")) == {(0, 0, 0)}

@@ -28,7 +28,8 @@ def largest_partition(rows):
 
 
 def test_snapshot_measures_rows_and_bytes(spark):
-    wide = snapshot(spark.range(10).selectExpr("id", "array(struct(repeat('x', 1000) AS text)) AS nested"), top="max(id)")
+    rows = spark.range(10).selectExpr("id", "array(struct(repeat('x', 1000) AS text)) AS nested")
+    wide = snapshot(rows, top="max(id)")
     assert (wide.rows, wide.measured) == (10, {"top": 9})
     assert 10_000 < wide.bytes < 12_000
 

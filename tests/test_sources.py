@@ -1,4 +1,4 @@
-"""Round trips through every format. The awkward texts are made up for the tests."""
+"""Tables written and read back in every format. The awkward texts are made up for the tests."""
 
 from datetime import date, datetime
 
@@ -17,7 +17,9 @@ from airshed.sources.ordered import in_total_order, with_sort_rank
 from tests.build import arrow_table, day_page, frame, reading, station, values_of
 from tests.compare import assert_same_rows
 
-AWKWARD = ["a,b", 'say "hi"', '"', "back\\", '\\"', " padded ", "a\nb", "a\r\nb", "\r", "#1", "NA", "null", "Jesień", "\t"]
+QUOTED = ["a,b", 'say "hi"', '"', '\\"', "a\nb", "a\r\nb", "\r"]
+AWKWARD = [*QUOTED, "back\\", " padded ", "\t", "#1", "NA", "null", "Jesień"]
+DATE_TYPES = [pa.date32(), pa.timestamp("ns"), pa.timestamp("us"), pa.timestamp("us", "UTC")]
 
 
 @pytest.mark.parametrize("byte_order_mark", [False, True])
@@ -45,12 +47,13 @@ def test_csv_written_by_pandas_converts_to_typed_parquet(spark, tmp_path, line_e
     ]
 
 
-@pytest.mark.parametrize("stored", [pa.date32(), pa.timestamp("ns"), pa.timestamp("us"), pa.timestamp("us", "UTC")], ids=str)
+@pytest.mark.parametrize("stored", DATE_TYPES, ids=str)
 def test_any_stored_date_type_loads_as_the_same_day(spark, tmp_path, stored):
     moments = pa.array([None, datetime(1969, 12, 31, 12), datetime(2024, 2, 29, 23)]).cast(stored)
     table = arrow_table("measurements_daily", [reading()] * 3).set_column(0, "date", moments)
     pq.write_table(table, tmp_path / "measurements_daily.parquet")
-    assert values_of(DataFolder(spark, str(tmp_path)).readings(), "date") == [None, date(1969, 12, 31), date(2024, 2, 29)]
+    loaded = DataFolder(spark, str(tmp_path)).readings()
+    assert values_of(loaded, "date") == [None, date(1969, 12, 31), date(2024, 2, 29)]
     assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
 
 
@@ -103,5 +106,6 @@ def test_hot_key_spreads_over_files_and_keeps_one_rank(spark, tmp_path, many_fil
     stored = write_parquet(in_total_order(rows, ["key"]), str(tmp_path / "out"))
     assert stored.where("key = 50").select("_metadata.file_name").distinct().count() > 2
     assert_same_rows(
-        with_sort_rank(stored, ["key"]), rows.selectExpr("bigint(rank() OVER (ORDER BY key NULLS LAST)) AS sort_rank", "key")
+        with_sort_rank(stored, ["key"]),
+        rows.selectExpr("bigint(rank() OVER (ORDER BY key NULLS LAST)) AS sort_rank", "key"),
     )
