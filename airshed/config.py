@@ -113,7 +113,7 @@ class CleaningPreset:
         flag_exceedances: Add ``above_who``, and the monthly ``max`` and ``pct_above_who``.
         min_profile_pollutants: Means that a simple profile needs to be kept.
         cap_quantile: Profile features are lowered to this quantile of their column.
-        drop_null_keys: Leave rows with a null grouping column out of profiles and months.
+        drop_null_keys: Leave rows with a null grouping column out of profiles, months and rankings.
         extended_profiles: Publish the sixteen-feature profiles.
         bi_exports: Publish the CSV exports for BI tools.
     """

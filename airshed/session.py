@@ -41,6 +41,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that may be gathered in one task."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))

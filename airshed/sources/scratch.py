@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from airshed.functions.sql import named
+from airshed.session import is_local
 from airshed.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -25,7 +26,7 @@ def _shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="airshed-")
     if not in_use:

@@ -6,7 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import ClassVar
+from threading import Lock
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airshed.config import FULL, CleaningPreset
 from airshed.operators.skew import stream_lookup_join
 from airshed.plans.stations import clean_stations
-from airshed.session import session_settings
+from airshed.session import is_local, session_settings
 from airshed.sources import files
 from airshed.sources.folder import DataFolder
 from airshed.sources.scratch import Snapshot, checkpoint, snapshot
@@ -23,12 +24,22 @@ from airshed.sources.versioned import VersionedTable
 # Bounds a batch, so that a long backlog is worked off in steps that each survive a stop.
 _BYTES_PER_BATCH = 32 * 1024**3
 
-# State is never expired, so unless the session has chosen otherwise it is kept off the heap.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-}
+# A query copies the session's settings as it starts, so two must not start at the same moment.
+_STARTING = Lock()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, Any]:
+    """Settings for a query's state, wherever the session has made no choice of its own."""
+    store = "spark.sql.streaming.stateStore"
+    # State is never expired, so it is kept off the heap.
+    wanted: dict[str, Any] = {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": True,
+    }
+    if is_local(spark):
+        # Each partition has its own store, and Spark's default of 200 swamps a single machine.
+        wanted["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
 
 
 @dataclass
@@ -76,8 +87,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", files.child(self.target, "checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        chosen = self.spark.conf.get(_STATE_STORE, None)
-        with session_settings(self.spark, {} if chosen else _STATE_ON_DISK):
+        with _STARTING, session_settings(self.spark, _state_settings(self.spark)):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -1,5 +1,8 @@
-"""Every query against its independent statement in SQL, on the sample tables and on empty ones."""
+"""Every query against its independent statement in SQL, and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from airshed.queries import catalog
@@ -11,8 +14,8 @@ QUERIES = catalog()
 
 # Reports have their lines even when there is nothing to count.
 ROWS_WITHOUT_INPUT = {
-    "preprocess_full_run": 9,
     "ingest_report": 4,
+    "preprocess_full_run": 9,
     "quality_report": 16,
     "dataset_summary": 4,
     "cleaning_funnel": 9,
@@ -21,13 +24,33 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, sample, tmp_path_factory):
+    """Start the queries of all selected tests, a few at a time, since one alone leaves most cores idle."""
+    folders = {
+        test_query_equals_its_sql: sample,
+        test_empty_tables_give_a_typed_result: write_folder(tmp_path_factory.mktemp("empty")),
+    }
+
+    def run(test):
+        return QUERIES[test.callspec.params["name"]](spark, folders[test.function]).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {test.nodeid: pool.submit(run, test) for test in request.session.items if test.function in folders}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running) -> pa.Table:
+    return running[request.node.nodeid].result()
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in definitions()])
-def test_query_equals_its_sql(spark, sample, name):
-    assert_same_rows(QUERIES[name](spark, sample), run_sql(statement(name), sample))
+def test_query_equals_its_sql(result, sample, name):
+    assert_same_rows(result, run_sql(statement(name), sample))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_a_typed_result(spark, tmp_path, name):
-    result = QUERIES[name](spark, write_folder(tmp_path))
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-    assert "void" not in dict(result.dtypes).values()
+def test_empty_tables_give_a_typed_result(result, name):
+    assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert pa.null() not in result.schema.types
