@@ -17,7 +17,7 @@ from airshed.plans.profiles import raw_profiles
 from airshed.plans.reports import ingest_report
 from airshed.schemas import STATION_COLUMNS
 from airshed.session import concurrently, once
-from airshed.sources import responses
+from airshed.sources import files, responses
 from airshed.sources.folder import DataFolder
 from airshed.sources.ordered import in_total_order
 from airshed.sources.output import OutputFolder
@@ -100,6 +100,7 @@ def run_ingest(
 
 def import_responses(spark: SparkSession, source: str, target: str) -> None:
     """Pack a folder of saved response files, and its ``country_config``, into the tables that ingest reads."""
+    files.require_apart(spark, source, target)
     tables = {
         "country_config": lambda: DataFolder(spark, source).table("country_config"),
         "api_countries": lambda: responses.read_countries(spark, source),

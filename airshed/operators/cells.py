@@ -18,7 +18,7 @@ from airshed.functions.sql import named
 from airshed.operators.frames import derive, top_per_group, union_all
 from airshed.operators.kmeans import fit_centres, squared_distances
 from airshed.operators.skew import lookup_join
-from airshed.sources.scratch import Snapshot, checkpoint, snapshot
+from airshed.sources.scratch import Snapshot, checkpoint, snapshot, stage
 
 _MAX_CHILDREN = 32
 _SAMPLE_ROWS = 1000
@@ -45,7 +45,7 @@ class CellTree:
         """Copy each ``(id, vector, radius)`` to every cell that can hold a vector within the radius."""
         arrived, travelling = [], derive(balls, cell="''")
         for level in self.levels:
-            sent = checkpoint(_to_children(travelling, level.centres, cell_sizes(travelling)))
+            sent = stage(_to_children(travelling, level.centres, cell_sizes(travelling)))
             arrived.append(lookup_join(sent, level.divided, ["cell"], "left_anti"))
             travelling = lookup_join(sent, level.divided, ["cell"], "left_semi")
         return union_all(arrived or [travelling])
@@ -73,7 +73,7 @@ def build_cells(vectors: Snapshot, cell_rows: int) -> CellTree:
         sample = top_per_group(pending, ["cell"], f"xxhash64(id, {len(levels)})", _SAMPLE_ROWS)
         samples = lookup_join(sample, divided, ["cell"]).groupBy("cell")
         centres = checkpoint(samples.applyInPandas(choose_centres, "cell string, child string, vector array<double>"))
-        placed = checkpoint(_to_children(pending, centres, divided))
+        placed = stage(_to_children(pending, centres, divided))
         divided = cell_sizes(placed, above=cell_rows)
         levels.append(_Level(centres, divided))
         leaves.append(lookup_join(placed, divided, ["cell"], "left_anti"))

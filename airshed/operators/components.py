@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from airshed.functions.sql import named, rows_from
 from airshed.operators.skew import lookup_join
 from airshed.session import max_group_rows
-from airshed.sources.scratch import Snapshot, snapshot
+from airshed.sources.scratch import Snapshot, snapshot, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lowest hash, which shrinks the graph by a constant factor however long its chains are.
     That is repeated until what is left fits in a task.
     """
-    return _label(_simplified(edges), depth=0)
+    return _label(snapshot(_simplified(edges)), depth=0)
 
 
-def _simplified(edges: DataFrame) -> Snapshot:
-    return snapshot(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _simplified(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _label(edges: Snapshot, depth: int) -> DataFrame:
@@ -37,7 +37,8 @@ def _label(edges: Snapshot, depth: int) -> DataFrame:
         led = lookup_join(frame.withColumnRenamed(end, "node"), leaders, ["node"])
         return led.drop("node").withColumnRenamed("leader", end)
 
-    merged = _label(_simplified(to_leaders(to_leaders(edges.frame, "a"), "b")), depth + 1)
+    smaller = _simplified(to_leaders(to_leaders(edges.frame, "a"), "b"))
+    merged = _label(snapshot(smaller, stage), depth + 1)
     labelled = lookup_join(leaders.frame, snapshot(merged.withColumnRenamed("node", "leader")), ["leader"], "left")
     return labelled.selectExpr("node", "coalesce(component, leader) AS component")
 

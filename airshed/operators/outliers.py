@@ -100,7 +100,7 @@ def _trim_in_passes(rows: DataFrame, keys: Sequence[str], multiplier: float) ->
     for number in count():
         fences = _fences_from_quartiles(select_quantiles(survivors, keys, "value", _QUARTILES), multiplier)
         groups = survivors.groupBy(*keys).agg(*described).join(fences, list(keys))
-        state = snapshot(groups, unstable=f"count_if({unstable})")
+        state = snapshot(groups, stage, unstable=f"count_if({unstable})")
         history.append(derive(state.frame, number=str(number)))
         if not state.measured["unstable"]:
             break

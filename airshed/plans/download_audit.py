@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from airshed.functions.sql import first_match, named
-from airshed.operators.frames import union_all
 from airshed.operators.skew import lookup_join
 from airshed.plans.pages import DAYS, LOCATIONS, UNKNOWN_DAY_TOTAL, PageKind, parse_pages, with_result_count
 from airshed.sources.scratch import checkpoint, snapshot
@@ -83,7 +82,7 @@ def resume_plan(day_pages: DataFrame, manifest: DataFrame) -> DataFrame:
 
     # The first hole is page 1 or follows a good page, so it is found without sorting an endpoint.
     good = pages.where("entries IS NOT NULL")
-    candidates = union_all([pages.selectExpr("endpoint", "1 AS page"), good.selectExpr("endpoint", "page + 1 AS page")])
+    candidates = pages.selectExpr("endpoint", "1 AS page").union(good.selectExpr("endpoint", "try_add(page, 1)"))
     holes = candidates.distinct().join(good, DAYS.page_key, "left_anti")
     first_holes = snapshot(holes.groupBy("endpoint").agg(*named(next_page="min(page)")))
     progress = (

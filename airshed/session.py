@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -83,11 +82,16 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def once(step: Callable[[], T]) -> Callable[[], T]:
-    """Make a step run when first called. Later and concurrent callers get that same result."""
-    lock, remembered = Lock(), cache(step)
+    """Make a step run when first called. Later and concurrent callers get the same result or error."""
+    lock, outcome = Lock(), Future()
 
     def call() -> T:
         with lock:
-            return remembered()
+            if not outcome.done():
+                try:
+                    outcome.set_result(step())
+                except Exception as error:
+                    outcome.set_exception(error)
+        return outcome.result()
 
     return call

@@ -30,6 +30,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a target that is the source, for jobs whose outputs are named like their inputs."""
+    first, second = (storage.makeQualified(path) for storage, path in (_locate(spark, source), _locate(spark, target)))
+    if first.equals(second):
+        raise ValueError(f"The target must not be the source folder {source}: its tables would be overwritten.")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     storage, location = _locate(spark, path)

@@ -26,6 +26,7 @@ _DATE_LOADERS = {
     "timestamp_ntz": "date(date)",
     "timestamp_nanos": date_of_ticks("date", NANOS_PER_DAY),
 }
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 _WIDENS_TO = {"int": "bigint", "float": "double"}
 
 
@@ -67,14 +68,14 @@ class DataFolder:
     def stations(self) -> DataFrame:
         """The raw station list with ``ingest_seq``, which orders the copies of a station.
 
-        Files without that column are taken in name order, and their rows in stored order.
+        JSON Lines, and files without that column, are taken in name order and then stored order.
         """
         path = self.locate("stations")
         if "ingest_seq" in self._checked_types(path, STATION):
             return self._read(path, {"ingest_seq": "bigint", **STATION})
-        row = "_metadata.row_index" if path.endswith(".parquet") else "monotonically_increasing_id()"
-        position = f"struct(_metadata.file_path, _metadata.file_block_start, {row} AS row)"
-        return self._read(path, STATION).selectExpr(f"{position} AS ingest_seq", "*")
+        in_text = "_metadata.file_block_start, monotonically_increasing_id() AS row_index"
+        in_file = "_metadata.row_index" if path.endswith(".parquet") else in_text
+        return self._read(path, STATION).selectExpr(f"struct(_metadata.file_path, {in_file}) AS ingest_seq", "*")
 
     def readings(self) -> DataFrame:
         """The raw daily readings. ``date`` is text if it was stored so, and otherwise a date."""
@@ -102,10 +103,17 @@ class DataFolder:
 
     def _checked_types(self, path: str, declared: Mapping[str, str]) -> dict[str, str]:
         """The stored type of each column. Text formats are typed, and so checked, as they are read."""
-        if path.endswith(".parquet"):
-            stored = self._parquet_types(path)
-        else:
-            stored = {name: declared.get(name, "string") for name in self._read_as_stored(path).columns}
+        if path.endswith(".jsonl"):
+            return dict(declared)
+        try:
+            if path.endswith(".parquet"):
+                stored = self._parquet_types(path)
+            else:
+                stored = {name: declared.get(name, "string") for name in self._read_as_stored(path).columns}
+        except AnalysisException as error:
+            if error.getCondition() != _NO_FILES_YET:
+                raise
+            return dict(declared)
         problems = [
             f"{name} is {stored.get(name, 'missing')}, not {kind}"
             for name, kind in declared.items()

@@ -46,7 +46,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: smaller and faster to rescan for reading-level data."""
+    """Like :func:`checkpoint`, but as Parquet: smaller and faster to rescan for reading-level data.
+
+    It also suits the state of a long loop. A checkpoint inherits the planner's size estimate, and
+    with joins in the loop that number grows until computing it stalls the planning.
+    """
     path = files.child(scratch_folder(rows.sparkSession), "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -66,12 +70,12 @@ class Snapshot:
         return replace(self, frame=shrink(self.frame))
 
 
-def snapshot(rows: DataFrame, **measurements: str) -> Snapshot:
-    """Checkpoint ``rows``, measuring their size and the given aggregates in the same pass."""
+def snapshot(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, /, **measurements: str) -> Snapshot:
+    """Checkpoint or :func:`stage` rows, measuring their size and the given aggregates in the same pass."""
     width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
     observation = Observation()
     metrics = named(_rows="count(*)", _bytes=f"coalesce(sum({width}), 0)", **measurements)
-    frame = checkpoint(rows.observe(observation, *metrics))
+    frame = keep(rows.observe(observation, *metrics))
     measured = dict(observation.get)
     return Snapshot(frame, measured.pop("_rows"), measured.pop("_bytes"), measured)
 

@@ -35,8 +35,8 @@ class VersionedTable:
     """A stored table. With a ``key`` it takes upserts; without one it is append-only.
 
     Only the declared ``columns`` of written rows are stored. Writes accept a ``version``, for
-    which a stream passes its batch id. A version that is already complete is not written again,
-    so a repeated batch changes nothing.
+    which a stream passes its batch id. The latest version is not written a second time, so a
+    repeated batch changes nothing; an older one is refused.
     """
 
     spark: SparkSession
@@ -62,14 +62,14 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows to a table without a key."""
-        if version >= _next_number(self._versions()):
+        if not _is_repeat(version, self._versions()):
             self._write(self._conformed(rows), _Version(version, is_full=False))
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None) -> None:
         """Let ``rows`` replace all stored rows with their keys; other keys in ``removed`` are deleted."""
         versions = self._versions()
         number = _next_number(versions) if version is None else version
-        if number < _next_number(versions):
+        if _is_repeat(number, versions):
             return
         live = _since_last_full(versions)
         if not live:
@@ -120,6 +120,13 @@ def _next_number(versions: Sequence[_Version]) -> int:
     return versions[-1].number + 1 if versions else 0
 
 
+def _is_repeat(number: int, versions: Sequence[_Version]) -> bool:
+    latest = _next_number(versions) - 1
+    if number < latest:
+        raise ValueError(f"Cannot write version {number} after {latest}. Has the stream lost its checkpoint?")
+    return number == latest
+
+
 def _since_last_full(versions: Sequence[_Version]) -> Sequence[_Version]:
     start = max((index for index, version in enumerate(versions) if version.is_full), default=0)
     return versions[start:]

@@ -66,6 +66,16 @@ def test_files_are_checked_against_the_declared_columns(spark, tmp_path):
         DataFolder(spark, str(tmp_path)).stations()
 
 
+def test_landing_folder_without_files_is_an_empty_table(spark, tmp_path):
+    (tmp_path / "measurements_daily.parquet").mkdir()
+    assert DataFolder(spark, str(tmp_path)).readings().isEmpty()
+
+
+def test_conversion_never_overwrites_its_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="must not be the source"):
+        convert_readings(spark, str(tmp_path), f"file://{tmp_path}/")
+
+
 @pytest.mark.parametrize("suffix", ["parquet", "csv"])
 def test_stored_order_tells_the_first_copy_without_a_sequence_column(spark, tmp_path, suffix):
     folder = tmp_path / f"stations.{suffix}"

@@ -45,6 +45,8 @@ def test_repeated_version_changes_nothing(table, rows):
     table.upsert(rows((1, 2)), version=1)
     table.upsert(rows((1, 3), (2, 3)), version=1)
     assert content(table) == [(1, 2)]
+    with pytest.raises(ValueError, match="version 0 after 1"):
+        table.upsert(rows((1, 4)), version=0)
 
 
 def test_unfinished_write_is_invisible_and_redone(table, rows):
