@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.sql import between
+from airshed.functions.sql import literals
 from airshed.operators.frames import derive
 from airshed.session import max_broadcast_bytes, max_group_rows
 from airshed.sources.scratch import Snapshot, snapshot
 
 # A key that is not among this many most frequent ones holds under 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
+_MAX_LISTED_KEYS = 1000
 _SALTS = 256
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -95,7 +97,7 @@ class Split:
     key: str
     ordinary: DataFrame
     crowded: DataFrame | None
-    crowded_keys: Snapshot
+    only_crowded_keys: Transform
 
     def map(self, transform: Transform, when_crowded: Transform | None = None) -> Split:
         """Apply per-key work to both parts, or another way of doing it to the crowded one."""
@@ -106,8 +108,7 @@ class Split:
         """Join a table that has one row per key, without moving the crowded rows."""
 
         def in_place(rows: DataFrame) -> DataFrame:
-            entries = snapshot(table.join(self.crowded_keys.frame, self.key, "left_semi"))
-            return lookup_join(rows, entries, [self.key], how)
+            return lookup_join(rows, snapshot(self.only_crowded_keys(table)), [self.key], how)
 
         return self.map(lambda rows: rows.join(table, self.key, how), in_place)
 
@@ -118,11 +119,14 @@ class Split:
 
 def split_crowded(rows: DataFrame, key: str) -> Split:
     """Set apart the keys with more rows than a task should hold. Null keys count as ordinary."""
-    counts = _crowded_keys(rows.where(f"{key} IS NOT NULL"), [key])
-    keys = snapshot(counts.select(key), lowest=f"min({key})", highest=f"max({key})")
-    if not keys.rows:
-        return Split(key, rows, None, keys)
-    # The range reaches the scan, which then skips the row groups that hold no crowded key.
-    candidates = rows.where(between(key, keys.measured["lowest"], keys.measured["highest"]))
-    ordinary = lookup_join(rows, keys, [key], "left_anti")
-    return Split(key, ordinary, lookup_join(candidates, keys, [key], "left_semi"), keys)
+    keys = _crowded_keys(rows.where(f"{key} IS NOT NULL"), [key]).select(key)
+    few = [row[key] for row in keys.orderBy(key).take(_MAX_LISTED_KEYS + 1)]
+    if not few:
+        return Split(key, rows, None, lambda table: table.limit(0))
+    if len(few) <= _MAX_LISTED_KEYS:
+        # A list reaches the scans, so each part skips the row groups that hold only the other's rows.
+        listed = f"{key} IN ({literals(few)})"
+        ordinary = rows.where(f"{key} IS NULL OR NOT {listed}")
+        return Split(key, ordinary, rows.where(listed), lambda table: table.where(listed))
+    matching = partial(lookup_join, table=snapshot(keys), keys=[key], how="left_semi")
+    return Split(key, matching(rows, how="left_anti"), matching(rows), matching)

@@ -8,14 +8,15 @@ from pathlib import Path
 import pytest
 
 from airshed.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session, session_settings
+from tests.odd_tables import write_odd_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": "-Xmn300m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn300m",
         "spark.buffer.pageSize": "1m",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -41,6 +42,11 @@ def sample(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    return write_odd_folder(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def small_tasks(spark):
     """Treat any key with over 40 rows as too large for a task."""

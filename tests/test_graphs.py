@@ -71,15 +71,14 @@ def test_sites_in_crowds_chains_and_across_the_date_line(spark):
     assert sorted(found) == sites_by_haversine(points)
 
 
-def test_colocated_station_groups(spark, data_root):
-    folder = str(data_root / "sf0.1")
-    expected = sites_by_haversine(run_sql(statement("clean_stations"), folder).to_pandas())
-    assert sorted(stations.colocated_station_groups(spark, folder).collect()) == expected
+def test_colocated_station_groups(spark, odd):
+    expected = sites_by_haversine(run_sql(statement("clean_stations"), odd).to_pandas())
+    assert sorted(stations.colocated_station_groups(spark, odd).collect()) == expected
     assert max(size for *_, size in expected) > 2
 
 
-def test_regional_episodes(spark, sample):
-    days, places = (run_sql(statement(name), sample).to_pandas() for name in ("station_daily_means", "clean_stations"))
+def test_regional_episodes(spark, odd):
+    days, places = (run_sql(statement(name), odd).to_pandas() for name in ("station_daily_means", "clean_stations"))
     days = days.merge(places, on="location_id")
     cells = days.groupby(["parameter", "date", days.latitude // 1, days.longitude // 1])
     peaks = cells.daily_mean.max()[cells.above_who.mean() > 0.5].to_dict()
@@ -92,6 +91,6 @@ def test_regional_episodes(spark, sample):
         (*group[0], group[-1][1], len(group), len({node[2:] for node in group}), round(max(map(peaks.get, group)), 6))
         for group in flood_fill(peaks, around)
     ]
-    found = sorted(countries.regional_episodes(spark, sample).collect())
+    found = sorted(countries.regional_episodes(spark, odd).collect())
     assert [row[:-1] for row in found] == [row[:-1] for row in expected]
     assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected])

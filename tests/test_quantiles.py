@@ -7,8 +7,11 @@ import pytest
 from airshed.operators.outliers import trim_until_stable, with_fences
 from airshed.operators.quantiles import aggregate_with_quantiles
 from airshed.operators.skew import split_crowded
+from airshed.queries.cleaning import iterated_outlier_filter
+from airshed.queries.sql import statement
+from airshed.schemas import SERIES
 from airshed.session import MAX_GROUP_ROWS, session_settings
-from tests.compare import within_rank_error
+from tests.compare import run_sql, within_rank_error
 
 RANDOM = np.random.default_rng(1)
 GROUPS = {
@@ -80,6 +83,12 @@ def test_trimming_repeats_until_nothing_goes(spark, task_size):
         assert figures == pytest.approx(trimmed_by_brute_force(GROUPS[name]))
 
 
+def test_iterated_outlier_filter(spark, odd):
+    series = run_sql(statement("plausible_readings"), odd).to_pandas().groupby(SERIES).value
+    found = {row[:2]: row[2:] for row in iterated_outlier_filter(spark, odd).collect()}
+    assert found == {key: pytest.approx(trimmed_by_brute_force(values.to_numpy())) for key, values in series}
+
+
 def test_approximate_quartiles_keep_their_rank_error(spark, task_size):
     fenced = with_fences(split_crowded(as_rows(spark, GROUPS), "name"), ["name"], 3.0, accuracy=200).union()
     found = fenced.groupBy("name", "q1", "q3").count().collect()

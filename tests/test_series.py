@@ -21,13 +21,13 @@ def days_of(spark, readings):
 
 
 @pytest.fixture(scope="module")
-def clean(sample):
-    return run_sql(statement("clean_measurements"), sample).to_pandas()
+def clean(odd):
+    return run_sql(statement("clean_measurements"), odd).to_pandas()
 
 
 @pytest.fixture(scope="module")
-def daily(sample):
-    return run_sql(statement("station_daily_means"), sample).to_pandas(date_as_object=False)
+def daily(odd):
+    return run_sql(statement("station_daily_means"), odd).to_pandas(date_as_object=False)
 
 
 def test_episodes_cross_the_new_year_but_not_a_gap_or_a_clean_day(spark):
@@ -61,7 +61,7 @@ def test_usual_mean_leaves_the_month_itself_out(spark):
     assert trends.robust_trends(days).first().slope_per_year == 0.15
 
 
-def test_seasonal_model_matches_least_squares(spark, sample, daily):
+def test_seasonal_model_matches_least_squares(spark, odd, daily):
     expected = {}
     for key, days in daily.groupby(SERIES):
         if days.date.dt.month.nunique() == 12 and days.daily_mean.nunique() > 1:
@@ -69,7 +69,7 @@ def test_seasonal_model_matches_least_squares(spark, sample, daily):
             terms = np.column_stack([np.ones_like(t), t, np.cos(2 * np.pi * t), np.sin(2 * np.pi * t)])
             (c, b, u, v), (residual,), *_ = np.linalg.lstsq(terms, days.daily_mean)
             expected[key] = (len(t), c + b * t.mean(), b, np.hypot(u, v), np.sqrt(residual / len(t)))
-    found = {row[:2]: row[2:] for row in stations.seasonal_trend_model(spark, sample).collect()}
+    found = {row[:2]: row[2:] for row in stations.seasonal_trend_model(spark, odd).collect()}
     assert found.keys() == expected.keys()
     assert np.array([found[key] for key in expected]) == pytest.approx(np.array(list(expected.values())), rel=1e-8)
 
@@ -88,7 +88,8 @@ def test_estimate_falls_back_from_country_to_pooled_to_none(spark):
     assert estimates(pairs.limit(29)) == [("none", None)] * 3
 
 
-def test_forecast_beats_the_baseline_on_the_held_out_year(spark, sample, daily, tmp_path):
+def test_forecast_beats_the_baseline_on_the_held_out_year(spark, sample, tmp_path):
+    daily = run_sql(statement("station_daily_means"), sample).to_pandas(date_as_object=False)
     forecast = forecast_exceedances(spark, sample, str(tmp_path)).toPandas()
     cases = daily.merge(daily[SERIES].assign(date=daily.date + pd.Timedelta(days=1)))
     training, held_out = cases[cases.date.dt.year < 2025], cases[cases.date.dt.year == 2025]
@@ -101,6 +102,14 @@ def test_forecast_beats_the_baseline_on_the_held_out_year(spark, sample, daily,
     assert tuple(reported) == pytest.approx((len(held_out), error, baseline))
 
 
+def test_forecast_covers_every_case_among_odd_rows(spark, odd, daily):
+    cases = daily.merge(daily[SERIES].assign(date=daily.date + pd.Timedelta(days=1))).query("date.dt.year == 2025")
+    expected = zip(cases.location_id, cases.parameter, cases.date.dt.date, cases.above_who, strict=True)
+    found = stations.next_day_exceedance_forecast(spark, odd).collect()
+    assert sorted(row[:4] for row in found) == sorted(expected)
+    assert found and all(0 <= row.probability <= 1 for row in found)
+
+
 def test_forecast_inputs_know_nothing_of_the_day_itself(spark):
     calm, smoggy = (models.forecast_cases(days_of(spark, series([5, 20, 10, last]))) for last in (3, 25))
     known = [name for name in calm.columns if name != "actual"]
@@ -118,26 +127,26 @@ def at_three_levels(clean, keys):
     return dict(list(stacked.groupby([*keys, "year", "month"])))
 
 
-def test_sketched_pollutant_quantiles(spark, sample, clean):
-    found = countries.approx_pollutant_quantiles(spark, sample).collect()
+def test_sketched_pollutant_quantiles(spark, odd, clean):
+    found = countries.approx_pollutant_quantiles(spark, odd).collect()
     assert len(found) == 20
     for parameter, percentile, size, estimate in found:
         values = clean.value[clean.parameter == parameter]
         assert size == len(values) and within_rank_error(estimate, values, percentile / 100, 0.001)
 
 
-def test_sketched_country_quartiles(spark, sample, clean):
+def test_sketched_country_quartiles(spark, odd, clean):
     groups = at_three_levels(clean, ["country_code", "parameter"])
-    found = {row[:4]: row[4:] for row in countries.approx_monthly_quartiles(spark, sample).collect()}
+    found = {row[:4]: row[4:] for row in countries.approx_monthly_quartiles(spark, odd).collect()}
     assert found.keys() == groups.keys()
     for key, (size, *quartiles) in found.items():
         assert size == len(groups[key]) and quartiles == sorted(quartiles)
         assert all(within_rank_error(q, groups[key].value, (n + 1) / 4, 0.01) for n, q in enumerate(quartiles))
 
 
-def test_sketched_station_counts(spark, sample, clean):
+def test_sketched_station_counts(spark, odd, clean):
     groups = at_three_levels(clean, ["parameter"])
-    found = {row[:3]: row[3:] for row in countries.approx_station_counts(spark, sample).collect()}
+    found = {row[:3]: row[3:] for row in countries.approx_station_counts(spark, odd).collect()}
     assert found.keys() == groups.keys()
     for key, (size, distinct, station_days) in found.items():
         rows = groups[key]
@@ -145,9 +154,9 @@ def test_sketched_station_counts(spark, sample, clean):
         assert distinct == pytest.approx(rows.location_id.nunique(), rel=0.03, abs=1)
 
 
-def test_approximate_filter_writes_what_its_own_fences_keep(spark, sample, tmp_path):
-    groups = dict(list(run_sql(statement("plausible_readings"), sample).to_pandas().groupby(SERIES).value))
-    found = {row[:2]: row[2:] for row in filter_outliers_approximately(spark, sample, str(tmp_path)).collect()}
+def test_approximate_filter_writes_what_its_own_fences_keep(spark, odd, tmp_path):
+    groups = dict(list(run_sql(statement("plausible_readings"), odd).to_pandas().groupby(SERIES).value))
+    found = {row[:2]: row[2:] for row in filter_outliers_approximately(spark, odd, str(tmp_path)).collect()}
     assert found.keys() == groups.keys()
     for key, (size, q1, q3, kept) in found.items():
         assert (size, kept) == (len(groups[key]), groups[key].between(q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)).sum())

@@ -46,12 +46,16 @@ def matrix(rows, column, height):
     return rows.orderBy(rows.columns[:2]).toPandas()[column].to_numpy().reshape(height, -1)
 
 
-@pytest.fixture(scope="module")
-def z(sample):
-    cells = run_sql(statement("standardized_profiles"), sample).to_pandas()
+def z_scores_in(folder):
+    cells = run_sql(statement("standardized_profiles"), folder).to_pandas()
     return cells.pivot(index="location_id", columns="feature", values="z")
 
 
+@pytest.fixture(scope="module")
+def z(odd):
+    return z_scores_in(odd)
+
+
 @pytest.mark.parametrize(
     ("points", "cell_rows"),
     [
@@ -83,18 +87,18 @@ def test_cells_are_bounded_and_a_search_visits_few_of_them(spark):
 
 
 @pytest.mark.parametrize("query", [profiles.profile_neighbours, profiles.approx_profile_neighbours])
-def test_profile_neighbours(spark, sample, z, query):
+def test_profile_neighbours(spark, odd, z, query):
     expected = z.index.to_numpy()[nearest(z.to_numpy(), 15)]
-    assert (matrix(query(spark, sample), "neighbour_id", len(z)) == expected).all()
+    assert (matrix(query(spark, odd), "neighbour_id", len(z)) == expected).all()
 
 
-def test_principal_components_match_a_singular_value_decomposition(spark, sample, z):
+def test_principal_components_match_a_singular_value_decomposition(spark, odd, z):
     _, strengths, directions = np.linalg.svd(z.to_numpy(), full_matrices=False)
     expected = np.array([row * np.sign(row[np.abs(row).argmax()]) for row in directions[:3]])
-    loadings = profiles.profile_pca_loadings(spark, sample)
+    loadings = profiles.profile_pca_loadings(spark, odd)
     assert matrix(loadings, "loading", 3) == pytest.approx(expected)
     assert matrix(loadings, "explained_share", 3)[:, 0] == pytest.approx(strengths[:3] ** 2 / (strengths**2).sum())
-    scores = np.array(values_of(profiles.profile_pca_scores(spark, sample), "location_id", "pc1", "pc2", "pc3"))
+    scores = np.array(values_of(profiles.profile_pca_scores(spark, odd), "location_id", "pc1", "pc2", "pc3"))
     assert scores[:, 1:] == pytest.approx(z.to_numpy() @ expected.T)
 
 
@@ -133,8 +137,8 @@ def test_clusters_are_refined_on_rows_that_the_sample_missed(spark, points):
     checked_cost(points, kmeans(vectors_of(spark, points).frame, 4, sample_rows=20))
 
 
-def test_station_clusters(spark, sample, z):
-    checked_cost(z.to_numpy(), profiles.station_clusters(spark, sample))
+def test_station_clusters(spark, odd, z):
+    checked_cost(z.to_numpy(), profiles.station_clusters(spark, odd))
 
 
 def linear_projection(points):
@@ -152,8 +156,15 @@ def test_layout_separates_groups_across_many_cells(spark):
     assert share_in_own_group(found) > max(0.95, share_in_own_group(linear_projection(points)))
 
 
-def test_profile_layout_keeps_more_neighbours_than_a_linear_one(spark, sample, z):
+def test_profile_layout_keeps_more_neighbours_than_a_linear_one(spark, sample):
+    z = z_scores_in(sample)
     found = np.array(values_of(profiles.profile_embedding_2d(spark, sample), "location_id", "x", "y"))
     true = nearest(z.to_numpy(), 15)
     assert (found[:, 0] == z.index).all()
     assert overlap(nearest(found[:, 1:], 15), true) > overlap(nearest(linear_projection(z.to_numpy()), 15), true)
+
+
+def test_layout_of_odd_profiles_is_complete_and_repeatable(spark, odd, z):
+    first, second = (values_of(profiles.profile_embedding_2d(spark, odd), "location_id", "x", "y") for _ in range(2))
+    assert [row[0] for row in first] == list(z.index) and np.isfinite([row[1:] for row in first]).all()
+    assert first == second

@@ -52,7 +52,9 @@ def test_hot_and_null_keys_never_meet_in_one_task(spark, facts, table, small_tas
         assert largest_partition(stream_lookup_join(facts, table, ["key"], "left", lambda: facts)) < 600
 
 
-def test_split_keeps_every_row_once(facts, table, small_tasks):
+@pytest.mark.parametrize("listed_keys", [0, 1000], ids=["by join", "by list"])
+def test_split_keeps_every_row_once(facts, table, small_tasks, monkeypatch, listed_keys):
+    monkeypatch.setattr("airshed.operators.skew._MAX_LISTED_KEYS", listed_keys)
     parts = split_crowded(facts, "key")
     assert values_of(parts.crowded.select("key").distinct(), "key") == [7]
     assert_same_rows(parts.join(table.frame, "left").union(), facts.join(table.frame, "key", "left"))

@@ -25,18 +25,20 @@ ROWS_WITHOUT_INPUT = {
 
 
 @pytest.fixture(scope="module")
-def running(request, spark, sample, tmp_path_factory):
+def folders(sample, odd, tmp_path_factory):
+    return {"sample": sample, "odd": odd, "empty": write_folder(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, folders):
     """Start the queries of all selected tests, a few at a time, since one alone leaves most cores idle."""
-    folders = {
-        test_query_equals_its_sql: sample,
-        test_empty_tables_give_a_typed_result: write_folder(tmp_path_factory.mktemp("empty")),
-    }
 
-    def run(test):
-        return QUERIES[test.callspec.params["name"]](spark, folders[test.function]).toArrow()
+    def run(name, tables="empty"):
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {test.nodeid: pool.submit(run, test) for test in request.session.items if test.function in folders}
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {test.nodeid: pool.submit(run, **test.callspec.params) for test in selected}
     pool.shutdown(cancel_futures=True)
 
 
@@ -46,8 +48,10 @@ def result(request, running) -> pa.Table:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in definitions()])
-def test_query_equals_its_sql(result, sample, name):
-    assert_same_rows(result, run_sql(statement(name), sample))
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_query_equals_its_sql(result, folders, tables, name):
+    assert result.num_rows
+    assert_same_rows(result, run_sql(statement(name), folders[tables]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
