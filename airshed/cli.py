@@ -84,13 +84,15 @@ def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge new downloads or deliveries into a stored table."""
-    _MERGES[options.table](spark, options.source, options.target, _cleaning(options))
+    _show(_MERGES[options.table](spark, options.source, options.target, _cleaning(options)))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current as files land."""
-    job = _STREAMS[options.job](spark, options.source, options.target, _cleaning(options), options.files_per_batch)
+    preset = CLEANING_PRESETS[options.cleaning]
+    job = _STREAMS[options.job](spark, options.source, options.target, preset, options.files_per_batch)
     job.start(options.every).awaitTermination()
+    _show(job.result())
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,12 +120,11 @@ def _parser() -> argparse.ArgumentParser:
         ("--download", {"choices": INGEST_PRESETS, "default": "europe", "help": "ingest preset"}),
         ("--station-limit", {"type": int, "help": "keep each country's first so many stations"}),
     )
-    cleaning = _arguments(
-        ("--cleaning", {"choices": CLEANING_PRESETS, "default": "full", "help": "cleaning preset"}),
-        ("--keep-outliers", {"action": "store_true", "help": "skip the outlier step"}),
-    )
+    preset = ("--cleaning", {"choices": CLEANING_PRESETS, "default": "full", "help": "cleaning preset"})
+    cleaning = _arguments(preset, ("--keep-outliers", {"action": "store_true", "help": "skip the outlier step"}))
     order = _arguments(("--sort", {"action": "store_true", "help": "order by country, station and date"}))
-    pace = _arguments(
+    streaming = _arguments(
+        preset,
         ("--every", {"help": "keep running at this interval, such as '5 minutes'"}),
         ("--files-per-batch", {"type": int, "help": "the most files in one batch"}),
     )
@@ -141,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         "convert": (_convert, [folders, order]),
         "quarantine": (_quarantine, [folders, cleaning]),
         "merge": (_merge, [_arguments(("table", {"choices": _MERGES})), folders, cleaning]),
-        "stream": (_stream, [_arguments(("job", {"choices": _STREAMS})), folders, cleaning, pace]),
+        "stream": (_stream, [_arguments(("job", {"choices": _STREAMS})), folders, streaming]),
         "query": (_query, [question]),
     }
     parser = argparse.ArgumentParser(prog="airshed", description="Air-quality ingest, cleaning and analytics on Spark.")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from airshed.functions.sql import literal
 
+# A relative difference this small is float noise: far below the seven decimals that readings have.
+FLOAT_NOISE = 1e-13
+
 
 def nan_to_null(number: str) -> str:
     """Null in place of NaN, which Spark would otherwise rank above every number."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from airshed.functions.sql import named, rows_from
 from airshed.operators.skew import lookup_join
 from airshed.session import max_group_rows
-from airshed.sources.scratch import Snapshot, snapshot, stage
+from airshed.sources.scratch import Snapshot, measure, snapshot, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _label(edges: Snapshot, depth: int) -> DataFrame:
         return led.drop("node").withColumnRenamed("leader", end)
 
     smaller = _simplified(to_leaders(to_leaders(edges.frame, "a"), "b"))
-    merged = _label(snapshot(smaller, stage), depth + 1)
+    merged = _label(measure(stage(smaller)), depth + 1)
     labelled = lookup_join(leaders.frame, snapshot(merged.withColumnRenamed("node", "leader")), ["leader"], "left")
     return labelled.selectExpr("node", "coalesce(component, leader) AS component")
 

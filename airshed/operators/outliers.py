@@ -10,13 +10,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.numbers import FLOAT_NOISE
 from airshed.functions.sql import literal, named
 from airshed.operators.frames import derive, union_all
 from airshed.operators.quantiles import select_quantiles
 from airshed.operators.skew import Split, lookup_join
-from airshed.sources.scratch import snapshot, stage
+from airshed.sources.scratch import measure, snapshot, stage
 
-INSIDE_FENCES = "(value BETWEEN low_fence AND high_fence)"
+# A value on a fence is inside it, even if the computed fence has fallen short by a last binary digit.
+_SLACK = f"{FLOAT_NOISE} * greatest(abs(low_fence), abs(high_fence))"
+BELOW_FENCES = f"(value < low_fence - {_SLACK})"
+ABOVE_FENCES = f"(value > high_fence + {_SLACK})"
+INSIDE_FENCES = f"(NOT {BELOW_FENCES} AND NOT {ABOVE_FENCES})"
 
 _QUARTILES = {"q1": 0.25, "q3": 0.75}
 _TRIMMED = {
@@ -77,6 +82,7 @@ def _trim_sorted(values: np.ndarray, multiplier: float) -> tuple:
     while len(sizes) < 2 or sizes[-1] < sizes[-2]:
         q1, q3 = np.quantile(values, [0.25, 0.75])
         reach = multiplier * (q3 - q1)
+        reach += FLOAT_NOISE * max(abs(q1 - reach), abs(q3 + reach))
         values = values[values.searchsorted(q1 - reach, "left") : values.searchsorted(q3 + reach, "right")]
         sizes.append(len(values))
     return len(sizes) - 2, sizes[0], sizes[1], sizes[-1], values.mean(), values[-1]
@@ -95,12 +101,12 @@ def _trim_in_passes(rows: DataFrame, keys: Sequence[str], multiplier: float) ->
     """Trim groups too large for a task. The survivors are always a range, so only ranges change."""
     values = stage(rows.select(*keys, "value"))
     described = named(size="count(*)", mean="avg(value)", least="min(value)", greatest="max(value)")
-    unstable = "least < low_fence OR greatest > high_fence"
+    unstable = f"least < low_fence - {_SLACK} OR greatest > high_fence + {_SLACK}"
     survivors, history = values, []
     for number in count():
         fences = _fences_from_quartiles(select_quantiles(survivors, keys, "value", _QUARTILES), multiplier)
         groups = survivors.groupBy(*keys).agg(*described).join(fences, list(keys))
-        state = snapshot(groups, stage, unstable=f"count_if({unstable})")
+        state = measure(stage(groups), unstable=f"count_if({unstable})")
         history.append(derive(state.frame, number=str(number)))
         if not state.measured["unstable"]:
             break

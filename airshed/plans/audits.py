@@ -9,7 +9,7 @@ from airshed.functions.numbers import mean_where, percent, value_where
 from airshed.functions.pollutants import exceedance_flag
 from airshed.functions.sql import first_match, literal, named, rows_from
 from airshed.operators.frames import derive, union_all, without_nan
-from airshed.operators.outliers import INSIDE_FENCES
+from airshed.operators.outliers import ABOVE_FENCES, BELOW_FENCES, INSIDE_FENCES
 from airshed.operators.skew import split_crowded
 from airshed.plans.archive import Archive, with_series_fences
 from airshed.plans.readings import plausible_readings
@@ -44,8 +44,8 @@ def series_fences(raw_readings: DataFrame, preset: CleaningPreset = FULL) -> Dat
     figures = named(
         readings="count(*)",
         **{name: f"max({name})" for name in ("q1", "q3", "low_fence", "high_fence")},
-        below="count_if(value < low_fence)",
-        above="count_if(value > high_fence)",
+        below=f"count_if({BELOW_FENCES})",
+        above=f"count_if({ABOVE_FENCES})",
     )
     return with_series_fences(passing, preset).map(lambda rows: rows.groupBy(*SERIES).agg(*figures)).union()
 

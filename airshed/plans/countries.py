@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from airshed.config import FULL, CleaningPreset
 from airshed.functions.dates import season_of
-from airshed.functions.numbers import mean_where
+from airshed.functions.numbers import mean_where, percent
 from airshed.functions.sql import literal, named, rows_from
 from airshed.operators.frames import derive
 from airshed.operators.quantiles import aggregate_with_quantiles, select_quantiles
@@ -81,12 +81,21 @@ def seasonal_distributions(readings: DataFrame) -> DataFrame:
         "overall": ("'ALL'", "'ALL'"),
     }
     groups = rows_from({"level": literal(name), "country_code": c, "season": s} for name, (c, s) in levels.items())
-    own = named(own_country="country_code", own_season="season")
-    narrow = readings.select(*own, "parameter", "value", "above_who")
-    rows = stage(narrow).selectExpr("*", groups).where("country_code IS NOT NULL")
     keys = ["level", "country_code", "season", "parameter"]
-    totals = rows.groupBy(*keys).agg(*named(readings="count(*)", mean="avg(value)", pct_above_who=PCT_ABOVE_GUIDELINE))
-    result = totals.join(select_quantiles(rows, keys, "value", QUARTILES), keys)
+
+    def at_every_level(frame: DataFrame) -> DataFrame:
+        return frame.selectExpr("*", groups).where("country_code IS NOT NULL")
+
+    own = named(own_country="country_code", own_season="season")
+    rows = stage(readings.select(*own, "parameter", "value", "above_who"))
+    finest = rows.groupBy("own_country", "own_season", "parameter").agg(
+        *named(rows="count(*)", total="sum(value)", above="sum(above_who)")
+    )
+    figures = named(
+        readings="sum(rows)", mean="sum(total) / sum(rows)", pct_above_who=percent("sum(above)", "sum(rows)")
+    )
+    quartiles = select_quantiles(at_every_level(rows), keys, "value", QUARTILES)
+    result = at_every_level(finest).groupBy(*keys).agg(*figures).join(quartiles, keys)
     return result.selectExpr(*keys, "readings", "mean", *QUARTILES, "pct_above_who")
 
 

@@ -9,6 +9,7 @@ from airshed.functions.dates import utc_date
 from airshed.functions.pollutants import exceedance_flag
 from airshed.functions.sql import first_match, named
 from airshed.operators.frames import derive
+from airshed.operators.outliers import ABOVE_FENCES, BELOW_FENCES
 from airshed.operators.skew import lookup_join
 from airshed.plans.readings import judge_rows
 from airshed.schemas import SERIES, SERIES_DAY
@@ -79,7 +80,7 @@ def delivery_audit(feed: DataFrame, late_after_hours: float = 48) -> DataFrame:
 
 def screen(deliveries: DataFrame, fences: Snapshot) -> DataFrame:
     """Judge each delivery against the fences of its series: ``ok``, ``low``, ``high`` or ``no_history``."""
-    verdicts = {"no_history": "high_fence IS NULL", "low": "value < low_fence", "high": "value > high_fence"}
+    verdicts = {"no_history": "high_fence IS NULL", "low": BELOW_FENCES, "high": ABOVE_FENCES}
     return lookup_join(deliveries, fences, SERIES, "left").selectExpr(
         "delivery_id", *SERIES_DAY, "value", "high_fence", f"{first_match(verdicts, 'ok')} AS verdict"
     )

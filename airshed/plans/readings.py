@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from airshed.config import FULL, CleaningPreset
 from airshed.functions.dates import iso_date, season_of, within
-from airshed.functions.numbers import nan_to_null, steady_mean
+from airshed.functions.numbers import FLOAT_NOISE, nan_to_null, steady_mean
 from airshed.functions.pollutants import exceedance_flag, outside_physical_range
 from airshed.functions.sql import first_match, literals, named
 from airshed.functions.text import normalized_name
@@ -77,4 +77,5 @@ def daily_means(readings: DataFrame, preset: CleaningPreset = FULL) -> DataFrame
             daily_max="max(value)",
         )
     )
-    return derive(days, above_who=exceedance_flag("daily_mean", preset.pollutants))
+    # A mean that lies on the guideline must not be lifted over it by the order of summation.
+    return derive(days, above_who=exceedance_flag(f"daily_mean * (1 - {FLOAT_NOISE})", preset.pollutants))

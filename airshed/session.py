@@ -16,28 +16,37 @@ T = TypeVar("T")
 MAX_GROUP_ROWS = "spark.airshed.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.airshed.maxBroadcastBytes"
 
-_RECOMMENDED = {
+# Settings that Spark reads only at start. A run is many short jobs, and the last three cut the
+# fixed cost of building and compiling each.
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    # Spark 4.1 can plan a join on a union's partitioning and then fail to deliver it.
-    "spark.sql.unionOutputPartitioning": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Readings compress to about six bytes a row, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": str(512 * 1024),
-    # A run is many short jobs; these cut the fixed cost of building and compiling each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_UNLESS_CHOSEN = {
+    # Spark 4.1 can plan a join on a union's partitioning and then fail to deliver it.
+    "spark.sql.unionOutputPartitioning": "false",
+    # Readings compress to about six bytes a row, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them."""
-    builder = SparkSession.builder.appName("airshed").config(map={**_RECOMMENDED, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("airshed").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in not_yet_chosen(spark, _UNLESS_CHOSEN).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def not_yet_chosen(spark: SparkSession, settings: Mapping[str, Any]) -> dict[str, Any]:
+    """Those of ``settings`` that the session still leaves at Spark's default."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -60,10 +60,19 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    storage, location = _locate(spark, child(escape_glob(folder), pattern))
+    return storage.globStatus(location) or []
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in ``folder`` matches a glob pattern."""
+    return len(_matches(spark, folder, pattern)) > 0
+
+
 def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """Sorted names of the folders directly under ``parent`` with an entry that matches ``marker``."""
-    storage, pattern = _locate(spark, child(escape_glob(parent), "*", marker))
-    return sorted(match.getPath().getParent().getName() for match in storage.globStatus(pattern) or [])
+    """Sorted names of the folders directly under ``parent`` that hold a file named ``marker``."""
+    return sorted(match.getPath().getParent().getName() for match in _matches(spark, parent, f"*/{marker}"))
 
 
 def signature(spark: SparkSession, path: str) -> tuple[int, int, int]:

@@ -29,7 +29,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Overwrite a Parquet table and return it as read back."""
     spark = rows.sparkSession
     rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path, mode="overwrite")
-    if partition_by and not files.folders_holding(spark, path, "*"):
+    if partition_by and not files.has_match(spark, path, f"{partition_by[0]}=*"):
         # Without rows a partitioned write leaves no file, and so no schema for other readers.
         rows.limit(0).write.parquet(path, mode="append")
     return read_parquet(spark, path, rows.schema)

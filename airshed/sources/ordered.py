@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.sql import named
 from airshed.operators.frames import derive
 from airshed.operators.skew import lookup_join
+from airshed.session import concurrently
 from airshed.sources.scratch import snapshot
 
+_OFFSETS = pa.schema({"_file": pa.string(), "_offset": pa.int64()})
+
 
 def in_total_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort ascending with nulls last, so that the written files, in name order, hold sorted rows.
@@ -34,15 +37,23 @@ def with_sort_rank(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows = stored.selectExpr(
         "*", "_metadata.file_name AS _file", "_metadata.row_index AS _row", f"struct({', '.join(keys)}) AS _key"
     )
-    openings = snapshot(rows.where("_row = 0").select("_key").distinct())
-    sizes = sorted(rows.groupBy("_file").count().collect())
-    starts = zip((name for name, _ in sizes), accumulate((size for _, size in sizes), initial=0), strict=False)
-    offsets = stored.sparkSession.createDataFrame(
-        pd.DataFrame(starts, columns=["_file", "_offset"]), "_file string, _offset bigint"
+    offsets, openings = concurrently(
+        stored.sparkSession,
+        lambda: snapshot(_file_offsets(rows)),
+        lambda: snapshot(rows.where("_row = 0").select("_key")),
     )
-    rows = lookup_join(rows, snapshot(offsets), ["_file"])
-    opening_ranks = lookup_join(rows, openings, ["_key"], "left_semi").groupBy("_key")
-    opening_ranks = snapshot(opening_ranks.agg(*named(_opening_rank="min(_offset + _row) + 1")))
+    rows = lookup_join(rows, offsets, ["_file"])
+    opening_rows = lookup_join(rows, openings, ["_key"], "left_semi")
+    opening_ranks = snapshot(opening_rows.groupBy("_key").agg(*named(_opening_rank="min(_offset + _row) + 1")))
     order = ", ".join(f"{key} NULLS LAST" for key in keys)
     rank = f"coalesce(_opening_rank, _offset + rank() OVER (PARTITION BY _offset ORDER BY {order}))"
     return lookup_join(rows, opening_ranks, ["_key"], "left").selectExpr(f"{rank} AS sort_rank", *stored.columns)
+
+
+def _file_offsets(rows: DataFrame) -> DataFrame:
+    """How many rows come before each file. One count per file is fetched."""
+    # Part numbers have five digits at least, so a longer name is a later one.
+    sizes = sorted(rows.groupBy("_file").count().collect(), key=lambda file: (len(file[0]), file[0]))
+    starts = zip((name for name, _ in sizes), accumulate((size for _, size in sizes), initial=0), strict=False)
+    offsets = pa.Table.from_pylist([{"_file": name, "_offset": start} for name, start in starts], _OFFSETS)
+    return rows.sparkSession.createDataFrame(offsets).coalesce(1)

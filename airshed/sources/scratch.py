@@ -11,10 +11,9 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from airshed.functions.sql import named
 from airshed.session import is_local
 from airshed.sources import files
 
@@ -70,14 +69,17 @@ class Snapshot:
         return replace(self, frame=shrink(self.frame))
 
 
-def snapshot(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, /, **measurements: str) -> Snapshot:
-    """Checkpoint or :func:`stage` rows, measuring their size and the given aggregates in the same pass."""
-    width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
-    observation = Observation()
-    metrics = named(_rows="count(*)", _bytes=f"coalesce(sum({width}), 0)", **measurements)
-    frame = keep(rows.observe(observation, *metrics))
-    measured = dict(observation.get)
-    return Snapshot(frame, measured.pop("_rows"), measured.pop("_bytes"), measured)
+def snapshot(rows: DataFrame, /, **measurements: str) -> Snapshot:
+    """Checkpoint ``rows``, and :func:`measure` the result."""
+    return measure(checkpoint(rows), **measurements)
+
+
+def measure(stored: DataFrame, /, **measurements: str) -> Snapshot:
+    """Take the size of a checkpointed or staged table, and the given aggregates over it."""
+    # An Observation would save this scan, but waits forever if a busy cluster drops its listener event.
+    width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in stored.schema)
+    [(rows, size, *others)] = stored.selectExpr("count(*)", f"sum({width})", *measurements.values()).collect()
+    return Snapshot(stored, rows, size or 0, dict(zip(measurements, others, strict=True)))
 
 
 def _width(value: str, kind: DataType) -> str:

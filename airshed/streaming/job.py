@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airshed.config import FULL, CleaningPreset
 from airshed.operators.skew import stream_lookup_join
 from airshed.plans.stations import clean_stations
-from airshed.session import is_local, session_settings
+from airshed.session import is_local, not_yet_chosen, session_settings
 from airshed.sources import files
 from airshed.sources.folder import DataFolder
 from airshed.sources.scratch import Snapshot, checkpoint, snapshot
@@ -39,7 +39,7 @@ def _state_settings(spark: SparkSession) -> dict[str, Any]:
     if is_local(spark):
         # Each partition has its own store, and Spark's default of 200 swamps a single machine.
         wanted["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    return not_yet_chosen(spark, wanted)
 
 
 @dataclass

@@ -10,6 +10,7 @@ from airshed.config import BASIC, FULL
 from airshed.plans.audits import cleaning_funnel, metadata_conflicts
 from airshed.plans.countries import monthly_aggregates
 from airshed.plans.stations import clean_stations, rejected_stations
+from airshed.plans.units import in_mass_units
 from tests.build import archive, frame, reading, series, station, values_of
 
 
@@ -63,6 +64,13 @@ def test_other_columns_pass_through_with_nan_as_null(spark):
     assert (row.date, row.year, row.month, row.season) == (date(2023, 12, 31), 2023, 12, "Zima")
 
 
+def test_only_gases_in_ppm_are_converted_on_request(spark):
+    given = [(" NO2", "ppm"), ("o3", "ppm"), ("o3", None), ("pm25", "ppm")]
+    raw = frame(spark, "measurements_daily", [reading(1.0, parameter=name, unit=unit) for name, unit in given])
+    converted = [(round(value), unit) for value, unit in values_of(in_mass_units(raw), "value", "unit")]
+    assert converted == [(1, None), (1, "ppm"), (1913, "µg/m³"), (1995, "µg/m³")]
+
+
 def test_presets_differ_in_names_window_and_flag(spark):
     readings = [reading(1.0, parameter=" PM25 "), reading(2.0, date="2021-12-31")]
     full, basic = clean(spark, readings), clean(spark, readings, preset=BASIC)

@@ -1,10 +1,12 @@
 """Quantiles and outlier fences against NumPy, for groups that fit in a task and groups that do not."""
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from airshed.operators.outliers import trim_until_stable, with_fences
+from airshed.operators.outliers import INSIDE_FENCES, trim_until_stable, with_fences
 from airshed.operators.quantiles import aggregate_with_quantiles
 from airshed.operators.skew import split_crowded
 from airshed.queries.cleaning import iterated_outlier_filter
@@ -64,6 +66,16 @@ def test_every_row_gets_its_groups_fences(spark, task_size):
         assert (low, high, size) == pytest.approx((q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1), len(GROUPS[name])))
 
 
+def test_value_exactly_on_a_fence_stays_whatever_the_float_noise(spark, task_size):
+    # In decimal arithmetic each group's last value is q3 + 3 * (q3 - q1).
+    groups = {f"{a} {b}": np.repeat([a, b, 4 * b - 3 * a], [30, 30, 1]) / 10 for a, b in combinations(range(1, 9), 2)}
+    rows = split_crowded(as_rows(spark, groups), "name")
+    fenced = with_fences(rows, ["name"], 3.0).union()
+    assert not fenced.where("value > high_fence").isEmpty()
+    assert fenced.where(f"NOT {INSIDE_FENCES}").isEmpty()
+    assert trim_until_stable(rows, ["name"], 3.0).where("passes > 0").isEmpty()
+
+
 def trimmed_by_brute_force(values):
     history = [values]
     while True:

@@ -8,11 +8,12 @@ import pytest
 
 from airshed.jobs.exports import filter_outliers_approximately, forecast_exceedances
 from airshed.plans import episodes, models, trends
+from airshed.plans.readings import daily_means
 from airshed.plans.series import completeness, correlations, monthly_anomalies, rolling_means
 from airshed.queries import countries, stations
 from airshed.queries.sql import statement
 from airshed.schemas import SERIES
-from tests.build import archive, reading, series, values_of
+from tests.build import archive, frame, reading, series, values_of
 from tests.compare import run_sql, within_rank_error
 
 
@@ -30,6 +31,12 @@ def daily(odd):
     return run_sql(statement("station_daily_means"), odd).to_pandas(date_as_object=False)
 
 
+def test_daily_mean_on_the_guideline_is_not_an_exceedance(spark):
+    sensors = frame(spark, "measurements_daily", [reading(value) for value in (12.0, 12.1, 12.3, 23.6)])
+    day = daily_means(sensors.coalesce(1)).first()
+    assert 15 < day.daily_mean < 15.000001 and day.above_who == 0
+
+
 def test_episodes_cross_the_new_year_but_not_a_gap_or_a_clean_day(spark):
     days = days_of(spark, series([20, 30, 30, None, 20, 15, 16], start=date(2022, 12, 30)))
     assert values_of(episodes.station_episodes(days), "start_date", "days", "peak_date") == [
@@ -54,6 +61,11 @@ def test_stuck_sensor_is_constant_however_often_its_rows_repeat(spark):
     assert trends.seasonal_fits(days).isEmpty()
 
 
+def test_stuck_run_needs_a_week_of_one_value_without_a_gap(spark):
+    days = days_of(spark, series([*[8] * 7, *[9] * 6, None, 9, *[20] * 8]))
+    assert values_of(episodes.stuck_runs(days), "value", "days", "above_who") == [(8, 7, 0), (20, 8, 1)]
+
+
 def test_usual_mean_leaves_the_month_itself_out(spark):
     days = days_of(spark, [reading(0.0, date="2022-06-01"), reading(0.3, date="2024-06-01")])
     anomalies = values_of(monthly_anomalies(days), "year", "usual_mean", "anomaly_ratio")
