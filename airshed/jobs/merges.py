@@ -89,8 +89,8 @@ def merge_readings(spark: SparkSession, source: str, target: str, preset: Cleani
         spark, lambda: _started_reading_store(archive, target), lambda: _feed_changes(archive, source)
     )
     archived = lookup_join(store.read().where("origin <> 'new'"), changes, SERIES_DAY, "left_semi")
-    replaced_days = archived.selectExpr(*SERIES_DAY, "'replacement' AS origin").distinct()
-    store.upsert(changes.frame.join(replaced_days, SERIES_DAY, "left").fillna({"origin": "new"}))
+    replaced_days = snapshot(archived.selectExpr(*SERIES_DAY, "'replacement' AS origin").distinct())
+    store.upsert(lookup_join(changes.frame, replaced_days, SERIES_DAY, "left").fillna({"origin": "new"}))
     return store.read()
 
 

@@ -100,6 +100,7 @@ def meet_in_cells(
     tasks = f"ceil(size / {_VISITORS_PER_TASK})"
     spread = derive(lookup_join(visitors, sizes, ["cell"]), task=f"pmod(xxhash64(id), {tasks})")
     copied = derive(lookup_join(residents, sizes, ["cell"]), task=f"explode(sequence(0L, {tasks} - 1))")
+    # Both sides may come from one table; fresh column ids keep Spark from confusing them.
     copied = copied.toDF(*copied.columns)
     return spread.groupBy("cell", "task").cogroup(copied.groupBy("cell", "task")).applyInPandas(work, schema)
 

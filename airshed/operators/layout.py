@@ -8,8 +8,6 @@ grid that stands in for the rest of the table.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -48,11 +46,10 @@ def _one_pass(positions: Snapshot, edges: DataFrame, rates: np.ndarray, seed: in
     side = (positions.measured["extent"] or 1.0) / _GRID_SIDE
     squares = positions.frame.groupBy(*named(column=f"floor(x / {literal(side)})", row=f"floor(y / {literal(side)})"))
     grid = np.array(sorted(squares.count().collect()), dtype=float)
-    relax = partial(_relax, grid=grid, side=side, rates=rates, seed=seed)
     ends = edges.join(positions.frame.selectExpr("id AS neighbour_id", "x AS end_x", "y AS end_y"), "neighbour_id")
     ends = ends.join(positions.frame.selectExpr("id", "cell AS home"), "id")
     cells = positions.frame.groupBy("cell").cogroup(ends.groupBy("home"))
-    return cells.applyInPandas(lambda rows, links: relax(rows, links), _POSITIONS)
+    return cells.applyInPandas(lambda rows, links: _relax(rows, links, grid, side, rates, seed), _POSITIONS)
 
 
 def _relax(

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.frames import derive, union_all
+from airshed.operators.skew import lookup_join
 from airshed.schemas import ddl
 from airshed.sources import files
+from airshed.sources.scratch import checkpoint, measure
 
 _CHANGES_BEFORE_REWRITE = 8
 
@@ -82,7 +84,7 @@ class VersionedTable:
         if len(live) <= _CHANGES_BEFORE_REWRITE:
             self._write(change, _Version(number, is_full=False))
         else:
-            merged = self._merge(live[:1], self._load(live[1:]).unionByName(change), overlapping=True)
+            merged = self._merge(live[:1], self._load(live[1:]).unionByName(checkpoint(change)), overlapping=True)
             self._write(merged, _Version(number, is_full=True))
 
     def superseded_folders(self) -> list[str]:
@@ -102,7 +104,7 @@ class VersionedTable:
 
     def _merge(self, base: Sequence[_Version], changes: DataFrame, overlapping: bool) -> DataFrame:
         key = list(self.key)
-        untouched = self._load(base).join(changes.select(*key), key, "left_anti")
+        untouched = lookup_join(self._load(base), measure(changes.select(*key)), key, "left_anti")
         if overlapping:
             newest = changes.groupBy(*key).agg(F.max("_version").alias("_version"))
             changes = changes.join(newest, [*key, "_version"], "left_semi")

@@ -16,7 +16,7 @@ from airshed.plans.episodes import merge_spans
 from airshed.plans.feed import DELIVERY, SENSOR_DAY, WEEK
 from airshed.schemas import SERIES, SERIES_DAY, TABLES
 from airshed.sources.folder import DataFolder
-from airshed.sources.scratch import Snapshot, snapshot
+from airshed.sources.scratch import Snapshot, checkpoint, snapshot
 from airshed.sources.versioned import VersionedTable
 from airshed.streaming.job import StreamJob
 
@@ -108,12 +108,11 @@ class WeeklyMeans(FeedJob):
             return
         # A revision may name another station or pollutant, so the place it leaves changes too.
         displaced = self.readings.read(before=batch_id).join(batch, SENSOR_DAY, "left_semi")
-        changed = displaced.select(*SERIES_DAY).union(batch.select(*SERIES_DAY)).distinct()
+        changed = checkpoint(displaced.select(*SERIES_DAY).union(batch.select(*SERIES_DAY)).distinct())
         stale = derive(changed, window_start=feed.WEEKS_OF_DATE).select(*WEEK).distinct()
-        needed = changed.selectExpr(*SERIES, f"{feed.DATES_SHARING_A_WEEK} AS date").distinct()
-        fresh = feed.weekly_means(self.readings.read().join(needed, SERIES_DAY, "left_semi"))
-        fresh = fresh.join(stale, WEEK, "left_semi")
-        self.windows.upsert(fresh, removed=stale, version=batch_id)
+        needed = snapshot(changed.selectExpr(*SERIES, f"{feed.DATES_SHARING_A_WEEK} AS date").distinct())
+        fresh = feed.weekly_means(lookup_join(self.readings.read(), needed, SERIES_DAY, "left_semi"))
+        self.windows.upsert(fresh.join(stale, WEEK, "left_semi"), removed=stale, version=batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read()

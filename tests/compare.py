@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from airshed.schemas import TABLES
@@ -21,7 +22,8 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         for name in TABLES:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+                # Through Arrow, because DuckDB concludes from Parquet statistics that there is no NaN.
+                connection.register(name, pq.read_table(path))
         return connection.sql(sql).to_arrow_table()
 
 
