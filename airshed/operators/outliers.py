@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.numbers import FLOAT_NOISE
+from airshed.functions.numbers import FLOAT_NOISE, mean_where, value_where
 from airshed.functions.sql import literal, named
 from airshed.operators.frames import derive, union_all
 from airshed.operators.quantiles import select_quantiles
@@ -100,24 +100,26 @@ def _trim_in_tasks(rows: DataFrame, keys: Sequence[str], multiplier: float) -> D
 def _trim_in_passes(rows: DataFrame, keys: Sequence[str], multiplier: float) -> DataFrame:
     """Trim groups too large for a task. The survivors are always a range, so only ranges change."""
     values = stage(rows.select(*keys, "value"))
-    described = named(size="count(*)", mean="avg(value)", least="min(value)", greatest="max(value)")
     unstable = f"least < low_fence - {_SLACK} OR greatest > high_fence + {_SLACK}"
     survivors, history = values, []
     for number in count():
-        fences = _fences_from_quartiles(select_quantiles(survivors, keys, "value", _QUARTILES), multiplier)
-        groups = survivors.groupBy(*keys).agg(*described).join(fences, list(keys))
-        state = measure(stage(groups), unstable=f"count_if({unstable})")
+        spread = select_quantiles(survivors, keys, "value", {"least": 0.0, **_QUARTILES, "greatest": 1.0})
+        state = measure(stage(_fences_from_quartiles(spread, multiplier)), unstable=f"count_if({unstable})")
         history.append(derive(state.frame, number=str(number)))
         if not state.measured["unstable"]:
             break
         survivors = lookup_join(values, state.subset(lambda frame: frame.where(unstable)), keys)
         survivors = survivors.where(f"{INSIDE_FENCES} AND value BETWEEN least AND greatest").select(*keys, "value")
+
+    kept = "struct(number, least, greatest)"
+    ranges = union_all(history).groupBy(*keys).agg(*named(once=value_where(kept, "number <= 1"), final=f"max({kept})"))
+    after_one, at_end = (f"value BETWEEN {name}.least AND {name}.greatest" for name in ("once", "final"))
     outcome = named(
-        passes="max(number)",
-        readings_start="max(size)",
-        readings_after_one="min(IF(number <= 1, size, NULL))",
-        readings_final="min(size)",
-        mean_final="max_by(mean, number)",
-        max_final="min(greatest)",
+        passes="max(final.number)",
+        readings_start="count(*)",
+        readings_after_one=f"count_if({after_one})",
+        readings_final=f"count_if({at_end})",
+        mean_final=mean_where("value", at_end),
+        max_final="max(final.greatest)",
     )
-    return union_all(history).groupBy(*keys).agg(*outcome)
+    return lookup_join(values, snapshot(ranges), keys).groupBy(*keys).agg(*outcome)

@@ -45,10 +45,12 @@ class CleanFeed(FeedJob):
 
     @property
     def deliveries(self) -> VersionedTable:
+        """The accepted deliveries."""
         return self.table("deliveries", DELIVERY)
 
     @property
     def quarantine(self) -> VersionedTable:
+        """The rejected deliveries as they came, each with its ``reason``."""
         return self.table("quarantine", {**TABLES["reading_feed"], "reason": "string"})
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -72,6 +74,7 @@ class CurrentReadings(FeedJob):
 
     @property
     def readings(self) -> VersionedTable:
+        """One row per sensor and day."""
         return self.table("readings", {**_CURRENT_READING, "versions": "bigint"}, SENSOR_DAY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -91,10 +94,12 @@ class WeeklyMeans(FeedJob):
 
     @property
     def readings(self) -> VersionedTable:
+        """The current readings, from which touched windows are redone."""
         return self.table("readings", _CURRENT_READING, SENSOR_DAY)
 
     @property
     def windows(self) -> VersionedTable:
+        """One row per station, pollutant and window that holds a reading."""
         figures = {"readings": "bigint", "mean_value": "double", "max_value": "double", "readings_above": "bigint"}
         return self.table("windows", _columns(*SERIES, window_start="date", window_end="date", **figures), WEEK)
 
@@ -123,6 +128,7 @@ class AlertEpisodes(FeedJob):
 
     @property
     def episodes(self) -> VersionedTable:
+        """One row per episode, those still open included."""
         span = {"start_date": "date", "end_date": "date", "days": "int"}
         columns = _columns(*SERIES, **span, alerts="bigint", peak_value="double")
         return self.table("episodes", columns, [*SERIES, "start_date"])
@@ -148,14 +154,17 @@ class OutlierScreen(FeedJob):
 
     @property
     def passed(self) -> VersionedTable:
+        """Deliveries inside their fences, or without a history to judge them by."""
         return self.table("passed", self._SCREENED)
 
     @property
     def outliers(self) -> VersionedTable:
+        """Deliveries outside their fences."""
         return self.table("outliers", self._SCREENED)
 
     @cached_property
     def fences(self) -> Snapshot:
+        """The archive's fences, computed once per start. The feed never moves them."""
         return snapshot(series_fences(self.folder.readings(), self.preset).select(*SERIES, "low_fence", "high_fence"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -177,6 +186,7 @@ class LatestReadings(FeedJob):
 
     @property
     def latest(self) -> VersionedTable:
+        """One row per station and pollutant."""
         located = _columns(*SERIES, latitude="double", longitude="double")
         return self.table("latest", located | _columns("delivery_id", "date", "value", "above_who"), SERIES)
 

@@ -97,6 +97,7 @@ class StreamJob(ABC):
 
     @property
     def folder(self) -> DataFolder:
+        """The source folder, read as it stands rather than as a stream."""
         return DataFolder(self.spark, self.source)
 
     @cached_property

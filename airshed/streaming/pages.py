@@ -20,6 +20,7 @@ class PageIngest(StreamJob):
 
     @property
     def readings(self) -> VersionedTable:
+        """The flattened readings. A page's rows are replaced together."""
         return self.table("readings", _READING, DAYS.page_key)
 
     @property
@@ -29,6 +30,7 @@ class PageIngest(StreamJob):
 
     @property
     def quarantine(self) -> VersionedTable:
+        """Failed and corrupt attempts with their raw bodies."""
         return self.table("quarantine", _BAD_COPY)
 
     def read(self, folder: DataFolder) -> DataFrame:

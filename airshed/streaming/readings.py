@@ -38,6 +38,7 @@ class MonthlyExceedance(StreamJob):
 
     @property
     def months(self) -> VersionedTable:
+        """One row per country, month and pollutant."""
         return self.table("months", _MONTH, COUNTRY_MONTH)
 
     def read(self, folder: DataFolder) -> DataFrame:
@@ -63,6 +64,7 @@ class StationFeatures(StreamJob):
 
     @property
     def features(self) -> VersionedTable:
+        """One row per clean station and pollutant."""
         return self.table("features", _FEATURES, SERIES)
 
     def read(self, folder: DataFolder) -> DataFrame:

@@ -1,3 +1,5 @@
+"""Scalar expressions on hand-picked values."""
+
 from datetime import date
 
 import numpy as np
