@@ -82,7 +82,9 @@ def merge_stations(
 def merge_readings(spark: SparkSession, source: str, target: str, preset: CleaningPreset = FULL) -> DataFrame:
     """Merge the feed's current readings into the stored readings, which start as the archive's.
 
-    ``origin`` is ``archive``, ``replacement`` for a day that the archive had, or ``new``.
+    ``origin`` is ``archive``, ``replacement`` for a day that the archive had, or ``new``. A station's
+    day is replaced as a whole, so the feed must hold all of that day's deliveries. A reading that was
+    merged earlier stays if a later revision files it under another station or pollutant.
     """
     archive = Archive.open(spark, source, preset)
     store, changes = concurrently(

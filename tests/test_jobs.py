@@ -99,3 +99,18 @@ def test_command_line_chains_ingest_into_queries(spark, tiny, tmp_path, capsys):
     assert_same_rows(written, run_sql(statement("downloaded_clean_stations"), tiny))
     printed = capsys.readouterr().out
     assert "TOTAL" in printed and "monthly_country_aggregates" in printed
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "table"),
+    [
+        (["convert"], ["--sort"], "measurements_daily.parquet"),
+        (["quarantine"], ["--keep-outliers"], "quarantine_measurements.parquet"),
+        (["merge", "stations"], [], "station_registry"),
+        (["stream", "latest-readings"], ["--cleaning", "basic", "--files-per-batch", "1"], "latest"),
+        (["query", "country_coverage"], ["--csv"], "country_coverage.csv"),
+    ],
+)
+def test_command_writes_its_table(spark, tiny, tmp_path, command, options, table):
+    main([*command, tiny, str(tmp_path), *options])
+    assert data_files(tmp_path / table)
