@@ -51,13 +51,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, so that it means the same to code that does not share Spark's default storage."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it is there, and give its :func:`qualified` path."""
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location)
+    return qualified(spark, path)
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder in ``parent``. That folder alone goes when the application ends."""
-    path = child(parent, f"airshed-{uuid.uuid4().hex}")
-    storage, made = _locate(spark, path)
+    storage, made = _locate(spark, child(parent, f"airshed-{uuid.uuid4().hex}"))
     storage.mkdirs(made)
     storage.deleteOnExit(made)
-    return path
+    return storage.makeQualified(made).toString()
 
 
 def _matches(spark: SparkSession, folder: str, pattern: str):
