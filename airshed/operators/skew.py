@@ -18,13 +18,15 @@ from airshed.sources.scratch import Snapshot, snapshot
 _MAX_HOT_KEYS = 10_000
 _MAX_LISTED_KEYS = 1000
 _SALTS = 256
+# What a hash table spends per row besides its values, which outweighs them in a narrow table.
+_HASH_ENTRY_BYTES = 48
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def fits_broadcast(table: Snapshot) -> bool:
     """Whether a table's measured size allows a copy in every executor."""
-    return table.bytes <= max_broadcast_bytes(table.frame.sparkSession)
+    return table.bytes + _HASH_ENTRY_BYTES * table.rows <= max_broadcast_bytes(table.frame.sparkSession)
 
 
 def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
