@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from airshed.functions.sql import named, rows_from
 from airshed.operators.skew import lookup_join
-from airshed.session import max_group_rows
 from airshed.sources.scratch import Snapshot, measure, snapshot, stage
 
 
@@ -17,38 +14,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is the id of some node of the component. Every node merges into its neighbour of
     lowest hash, which shrinks the graph by a constant factor however long its chains are.
-    That is repeated until what is left fits in a task.
+    That is repeated until no edge is left, and the merges are then followed back.
     """
-    return _label(snapshot(_simplified(edges)), depth=0)
+    remaining, rounds = _simplified(edges), []
+    while remaining.rows:
+        choices = remaining.frame.selectExpr(rows_from({"node": x, "choice": y} for x in "ab" for y in "ab"))
+        leaders = snapshot(choices.groupBy("node").agg(*named(leader="min_by(choice, xxhash64(choice))")))
+        remaining = _simplified(_to_leaders(_to_leaders(remaining.frame, "a", leaders), "b", leaders))
+        rounds.append(leaders.frame)
 
+    labels = (rounds.pop() if rounds else remaining.frame).toDF("node", "component")
+    for leaders in reversed(rounds):
+        labelled = lookup_join(leaders, measure(stage(labels.toDF("leader", "component"))), ["leader"], "left")
+        labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
+    return labels
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
+def _simplified(edges: DataFrame) -> Snapshot:
+    return measure(stage(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()))
 
-def _label(edges: Snapshot, depth: int) -> DataFrame:
-    if edges.rows <= max_group_rows(edges.frame.sparkSession):
-        return edges.frame.groupBy().applyInPandas(_label_in_task, "node bigint, component bigint")
 
-    choices = edges.frame.selectExpr(rows_from({"node": x, "choice": y} for x in "ab" for y in "ab"))
-    leaders = snapshot(choices.groupBy("node").agg(*named(leader=f"min_by(choice, xxhash64(choice, {depth}))")))
-
-    def to_leaders(frame: DataFrame, end: str) -> DataFrame:
-        led = lookup_join(frame.withColumnRenamed(end, "node"), leaders, ["node"])
-        return led.drop("node").withColumnRenamed("leader", end)
-
-    smaller = _simplified(to_leaders(to_leaders(edges.frame, "a"), "b"))
-    merged = _label(measure(stage(smaller)), depth + 1)
-    labelled = lookup_join(leaders.frame, snapshot(merged.withColumnRenamed("node", "leader")), ["leader"], "left")
-    return labelled.selectExpr("node", "coalesce(component, leader) AS component")
-
-
-def _label_in_task(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+def _to_leaders(edges: DataFrame, end: str, leaders: Snapshot) -> DataFrame:
+    led = lookup_join(edges.withColumnRenamed(end, "node"), leaders, ["node"])
+    return led.drop("node").withColumnRenamed("leader", end)

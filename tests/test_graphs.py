@@ -12,7 +12,6 @@ from airshed.operators.components import connected_components
 from airshed.operators.proximity import EARTH_RADIUS_METRES, proximity_groups
 from airshed.queries import countries, stations
 from airshed.queries.sql import statement
-from airshed.session import MAX_GROUP_ROWS, session_settings
 from tests.compare import run_sql
 
 DEGREES_PER_METRE = np.degrees(1 / EARTH_RADIUS_METRES)
@@ -30,8 +29,7 @@ def flood_fill(nodes, neighbours_of):
     return sorted(groups)
 
 
-@pytest.mark.parametrize("task_rows", [30, 10**6])
-def test_components_of_a_chain_a_star_and_a_random_graph(spark, task_rows):
+def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     random = np.random.default_rng(0)
     chain = random.permutation(400).tolist()
     edges = [*pairwise(chain), *((1000, 1000 + n) for n in range(1, 200)), (0, 0), (chain[1], chain[0])]
@@ -40,9 +38,8 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, task_rows):
     for a, b in edges:
         adjacent[a].add(b)
         adjacent[b].add(a)
-    with session_settings(spark, {MAX_GROUP_ROWS: task_rows}):
-        for node, component in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect():
-            found[component].append(node)
+    for node, component in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect():
+        found[component].append(node)
     assert sorted(map(sorted, found.values())) == flood_fill(adjacent, adjacent.get)
 
 
