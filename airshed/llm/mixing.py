@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 
 from airshed.functions.sql import literal, literals, named
 from airshed.llm.rows import attach, with_total_before
-from airshed.llm.words import WORD
 from airshed.operators.frames import derive
 from airshed.sources.scratch import Snapshot, checkpoint, snapshot
 
-SIZE = f"bigint(coalesce(regexp_count(text, {literal(WORD)}), 0))"
+# The words of a text. In Java's patterns, white space is just the space and the characters 9 to 13.
+SIZE = r"bigint(coalesce(regexp_count(text, r'\S+'), 0))"
 
 # Adds ``weight`` to a table with one row per ``source``.
 Weigh = Callable[[DataFrame], DataFrame]
