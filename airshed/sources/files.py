@@ -44,6 +44,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file that appears whole or not at all."""
+    write_text(spark, f"{path}.draft", text)
+    storage, location = _locate(spark, path)
+    if not storage.rename(location.suffix(".draft"), location):
+        raise OSError(f"Could not publish {path}.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     storage, location = _locate(spark, path)
@@ -82,9 +90,13 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matches(spark, folder, pattern)) > 0
 
 
-def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """Sorted names of the folders directly under ``parent`` that hold a file named ``marker``."""
-    return sorted(match.getPath().getParent().getName() for match in _matches(spark, parent, f"*/{marker}"))
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths in ``folder`` that match a glob pattern, fetched from the JVM in one piece."""
+    found = _matches(spark, folder, pattern)
+    if not len(found):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0\0").split("\0\0"))
 
 
 def signature(spark: SparkSession, path: str) -> tuple[int, int, int]:

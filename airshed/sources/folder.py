@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -10,9 +11,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.functions.dates import NANOS_PER_DAY, date_of_ticks, utc_date
+from airshed.operators.frames import union_all
 from airshed.schemas import READING, READING_COLUMNS, STATION, TABLES, ddl
 from airshed.session import session_settings
 from airshed.sources import files
+from airshed.sources.footers import NANOSECONDS, file_types
 from airshed.sources.formats import CSV_READING
 
 # File suffix -> Spark's name for the format, and the options it is read with.
@@ -24,10 +27,11 @@ _DATE_LOADERS = {
     "date": "date",
     "timestamp": utc_date("date"),
     "timestamp_ntz": "date(date)",
-    "timestamp_nanos": date_of_ticks("date", NANOS_PER_DAY),
+    NANOSECONDS: date_of_ticks("date", NANOS_PER_DAY),
 }
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 _WIDENS_TO = {"int": "bigint", "float": "double"}
+_LOAD_ORDER = {"ingest_seq": "bigint"}
 
 
 class SchemaMismatch(ValueError):
@@ -38,7 +42,7 @@ class SchemaMismatch(ValueError):
 class DataFolder:
     """A folder of tables named ``<table>.parquet``, ``<table>.csv`` or ``<table>.jsonl``.
 
-    Each table is one file or a folder of files.
+    Each table is one file or a folder of files. Every file is checked against the declared columns.
     """
 
     spark: SparkSession
@@ -63,7 +67,9 @@ class DataFolder:
 
     def table(self, name: str) -> DataFrame:
         """A table exactly as declared in :data:`airshed.schemas.TABLES`."""
-        return self._read(self.locate(name), TABLES[name])
+        path = self.locate(name)
+        self._checked_types(path, TABLES[name])
+        return self._read(path, TABLES[name])
 
     def stations(self) -> DataFrame:
         """The raw station list with ``ingest_seq``, which orders the copies of a station.
@@ -71,18 +77,32 @@ class DataFolder:
         JSON Lines, and files without that column, are taken in name order and then stored order.
         """
         path = self.locate("stations")
-        if "ingest_seq" in self._checked_types(path, STATION):
-            return self._read(path, {"ingest_seq": "bigint", **STATION})
+        if all("ingest_seq" in stored for stored in self._checked_types(path, STATION)):
+            return self._read(path, _LOAD_ORDER | STATION)
         in_text = "_metadata.file_block_start, monotonically_increasing_id() AS row_index"
         in_file = "_metadata.row_index" if path.endswith(".parquet") else in_text
         return self._read(path, STATION).selectExpr(f"struct(_metadata.file_path, {in_file}) AS ingest_seq", "*")
 
     def readings(self) -> DataFrame:
-        """The raw daily readings. ``date`` is text if it was stored so, and otherwise a date."""
+        """The raw daily readings. ``date`` is text if any file stores it so, and otherwise a date.
+
+        Files may differ in how they store it, except in a stream; each kind is loaded by its own rule.
+        """
         path = self.locate("measurements_daily")
-        stored = self._checked_types(path, READING)["date"]
-        rows = self._read(path, {**READING, "date": "bigint" if stored == "timestamp_nanos" else stored})
-        return rows.selectExpr(f"{_DATE_LOADERS[stored]} AS date", *READING_COLUMNS[1:])
+        kinds = sorted({stored["date"] for stored in self._checked_types(path, READING, any_date=True)})
+        if len(kinds) == 1:
+            return _with_date_loaded(self._read(path, _stored_reading(*kinds)), *kinds)
+        if self.stream_options is not None:
+            raise SchemaMismatch(f"{path}: a stream needs one type of date, not {' and '.join(kinds)}")
+
+        # Spark takes the files to read as a list, as it keeps one for any table.
+        listed = file_types(self.spark, path, READING).selectExpr("path", "get_json_object(types, '$.date')").collect()
+        parts = []
+        for kind in kinds:
+            reader = self.spark.read.schema(ddl(_stored_reading(kind))).option("basePath", path)
+            rows = reader.parquet(*(files.escape_glob(file) for file, own in listed if own == kind))
+            parts.append(_with_date_loaded(rows, kind, "string({})" if "string" in kinds else "{}"))
+        return union_all(parts)
 
     def profiles(self) -> DataFrame | None:
         """The stored simple profiles, with whichever headers they have, if the folder has any."""
@@ -101,27 +121,35 @@ class DataFolder:
         file_format, options = _FORMATS[path.rpartition(".")[2]]
         return self.spark.read.load(path, file_format, **options)
 
-    def _checked_types(self, path: str, declared: Mapping[str, str]) -> dict[str, str]:
-        """The stored type of each column. Text formats are typed, and so checked, as they are read."""
+    def _checked_types(self, path: str, declared: Mapping[str, str], any_date: bool = False) -> list[dict[str, str]]:
+        """The stored type of each column, once for every kind of file in the table."""
+        layouts = self._stored_types(path, declared) or [dict(declared)]
+        problems = [
+            f"{name} is {stored.get(name, 'missing')}, not {kind}"
+            for stored in layouts
+            for name, kind in declared.items()
+            if kind not in (stored.get(name), _WIDENS_TO.get(stored.get(name)))
+            and not (any_date and name == "date" and stored.get(name) in _DATE_LOADERS)
+        ]
+        if problems:
+            raise SchemaMismatch(f"{path}: {'; '.join(dict.fromkeys(problems))}")
+        return layouts
+
+    def _stored_types(self, path: str, declared: Mapping[str, str]) -> list[dict[str, str]]:
+        """Text formats are typed, and each of their files checked, as they are read."""
         if path.endswith(".jsonl"):
-            return dict(declared)
+            return []
+        if path.endswith(".parquet") and files.has_match(self.spark, path, "*"):
+            kinds = file_types(self.spark, path, _LOAD_ORDER | declared).select("types").distinct()
+            return [json.loads(types) for (types,) in sorted(kinds.collect())]
         try:
             if path.endswith(".parquet"):
-                stored = self._parquet_types(path)
-            else:
-                stored = {name: declared.get(name, "string") for name in self._read_as_stored(path).columns}
+                return [self._parquet_types(path)]
+            return [{name: declared.get(name, "string") for name in self._read_as_stored(path).columns}]
         except AnalysisException as error:
             if error.getCondition() != _NO_FILES_YET:
                 raise
-            return dict(declared)
-        problems = [
-            f"{name} is {stored.get(name, 'missing')}, not {kind}"
-            for name, kind in declared.items()
-            if not _loads_as(name, stored.get(name), kind)
-        ]
-        if problems:
-            raise SchemaMismatch(f"{path}: {'; '.join(problems)}")
-        return stored
+            return []
 
     def _parquet_types(self, path: str) -> dict[str, str]:
         try:
@@ -132,8 +160,12 @@ class DataFolder:
         # pandas stores dates as nanosecond timestamps, which Spark can only read as plain counts.
         with session_settings(self.spark, {"spark.sql.legacy.parquet.nanosAsLong": True}):
             stored = dict(self.spark.read.parquet(path).dtypes)
-        return {**stored, "date": "timestamp_nanos"} if stored.get("date") == "bigint" else stored
+        return {**stored, "date": NANOSECONDS} if stored.get("date") == "bigint" else stored
+
+
+def _stored_reading(date_type: str) -> dict[str, str]:
+    return {**READING, "date": "bigint" if date_type == NANOSECONDS else date_type}
 
 
-def _loads_as(name: str, stored: str | None, declared: str) -> bool:
-    return stored in _DATE_LOADERS if name == "date" else declared in (stored, _WIDENS_TO.get(stored))
+def _with_date_loaded(rows: DataFrame, date_type: str, form: str = "{}") -> DataFrame:
+    return rows.selectExpr(f"{form.format(_DATE_LOADERS[date_type])} AS date", *READING_COLUMNS[1:])

@@ -9,6 +9,7 @@ import pytest
 
 from airshed.jobs.exports import convert_readings, export_sorted_readings
 from airshed.jobs.ingest import READING_ORDER
+from airshed.plans.readings import typed_readings
 from airshed.plans.stations import clean_stations
 from airshed.session import session_settings
 from airshed.sources.folder import DataFolder, SchemaMismatch
@@ -66,6 +67,32 @@ def test_files_are_checked_against_the_declared_columns(spark, tmp_path):
         DataFolder(spark, str(tmp_path)).stations()
 
 
+@pytest.mark.parametrize("with_text", [False, True])
+def test_files_with_different_date_types_load_as_the_same_day(spark, tmp_path, with_text):
+    folder, kinds = tmp_path / "measurements_daily.parquet", DATE_TYPES + [pa.string()] * with_text
+    by_spark = frame(spark, "measurements_daily", [reading()]).drop("date")
+    by_spark.selectExpr("*", "TIMESTAMP '2024-02-29 23:00:00Z' AS date").write.parquet(str(folder))
+    for number, stored in enumerate(kinds):
+        moment = pa.array([datetime(2024, 2, 29, 23)]).cast(stored)
+        table = arrow_table("measurements_daily", [reading()]).set_column(0, "date", moment)
+        pq.write_table(table, folder / f"{number}.parquet")
+    tables = DataFolder(spark, str(tmp_path))
+    assert values_of(typed_readings(tables.readings()), "date") == [date(2024, 2, 29)] * (len(kinds) + 1)
+    with pytest.raises(SchemaMismatch, match="one type of date"):
+        tables.as_streams().readings()
+
+
+@pytest.mark.parametrize("name", ["measurements_daily", "reading_feed"])
+def test_every_file_of_a_table_is_checked(spark, tmp_path, name):
+    folder, whole = tmp_path / f"{name}.parquet", arrow_table(name, [])
+    folder.mkdir()
+    for part, table in (("a", whole), ("b", whole.drop_columns("value")), ("c", whole)):
+        pq.write_table(table, folder / f"{part}.parquet")
+    tables = DataFolder(spark, str(tmp_path))
+    with pytest.raises(SchemaMismatch, match="value is missing"):
+        tables.readings() if name == "measurements_daily" else tables.table(name)
+
+
 def test_landing_folder_without_files_is_an_empty_table(spark, tmp_path):
     (tmp_path / "measurements_daily.parquet").mkdir()
     assert DataFolder(spark, str(tmp_path)).readings().isEmpty()
