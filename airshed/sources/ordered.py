@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.sql import named
 from airshed.operators.frames import derive
+from airshed.operators.running import with_total_before
 from airshed.operators.skew import lookup_join
-from airshed.session import concurrently
-from airshed.sources.scratch import snapshot
-
-_OFFSETS = pa.schema({"_file": pa.string(), "_offset": pa.int64()})
+from airshed.sources.scratch import measure, stage
 
 
 def in_total_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,31 +25,11 @@ def in_total_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_sort_rank(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``sort_rank``, 1 plus the number of rows with smaller keys, to a sorted Parquet table.
+    """Add ``sort_rank``, 1 plus the number of rows with smaller keys (nulls last), to a stored table.
 
-    A row's rank is its rank within its file plus the rows of all earlier files. Only a file's
-    opening key can have begun in an earlier file, so only those ranks are looked up.
+    Only the counts per key are put in order; the rows themselves just look their rank up.
     """
-    rows = stored.selectExpr(
-        "*", "_metadata.file_name AS _file", "_metadata.row_index AS _row", f"struct({', '.join(keys)}) AS _key"
-    )
-    offsets, openings = concurrently(
-        stored.sparkSession,
-        lambda: snapshot(_file_offsets(rows)),
-        lambda: snapshot(rows.where("_row = 0").select("_key")),
-    )
-    rows = lookup_join(rows, offsets, ["_file"])
-    opening_rows = lookup_join(rows, openings, ["_key"], "left_semi")
-    opening_ranks = snapshot(opening_rows.groupBy("_key").agg(*named(_opening_rank="min(_offset + _row) + 1")))
-    order = ", ".join(f"{key} NULLS LAST" for key in keys)
-    rank = f"coalesce(_opening_rank, _offset + rank() OVER (PARTITION BY _offset ORDER BY {order}))"
-    return lookup_join(rows, opening_ranks, ["_key"], "left").selectExpr(f"{rank} AS sort_rank", *stored.columns)
-
-
-def _file_offsets(rows: DataFrame) -> DataFrame:
-    """How many rows come before each file. One count per file is fetched."""
-    # Part numbers have five digits at least, so a longer name is a later one.
-    sizes = sorted(rows.groupBy("_file").count().collect(), key=lambda file: (len(file[0]), file[0]))
-    starts = zip((name for name, _ in sizes), accumulate((size for _, size in sizes), initial=0), strict=False)
-    offsets = pa.Table.from_pylist([{"_file": name, "_offset": start} for name, start in starts], _OFFSETS)
-    return rows.sparkSession.createDataFrame(offsets).coalesce(1)
+    key, order = f"struct({', '.join(keys)})", [term for name in keys for term in (f"{name} IS NULL", name)]
+    totals = with_total_before(stored.groupBy(*keys).agg(*named(_rows="count(*)")), order, "_rows", "_before")
+    ranks = measure(stage(totals.select(*named(_key=key, sort_rank="_before + 1"))))
+    return lookup_join(derive(stored, _key=key), ranks, ["_key"]).select("sort_rank", *stored.columns)
