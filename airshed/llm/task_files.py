@@ -6,14 +6,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from airshed.sources import files
+from airshed.sources.task_storage import locate
 
 
 def fresh_folder(spark: SparkSession, folder: str) -> str:
@@ -29,14 +28,10 @@ def part_names(prefix: str, suffix: str) -> Iterator[str]:
     return (f"{prefix}-{partition:07d}-{number:05d}{suffix}" for number in count())
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe="/:@"))
-
-
 @contextmanager
 def publish(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and rename it once whole, so that a lost task leaves no half file."""
-    storage, place = _locate(folder)
+    storage, place = locate(folder)
     draft = f"{place}/.{name}.{uuid.uuid4().hex}"
     with storage.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
@@ -45,5 +40,5 @@ def publish(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
 def open_file(path: str) -> pa.NativeFile:
     """Open a file by its full name, decompressing it if the name says so."""
-    storage, place = _locate(path)
+    storage, place = locate(path)
     return storage.open_input_stream(place)

@@ -21,8 +21,8 @@ from airshed.llm.rows import settle_repeats
 from airshed.llm.warc_records import DamagedArchive, Headers, gzipped_record, parse_records, split_http
 from airshed.operators.frames import derive
 from airshed.operators.skew import lookup_join
-from airshed.sources import files
 from airshed.sources.scratch import checkpoint, snapshot, stage
+from airshed.sources.task_storage import data_files
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
@@ -161,9 +161,8 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     ``payload_digest`` (SHA-256) are taken from the bytes read; without ``payloads`` the bytes
     themselves are left out. A damaged file fails the job, naming the file.
     """
-    listing = spark.read.load(files.escape_glob(folder), "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     schema = ", ".join(f"{name} {kind}" for name, (kind, _) in _RECORD.items())
-    return listing.select("path").mapInArrow(partial(_read_files, payloads=payloads), schema)
+    return data_files(spark, folder, "*.{warc,warc.gz}").mapInArrow(partial(_read_files, payloads=payloads), schema)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
