@@ -53,7 +53,7 @@ def current_readings(deliveries: DataFrame) -> DataFrame:
     """Per sensor and day, the delivery received last, and in ``versions`` how many there were."""
     winner = "max(struct(received_at, delivery_id, location_id, parameter, value, unit, above_who))"
     days = deliveries.groupBy(*SENSOR_DAY).agg(*named(winner=winner, versions="count(*)"))
-    return days.select(*SENSOR_DAY, "winner.*", "versions").drop("received_at")
+    return days.select(*SENSOR_DAY, "winner.*", "versions")
 
 
 def newest_readings(deliveries: DataFrame) -> DataFrame:

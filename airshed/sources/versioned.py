@@ -1,19 +1,21 @@
 """A Parquet table that takes upserts without being rewritten and survives a stop at any point.
 
-Each change is written to a folder of its own and counts only once Spark has marked that folder
-as complete. Nothing is changed in place, so readers always see a whole version. Every few
-changes the table is written out in full, which keeps reads cheap. One writer at a time.
+Each change is written to a folder of its own, and counts only once that folder holds a list of the
+versions that make up each partition. Nothing is changed in place, so readers always see a whole
+version. A partition that has gathered several changes is written out in full with the next, which
+keeps reads cheap; the others are left alone. One writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.sql import literals
 from airshed.operators.frames import derive, union_all
 from airshed.operators.skew import lookup_join
 from airshed.schemas import ddl
@@ -21,114 +23,133 @@ from airshed.sources import files
 from airshed.sources.scratch import checkpoint, measure
 
 _CHANGES_BEFORE_REWRITE = 8
+_CONTENTS = "_CONTENTS"
 
+# Per partition, the version that holds it in full and then those that hold changes to it.
+_Contents = dict[int, list[int]]
 
-class _Version(NamedTuple):
-    number: int
-    is_full: bool
 
-    @property
-    def folder(self) -> str:
-        return f"{self.number:012d}-{'full' if self.is_full else 'change'}"
+def month_of(day: str) -> str:
+    """A partition per calendar month, numbered like 202510."""
+    return f"year({day}) * 100 + month({day})"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A stored table. With a ``key`` it takes upserts; without one it is append-only.
 
-    Only the declared ``columns`` of written rows are stored. Writes accept a ``version``, for
-    which a stream passes its batch id. The latest version is not written a second time, so a
-    repeated batch changes nothing; an older one is refused.
+    Only the declared ``columns`` of written rows are stored. ``partition`` is an integer expression
+    over the key with a bounded number of values. Writes accept a ``version``, for which a stream
+    passes its batch id. The latest version is not written a second time, so a repeated batch changes
+    nothing; an older one is refused.
     """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     key: Sequence[str] = ()
+    partition: str = "0"
 
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return bool(self._versions())
+        return self.latest() >= 0
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from before a version was written."""
-        live = _since_last_full([v for v in self._versions() if before is None or v.number < before])
-        if not self.key or all(version.is_full for version in live):
-            return self._load(live).drop("_version", "_removed")
-        base = [version for version in live if version.is_full]
-        return self._merge(base, self._load(live[len(base) :]), overlapping=len(live) - len(base) > 1)
+    def latest(self, before: int | None = None) -> int:
+        """The number of the last complete version, or of the last one before another; -1 if there is none."""
+        return max((version for version in self._versions() if before is None or version < before), default=-1)
+
+    def read(self, before: int | None = None, partitions: Container[int] | None = None) -> DataFrame:
+        """The current rows, or those from before a version was written; of some partitions or of all."""
+        contents = self._contents(self.latest(before)).items()
+        return self._merge({part: chain for part, chain in contents if partitions is None or part in partitions})
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which rows with these keys lie."""
+        return {part for (part,) in rows.selectExpr(self.partition).distinct().collect()}
+
+    def changed_since(self, version: int) -> set[int]:
+        """The partitions that later versions have touched."""
+        then, now = self._contents(version), self._contents(self.latest())
+        return {part for part in then | now if then.get(part) != now.get(part)}
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content."""
-        self._write(self._conformed(rows), _Version(_next_number(self._versions()), is_full=True))
+        self._write(self._conformed(rows), self.latest() + 1, kept={})
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows to a table without a key."""
-        if not _is_repeat(version, self._versions()):
-            self._write(self._conformed(rows), _Version(version, is_full=False))
+        if not _is_repeat(version, latest := self.latest()):
+            self._write(self._conformed(rows), version, self._contents(latest))
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None) -> None:
         """Let ``rows`` replace all stored rows with their keys; other keys in ``removed`` are deleted."""
-        versions = self._versions()
-        number = _next_number(versions) if version is None else version
-        if _is_repeat(number, versions):
-            return
-        live = _since_last_full(versions)
-        if not live:
-            self._write(self._conformed(rows), _Version(number, is_full=True))
+        latest = self.latest()
+        version = latest + 1 if version is None else version
+        if _is_repeat(version, latest):
             return
-        parts = [derive(self._conformed(rows), _removed="false")]
-        if removed is not None:
+        contents, parts = self._contents(latest), [self._conformed(rows)]
+        if removed is not None and contents:
             parts.append(removed.selectExpr(*self.key, "true AS _removed"))
-        change = derive(union_all(parts), _version=f"{number}L")
-        if len(live) <= _CHANGES_BEFORE_REWRITE:
-            self._write(change, _Version(number, is_full=False))
-        else:
-            merged = self._merge(live[:1], self._load(live[1:]).unionByName(checkpoint(change)), overlapping=True)
-            self._write(merged, _Version(number, is_full=True))
+        change = derive(union_all(parts), _version=f"{version}L")
+
+        due = {part for part, chain in contents.items() if len(chain) > _CHANGES_BEFORE_REWRITE}
+        if due:
+            change = checkpoint(change)
+            due &= self.partitions_of(change)
+        if due:
+            is_due = f"({self.partition}) IN ({literals(due)})"
+            rewritten = self._merge({part: contents.pop(part) for part in due}, change.where(is_due))
+            change = union_all([change.where(f"NOT {is_due}"), rewritten])
+        self._write(change, version, contents)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a repeated last write needs, for a retention job to remove."""
         versions = self._versions()
-        needed = _since_last_full(versions[:-1])
-        return [files.child(self.path, version.folder) for version in versions[:-1] if version not in needed]
+        needed = {used for version in versions[-2:] for chain in self._contents(version).values() for used in chain}
+        return [self._folder(version) for version in versions[:-2] if version not in needed]
 
-    def _versions(self) -> list[_Version]:
-        names = (name.partition("-") for name in files.folders_holding(self.spark, self.path, "_SUCCESS"))
-        return [_Version(int(number), kind == "full") for number, _, kind in names]
+    def _folder(self, version: int, *names: str) -> str:
+        return files.child(self.path, f"{version:012d}", *names)
 
-    def _load(self, versions: Sequence[_Version]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**self.columns, "_version": "bigint", "_removed": "boolean"}))
-        rows = reader.parquet(*(files.child(self.path, version.folder) for version in versions))
-        return rows if versions else rows.limit(0)
+    def _versions(self) -> list[int]:
+        return [int(path.split("/")[-2]) for path in files.matching(self.spark, self.path, f"*/{_CONTENTS}")]
 
-    def _merge(self, base: Sequence[_Version], changes: DataFrame, overlapping: bool) -> DataFrame:
-        key = list(self.key)
-        untouched = lookup_join(self._load(base), measure(changes.select(*key)), key, "left_anti")
-        if overlapping:
-            newest = changes.groupBy(*key).agg(F.max("_version").alias("_version"))
-            changes = changes.join(newest, [*key, "_version"], "left_semi")
-        return self._conformed(untouched.unionByName(changes.where("NOT _removed")))
+    def _contents(self, version: int) -> _Contents:
+        return dict(json.loads(files.read_text(self.spark, self._folder(version, _CONTENTS)))) if version >= 0 else {}
+
+    def _load(self, pieces: Iterable[tuple[int, int]]) -> DataFrame:
+        paths = [files.escape_glob(self._folder(version, f"_part={part}")) for part, version in pieces]
+        reader = self.spark.read.schema(ddl({**self.columns, "_version": "bigint", "_removed": "boolean"}))
+        return reader.parquet(*paths) if paths else reader.parquet().limit(0)
+
+    def _merge(self, contents: _Contents, unwritten: DataFrame | None = None) -> DataFrame:
+        rows = self._load((part, chain[0]) for part, chain in contents.items())
+        depth = max(map(len, contents.values()), default=1) - 1 + (unwritten is not None)
+        if depth:
+            key = list(self.key)
+            changes = self._load((part, version) for part, chain in contents.items() for version in chain[1:])
+            changes = changes if unwritten is None else union_all([changes, unwritten])
+            if key:
+                rows = lookup_join(rows, measure(changes.select(*key)), key, "left_anti")
+            if key and depth > 1:
+                newest = changes.groupBy(*key).agg(F.max("_version").alias("_version"))
+                changes = changes.join(newest, [*key, "_version"], "left_semi")
+            rows = rows.unionByName(changes)
+        return self._conformed(rows.where("_removed IS NULL"))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
-    def _write(self, rows: DataFrame, version: _Version) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(files.child(self.path, version.folder), mode="overwrite")
-
-
-def _next_number(versions: Sequence[_Version]) -> int:
-    return versions[-1].number + 1 if versions else 0
-
-
-def _is_repeat(number: int, versions: Sequence[_Version]) -> bool:
-    latest = _next_number(versions) - 1
-    if number < latest:
-        raise ValueError(f"Cannot write version {number} after {latest}. Has the stream lost its checkpoint?")
-    return number == latest
+    def _write(self, rows: DataFrame, version: int, kept: _Contents) -> None:
+        placed = derive(rows, _part=self.partition).hint("rebalance", "_part")
+        writer = placed.write.option("partitionOverwriteMode", "static").partitionBy("_part")
+        writer.parquet(self._folder(version), mode="overwrite")
+        written = (int(path.split("=")[-1]) for path in files.matching(self.spark, self._folder(version), "_part=*"))
+        contents = kept | {part: [*kept.get(part, ()), version] for part in written}
+        files.publish_text(self.spark, self._folder(version, _CONTENTS), json.dumps(sorted(contents.items())))
 
 
-def _since_last_full(versions: Sequence[_Version]) -> Sequence[_Version]:
-    start = max((index for index, version in enumerate(versions) if version.is_full), default=0)
-    return versions[start:]
+def _is_repeat(version: int, latest: int) -> bool:
+    if version < latest:
+        raise ValueError(f"Cannot write version {version} after {latest}. Has the stream lost its checkpoint?")
+    return version == latest

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from abc import ABC
 from functools import cached_property
 
@@ -17,7 +18,7 @@ from airshed.plans.feed import DELIVERY, SENSOR_DAY, WEEK
 from airshed.schemas import SERIES, SERIES_DAY, TABLES
 from airshed.sources.folder import DataFolder
 from airshed.sources.scratch import Snapshot, checkpoint, snapshot
-from airshed.sources.versioned import VersionedTable
+from airshed.sources.versioned import VersionedTable, month_of
 from airshed.streaming.job import StreamJob
 
 
@@ -75,7 +76,7 @@ class CurrentReadings(FeedJob):
     @property
     def readings(self) -> VersionedTable:
         """One row per sensor and day."""
-        return self.table("readings", {**_CURRENT_READING, "versions": "bigint"}, SENSOR_DAY)
+        return self.table("readings", {**_CURRENT_READING, "versions": "bigint"}, SENSOR_DAY, month_of("date"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return feed.current_readings(feed.without_replays(self.accepted(stream)))
@@ -95,13 +96,14 @@ class WeeklyMeans(FeedJob):
     @property
     def readings(self) -> VersionedTable:
         """The current readings, from which touched windows are redone."""
-        return self.table("readings", _CURRENT_READING, SENSOR_DAY)
+        return self.table("readings", _CURRENT_READING, SENSOR_DAY, month_of("date"))
 
     @property
     def windows(self) -> VersionedTable:
         """One row per station, pollutant and window that holds a reading."""
         figures = {"readings": "bigint", "mean_value": "double", "max_value": "double", "readings_above": "bigint"}
-        return self.table("windows", _columns(*SERIES, window_start="date", window_end="date", **figures), WEEK)
+        columns = _columns(*SERIES, window_start="date", window_end="date", **figures)
+        return self.table("windows", columns, WEEK, month_of("window_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return feed.current_readings(self.accepted(stream)).drop("versions")
@@ -112,11 +114,13 @@ class WeeklyMeans(FeedJob):
             self.windows.upsert(feed.weekly_means(batch), version=batch_id)
             return
         # A revision may name another station or pollutant, so the place it leaves changes too.
-        displaced = self.readings.read(before=batch_id).join(batch, SENSOR_DAY, "left_semi")
+        held = self.readings.read(before=batch_id, partitions=self.readings.partitions_of(batch))
+        displaced = held.join(batch, SENSOR_DAY, "left_semi")
         changed = checkpoint(displaced.select(*SERIES_DAY).union(batch.select(*SERIES_DAY)).distinct())
         stale = derive(changed, window_start=feed.WEEKS_OF_DATE).select(*WEEK).distinct()
         needed = snapshot(changed.selectExpr(*SERIES, f"{feed.DATES_SHARING_A_WEEK} AS date").distinct())
-        fresh = feed.weekly_means(lookup_join(self.readings.read(), needed, SERIES_DAY, "left_semi"))
+        around = self.readings.read(partitions=self.readings.partitions_of(needed.frame))
+        fresh = feed.weekly_means(lookup_join(around, needed, SERIES_DAY, "left_semi"))
         self.windows.upsert(fresh.join(stale, WEEK, "left_semi"), removed=stale, version=batch_id)
 
     def result(self) -> DataFrame:
@@ -131,7 +135,7 @@ class AlertEpisodes(FeedJob):
         """One row per episode, those still open included."""
         span = {"start_date": "date", "end_date": "date", "days": "int"}
         columns = _columns(*SERIES, **span, alerts="bigint", peak_value="double")
-        return self.table("episodes", columns, [*SERIES, "start_date"])
+        return self.table("episodes", columns, [*SERIES, "end_date"], month_of("end_date"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return feed.without_replays(self.accepted(stream).where("above_who = 1")).select(*SERIES_DAY, "value")
@@ -140,7 +144,9 @@ class AlertEpisodes(FeedJob):
         alert_days = batch.groupBy(*SERIES, *named(start_date="date", end_date="date"))
         alert_days = alert_days.agg(*named(alerts="count(*)", peak_value="max(value)"))
         earliest = batch.groupBy(*SERIES).agg(*named(earliest="min(date)"))
-        in_reach = self.episodes.read(before=batch_id).join(earliest, SERIES).where("end_date >= earliest - 1")
+        eves = self.episodes.partitions_of(batch.selectExpr("date - 1 AS end_date"))
+        not_over = self.episodes.read(batch_id, range(min(eves, default=sys.maxsize), sys.maxsize))
+        in_reach = not_over.join(earliest, SERIES).where("end_date >= earliest - 1")
         self.episodes.upsert(merge_spans(union_all([in_reach, alert_days])), removed=in_reach, version=batch_id)
 
     def result(self) -> DataFrame:

@@ -110,9 +110,11 @@ class StreamJob(ABC):
         """Join the clean stations; by default, only to keep the streamed rows that have one."""
         return stream_lookup_join(stream, self.stations, ["location_id"], how, lambda: self.read(self.folder))
 
-    def table(self, name: str, columns: Mapping[str, str], key: Sequence[str] = ()) -> VersionedTable:
+    def table(
+        self, name: str, columns: Mapping[str, str], key: Sequence[str] = (), partition: str = "0"
+    ) -> VersionedTable:
         """One of the job's stored tables."""
-        return VersionedTable(self.spark, files.child(self.target, name), columns, key)
+        return VersionedTable(self.spark, files.child(self.target, name), columns, key, partition)
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark commits its state only if the batch is computed whole, also when a repeated batch

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from airshed.plans.pages import DAYS, bad_pages, current_pages, page_readings, parse_pages
 from airshed.sources.folder import DataFolder
+from airshed.sources.scratch import checkpoint
 from airshed.sources.versioned import VersionedTable
 from airshed.streaming.job import StreamJob
 
@@ -13,6 +14,7 @@ _PAGE = {"endpoint": "string", "page": "int"}
 _COPY = {**_PAGE, "fetch_id": "bigint"}
 _READING = {**_PAGE, "page_pos": "int", "fetch_id": "bigint", "date": "date", "value": "double"}
 _BAD_COPY = {**_COPY, "fetched_at": "timestamp", "http_status": "int", "fault": "string", "body": "string"}
+_BUCKET = "pmod(xxhash64(endpoint), 32)"
 
 
 class PageIngest(StreamJob):
@@ -21,12 +23,12 @@ class PageIngest(StreamJob):
     @property
     def readings(self) -> VersionedTable:
         """The flattened readings. A page's rows are replaced together."""
-        return self.table("readings", _READING, DAYS.page_key)
+        return self.table("readings", _READING, DAYS.page_key, _BUCKET)
 
     @property
     def copies(self) -> VersionedTable:
         """Which copy of each page counts. A page without usable readings is known only here."""
-        return self.table("copies", _COPY, DAYS.page_key)
+        return self.table("copies", _COPY, DAYS.page_key, _BUCKET)
 
     @property
     def quarantine(self) -> VersionedTable:
@@ -40,9 +42,9 @@ class PageIngest(StreamJob):
         return parse_pages(stream, DAYS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        held = self.copies.read(before=batch_id).withColumnRenamed("fetch_id", "held_id")
-        newer = current_pages(batch, DAYS).join(held, DAYS.page_key, "left")
-        newer = newer.where("held_id IS NULL OR fetch_id > held_id")
+        held = self.copies.read(batch_id, self.copies.partitions_of(batch)).withColumnRenamed("fetch_id", "held_id")
+        compared = current_pages(batch, DAYS).join(held, DAYS.page_key, "left")
+        newer = checkpoint(compared.where("held_id IS NULL OR fetch_id > held_id"))
         self.readings.upsert(page_readings(newer), removed=newer.where("held_id IS NOT NULL"), version=batch_id)
         self.copies.upsert(newer, version=batch_id)
         self.quarantine.append(bad_pages(batch, DAYS), batch_id)

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer however their input is ordered, batched and interrupted."""
 
 import shutil
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from airshed.queries.sql import statement
 from airshed.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, session_settings
 from airshed.sources.versioned import VersionedTable
 from airshed.streaming import feed, pages, readings
-from tests.build import arrow_table, day_page, delivery, station, values_of
+from tests.build import arrow_table, day_page, delivery, reading, series, station, values_of
 from tests.compare import assert_same_rows, run_sql
 
 JOBS = {
@@ -104,3 +105,61 @@ def test_empty_newer_page_wins_over_an_older_one_that_lands_later(feed_to):
     job = feed_to(pages.PageIngest, [day_page(2, [3])], "day_pages")
     assert job.result().isEmpty()
     assert values_of(job.quarantine.read(), "fetch_id", "fault") == [(4, "failed")]
+
+
+def test_batches_neither_read_nor_write_the_months_they_do_not_touch(spark, tmp_path, feed_to, monkeypatch):
+    feed_to(feed.WeeklyMeans, [delivery(0, 1, 5.0, period_start=datetime(2025, 3, 15, tzinfo=UTC))])
+    for day in range(10, 21):
+        land(tmp_path, "reading_feed", arrow_table("reading_feed", [delivery(day, day, float(day))]))
+    load, read = VersionedTable._load, set()
+
+    def recording(table, pieces):
+        pieces = list(pieces)
+        read.update(part for part, _ in pieces)
+        return load(table, pieces)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "_load", recording)
+        job = feed.WeeklyMeans(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+        job.start().awaitTermination()
+    assert job.windows.latest() == 11 and read == {202510}
+    assert {int(part.parent.name) for part in (tmp_path / "out").glob("*/*/_part=202503")} == {0}
+    assert values_of(job.result().where("readings = 7"), "mean_value") == [13, 14, 15, 16, 17]
+    assert job.result().count() == 7 + 17
+
+
+def test_the_revision_received_last_wins_whenever_it_lands(feed_to):
+    feed_to(feed.CurrentReadings, [delivery(2, 1, 20.0, minute=5), delivery(3, 1, 16.0, minute=5), delivery(4, 2, 1.0)])
+    later = [delivery(9, 1, 7.0, minute=4), delivery(2, 1, 20.0, minute=5), delivery(10, 1, -1.0, minute=9)]
+    result = feed_to(feed.CurrentReadings, later).result()
+    assert values_of(result, "delivery_id", "value", "above_who", "versions") == [(3, 16, 1, 3), (4, 1, 0, 1)]
+
+
+def test_deliveries_are_screened_by_the_fences_of_the_archive(tmp_path, feed_to):
+    # Quartiles 21 and 23 give fences at 15 and 29.
+    land(tmp_path, "measurements_daily", arrow_table("measurements_daily", series([20, 21, 22, 23, 24])))
+    batch = [delivery(1, 1, 14.0), delivery(2, 2, 29.0), delivery(3, 3, 30.0), delivery(4, 4, 30.0, location_id=2)]
+    result = values_of(feed_to(feed.OutlierScreen, batch).result(), "delivery_id", "high_fence", "verdict")
+    assert result == [(1, 29, "low"), (2, 29, "ok"), (3, 29, "high"), (4, None, "no_history")]
+
+
+def test_a_late_old_day_does_not_displace_the_newest_reading(feed_to):
+    feed_to(feed.LatestReadings, [delivery(1, 9, 20.0), delivery(2, 6, 3.0, location_id=2)])
+    result = feed_to(feed.LatestReadings, [delivery(3, 8, 1.0, minute=9)]).result()
+    assert values_of(result, "location_id", "date", "value", "above_who", "days_behind") == [
+        (1, date(2025, 10, 9), 20, 1, 0),
+        (2, date(2025, 10, 6), 3, 0, 3),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (readings.MonthlyExceedance, [(1, "pm25", 2, 15, 20, 50), (6, "pm25", 1, 30, 30, 100)]),
+        (readings.StationFeatures, [("pm25", 3, 20, 10, 15, 30)]),
+    ],
+)
+def test_running_aggregates_add_up_their_batches(feed_to, job, expected):
+    feed_to(job, [*series([10]), reading(-1.0), reading(5.0, location_id=9)], "measurements_daily")
+    result = feed_to(job, [*series([20]), reading(30.0)], "measurements_daily").result()
+    assert values_of(result, *result.columns[-6:]) == expected

@@ -1,6 +1,7 @@
 """The upsert table against a dictionary that takes the same changes."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -53,7 +54,7 @@ def test_unfinished_write_is_invisible_and_redone(table, rows):
     assert not table.exists() and content(table) == []
     table.overwrite(rows((1, 1), (2, 1)))
     table.upsert(rows((1, 2)))
-    next(Path(table.path).glob("*-change/_SUCCESS")).unlink()
+    max(Path(table.path).glob("*/_CONTENTS")).unlink()
     assert content(table) == [(1, 1), (2, 1)]
     table.upsert(rows((2, 3)))
     assert content(table) == [(1, 1), (2, 3)]
@@ -64,3 +65,16 @@ def test_table_without_a_key_appends_each_version_once(spark, tmp_path, rows):
     for version in (0, 1, 1):
         log.append(rows((1, 1)), version)
     assert content(log) == [(1, 1), (1, 1)]
+
+
+def test_partitions_are_read_and_rewritten_on_their_own(table, rows):
+    table = replace(table, partition="key DIV 10")
+    table.overwrite(rows((1, 0), (11, 0), (21, 0)))
+    for version in range(1, 9):
+        table.upsert(rows((11, version), (21, version)))
+    table.upsert(rows((12, 9), (31, 9)), removed=rows((21, 0)))
+    assert content(table) == [(1, 0), (11, 8), (12, 9), (31, 9)]
+    assert content(table, before=9, partitions={2}) == [(21, 8)]
+    assert table.changed_since(0) == {1, 2, 3}
+    read = {Path(file).parts[-3:-1] for file in table.read().inputFiles()}
+    assert {(int(version), part) for version, part in read} == {(0, "_part=0"), (9, "_part=1"), (9, "_part=3")}
