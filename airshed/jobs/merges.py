@@ -6,28 +6,33 @@ happens wholly or not at all, and running it again is safe.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.config import EUROPE, FULL, CleaningPreset, IngestPreset
-from airshed.functions.sql import first_match
+from airshed.functions.sql import first_match, named
 from airshed.operators.frames import derive, union_all
+from airshed.operators.outliers import INSIDE_FENCES
 from airshed.operators.skew import lookup_join
 from airshed.plans import feed
 from airshed.plans.archive import Archive
-from airshed.plans.countries import monthly_aggregates
+from airshed.plans.audits import series_fences
+from airshed.plans.countries import HAS_COUNTRY, monthly_aggregates
 from airshed.plans.download import Download
+from airshed.plans.feed import SENSOR_DAY
 from airshed.plans.listings import LISTING_ORDER
+from airshed.plans.readings import annotate
 from airshed.plans.stations import clean_stations
 from airshed.schemas import COUNTRY_MONTH, MONTHLY, SERIES, SERIES_DAY, STATION, STATION_DETAILS
 from airshed.session import concurrently
 from airshed.sources import files
 from airshed.sources.folder import DataFolder
-from airshed.sources.scratch import Snapshot, checkpoint, snapshot
-from airshed.sources.versioned import VersionedTable
+from airshed.sources.scratch import Snapshot, checkpoint, snapshot, stage
+from airshed.sources.versioned import VersionedTable, month_of
 
-_STORED_READING = {
+_READING = {
     "date": "date",
     "location_id": "bigint",
     "country_code": "string",
@@ -37,9 +42,9 @@ _STORED_READING = {
     "unit": "string",
     "origin": "string",
 }
-
-# Stations are pooled per country and pollutant, so that is how far a change can reach.
-_POOL = ["country_code", "parameter"]
+# Null in the archive's rows.
+_DELIVERED = {"sensor_id": "bigint", "delivery_id": "bigint", "received_at": "timestamp"}
+_FENCES = {"location_id": "bigint", "parameter": "string", "low_fence": "double", "high_fence": "double"}
 
 
 def station_registry(spark: SparkSession, folder: str) -> VersionedTable:
@@ -48,15 +53,26 @@ def station_registry(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def reading_store(spark: SparkSession, folder: str) -> VersionedTable:
-    """The stored plausible readings. A station, pollutant and day is replaced as a whole."""
-    return VersionedTable(spark, files.child(folder, "readings"), _STORED_READING, SERIES_DAY)
+    """The archive's plausible readings, and each feed sensor's current one per day. See :func:`in_force`."""
+    return VersionedTable(spark, files.child(folder, "readings"), _READING | _DELIVERED, SENSOR_DAY, month_of("date"))
 
 
 def monthly_store(spark: SparkSession, folder: str) -> VersionedTable:
-    """The stored monthly statistics."""
+    """The stored monthly statistics. Each version has the number of the readings' version that it reflects."""
     return VersionedTable(spark, files.child(folder, "monthly"), MONTHLY, COUNTRY_MONTH)
 
 
+def in_force(stored: DataFrame) -> DataFrame:
+    """The stored readings that count: those of the feed, and the archive's on days for which the feed has none.
+
+    Replaced archive rows stay stored, so that they count again if a revision moves their replacement away.
+    """
+    delivered = stored.where("sensor_id IS NOT NULL")
+    replaced = snapshot(delivered.where("origin = 'replacement'").select(*SERIES_DAY).distinct())
+    archived = lookup_join(stored.where("sensor_id IS NULL"), replaced, SERIES_DAY, "left_anti")
+    return archived.unionByName(delivered).select(*_READING)
+
+
 def merge_stations(
     spark: SparkSession, source: str, target: str, preset: CleaningPreset = FULL, ingest: IngestPreset = EUROPE
 ) -> DataFrame:
@@ -82,72 +98,111 @@ def merge_stations(
 def merge_readings(spark: SparkSession, source: str, target: str, preset: CleaningPreset = FULL) -> DataFrame:
     """Merge the feed's current readings into the stored readings, which start as the archive's.
 
-    ``origin`` is ``archive``, ``replacement`` for a day that the archive had, or ``new``. A station's
-    day is replaced as a whole, so the feed must hold all of that day's deliveries. A reading that was
-    merged earlier stays if a later revision files it under another station or pollutant.
+    ``origin`` is ``archive``, ``replacement`` for a day that the archive had, or ``new``. Merging feeds
+    one after the other, in any order, gives what one merge of them all would.
     """
-    archive = Archive.open(spark, source, preset)
-    store, changes = concurrently(
-        spark, lambda: _started_reading_store(archive, target), lambda: _feed_changes(archive, source)
-    )
-    archived = lookup_join(store.read().where("origin <> 'new'"), changes, SERIES_DAY, "left_semi")
-    replaced_days = snapshot(archived.selectExpr(*SERIES_DAY, "'replacement' AS origin").distinct())
-    store.upsert(lookup_join(changes.frame, replaced_days, SERIES_DAY, "left").fillna({"origin": "new"}))
-    return store.read()
+    store, delivered = _prepare(Archive.open(spark, source, preset), source, target)
+    _store_newer(store, delivered)
+    return in_force(store.read())
 
 
 def refresh_monthly(spark: SparkSession, source: str, target: str, preset: CleaningPreset = FULL) -> DataFrame:
-    """Bring the stored monthly statistics to what a full rebuild with the feed's readings would give.
+    """Merge the feed's readings, and bring the stored monthly statistics to what a full rebuild would give.
 
-    A changed reading moves the fences of its whole series, so every month of the countries and
-    pollutants that such a series feeds is recomputed. Only rows that then differ are written.
-    Where both are kept in one ``target``, run this before :func:`merge_readings`.
+    Only the series with a changed reading get new fences, and only the months in which those then keep
+    other values are recomputed. Readings that :func:`merge_readings` stored meanwhile are caught up on.
     """
     preset = replace(preset, flag_exceedances=True, drop_null_keys=True)
-    archive = Archive.open(spark, source, preset)
-    store, changes = concurrently(
-        spark, lambda: _started_reading_store(archive, target), lambda: _feed_changes(archive, source)
-    )
-    stored, months = store.read(), monthly_store(spark, target)
-
-    def monthly(readings: DataFrame) -> DataFrame:
-        return monthly_aggregates(replace(archive, raw_readings=readings).clean.union(), preset)
-
-    def start() -> None:
-        if not months.exists():
-            months.overwrite(monthly(stored))
-
-    def recompute() -> tuple[Snapshot, DataFrame]:
-        scope, series = _reach_of_changes(stored, changes)
-        unchanged = lookup_join(lookup_join(stored, series, SERIES, "left_semi"), changes, SERIES_DAY, "left_anti")
-        recomputed = monthly(union_all([unchanged, changes.frame]))
-        return scope, checkpoint(lookup_join(recomputed, scope, _POOL, "left_semi").select(*MONTHLY))
-
-    _, (scope, fresh) = concurrently(spark, start, recompute)
-    stale = lookup_join(months.read(), scope, _POOL, "left_semi").select(*MONTHLY)
-    months.upsert(fresh.subtract(stale), removed=stale.join(fresh, COUNTRY_MONTH, "left_anti"))
-    return months.read()
-
-
-def _started_reading_store(archive: Archive, target: str) -> VersionedTable:
-    store = reading_store(archive.raw_readings.sparkSession, target)
-    if not store.exists():
-        store.overwrite(derive(archive.plausible.union(), origin="'archive'"))
-    return store
-
-
-def _feed_changes(archive: Archive, source: str) -> Snapshot:
-    """Each sensor's current reading per day, with the country of its clean station."""
-    deliveries = DataFolder(archive.raw_readings.sparkSession, source).table("reading_feed")
-    stations = snapshot(archive.stations.select("location_id", "country_code", "country_name"))
-    plausible = feed.plausible_deliveries(deliveries, archive.preset)
-    accepted = lookup_join(plausible, stations, ["location_id"], "left_semi")
-    current = lookup_join(feed.current_readings(accepted), stations, ["location_id"])
-    return snapshot(current.selectExpr(*(name for name in _STORED_READING if name != "origin")))
-
-
-def _reach_of_changes(stored: DataFrame, changes: Snapshot) -> tuple[Snapshot, Snapshot]:
-    """The countries and pollutants that changed series feed, and all the series that feed those."""
-    feeds = checkpoint(union_all([stored, changes.frame]).select("location_id", *_POOL).distinct())
-    scope = snapshot(feeds.join(changes.frame.select(*SERIES).distinct(), SERIES).select(*_POOL).distinct())
-    return scope, snapshot(lookup_join(feeds, scope, _POOL, "left_semi").select(*SERIES))
+    store, delivered = _prepare(Archive.open(spark, source, preset), source, target)
+    fences = VersionedTable(spark, files.child(target, "fences"), _FENCES, SERIES)
+    statistics = _MonthlyStatistics(store, fences, monthly_store(spark, target), preset)
+    if not statistics.months.exists():
+        statistics.build()
+    _store_newer(store, delivered)
+    if statistics.months.latest() < store.latest():
+        statistics.catch_up()
+    return statistics.months.read()
+
+
+def _prepare(archive: Archive, source: str, target: str) -> list:
+    """The reading store, started if need be, and each feed sensor's current reading per day with its country."""
+    spark = archive.raw_readings.sparkSession
+
+    def started() -> VersionedTable:
+        store = reading_store(spark, target)
+        if not store.exists():
+            store.overwrite(derive(archive.plausible.union(), origin="'archive'", **dict.fromkeys(_DELIVERED, "NULL")))
+        return store
+
+    def delivered() -> DataFrame:
+        stations = snapshot(archive.stations.select("location_id", "country_code", "country_name"))
+        plausible = feed.plausible_deliveries(DataFolder(spark, source).table("reading_feed"), archive.preset)
+        accepted = lookup_join(plausible, stations, ["location_id"], "left_semi")
+        return checkpoint(lookup_join(feed.current_readings(accepted), stations, ["location_id"]))
+
+    return concurrently(spark, started, delivered)
+
+
+def _store_newer(store: VersionedTable, delivered: DataFrame) -> None:
+    """Store the readings that were received after their sensor's stored one, reading only their months."""
+    stored, received = store.read(partitions=store.partitions_of(delivered)), "struct(received_at, delivery_id)"
+    held = stored.where("sensor_id IS NOT NULL").selectExpr(*SENSOR_DAY, f"{received} AS held")
+    newer = snapshot(delivered.join(held, SENSOR_DAY, "left").where(f"held IS NULL OR {received} > held").drop("held"))
+    if newer.rows:
+        archived = lookup_join(stored.where("sensor_id IS NULL"), newer, SERIES_DAY, "left_semi")
+        replaced = snapshot(archived.selectExpr(*SERIES_DAY, "'replacement' AS origin").distinct())
+        store.upsert(lookup_join(newer.frame, replaced, SERIES_DAY, "left").fillna({"origin": "new"}))
+
+
+@dataclass(frozen=True)
+class _MonthlyStatistics:
+    """The monthly table, and the fences of all series, as they follow the versions of the stored readings."""
+
+    readings: VersionedTable
+    fences: VersionedTable
+    months: VersionedTable
+    preset: CleaningPreset
+
+    def build(self) -> None:
+        version, rows = self.readings.latest(), in_force(self.readings.read())
+        self.fences.upsert(series_fences(rows, self.preset), version=version)
+        self.months.upsert(monthly_aggregates(self._kept(rows, version), self.preset), version=version)
+
+    def catch_up(self) -> None:
+        then, now = self.months.latest(), self.readings.latest()
+
+        @cache
+        def changes_since(version: int) -> tuple[Snapshot, DataFrame]:
+            series = self._changed_series(version)
+            return series, stage(self._rows_of(series, now))
+
+        # A stopped refresh may have left the fences ahead of the months.
+        series, rows = changes_since(self.fences.latest())
+        self.fences.upsert(series_fences(rows, self.preset), removed=series.frame, version=now)
+
+        series, rows = changes_since(then)
+        before, after = self._kept(self._rows_of(series, then), then), self._kept(rows, now)
+        stale = snapshot(_differing(before, after, *COUNTRY_MONTH, "value").where(HAS_COUNTRY).drop("value").distinct())
+        partitions = self.readings.partitions_of(stale.frame.selectExpr("make_date(year, month, 1) AS date"))
+        kept = self._kept(in_force(self.readings.read(partitions=partitions)), now)
+        fresh = monthly_aggregates(lookup_join(kept, stale, COUNTRY_MONTH, "left_semi"), self.preset)
+        self.months.upsert(fresh, removed=stale.frame, version=now)
+
+    def _changed_series(self, since: int) -> Snapshot:
+        partitions = self.readings.changed_since(since)
+        before, after = (self.readings.read(at, partitions).where("sensor_id IS NOT NULL") for at in (since + 1, None))
+        return snapshot(_differing(before, after, *SERIES, "delivery_id").select(*SERIES).distinct())
+
+    def _rows_of(self, series: Snapshot, version: int) -> DataFrame:
+        return in_force(lookup_join(self.readings.read(before=version + 1), series, SERIES, "left_semi"))
+
+    def _kept(self, rows: DataFrame, version: int) -> DataFrame:
+        if self.preset.drop_outliers:
+            rows = lookup_join(rows, snapshot(self.fences.read(before=version + 1)), SERIES).where(INSIDE_FENCES)
+        return annotate(rows, self.preset)
+
+
+def _differing(before: DataFrame, after: DataFrame, *columns: str) -> DataFrame:
+    """The values of some columns that do not occur equally often in two tables."""
+    both = union_all([before.selectExpr(*columns, "-1 AS change"), after.selectExpr(*columns, "1 AS change")])
+    return both.groupBy(*columns).agg(*named(change="sum(change)")).where("change <> 0").drop("change")
