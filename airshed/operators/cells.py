@@ -1,12 +1,11 @@
 """Partition vectors into compact cells of bounded size, and send rows to the cells near them.
 
-A cell that is too large is divided among a few centres, each vector going to the nearest, until
-all cells fit. The centres stay in Spark tables, so the tree can be as large as the data needs.
+The table, and then every cell that is too large, is divided among a few centres, each vector going
+to the nearest. The centres stay in Spark tables, so the tree can be as large as the data needs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,15 +13,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from airshed.functions.numbers import steady_mean
 from airshed.functions.sql import named
-from airshed.operators.frames import derive, top_per_group, union_all
-from airshed.operators.kmeans import fit_centres, squared_distances
+from airshed.operators.frames import derive, union_all
+from airshed.operators.kmeans import squared_distances
 from airshed.operators.skew import lookup_join
 from airshed.sources.scratch import Snapshot, checkpoint, snapshot, stage
 
 _MAX_CHILDREN = 32
-_SAMPLE_ROWS = 1000
-_MIN_SAMPLED_MEMBERS = 8
+_MIN_MEMBERS = 8
+# A table is cut into about this many cells at least, as long as each gets a few dozen rows.
+_MIN_CELLS, _SMALL_CELL_ROWS = 16, 32
 _VISITORS_PER_TASK = 20_000
 
 
@@ -48,31 +49,17 @@ class CellTree:
             sent = stage(_to_children(travelling, level.centres, cell_sizes(travelling)))
             arrived.append(lookup_join(sent, level.divided, ["cell"], "left_anti"))
             travelling = lookup_join(sent, level.divided, ["cell"], "left_semi")
-        return union_all(arrived or [travelling])
+        return union_all(arrived)
 
 
 def build_cells(vectors: Snapshot, cell_rows: int) -> CellTree:
-    """Cells of at most ``cell_rows`` rows. No vector may occur more often than that, or 500 times."""
-
-    def choose_centres(sample: pd.DataFrame) -> pd.DataFrame:
-        points, cell = np.stack(sample.sort_values("place")["vector"]), sample["cell"].iloc[0]
-        children = min(_MAX_CHILDREN, math.ceil(2 * sample["size"].iloc[0] / cell_rows))
-        centres = fit_centres(points, children, seed=0, passes=8)
-        members = np.bincount(squared_distances(points, centres).argmin(axis=1), minlength=len(centres))
-        # In a tiny cell a vector finds too few neighbours to limit its search elsewhere.
-        if (viable := members >= _MIN_SAMPLED_MEMBERS).sum() > 1:
-            centres = centres[viable]
-        names = [f"{cell}/{index}" for index in range(len(centres))]
-        return pd.DataFrame({"cell": cell, "child": names, "vector": list(centres)})
-
+    """Cells of at most ``cell_rows`` rows. No vector may occur more often than that."""
     pending = vectors.frame.selectExpr("'' AS cell", "id", "vector", "double(NULL) AS radius")
-    if vectors.rows <= cell_rows:
-        return CellTree(pending.drop("radius"), [])
+    width = pending.selectExpr("coalesce(max(size(vector)), 1)").first()[0]
+    aim = min(cell_rows / 2, max(vectors.rows / _MIN_CELLS, _SMALL_CELL_ROWS))
     leaves, levels, divided = [], [], cell_sizes(pending)
-    while divided.rows:
-        sample = top_per_group(pending, ["cell"], f"xxhash64(id, {len(levels)})", _SAMPLE_ROWS)
-        samples = lookup_join(sample, divided, ["cell"]).groupBy("cell")
-        centres = checkpoint(samples.applyInPandas(choose_centres, "cell string, child string, vector array<double>"))
+    while divided.rows or not levels:
+        centres = _centres(pending, divided, aim, width, depth=len(levels))
         placed = stage(_to_children(pending, centres, divided))
         divided = cell_sizes(placed, above=cell_rows)
         levels.append(_Level(centres, divided))
@@ -81,6 +68,20 @@ def build_cells(vectors: Snapshot, cell_rows: int) -> CellTree:
     return CellTree(union_all(leaves).drop("radius"), levels)
 
 
+def _centres(rows: DataFrame, sizes: Snapshot, aim: float, width: int, depth: int) -> DataFrame:
+    """Centres for children of about ``aim`` rows: the means of all rows around seeds drawn by hash."""
+    draw, children = f"xxhash64(vector, {depth})", f"least({_MAX_CHILDREN}, greatest(2, ceil(size / {aim})))"
+    lots = lookup_join(rows, sizes, ["cell"]).groupBy("cell", *named(child=f"cell || '/' || pmod({draw}, {children})"))
+    seeds = lots.agg(*named(vector=f"min_by(vector, {draw})"))
+
+    mean = ", ".join(steady_mean(f"vector[{index}]") for index in range(width))
+    around = _to_children(rows, seeds, sizes).groupBy(*named(child="cell"))
+    means = derive(around.agg(*named(vector=f"array({mean})", size="count(*)")), cell="regexp_extract(child, '(.*)/')")
+    # In a tiny cell a vector finds too few neighbours to limit its search elsewhere.
+    viable = derive(means, viable=f"count_if(size >= {_MIN_MEMBERS}) OVER (PARTITION BY cell)")
+    return checkpoint(viable.where(f"size >= {_MIN_MEMBERS} OR viable < 2").select("cell", "child", "vector"))
+
+
 def cell_sizes(rows: DataFrame, above: int = 0) -> Snapshot:
     """``(cell, size)`` for the cells with more rows than ``above``."""
     return snapshot(rows.groupBy("cell").agg(*named(size="count(*)")).where(f"size > {above}"))

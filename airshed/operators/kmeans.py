@@ -1,10 +1,12 @@
-"""k-means: many starts tried on a bounded sample, then the best refined over the whole table.
+"""k-means: many starts seeded and improved together over all rows, then the best one settled.
 
 A single start, which is all that MLlib makes, can end far from the best split of a small network.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,40 +14,28 @@ from pyspark.sql import DataFrame
 from airshed.functions.sql import literal, lookup, named
 from airshed.operators.frames import derive
 
-_SAMPLE_ROWS = 2000
 _STARTS = 32
-_SAMPLE_PASSES = 100
+# The starts are compared once a pass lowers none of their costs by this share.
+_SETTLED_COST = 0.005
 # Refinement ends when no more than this share of the rows would still change cluster.
 _SETTLED_SHARE = 0.002
 
+# The centres of each start.
+_Starts = list[list[list[float]]]
+
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """From every point to each of a few centres."""
     return np.stack([np.square(points - centre).sum(axis=1) for centre in centres], axis=1)
 
 
-def fit_centres(points: np.ndarray, clusters: int, seed: int, passes: int = _SAMPLE_PASSES) -> np.ndarray:
-    """Centres for a sample, by k-means++ and Lloyd passes; fewer if it has fewer distinct points."""
-    random = np.random.default_rng(seed)
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < clusters and (gaps := squared_distances(points, centres).min(axis=1)).any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
-    for _ in range(passes):
-        nearest = squared_distances(points, centres).argmin(axis=1)
-        means = np.stack([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
-
-
-def kmeans(vectors: DataFrame, clusters: int, sample_rows: int = _SAMPLE_ROWS) -> DataFrame:
+def kmeans(vectors: DataFrame, clusters: int) -> DataFrame:
     """Returns ``(id, cluster, cluster_size, distance)``, the distance being to the cluster's mean.
 
     Clusters are numbered from 0 by their lowest id. There are fewer only if there are fewer
     distinct vectors. ``vectors`` is scanned once per pass and should be checkpointed.
     """
-    centres = _best_start(vectors, clusters, sample_rows)
+    centres = _best_start(vectors, clusters)
     if not centres:
         return vectors.selectExpr("id", "0 AS cluster", "0L AS cluster_size", "0D AS distance")
     centres, groups = _without_empty_clusters(vectors, centres, clusters, _assign(vectors, centres, centres))
@@ -81,18 +71,62 @@ def _nearest(centres: list[list[float]]) -> str:
     return f"{_closest(centres)}.index"
 
 
-def _best_start(vectors: DataFrame, clusters: int, sample_rows: int) -> list[list[float]]:
-    def try_start(sample: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack(sample.sort_values("id")["vector"])
-        start = int(sample["start"].iloc[0])
-        centres = fit_centres(points, clusters, seed=start)
-        cost = squared_distances(points, centres).min(axis=1).sum()
-        return pd.DataFrame({"cost": [cost], "start": [start], "centres": [centres.tolist()]})
+def _best_start(vectors: DataFrame, clusters: int) -> list[list[float]]:
+    """The centres of the start with the lowest cost over all rows. One scan serves every start."""
+    starts: _Starts = [[] for _ in range(_STARTS)]
+    for _ in range(clusters):
+        starts = _with_one_more_centre(vectors, starts)
+    if not starts[0]:
+        return []
+    previous = np.full(_STARTS, np.inf)
+    while True:
+        costs, starts = _improved(vectors, starts)
+        if (costs >= (1 - _SETTLED_COST) * previous).all():
+            return starts[costs.argmin()]
+        previous = costs
+
+
+def _with_one_more_centre(vectors: DataFrame, starts: _Starts) -> _Starts:
+    """A k-means++ step: a row is drawn with a chance in proportion to its squared distance from the centres.
+
+    The draw is a race of exponential waiting times, so each task need only report its own winner.
+    """
 
-    sample = vectors.orderBy(*named(draw="xxhash64(id)")).limit(sample_rows)
-    starts = derive(sample, start=f"explode(sequence(1, {_STARTS}))").groupBy("start")
-    tried = starts.applyInPandas(try_start, "cost double, start int, centres array<array<double>>").collect()
-    return min(tried)["centres"] if tried else []
+    def race(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            points, hashes, winners = np.stack(rows["vector"]), pd.util.hash_array(rows["id"].to_numpy()), []
+            for start, centres in enumerate(starts):
+                gaps = squared_distances(points, centres).min(axis=1) if centres else np.ones(len(points))
+                draws = pd.util.hash_array(hashes + np.uint64(len(centres) * _STARTS + start)) >> np.uint64(12)
+                speeds = gaps / -np.log((draws + 0.5) / 2**52)
+                winners.append((start, speeds.max(), points[speeds.argmax()]))
+            yield pd.DataFrame(winners, columns=["start", "speed", "vector"])
+
+    entrants = vectors.mapInPandas(race, "start int, speed double, vector array<double>").where("speed > 0")
+    drawn = dict(entrants.groupBy("start").agg(*named(vector="max_by(vector, speed)")).collect())
+    return [[*centres, drawn[start]] if start in drawn else centres for start, centres in enumerate(starts)]
+
+
+def _improved(vectors: DataFrame, starts: _Starts) -> tuple[np.ndarray, _Starts]:
+    """A Lloyd pass: each start's present cost, and the means of its clusters."""
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            points, sums = np.stack(rows["vector"]), []
+            for start, centres in enumerate(starts):
+                gaps = squared_distances(points, centres)
+                for cluster, own in enumerate(gaps.argmin(axis=1) == np.arange(len(centres))[:, None]):
+                    sums.append((start, cluster, own.sum(), gaps[own, cluster].sum(), own @ points))
+            yield pd.DataFrame(sums, columns=["start", "cluster", "size", "cost", "total"])
+
+    partial = vectors.mapInPandas(partial_sums, "start int, cluster int, size bigint, cost double, total array<double>")
+    mean = ", ".join(f"sum(total[{index}]) / sum(size)" for index in range(len(starts[0][0])))
+    groups = partial.where("size > 0").groupBy("start", "cluster").agg(*named(cost="sum(cost)", mean=f"array({mean})"))
+    costs, means = np.zeros(len(starts)), [[] for _ in starts]
+    for start, _, cost, centre in sorted(groups.collect()):
+        costs[start] += cost
+        means[start].append(centre)
+    return costs, means
 
 
 def _assign(vectors: DataFrame, centres: list[list[float]], previous: list[list[float]]) -> list:

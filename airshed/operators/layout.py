@@ -1,13 +1,16 @@
 """A nonlinear two-dimensional layout that keeps neighbouring vectors together.
 
 Neighbours attract and all other rows repel, as in UMAP (McInnes et al., 2018). The work is spread
-over cells of similar vectors, so most neighbours share a task and move together. Between passes
-Spark passes on the new positions of outside neighbours, and sums all rows into a small density
-grid that stands in for the rest of the table.
+over cells of similar vectors, so most neighbours share a task and move together. After every few
+steps Spark passes on the new positions of outside neighbours, and sums all rows into a small density
+grid that stands in for the rest of the table. The step size is halved whenever a pass no longer
+lowers the measured loss, and the layout is done once that has happened several times.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,62 +18,78 @@ from pyspark.sql import DataFrame
 from airshed.functions.sql import literal, named
 from airshed.operators.cells import build_cells
 from airshed.operators.frames import derive
-from airshed.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
+from airshed.operators.neighbours import APPROXIMATE_REACH, neighbours_in
 from airshed.operators.skew import lookup_join
 from airshed.operators.vectors import dot, principal_components
-from airshed.sources.scratch import Snapshot, checkpoint, snapshot
+from airshed.sources.scratch import checkpoint, snapshot
 
-_GRID_SIDE = 48
-_STEPS_PER_PASS = 60
+_GRID_SIDE = 96
+_STEPS_PER_PASS = 25
+_FIRST_RATE, _LAST_RATE = 1.0, 0.1
+# The share by which a pass must lower the loss for the step size to stay.
+_PROGRESS = 0.03
 _REPELLERS = 20
 _REPULSION = 3.0
-_POSITIONS = "cell string, id bigint, x double, y double"
-_EXTENT = {"extent": "greatest(max(x) - min(x), max(y) - min(y))"}
+_STATE = "cell string, id bigint, neighbours array<bigint>, seen_in array<string>, x double, y double, loss double"
 
 
-def plane_layout(vectors: DataFrame, width: int, k: int = 15, passes: int = 5, cell_rows: int = 1024) -> DataFrame:
+def plane_layout(vectors: DataFrame, width: int, k: int = 15, cell_rows: int = 1024) -> DataFrame:
     """Returns ``(id, x, y)``. The result is repeatable, and equal vectors get equal positions."""
     distinct = snapshot(vectors.groupBy("vector").agg(*named(id="min(id)")))
-    edges = checkpoint(nearest_neighbours(distinct, k, APPROXIMATE_REACH).select("id", "neighbour_id"))
     first, second = principal_components(distinct.frame, width, 2).loadings
-    start = derive(build_cells(distinct, cell_rows).members, x=dot(first), y=dot(second))
-    positions = snapshot(start.drop("vector"), **_EXTENT)
-    for number in range(passes if distinct.rows > 1 else 0):
-        rates = np.linspace(1 - number / passes, 1 - (number + 1) / passes, _STEPS_PER_PASS, endpoint=False)
-        positions = snapshot(_one_pass(positions, edges, rates, seed=number), **_EXTENT)
-    placed = snapshot(distinct.frame.join(positions.frame, "id").select("vector", "x", "y"))
+    if distinct.rows < 2:
+        return vectors.select("id", *named(x=dot(first), y=dot(second)))
+
+    tree = build_cells(distinct, cell_rows)
+    start = checkpoint(derive(tree.members, x=dot(first), y=dot(second), loss="0D").drop("vector"))
+    edges = checkpoint(neighbours_in(tree, k, APPROXIMATE_REACH).join(start.select("id", "cell"), "id"))
+    neighbours = edges.groupBy("id").agg(*named(neighbours="sort_array(collect_list(neighbour_id))"))
+    ends = edges.selectExpr("explode(array(id, neighbour_id)) AS id", "cell")
+    linked = start.join(neighbours, "id").join(ends.groupBy("id").agg(*named(seen_in="collect_set(cell)")), "id")
+
+    placed = snapshot(distinct.frame.join(_settle(checkpoint(linked)), "id").select("vector", "x", "y"))
     return lookup_join(vectors, placed, ["vector"]).select("id", "x", "y")
 
 
-def _one_pass(positions: Snapshot, edges: DataFrame, rates: np.ndarray, seed: int) -> DataFrame:
-    side = (positions.measured["extent"] or 1.0) / _GRID_SIDE
-    squares = positions.frame.groupBy(*named(column=f"floor(x / {literal(side)})", row=f"floor(y / {literal(side)})"))
-    grid = np.array(sorted(squares.count().collect()), dtype=float)
-    ends = edges.join(positions.frame.selectExpr("id AS neighbour_id", "x AS end_x", "y AS end_y"), "neighbour_id")
-    ends = ends.join(positions.frame.selectExpr("id", "cell AS home"), "id")
-    cells = positions.frame.groupBy("cell").cogroup(ends.groupBy("home"))
-    return cells.applyInPandas(lambda rows, links: _relax(rows, links, grid, side, rates, seed), _POSITIONS)
-
-
-def _relax(
-    rows: pd.DataFrame, links: pd.DataFrame, grid: np.ndarray, side: float, rates: np.ndarray, seed: int
-) -> pd.DataFrame:
-    """Move one cell's rows by gradient steps while everything outside it stands still."""
-    rows, links = rows.sort_values("id"), links.sort_values(["id", "neighbour_id"])
-    size, random = len(rows), np.random.default_rng(seed)
-    at = rows[["x", "y"]].to_numpy(copy=True)
-    inside = pd.Index(rows["id"]).get_indexer(links["neighbour_id"]).reshape(size, -1)
-    outside = links[["end_x", "end_y"]].to_numpy().reshape(size, -1, 2)
-    corners, counts = grid[:, :2], grid[:, 2]
-    for rate in rates:
-        toward = np.where(inside[..., None] >= 0, at[inside], outside) - at[:, None]
-        pull = toward / (1 + np.square(toward).sum(axis=2, keepdims=True))
-
-        crowd = (corners[random.choice(len(grid), size, p=counts / counts.sum())] + random.random((size, 2))) * side
-        crowd = np.where(random.random((size, 1)) < size / counts.sum(), at, crowd)
-        away = at[:, None] - crowd[random.integers(size, size=(size, _REPELLERS))]
+def _settle(state: DataFrame) -> DataFrame:
+    rate, lowest = _FIRST_RATE, np.inf
+    side = (state.selectExpr("greatest(max(x) - min(x), max(y) - min(y))").first()[0] or 1.0) / _GRID_SIDE
+    for number in count():
+        squares = state.groupBy(*named(column=f"floor(x / {literal(side)})", row=f"floor(y / {literal(side)})"))
+        grid = np.array(sorted(squares.agg(*named(rows="count(*)", loss="sum(loss)")).collect()), dtype=float)
+        if number:
+            loss = grid[:, 3].sum()
+            rate, lowest = rate if loss < (1 - _PROGRESS) * lowest else rate / 2, min(loss, lowest)
+        if rate < _LAST_RATE:
+            return state
+        state = checkpoint(_one_pass(state, grid, side, rate, seed=number))
+        side *= (np.ptp(grid[:, :2], axis=0).max() + 1) / _GRID_SIDE
+
+
+def _one_pass(state: DataFrame, grid: np.ndarray, side: float, rate: float, seed: int) -> DataFrame:
+    """Send every row to the cells that hold it or one of the rows it is a neighbour of, and relax each cell."""
+    cells = derive(state, host="explode(seen_in)").groupBy("host")
+    return cells.applyInPandas(lambda rows: _relax(rows, grid, side, rate, seed), _STATE)
+
+
+def _relax(rows: pd.DataFrame, grid: np.ndarray, side: float, rate: float, seed: int) -> pd.DataFrame:
+    """Move one cell's own rows by a few gradient steps."""
+    rows = rows.sort_values("id")
+    own = np.flatnonzero(rows["cell"] == rows["host"])
+    ids, at = rows["id"].to_numpy(), rows[["x", "y"]].to_numpy(copy=True)
+    neighbours = ids.searchsorted(np.stack(rows["neighbours"].iloc[own]))
+    corners, before = grid[:, :2], np.cumsum(grid[:, 2])
+    random, drawn = np.random.default_rng([seed, abs(int(ids[own[0]]))]), (len(own), _REPELLERS)
+    loss = np.zeros(len(own))
+    for _ in range(_STEPS_PER_PASS):
+        toward = at[neighbours] - at[own, None]
+        lengths = np.square(toward).sum(axis=2, keepdims=True)
+
+        squares = before.searchsorted(random.random(drawn) * before[-1])
+        away = at[own, None] - (corners[squares] + random.random((*drawn, 2))) * side
         gaps = np.square(away).sum(axis=2, keepdims=True)
-        push = away / ((0.01 + gaps) * (1 + gaps))
 
-        at += rate * (pull.mean(axis=1) + _REPULSION * push.mean(axis=1))
-    return rows.assign(x=at[:, 0], y=at[:, 1])
+        pull, push = toward / (1 + lengths), away / ((0.01 + gaps) * (1 + gaps))
+        at[own] += rate * (pull.mean(axis=1) + _REPULSION * push.mean(axis=1))
+        loss += np.log1p(lengths).mean(axis=(1, 2)) + _REPULSION * np.log((1 + gaps) / (0.01 + gaps)).mean(axis=(1, 2))
+    return rows.iloc[own].drop(columns="host").assign(x=at[own, 0], y=at[own, 1], loss=loss)

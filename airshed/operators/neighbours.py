@@ -17,8 +17,8 @@ from airshed.operators.skew import lookup_join
 from airshed.sources.scratch import Snapshot, checkpoint, snapshot
 
 CELL_ROWS = 2048
-# In many dimensions little of a ball lies beyond half its radius, so little is lost by stopping there.
-APPROXIMATE_REACH = 0.5
+# In many dimensions little of a ball lies behind a border at 40% of its radius, so little is lost there.
+APPROXIMATE_REACH = 0.4
 
 # Distances are ranked at this precision, so that float noise cannot decide a tie.
 _RANKING_DECIMALS = 8
@@ -42,6 +42,15 @@ def nearest_neighbours(vectors: Snapshot, k: int, reach: float = 1.0, cell_rows:
         lenders = members.frame.where(f"place = {k + 1}").join(pairs, "id").select("vector", "neighbour_id", "distance")
         borrowers = vectors.frame.join(members.frame.select("id"), "id", "left_anti")
         pairs = pairs.unionByName(lookup_join(borrowers, snapshot(lenders), ["vector"]).select(*pairs.columns))
+    return _ranked(pairs, k)
+
+
+def neighbours_in(tree: CellTree, k: int, reach: float) -> DataFrame:
+    """:func:`nearest_neighbours` for distinct vectors that are already in cells."""
+    return _ranked(_candidates(tree, k + 1, reach), k)
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     ranked = top_per_group(pairs.where("id <> neighbour_id"), ["id"], _CLOSEST_FIRST, k)
     return ranked.select("id", "place", "neighbour_id", "distance")
 
@@ -55,10 +64,7 @@ def _candidates(tree: CellTree, wanted: int, reach: float) -> DataFrame:
     def search_other_cell(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         return _search(visitors, residents, wanted, visitors["radius"].to_numpy() / reach)
 
-    at_home = tree.members.groupBy("cell").applyInPandas(search_own_cell, _PAIRS)
-    if not tree.levels:
-        return at_home
-    at_home = checkpoint(at_home)
+    at_home = checkpoint(tree.members.groupBy("cell").applyInPandas(search_own_cell, _PAIRS))
     radius = f"IF(count(*) < {wanted}, double('inf'), {literal(float(reach))} * (max(distance) + {_SLACK}))"
     balls = tree.members.drop("cell").join(at_home.groupBy("id").agg(*named(radius=radius)), "id")
     visits = tree.cells_in_reach(checkpoint(balls)).join(tree.members.select("cell", "id"), ["cell", "id"], "left_anti")

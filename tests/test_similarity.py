@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from airshed.operators import neighbours
 from airshed.operators.cells import build_cells
 from airshed.operators.kmeans import kmeans
 from airshed.operators.layout import plane_layout
@@ -86,10 +87,24 @@ def test_cells_are_bounded_and_a_search_visits_few_of_them(spark):
     assert tree.cells_in_reach(vectors.frame.selectExpr("*", "2D AS radius")).count() < 2000 * len(sizes) / 5
 
 
-@pytest.mark.parametrize("query", [profiles.profile_neighbours, profiles.approx_profile_neighbours])
-def test_profile_neighbours(spark, odd, z, query):
+def test_profile_neighbours(spark, odd, z):
     expected = z.index.to_numpy()[nearest(z.to_numpy(), 15)]
-    assert (matrix(query(spark, odd), "neighbour_id", len(z)) == expected).all()
+    assert (matrix(profiles.profile_neighbours(spark, odd), "neighbour_id", len(z)) == expected).all()
+    assert overlap(matrix(profiles.approx_profile_neighbours(spark, odd), "neighbour_id", len(z)), expected) >= 0.9
+
+
+def test_approximate_profile_neighbours_search_far_fewer_cells(spark, data_root, monkeypatch):
+    folder, meet, visits = str(data_root / "sf0.1"), neighbours.meet_in_cells, []
+
+    def counting(visitors, residents, sizes, *others):
+        visits.append(values_of(sizes.frame, "size"))
+        return meet(visitors, residents, sizes, *others)
+
+    monkeypatch.setattr(neighbours, "meet_in_cells", counting)
+    queries = (profiles.profile_neighbours, profiles.approx_profile_neighbours)
+    exact, approximate = (set(values_of(query(spark, folder), "location_id", "neighbour_id")) for query in queries)
+    assert len(approximate) == len(exact) and len(exact & approximate) >= 0.9 * len(exact)
+    assert len(visits[1]) >= 10 and sum(visits[1]) < sum(visits[0]) / 2
 
 
 def test_principal_components_match_a_singular_value_decomposition(spark, odd, z):
@@ -133,8 +148,15 @@ def test_clusters_match_the_best_of_all_splits(spark):
 @pytest.mark.parametrize(
     "points", [blobs(4, 300, 3, 3), np.vstack([np.zeros((500, 3)), np.eye(3)])], ids=["blobs", "nearly all copies"]
 )
-def test_clusters_are_refined_on_rows_that_the_sample_missed(spark, points):
-    checked_cost(points, kmeans(vectors_of(spark, points).frame, 4, sample_rows=20))
+def test_clusters_are_settled(spark, points):
+    checked_cost(points, kmeans(vectors_of(spark, points).frame, 4))
+
+
+def test_a_tiny_distant_group_gets_its_own_cluster(spark):
+    groups = [*np.split(blobs(3, 10_000, 4, 10), 3), blobs(1, 8, 4, 1) + 70]
+    known = sum(group.var(axis=0).sum() * len(group) for group in groups)
+    points = np.vstack(groups)
+    assert checked_cost(points, kmeans(vectors_of(spark, points).frame, 4)) <= 1.25 * known
 
 
 def test_station_clusters(spark, odd, z):
@@ -156,6 +178,16 @@ def test_layout_separates_groups_across_many_cells(spark):
     assert share_in_own_group(found) > max(0.95, share_in_own_group(linear_projection(points)))
 
 
+def test_layout_keeps_as_many_neighbours_when_cells_multiply(spark):
+    points = blobs(4, 250, 5, 2)
+
+    def kept(cell_rows):
+        found = values_of(plane_layout(vectors_of(spark, points).frame, 5, cell_rows=cell_rows), "id", "x", "y")
+        return overlap(nearest(np.array(found)[:, 1:], 15), nearest(points, 15))
+
+    assert kept(cell_rows=32) > 0.93 * kept(cell_rows=1024)
+
+
 def test_profile_layout_keeps_more_neighbours_than_a_linear_one(spark, sample):
     z = z_scores_in(sample)
     found = np.array(values_of(profiles.profile_embedding_2d(spark, sample), "location_id", "x", "y"))
