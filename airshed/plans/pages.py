@@ -69,12 +69,14 @@ def parse_pages(attempts: DataFrame, kind: PageKind) -> DataFrame:
     ``fault`` is ``failed`` without HTTP status 200, ``corrupt`` unless the body is one JSON
     object with a list ``results``, and otherwise null. Only faulty attempts keep their ``body``.
     """
-    page = f"struct<meta: struct<found: string>, results: array<{kind.entry}>, _end: boolean>"
+    page = f"struct<meta: struct<found: string>, results: array<{kind.entry}>, _end: string>"
     # from_json ignores whatever follows the first value, so the body must reach a closing mark.
-    document = """concat('[', body, ',{"_end":true}]')"""
+    # The mark is a hash of the body, which the body therefore cannot hold itself.
+    mark = "hex(xxhash64(body))"
+    document = f"""concat('[', body, ',{{"_end":"', {mark}, '"}}]')"""
     decoded = f"from_json({document}, {literal(f'array<{page}>')}, {_STRICT_JSON})"
     parsed = derive_once(attempts, _json=f"IF(http_status = 200, {decoded}, NULL)")
-    whole = "size(_json) = 2 AND get(_json, 1)._end AND get(_json, 0).results IS NOT NULL"
+    whole = f"size(_json) = 2 AND get(_json, 1)._end = {mark} AND get(_json, 0).results IS NOT NULL"
     fault = first_match({"failed": "NOT http_status <=> 200", "corrupt": f"({whole}) IS NOT TRUE"})
     return derive(
         derive(parsed, fault=fault),
@@ -98,7 +100,7 @@ def with_result_count(parsed: DataFrame) -> DataFrame:
 def page_states(counted: DataFrame, kind: PageKind) -> DataFrame:
     """Label every attempt ``failed``, ``corrupt``, ``superseded`` or ``current``."""
     latest = counted.where("fault IS NULL").groupBy(*kind.page_key).agg(*named(fetch_id="max(fetch_id)"))
-    labelled = counted.join(latest.selectExpr("fetch_id", "'current' AS _current"), "fetch_id", "left")
+    labelled = counted.join(derive(latest, _current="'current'"), [*kind.page_key, "fetch_id"], "left")
     state = "coalesce(fault, _current, 'superseded') AS state"
     return labelled.selectExpr(f"{literal(kind.name)} AS kind", "fetch_id", "page", state, "result_count")
 

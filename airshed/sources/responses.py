@@ -1,52 +1,92 @@
 """API responses saved as one file each, read as the tables that ingest takes.
 
-The folders spell out the request, and the file name is the number of the fetch attempt::
+The folders spell out the request, and the file name is the number of the attempt at that page::
 
     countries/0.json
     locations/countries_id=7/monitor=true/page=1/41.json
     days/sensor_id=3917/page=1/42.json
+
+There is a folder for every request and page, so tasks list and read them, not Spark's file index.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Mapping
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.config import DAYS_PER_PAGE, LOCATIONS_PER_PAGE
-from airshed.functions.sql import named
+from airshed.functions.sql import literal
 from airshed.functions.text import days_endpoint
+from airshed.operators.frames import derive
 from airshed.schemas import COUNTRY_ENTRY, TABLES
 from airshed.sources import files
+from airshed.sources.task_storage import locate
+
+_ATTEMPT = r"/(\d+)\.json$"
+_FILES_PER_BATCH = 256
 
 
 def read_countries(spark: SparkSession, folder: str) -> DataFrame:
-    """``api_countries``: the entries of the country dictionary, with their place in it."""
+    """``api_countries``: the entries of the latest country dictionary, with their place in it."""
+    saved = files.matching(spark, folder, "countries/*.json")
+    attempts = {int(number[1]): path for path in saved if (number := re.search(_ATTEMPT, path))}
+    if not attempts:
+        raise FileNotFoundError(f"{folder} has no country dictionary.")
     reader = spark.read.schema(f"results array<{COUNTRY_ENTRY}>")
-    entries = reader.json(files.child(folder, "countries"), multiLine=True, mode="FAILFAST").selectExpr(
-        "posexplode(results) AS (place, entry)"
-    )
+    dictionary = reader.json(files.escape_glob(attempts[max(attempts)]), multiLine=True, mode="FAILFAST")
+    entries = dictionary.selectExpr("posexplode(results) AS (place, entry)")
     return entries.selectExpr("bigint(place) AS list_pos", "entry.id AS countries_id", "entry.code", "entry.name")
 
 
 def read_location_pages(spark: SparkSession, folder: str, page_limit: int = LOCATIONS_PER_PAGE) -> DataFrame:
-    """``location_pages``. Filters on the request prune whole folders."""
-    attempts = _attempts(spark, files.child(folder, "locations"), "countries_id bigint, monitor boolean", page_limit)
-    return attempts.select(*TABLES["location_pages"])
+    """``location_pages``."""
+    request = {"countries_id": "bigint", "monitor": "boolean"}
+    return _attempts(spark, files.child(folder, "locations"), request, page_limit).select(*TABLES["location_pages"])
 
 
 def read_day_pages(spark: SparkSession, folder: str, page_limit: int = DAYS_PER_PAGE) -> DataFrame:
     """``day_pages``."""
-    attempts = _attempts(spark, files.child(folder, "days"), "sensor_id bigint", page_limit)
-    return attempts.select("*", *named(endpoint=days_endpoint("sensor_id"))).select(*TABLES["day_pages"])
+    attempts = _attempts(spark, files.child(folder, "days"), {"sensor_id": "bigint"}, page_limit)
+    return derive(attempts, endpoint=days_endpoint("sensor_id")).select(*TABLES["day_pages"])
 
 
-def _attempts(spark: SparkSession, path: str, request: str, page_limit: int) -> DataFrame:
+def _attempts(spark: SparkSession, path: str, request: Mapping[str, str], page_limit: int) -> DataFrame:
     """Bodies stay text, so that page validation judges them. A saved response counts as status 200."""
-    bodies = spark.read.schema(f"value string, {request}, page int").text(path, wholetext=True)
-    details = named(
-        fetch_id="bigint(substring_index(_metadata.file_name, '.', 1))",
-        page_limit=str(page_limit),
-        fetched_at="_metadata.file_modification_time",
-        http_status="200",
-        body="value",
-    )
-    return bodies.select("*", *details)
+    patterns = {name: (f"/{name}=([^/]+)", kind) for name, kind in {**request, "page": "int"}.items()}
+    from_path = {
+        name: f"CAST(regexp_extract(path, {literal(pattern)}) AS {kind})"
+        for name, (pattern, kind) in {**patterns, "fetch_id": (_ATTEMPT, "bigint")}.items()
+    }
+    saved = _saved_files(spark, files.qualified(spark, path))
+    return derive(saved, **from_path, page_limit=str(page_limit), http_status="200", body="string(body)")
+
+
+def _saved_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` below the root, ``fetched_at`` and ``body`` of every response. The requests are dealt out to tasks."""
+
+    def requests(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, place = locate(root)
+        folders = [entry.path for entry in storage.get_file_info(FileSelector(place)) if not entry.is_file]
+        yield pa.record_batch({"folder": pa.array(folders, pa.string())})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, place = locate(root)
+
+        def load(entry) -> dict:
+            with storage.open_input_stream(entry.path) as stream:
+                return {"path": entry.path.removeprefix(place), "fetched_at": entry.mtime, "body": stream.read()}
+
+        folders = (FileSelector(folder, recursive=True) for batch in batches for folder in batch["folder"].to_pylist())
+        entries = (entry for folder in folders for entry in storage.get_file_info(folder))
+        responses = (load(entry) for entry in entries if re.search(_ATTEMPT, entry.path))
+        while some := list(islice(responses, _FILES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    folders = spark.range(1, numPartitions=1).mapInArrow(requests, "folder string")
+    dealt = folders.repartition(2 * spark.sparkContext.defaultParallelism, "folder")
+    return dealt.mapInArrow(read, "path string, fetched_at timestamp, body binary")

@@ -8,6 +8,7 @@ from airshed.jobs.ingest import import_responses, run_ingest, validate_pages
 from airshed.plans.download import Download
 from airshed.plans.listings import resolve_countries
 from airshed.queries import ingest
+from airshed.sources.responses import read_countries
 from tests.build import day_page, frame, location, location_page, values_of, write_download
 
 CORRUPT = [
@@ -19,6 +20,7 @@ CORRUPT = [
     '{"results":[]} and more',
     '{"results":[]},{"results":[]}',
     '{"results":[]}]',
+    '{"results":[{"value":1}]},{"_end":true}] junk',
     '[{"results":[]}]',
     "{'results':[]}",
     '{"Results":[]}',
@@ -136,3 +138,17 @@ def test_saved_response_files_are_packed_into_page_tables(spark, tmp_path):
     raw = run_ingest(spark, f"{tmp_path}/pages", f"{tmp_path}/raw")
     assert values_of(raw.readings, "country_name", "value") == [("Avaria", 2), ("Avaria", 3)]
     assert values_of(raw.bad_pages, "fetch_id", "endpoint") == [(11, "sensors/11/days")]
+
+
+def test_attempts_may_be_numbered_per_page(spark, tmp_path):
+    attempts = [day_page(1, [1], page=page) for page in range(1, 6)] + [day_page(2, [1], page=1)]
+    states = validate_pages(spark, write_download(tmp_path / "in", [], attempts), str(tmp_path / "out"))
+    others = [(page, 1, "current") for page in range(2, 6)]
+    assert values_of(states, "page", "fetch_id", "state") == [(1, 1, "superseded"), (1, 2, "current"), *others]
+
+
+def test_only_the_latest_country_dictionary_counts(spark, tmp_path):
+    (tmp_path / "countries").mkdir()
+    for attempt in (9, 10):
+        (tmp_path / "countries" / f"{attempt}.json").write_text(f'{{"results": [{{"id": {attempt}, "code": "XA"}}]}}')
+    assert values_of(read_countries(spark, str(tmp_path)), "list_pos", "countries_id") == [(0, 10)]
