@@ -58,7 +58,7 @@ def _flatten(download: Download, station_limit: int | None) -> _Flattened:
     (location_pages, listings), day_pages = concurrently(download.tables.spark, stations, lambda: parsed(DAYS))
     return _Flattened(
         listings,
-        station_readings(listings, pages.current_pages(day_pages, DAYS), download.preset),
+        station_readings(listings, day_pages, download.preset),
         union_all([pages.bad_pages(location_pages, LOCATIONS), pages.bad_pages(day_pages, DAYS)]),
     )
 
@@ -85,15 +85,22 @@ def run_ingest(
     publish = {"parquet": output.parquet, "csv": output.csv}[preset.file_format]
     flat = once(lambda: _flatten(download, station_limit))
 
-    stations, readings, profiles, bad_pages = concurrently(
+    stations, readings, bad_pages = concurrently(
         spark,
         lambda: publish("stations", lambda: in_total_order(flat().listings, LISTING_ORDER).select(*STATION_COLUMNS)),
         lambda: publish("measurements_daily", lambda: in_total_order(flat().readings, READING_ORDER)),
-        lambda: publish("station_profiles", lambda: raw_profiles(flat().readings)),
         lambda: output.parquet("quarantine_pages", lambda: flat().bad_pages),
     )
-    report = output.parquet(
-        "ingest_report", lambda: ingest_report(download.countries.frame, stations, readings, bad_pages)
+
+    def profile() -> DataFrame:
+        # CSV reads empty text back as null, which would cost such a station its profile.
+        return raw_profiles(readings if preset.file_format == "parquet" else flat().readings)
+
+    def count() -> DataFrame:
+        return ingest_report(download.countries.frame, stations, readings, bad_pages)
+
+    profiles, report = concurrently(
+        spark, lambda: publish("station_profiles", profile), lambda: output.parquet("ingest_report", count)
     )
     return RawTables(stations, readings, profiles, bad_pages, report)
 

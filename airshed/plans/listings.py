@@ -10,7 +10,7 @@ from airshed.functions.sql import first_match, literal, literals, named
 from airshed.functions.text import days_endpoint
 from airshed.operators.frames import derive, top_per_group
 from airshed.operators.skew import lookup_join
-from airshed.plans.pages import LOCATIONS, current_pages, page_readings, parse_pages
+from airshed.plans.pages import DAYS, LOCATIONS, current_pages, page_readings, parse_pages
 from airshed.schemas import READING_COLUMNS, STATION_COLUMNS
 from airshed.sources.scratch import Snapshot, snapshot
 
@@ -118,12 +118,14 @@ def request_manifest(listings: DataFrame, preset: IngestPreset) -> DataFrame:
     return sensors.select("sensor_id", *request, "location_id", "parameter_id", "listings")
 
 
-def station_readings(listings: DataFrame, current_day_pages: DataFrame, preset: IngestPreset) -> DataFrame:
+def station_readings(listings: DataFrame, parsed_day_pages: DataFrame, preset: IngestPreset) -> DataFrame:
     """The raw readings table: every wanted sensor's daily means with its station's columns.
 
-    Sensors meet whole pages, so the wide rows come into being only after the join.
+    The pages of other sensors are never shuffled. Sensors meet whole pages, so the wide rows come
+    into being only after the join.
     """
     sensors = snapshot(derive(wanted_sensors(listings, preset), endpoint=days_endpoint("sensor_id")))
-    pages = lookup_join(current_day_pages.select("endpoint", "results"), sensors, ["endpoint"])
+    wanted = lookup_join(parsed_day_pages, sensors, ["endpoint"], "left_semi")
+    pages = lookup_join(current_pages(wanted, DAYS).select("endpoint", "results"), sensors, ["endpoint"])
     readings = page_readings(pages).selectExpr(*READING_COLUMNS)
     return readings.where(within("date", preset.period)) if preset.cut_to_period else readings
