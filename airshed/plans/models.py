@@ -83,6 +83,7 @@ class ExceedanceModel:
 
     probability: str
     baseline: str
+    converged: bool = True
 
     def predict(self, cases: DataFrame, period: Period = FORECAST_PERIOD) -> DataFrame:
         """The probability of an exceedance for each case in ``period``."""
@@ -100,10 +101,13 @@ class ExceedanceModel:
         )
 
 
-def learn_exceedance(cases: DataFrame, before: date, preset: CleaningPreset = FULL) -> ExceedanceModel:
+def learn_exceedance(
+    cases: DataFrame, before: date, preset: CleaningPreset = FULL, max_passes: int = 200
+) -> ExceedanceModel:
     """Logistic regression on recent levels and each pollutant's yearly cycle, from cases ``before`` a date.
 
     With nothing to tell apart, that is without cases or with one outcome only, it is the baseline.
+    The model has ``converged`` unless the fit was still improving after ``max_passes``.
     """
     training = cases.where(f"date < {literal(before)}")
     shares = dict(training.groupBy("parameter").avg("actual").collect())
@@ -118,6 +122,6 @@ def learn_exceedance(cases: DataFrame, before: date, preset: CleaningPreset = FU
         for term in ("1D", f"cos({angle})", f"sin({angle})")
     ]
     examples = training.select("actual", array_to_vector(F.expr(f"array({', '.join(inputs)})")).alias("features"))
-    fitted = LogisticRegression(labelCol="actual", regParam=1e-4, maxIter=20, tol=1e-4).fit(examples)
+    fitted = LogisticRegression(labelCol="actual", regParam=1e-4, maxIter=max_passes, tol=1e-4).fit(examples)
     score = f"{literal(fitted.intercept)} + {dot(fitted.coefficients.toArray(), inputs)}"
-    return ExceedanceModel(f"1 / (1 + exp(-({score})))", baseline)
+    return ExceedanceModel(f"1 / (1 + exp(-({score})))", baseline, fitted.summary.totalIterations < max_passes)
