@@ -12,7 +12,7 @@ from airshed.operators.frames import derive, with_run_id
 from airshed.operators.skew import lookup_join
 from airshed.plans.maps import CELL, with_cell
 from airshed.plans.series import OF_SERIES
-from airshed.schemas import SERIES
+from airshed.schemas import SERIES, SERIES_DAY
 from airshed.sources.scratch import checkpoint, snapshot, stage
 
 _SPAN = {"start_date": "min(date)", "end_date": "max(date)", "days": "int(count(*))"}
@@ -31,12 +31,18 @@ def station_episodes(days: DataFrame) -> DataFrame:
     return runs.agg(*figures).drop("run")
 
 
-def stuck_runs(days: DataFrame, min_days: int = 7) -> DataFrame:
-    """Runs of at least ``min_days`` consecutive days on which a series reported one and the same value."""
-    level = [*SERIES, "daily_mean"]
-    runs = with_run_id(days.where("daily_min = daily_max"), level).groupBy(*level, "run")
-    runs = runs.agg(*named(**_SPAN, value="daily_mean", above_who="max(above_who)"))
-    return runs.where(f"days >= {min_days}").drop("daily_mean", "run")
+def stuck_runs(readings: DataFrame, min_days: int = 7) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive days on each of which a series reported one and the same value.
+
+    Other sensors may report other values meanwhile. Where ``readings_per_day`` is high, a run can be chance.
+    """
+    level = [*SERIES, "value"]
+    levels = readings.groupBy(*level, "date").agg(*named(readings="count(*)", above_who="max(above_who)"))
+    runs = with_run_id(levels, level).groupBy(*level, "run").agg(*named(**_SPAN, above_who="max(above_who)"))
+    stuck = runs.where(f"days >= {min_days}").select(*SERIES, *_SPAN, "value", "above_who")
+    per_day = levels.groupBy(*SERIES_DAY).agg(*named(readings="sum(readings)"))
+    spanned = derive(stuck, date="explode(sequence(start_date, end_date))").join(per_day, SERIES_DAY)
+    return spanned.groupBy(*stuck.columns).agg(*named(readings_per_day="avg(readings)"))
 
 
 def country_episodes(station_days: DataFrame) -> DataFrame:
