@@ -7,14 +7,16 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.config import CLEANING_PRESETS, INGEST_PRESETS, CleaningPreset
+from airshed.config import CLEANING_PRESETS, INGEST_PRESETS, CleaningPreset, Period
 from airshed.jobs import exports, merges
+from airshed.jobs.analysis import run_analysis
 from airshed.jobs.end_to_end import run_end_to_end
 from airshed.jobs.ingest import import_responses, run_ingest
-from airshed.jobs.preprocess import run_preprocess
+from airshed.jobs.preprocess import clean_stored_profiles, run_preprocess
 from airshed.queries import catalog
 from airshed.session import build_session
 from airshed.sources.output import OutputFolder
@@ -37,7 +39,14 @@ _MERGES = {"stations": merges.merge_stations, "readings": merges.merge_readings,
 
 
 def _cleaning(options: argparse.Namespace) -> CleaningPreset:
-    return replace(CLEANING_PRESETS[options.cleaning], drop_outliers=not options.keep_outliers)
+    preset = replace(CLEANING_PRESETS[options.cleaning], drop_outliers=not options.keep_outliers)
+    window = options.window and Period(*options.window)
+    return preset.adjusted(window, dict(options.ceiling or ()), dict(options.guideline or ()), options.outlier_factor)
+
+
+def _limit(text: str) -> tuple[str, float]:
+    pollutant, _, value = text.partition("=")
+    return pollutant, float(value)
 
 
 def _show(rows: DataFrame) -> None:
@@ -64,6 +73,17 @@ def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_report(run_preprocess(spark, options.source, options.target, _cleaning(options)).report())
 
 
+def _profiles(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Clean a stored profile table without going back to the readings."""
+    _show(clean_stored_profiles(spark, options.source, options.target, _cleaning(options)))
+
+
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the map, episode, trend, seasonality and component tables from published clean tables."""
+    for name, rows in run_analysis(spark, options.source, options.target, _cleaning(options)).items():
+        print(f"{name:30} {rows.count()} rows")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest and clean in one go. Repeat the command to resume a stopped run."""
     presets = INGEST_PRESETS[options.download], _cleaning(options)
@@ -89,8 +109,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current as files land."""
-    preset = CLEANING_PRESETS[options.cleaning]
-    job = _STREAMS[options.job](spark, options.source, options.target, preset, options.files_per_batch)
+    job = _STREAMS[options.job](spark, options.source, options.target, _cleaning(options), options.files_per_batch)
     job.start(options.every).awaitTermination()
     _show(job.result())
 
@@ -120,11 +139,17 @@ def _parser() -> argparse.ArgumentParser:
         ("--download", {"choices": INGEST_PRESETS, "default": "europe", "help": "ingest preset"}),
         ("--station-limit", {"type": int, "help": "keep each country's first so many stations"}),
     )
-    preset = ("--cleaning", {"choices": CLEANING_PRESETS, "default": "full", "help": "cleaning preset"})
-    cleaning = _arguments(preset, ("--keep-outliers", {"action": "store_true", "help": "skip the outlier step"}))
+    limits = {"type": _limit, "action": "append", "metavar": "POLLUTANT=VALUE"}
+    cleaning = _arguments(
+        ("--cleaning", {"choices": CLEANING_PRESETS, "default": "full", "help": "cleaning preset"}),
+        ("--window", {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "days to keep"}),
+        ("--ceiling", {**limits, "help": "the highest value a working sensor reports; repeatable"}),
+        ("--guideline", {**limits, "help": "the daily limit that flags an exceedance; repeatable"}),
+        ("--outlier-factor", {"type": float, "help": "width of the outlier fences in interquartile ranges"}),
+        ("--keep-outliers", {"action": "store_true", "help": "skip the outlier step"}),
+    )
     order = _arguments(("--sort", {"action": "store_true", "help": "order by country, station and date"}))
     streaming = _arguments(
-        preset,
         ("--every", {"help": "keep running at this interval, such as '5 minutes'"}),
         ("--files-per-batch", {"type": int, "help": "the most files in one batch"}),
     )
@@ -138,11 +163,13 @@ def _parser() -> argparse.ArgumentParser:
         "pack": (_pack, [folders]),
         "ingest": (_ingest, [folders, download]),
         "preprocess": (_preprocess, [folders, cleaning]),
+        "profiles": (_profiles, [folders, cleaning]),
+        "analyse": (_analyse, [folders, cleaning]),
         "run": (_run, [folders, download, cleaning]),
         "convert": (_convert, [folders, order]),
         "quarantine": (_quarantine, [folders, cleaning]),
         "merge": (_merge, [_arguments(("table", {"choices": _MERGES})), folders, cleaning]),
-        "stream": (_stream, [_arguments(("job", {"choices": _STREAMS})), folders, streaming]),
+        "stream": (_stream, [_arguments(("job", {"choices": _STREAMS})), folders, cleaning, streaming]),
         "query": (_query, [question]),
     }
     parser = argparse.ArgumentParser(prog="airshed", description="Air-quality ingest, cleaning and analytics on Spark.")
@@ -156,7 +183,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if "cleaning" in options:
+        try:
+            _cleaning(options)
+        except ValueError as error:
+            parser.error(str(error))
     if options.command == "list":
         for name, query in catalog().items():
             print(f"{name:30} {inspect.getdoc(query)}")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 
 
@@ -136,6 +137,28 @@ class CleaningPreset:
     def pollutant_names(self) -> list[str]:
         return [pollutant.name for pollutant in self.pollutants]
 
+    def adjusted(
+        self,
+        window: Period | None = None,
+        ceilings: Mapping[str, float] | None = None,
+        guidelines: Mapping[str, float] | None = None,
+        iqr_multiplier: float | None = None,
+    ) -> CleaningPreset:
+        """This preset with a user's own settings. Whatever is not named stays as it is."""
+        ceilings, guidelines = ceilings or {}, guidelines or {}
+        if unknown := {*ceilings, *guidelines} - set(self.pollutant_names):
+            raise ValueError(f"Unknown pollutants {sorted(unknown)}; the known ones are {self.pollutant_names}.")
+        if window and window.days < 1:
+            raise ValueError(f"The window ends on {window.last}, before it starts.")
+        if not all(number >= 0 for number in (*ceilings.values(), *guidelines.values(), iqr_multiplier or 0)):
+            raise ValueError("Limits and the outlier factor must not be negative.")
+        pollutants = tuple(
+            replace(own, ceiling=ceilings.get(own.name, own.ceiling), guideline=guidelines.get(own.name, own.guideline))
+            for own in self.pollutants
+        )
+        factor = self.iqr_multiplier if iqr_multiplier is None else iqr_multiplier
+        return replace(self, pollutants=pollutants, window=window or self.window, iqr_multiplier=factor)
+
 
 FULL = CleaningPreset()
 BASIC = CleaningPreset(

@@ -68,10 +68,15 @@ def aggregate_with_quantiles(
     return by_sorting(lookup_join(keyed, large, ["_group"], "left_anti")).unionByName(described)
 
 
-def select_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """The ``quantiles`` of each group that has values, by closing in on them. Best for few, large groups."""
+def select_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], weight: str = "1L"
+) -> DataFrame:
+    """The ``quantiles`` of each group that has values, by closing in on them. Best for few, large groups.
+
+    A row counts ``weight`` times.
+    """
     limit = max_group_rows(rows.sparkSession)
-    values = rows.selectExpr(f"{_group_of(keys)} AS _group", f"{value} AS _value").where("_value IS NOT NULL")
+    values = rows.select(*named(_group=_group_of(keys), _value=value, _weight=weight)).where("_value IS NOT NULL")
     positions = (
         {"name": literal(name), "position": f"{literal(float(p))} * (total - 1)"} for name, p in quantiles.items()
     )
@@ -90,7 +95,7 @@ def select_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles
         if step.measured["largest_open"] > limit:
             # More passes will follow, and they need only the few values that are still in range.
             inside = stage(inside)
-            values = inside.select("_group", "name", "_value")
+            values = inside.select("_group", "name", "_value", "_weight")
         step = _holding_slices(_count_slices(inside, ["_group", "name", "position"], finer_slice))
         steps.append(step.frame)
 
@@ -101,7 +106,7 @@ def select_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles
 def _count_slices(values: DataFrame, ranges: Sequence[str], slice_of: str) -> DataFrame:
     """Per range and slice: its size and ends, the values before it and in all, and the next value."""
     slices = values.groupBy(*ranges, *named(slice=slice_of)).agg(
-        *named(size="count(*)", least="min(_value)", greatest="max(_value)")
+        *named(size="sum(_weight)", least="min(_value)", greatest="max(_value)")
     )
     in_order = f"PARTITION BY {', '.join(ranges)} ORDER BY slice"
     return derive(

@@ -29,13 +29,13 @@ def fits_broadcast(table: Snapshot) -> bool:
     return table.bytes + _HASH_ENTRY_BYTES * table.rows <= max_broadcast_bytes(table.frame.sparkSession)
 
 
-def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).count().where(f"count > {max_group_rows(rows.sparkSession)}")
+def _crowded(sizes: DataFrame) -> DataFrame:
+    return sizes.where(f"count > {max_group_rows(sizes.sparkSession)}")
 
 
 def _hottest_keys(rows: DataFrame, keys: Sequence[str]) -> Snapshot:
     """The hashes, in column ``_hot``, of a bounded number of the most crowded keys, null included."""
-    crowded = _crowded_keys(rows.selectExpr(f"xxhash64({', '.join(keys)}) AS _hot"), ["_hot"])
+    crowded = _crowded(rows.selectExpr(f"xxhash64({', '.join(keys)}) AS _hot").groupBy("_hot").count())
     return snapshot(crowded.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select("_hot"))
 
 
@@ -119,9 +119,13 @@ class Split:
         return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)
 
 
-def split_crowded(rows: DataFrame, key: str) -> Split:
-    """Set apart the keys with more rows than a task should hold. Null keys count as ordinary."""
-    keys = _crowded_keys(rows.where(f"{key} IS NOT NULL"), [key]).select(key)
+def split_crowded(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> Split:
+    """Set apart the keys with more rows than a task should hold. Null keys count as ordinary.
+
+    ``sizes`` saves a scan where each key's ``count`` is already known.
+    """
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    keys = _crowded(sizes).where(f"{key} IS NOT NULL").select(key)
     few = [row[key] for row in keys.orderBy(key).take(_MAX_LISTED_KEYS + 1)]
     if not few:
         return Split(key, rows, None, lambda table: table.limit(0))

@@ -15,16 +15,18 @@ from airshed.functions.numbers import is_constant
 from airshed.functions.sql import literal, named
 
 
-def z_scores(table: DataFrame, features: Sequence[str]) -> dict[str, str]:
-    """SQL for each feature's z-score over the whole table; 0 for a constant or wholly null feature."""
+def feature_scales(table: DataFrame, features: Sequence[str]) -> dict[str, Sequence[float] | None]:
+    """Each feature's mean and deviation over the whole table; ``None`` for a constant or wholly null one."""
     scales = (f"IF(NOT {is_constant(f'`{f}`')}, array(avg(`{f}`), stddev_pop(`{f}`)), NULL)" for f in features)
-    return {
-        feature: f"(`{feature}` - {literal(scale[0])}) / {literal(scale[1])}" if scale else "0D"
-        for feature, scale in zip(features, table.selectExpr(*scales).first(), strict=True)
-    }
+    return dict(zip(features, table.selectExpr(*scales).first(), strict=True))
 
 
-def dot(weights: np.ndarray, terms: Sequence[str] | None = None) -> str:
+def z_score(value: str, scale: Sequence[float] | None) -> str:
+    """SQL for a value's z-score under a mean and deviation; 0 without them."""
+    return f"({value} - {literal(scale[0])}) / {literal(scale[1])}" if scale else "0D"
+
+
+def dot(weights: Sequence[float], terms: Sequence[str] | None = None) -> str:
     """SQL for the weighted sum of ``terms``, by default the elements of ``vector``."""
     terms = terms or [f"vector[{index}]" for index in range(len(weights))]
     return " + ".join(f"({term}) * {literal(weight)}" for term, weight in zip(terms, weights, strict=True))

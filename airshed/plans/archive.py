@@ -32,11 +32,14 @@ class Archive:
     many sensors is never gathered in a task. ``union()`` gives a plain DataFrame::
 
         Archive.open(spark, folder).daily.map(rolling_means).union()
+
+    ``station_sizes`` is the ``count`` of raw readings per ``location_id``, if that is already known.
     """
 
     raw_stations: DataFrame
     raw_readings: DataFrame
     preset: CleaningPreset = FULL
+    station_sizes: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, preset: CleaningPreset = FULL) -> Archive:
@@ -52,7 +55,7 @@ class Archive:
     @cached_property
     def by_station(self) -> Split:
         """The raw readings."""
-        return split_crowded(self.raw_readings, "location_id")
+        return split_crowded(self.raw_readings, "location_id", self.station_sizes)
 
     @cached_property
     def plausible(self) -> Split:

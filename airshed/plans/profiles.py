@@ -23,20 +23,26 @@ def _of_pollutant(name: str) -> str:
     return f"parameter = {literal(name)}"
 
 
-def raw_profiles(raw_readings: DataFrame, preset: CleaningPreset = FULL) -> DataFrame:
-    """One mean per pollutant over uncleaned readings, for each distinct set of station columns.
+def raw_means(preset: CleaningPreset = FULL, parameter: str = "parameter") -> dict[str, str]:
+    """Aggregates: each pollutant's mean over the uncleaned readings with a value that is not negative."""
+    usable = "value >= 0 AND NOT isnan(value)"
+    return {name: mean_where("value", f"{usable} AND {parameter} = {literal(name)}") for name in preset.pollutant_names}
 
-    A profile needs more than half of the pollutants that occur anywhere in the data.
-    """
+
+def profiles_from_means(means: DataFrame, preset: CleaningPreset = FULL) -> DataFrame:
+    """The rows of :func:`raw_means` that have more than half of the pollutants that occur anywhere."""
     names = preset.pollutant_names
-    usable = without_nan(raw_readings.where(f"value >= 0 AND NOT isnan(value) AND parameter IN ({literals(names)})"))
-    if preset.drop_null_keys:
-        usable = usable.dropna(subset=STATION_COLUMNS)
-    means = usable.groupBy(*STATION_COLUMNS).agg(*named(**{n: mean_where("value", _of_pollutant(n)) for n in names}))
-    profiles = snapshot(means, **{name: f"count(`{name}`) > 0" for name in names})
+    keyed = means.dropna(subset=STATION_COLUMNS) if preset.drop_null_keys else means
+    profiles = snapshot(keyed.select(*STATION_COLUMNS, *names), **{name: f"count(`{name}`) > 0" for name in names})
     return with_enough_features(profiles, names, sum(profiles.measured.values()) // 2 + 1).frame
 
 
+def raw_profiles(raw_readings: DataFrame, preset: CleaningPreset = FULL) -> DataFrame:
+    """One mean per pollutant over uncleaned readings, for each distinct set of station columns."""
+    wanted = without_nan(raw_readings.where(f"value >= 0 AND parameter IN ({literals(preset.pollutant_names)})"))
+    return profiles_from_means(wanted.groupBy(*STATION_COLUMNS).agg(*named(**raw_means(preset))), preset)
+
+
 def simple_profile_repair(profiles: DataFrame, stations: DataFrame, preset: CleaningPreset = FULL) -> Repair:
     """The repair of the simple profiles of clean ``stations`` that have enough pollutants.
 
@@ -53,13 +59,22 @@ def simple_profile_repair(profiles: DataFrame, stations: DataFrame, preset: Clea
     return learn_repair(kept, features, preset.cap_quantile)
 
 
-def series_statistics(readings: DataFrame) -> DataFrame:
-    """Per station and pollutant: level, variability and the winter and summer means, years pooled."""
+def series_statistics(readings: DataFrame, *apart: str) -> DataFrame:
+    """Per station, pollutant and any columns to keep ``apart``: level, variability, winter and summer mean."""
     statistics = {"readings": "count(*)", "mean_value": steady_mean("value"), "std_value": sample_deviation("value")}
     for season, months in (("winter", WINTER_MONTHS), ("summer", SUMMER_MONTHS)):
         in_season = f"IF({in_months('month', months)}, value, NULL)"
         statistics |= {f"{season}_readings": f"count({in_season})", f"{season}_mean": steady_mean(in_season)}
-    return readings.groupBy(*SERIES).agg(*named(**statistics))
+    return readings.groupBy(*SERIES, *apart).agg(*named(**statistics))
+
+
+def feature_cells(preset: CleaningPreset = FULL) -> dict[str, str]:
+    """Aggregates that spread a station's :func:`series_statistics` over the columns of a wide profile."""
+    return {
+        f"{block}_{name}": value_where(column, _of_pollutant(name))
+        for block, column in _FEATURE_BLOCKS.items()
+        for name in preset.pollutant_names
+    }
 
 
 def extended_profile_repair(statistics: DataFrame, preset: CleaningPreset = FULL) -> Repair:
@@ -68,11 +83,7 @@ def extended_profile_repair(statistics: DataFrame, preset: CleaningPreset = FULL
     A station needs half of the features that any reading underlies. One reading underlies a
     deviation, although the deviation is then null.
     """
-    cells = {
-        f"{block}_{name}": value_where(column, _of_pollutant(name))
-        for block, column in _FEATURE_BLOCKS.items()
-        for name in preset.pollutant_names
-    }
+    cells = feature_cells(preset)
     underlain = {feature: f"count(`{feature.replace('std_', 'mean_', 1)}`) > 0" for feature in cells}
     wide = snapshot(statistics.groupBy("location_id").agg(*named(**cells)), **underlain)
     kept = with_enough_features(wide, list(cells), sum(wide.measured.values()) // 2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +14,7 @@ from airshed.operators.layout import plane_layout
 from airshed.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from airshed.operators.proximity import proximity_groups
 from airshed.operators.repair import Repair
-from airshed.operators.vectors import dot, principal_components, z_scores
+from airshed.operators.vectors import dot, feature_scales, principal_components, z_score
 from airshed.sources.scratch import Snapshot, snapshot
 
 NEIGHBOURS = 15
@@ -38,8 +39,13 @@ class ProfileSpace:
         return cls(repair.repaired(), sorted(repair.fills))
 
     @cached_property
+    def scales(self) -> dict[str, Sequence[float] | None]:
+        """Each feature's mean and deviation, if it varies."""
+        return feature_scales(self.profiles, self.features)
+
+    @property
     def _z(self) -> dict[str, str]:
-        return z_scores(self.profiles, self.features)
+        return {feature: z_score(f"`{feature}`", scale) for feature, scale in self.scales.items()}
 
     @cached_property
     def vectors(self) -> Snapshot:

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.config import BASIC, FULL, CleaningPreset
-from airshed.jobs import exports
+from airshed.config import BASIC, FULL, CleaningPreset, Period
+from airshed.functions.sql import literal, named
+from airshed.jobs import analysis, exports
 from airshed.jobs.preprocess import CleaningRun, run_preprocess
+from airshed.operators.frames import union_all
 from airshed.operators.outliers import trim_until_stable
-from airshed.plans import audits, countries, episodes, feed, reports, stations
+from airshed.plans import audits, countries, episodes, feed, reports, spatial, stations
 from airshed.plans.archive import Archive
 from airshed.schemas import SERIES
 from airshed.session import concurrently
 from airshed.sources.folder import DataFolder
 from airshed.sources.scratch import scratch_folder
+from airshed.streaming.feed import CleanFeed
+
+# A wider window, a lower pm25 ceiling, laxer guidelines and tighter fences than the defaults.
+OWN_SETTINGS = FULL.adjusted(
+    window=Period(date(2021, 12, 31), date(2026, 12, 31)),
+    ceilings={"pm25": 500.0},
+    guidelines={"pm25": 25.0, "no2": 50.0, "o3": 120.0},
+    iqr_multiplier=1.5,
+)
 
 
 def preprocess_full_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +41,33 @@ def preprocess_basic_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_preprocess(spark, folder, scratch_folder(spark), BASIC).monthly()
 
 
+def configured_cleaning_run(spark: SparkSession, folder: str, preset: CleaningPreset = OWN_SETTINGS) -> DataFrame:
+    """Monthly figures of the archive and of the live feed, both cleaned under one set of own settings."""
+    archive, delivered = concurrently(
+        spark,
+        lambda: run_preprocess(spark, folder, scratch_folder(spark), replace(preset, bi_exports=False)).readings(),
+        CleanFeed(spark, folder, scratch_folder(spark), preset).catch_up,
+    )
+    month = named(year="year(date)", month="month(date)")
+    figures = named(
+        readings="count(*)",
+        stations="count(DISTINCT location_id)",
+        mean_value="avg(value)",
+        max_value="max(value)",
+        readings_above="sum(above_who)",
+    )
+    sources = {"archive": archive, "feed": delivered}.items()
+    return union_all(rows.groupBy(*named(source=literal(n)), *month, "parameter").agg(*figures) for n, rows in sources)
+
+
+def published_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Control sums of the six analysis tables, built from the published clean tables alone."""
+    clean = scratch_folder(spark)
+    run = CleaningRun(spark, folder, clean)
+    concurrently(spark, run.extended_profiles, run.monthly)
+    return analysis.control_sums(analysis.run_analysis(spark, clean, scratch_folder(spark)))
+
+
 def bi_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The clean readings as they come back from the CSV exports for BI tools."""
     return CleaningRun(spark, folder, scratch_folder(spark)).bi_exports()["measurements_daily"]
@@ -79,6 +119,13 @@ def outlier_filter_impact(spark: SparkSession, folder: str) -> DataFrame:
     return audits.outlier_impact(Archive.open(spark, folder))
 
 
+def outlier_neighbour_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the high readings that cleaning removes were real peaks, going by the stations nearby."""
+    archive = Archive.open(spark, folder)
+    days = archive.fenced.map(spatial.fenced_days)
+    return spatial.review_outliers(archive.with_station_columns(days, "latitude", "longitude"))
+
+
 def approx_outlier_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The outlier step with sketched quartiles: each series' quartiles and the readings kept."""
     return exports.filter_outliers_approximately(spark, folder, scratch_folder(spark))
@@ -111,7 +158,7 @@ def repeated_reading_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
     """A week or more of one unchanging value: a sensor fault that no fence catches."""
-    return Archive.open(spark, folder).daily.map(episodes.stuck_runs).union()
+    return Archive.open(spark, folder).clean.map(episodes.stuck_runs).union()
 
 
 def feed_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.plans import countries, episodes, estimates, maps, reports
+from airshed.plans import countries, episodes, estimates, levels, maps, reports, spatial
 from airshed.plans.archive import Archive
 from airshed.plans.series import annual_summary
 from airshed.plans.units import in_mass_units
@@ -27,6 +27,13 @@ def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
     return countries.year_over_year(monthly_country_aggregates(spark, folder))
 
 
+def network_adjusted_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's monthly level without the jumps that opening and closing stations cause."""
+    archive = Archive.open(spark, folder)
+    months = archive.daily.map(levels.station_months)
+    return levels.adjusted_levels(archive.with_station_columns(months, "country_code"))
+
+
 def country_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Raw stations and readings per configured country, so that countries without data show up."""
     tables = DataFolder(spark, folder)
@@ -67,6 +74,13 @@ def map_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
     return maps.grid_cells(archive.with_station_columns(archive.daily.map(annual_summary), "latitude", "longitude"))
 
 
+def interpolated_pollution_surface(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly pollution on a quarter-degree grid, for maps that also cover places near a monitor."""
+    archive = Archive.open(spark, folder)
+    years = archive.daily.map(annual_summary)
+    return spatial.pollution_surface(archive.with_station_columns(years, "latitude", "longitude"))
+
+
 def most_polluted_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's three most polluted stations, per pollutant and year."""
     archive = Archive.open(spark, folder)

@@ -9,17 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.operators.repair import Repair
 from airshed.plans import profiles
 from airshed.plans.archive import Archive
+from airshed.plans.profile_model import fit_profile_model, score_years
 from airshed.plans.similarity import ProfileSpace
 from airshed.session import concurrently
 from airshed.sources.folder import DataFolder
+from airshed.sources.output import OutputFolder
+from airshed.sources.scratch import scratch_folder, stage
 
 
 def _statistics(archive: Archive) -> DataFrame:
     return archive.clean.map(profiles.series_statistics).union()
 
 
-def _simple(archive: Archive) -> Repair:
-    return profiles.simple_profile_repair(profiles.raw_profiles(archive.raw_readings), archive.stations)
+def _simple(archive: Archive, folder: str) -> Repair:
+    """Like the cleaning job, this prefers a stored profile table to deriving one."""
+    stored = DataFolder(archive.raw_readings.sparkSession, folder).profiles()
+    raw = profiles.raw_profiles(archive.raw_readings) if stored is None else stored
+    return profiles.simple_profile_repair(raw, archive.stations)
 
 
 def _extended(archive: Archive) -> Repair:
@@ -37,7 +43,7 @@ def raw_station_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_station_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The simple profiles ready for dimension reduction: valid stations, no gaps, extremes capped."""
-    return _simple(Archive.open(spark, folder)).repaired()
+    return _simple(Archive.open(spark, folder), folder).repaired()
 
 
 def station_pollutant_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +60,7 @@ def extended_station_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def profile_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many cells of each profile feature were filled and capped, and with which values."""
     archive = Archive.open(spark, folder)
-    simple, extended = concurrently(spark, partial(_simple, archive), partial(_extended, archive))
+    simple, extended = concurrently(spark, partial(_simple, archive, folder), partial(_extended, archive))
     return (
         simple.audit().selectExpr("'simple' AS profile", "*").union(extended.audit().selectExpr("'extended'", "*"))
     )
@@ -91,6 +97,15 @@ def profile_pca_scores(spark: SparkSession, folder: str) -> DataFrame:
     return archive.stations.select("location_id", "country_code").join(_space(archive).scores(), "location_id")
 
 
+def profile_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's single years under the stored profile model, to follow it across the profile plot."""
+    clean = Archive.open(spark, folder).clean.union()
+    readings = stage(clean.select("location_id", "parameter", "year", "month", "value"))
+    repair = profiles.extended_profile_repair(profiles.series_statistics(readings))
+    model = OutputFolder(spark, scratch_folder(spark)).parquet("profile_model", lambda: fit_profile_model(repair))
+    return score_years(model, readings).join(repair.original, "location_id", "left_semi")
+
+
 def station_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Four station types learned from the profiles."""
     return _space(Archive.open(spark, folder)).clusters()

@@ -13,17 +13,14 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from airshed.schemas import TABLES
-
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL with the folder's Parquet tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
                 # Through Arrow, because DuckDB concludes from Parquet statistics that there is no NaN.
-                connection.register(name, pq.read_table(path))
+                connection.register(path.stem, pq.read_table(path))
         return connection.sql(sql).to_arrow_table()
 
 

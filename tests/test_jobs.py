@@ -1,13 +1,15 @@
 """Batch jobs when they are repeated, stopped and resumed."""
 
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
 
 from airshed.cli import main
 from airshed.config import BASIC, GLOBAL
-from airshed.jobs import merges, preprocess
+from airshed.jobs import analysis, merges, preprocess
 from airshed.jobs.end_to_end import run_end_to_end
+from airshed.queries import catalog
 from airshed.queries.sql import statement
 from airshed.sources.versioned import VersionedTable
 from tests import build
@@ -91,6 +93,87 @@ def test_refresh_follows_moved_fences_into_months_that_got_no_change(spark, tmp_
     assert values_of(refreshed, *months) == [("XA", 2023, 1, 1), ("XA", 2025, 10, 4), ("XB", 2023, 1, 1)]
 
 
+def test_feeds_merged_in_turn_equal_one_merge_of_both(spark, tmp_path):
+    def merged(target, *deliveries):
+        tables = {"stations": [station(), station(location_id=2)], "measurements_daily": series([3], date(2025, 10, 1))}
+        source = write_folder(tmp_path / f"in-{len(list(tmp_path.iterdir()))}", **tables, reading_feed=deliveries)
+        return values_of(merges.merge_readings(spark, source, str(tmp_path / target)), "location_id", "value", "origin")
+
+    first = [delivery(1, 1, 20.0, minute=1), delivery(2, 2, 6.0, minute=5)]
+    second = [delivery(3, 1, 8.0, minute=2, location_id=2), delivery(4, 2, 9.0), delivery(5, 2, 7.0, sensor_id=8)]
+    assert merged("apart", *first) == [(1, 6, "new"), (1, 20, "replacement")]
+    expected = [(1, 3, "archive"), (1, 6, "new"), (1, 7, "new"), (2, 8, "new")]
+    assert merged("apart", *second) == merged("together", *first, *second) == expected
+
+
+def test_refreshes_add_up_and_leave_other_months_alone(spark, tmp_path):
+    def feed_of(*days):
+        tables = {"stations": [station()], "measurements_daily": series([5, 5, 5])}
+        return write_folder(tmp_path / str(days[0]), **tables, reading_feed=[delivery(day, day, 5.0) for day in days])
+
+    target = str(tmp_path / "out")
+    merges.refresh_monthly(spark, feed_of(1, 2), target)
+    merges.merge_readings(spark, feed_of(3), target)
+    assert values_of(merges.refresh_monthly(spark, feed_of(4), target), "year", "count") == [(2023, 3), (2025, 4)]
+    _, *refreshes = sorted(Path(target, "monthly").iterdir())
+    assert set(values_of(spark.read.parquet(*(f"{path}/_part=0" for path in refreshes)), "year")) == {2025}
+
+
+def test_batch_and_stream_take_the_same_settings(spark, tmp_path):
+    next_year = datetime(2026, 3, 1, tzinfo=UTC)
+    source = write_folder(
+        tmp_path / "in",
+        stations=[station()],
+        measurements_daily=[*series([20, 22, 24, 26, 34]), reading(501.0, date="2026-01-01")],
+        reading_feed=[delivery(n, 1, value, period_start=next_year) for n, value in enumerate([25.0, 26.0, 501.0])],
+    )
+    settings = "--window 2023-01-01 2026-12-31 --ceiling pm25=500 --guideline pm25=25 --outlier-factor 1.5".split()
+    main(["preprocess", source, f"{tmp_path}/clean", *settings])
+    main(["stream", "clean-feed", source, f"{tmp_path}/feed", *settings])
+
+    def stored(path):
+        return spark.read.parquet(f"{tmp_path}/{path}")
+
+    flags = ["value", "above_who"]
+    assert values_of(stored("clean/measurements_clean.parquet"), *flags) == [(20, 0), (22, 0), (24, 0), (26, 1)]
+    assert values_of(stored("feed/deliveries/*/_part=0"), *flags) == [(25, 0), (26, 1)]
+    used = values_of(stored("clean/run_report.parquet").where("stage = 'settings'"), "metric", "item", "figure", "day")
+    limits = {("ceiling", "pm25", 500, None), ("ceiling", "pm10", 2000, None), ("iqr_multiplier", "", 1.5, None)}
+    assert {*limits, ("window", "last", None, date(2026, 12, 31))} <= set(used)
+    both = catalog()["configured_cleaning_run"](spark, source)
+    assert values_of(both, *both.columns) == [
+        ("archive", 2023, 1, "pm25", 4, 1, 23, 26, 1),
+        ("feed", 2026, 3, "pm25", 2, 1, 25.5, 26, 1),
+    ]
+
+
+@pytest.mark.parametrize("settings", ["--ceiling soot=1", "--window 2024-01-02 2024-01-01", "--guideline o3=-1"])
+def test_impossible_settings_are_refused(settings):
+    with pytest.raises(SystemExit):
+        main(["preprocess", "in", "out", *settings.split()])
+
+
+def test_analysis_of_published_tables_equals_the_queries_on_the_archive(spark, tiny, tmp_path):
+    preprocess.CleaningRun(spark, tiny, f"{tmp_path}/clean").tables()
+    main(["analyse", f"{tmp_path}/clean", f"{tmp_path}/out"])
+    written = {table.stem: spark.read.parquet(str(table)) for table in (tmp_path / "out").iterdir()}
+    assert len(written) == 6
+    for name, rows in written.items():
+        assert_same_rows(rows, catalog()[name](spark, tiny))
+    assert_same_rows(catalog()["published_analysis_run"](spark, tiny), analysis.control_sums(written))
+
+
+def test_stored_profiles_are_cleaned_without_the_readings(spark, tmp_path):
+    source = write_folder(tmp_path / "in", stations=[station(location_id=n) for n in (1, 2, 3)])
+    rows = [(1, 4.0, None, 6.0), (2, 4.0, 8.0, float("nan")), (3, 9.0, None, None), (4, 1.0, 1.0, 1.0)]
+    untidy = spark.createDataFrame(rows, [" LOCATION_ID ", "NO2", "pm10 ", "pm25"])
+    untidy.write.parquet(f"{source}/station_profiles.parquet")
+    main(["profiles", source, f"{tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out/station_profiles_clean.parquet")
+    assert values_of(written, *written.columns) == [(1, 4, 8, 6), (2, 4, 8, 6)]
+    assert_same_rows(catalog()["clean_station_profiles"](spark, source), written)
+
+
 def test_command_line_chains_ingest_into_queries(spark, tiny, tmp_path, capsys):
     main(["ingest", tiny, f"{tmp_path}/raw", "--station-limit", "50"])
     main(["query", "clean_stations", f"{tmp_path}/raw", str(tmp_path)])
