@@ -142,16 +142,17 @@ class JaccardJoin:
             lookup_join(listed, useful, ["shingle"]),
             reach=reach,
             previous=f"lag(shingle, 1, 0L) OVER ({of_set} ORDER BY position)",
-            centrality=f"sum(length) OVER ({of_set}) / size",
+            support=f"sum(length) OVER ({of_set})",
             favourite=f"shingle = max_by(shingle, struct(length, shingle)) OVER ({of_set})",
         )
-        return stage(described.drop("position", "length"))
+        return stage(described.drop("length"))
 
     @cached_property
     def _members(self) -> DataFrame:
         """Every indexed set with its ``family`` and ``pack``, and what it ``gained`` and ``lost`` against the base."""
         needed, whole = self._ratio.numerator, self._ratio.denominator
-        head = "max(struct(centrality, set_id AS family, size AS base_size))"
+        # The most central set of a list has the fewest rarer shingles, which are what edits add.
+        head = "min(struct(position / size, -support, set_id AS family, size AS base_size))"
         heads = self._index.groupBy("shingle").agg(*named(head=head, wanted="bool_or(favourite)"))
         bases = snapshot(heads.where("wanted").select("shingle", "head.family", "head.base_size"))
         indexed = self._index.where("favourite").select("set_id", "size", "shingle")
