@@ -1,7 +1,7 @@
 """An exact Jaccard self-join of documents on word shingles, by set-relation skipping.
 
 1. Documents with equal sets become one set, named by their smallest id.
-2. Each set is indexed under its rarest shingles, of which a similar set must share one.
+2. Each set is indexed under its rarest shingles, of which a similar set must share several.
 3. A set that links to the most central set of its longest index list joins that one's *family*,
    and is kept as its few differences from that *base*. However many near copies a text has, they
    then take one entry per list, and are not compared with each other to be grouped.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from airshed.functions.sql import named
 from airshed.llm.rows import attach, settle_repeats
 from airshed.llm.set_relations import CANDIDATES, LINKS, candidate_families, linked_packs
-from airshed.llm.shingles import SUMMARY, ShingleOrder, as_lists, shingle_sets
+from airshed.llm.shingles import SHINGLES_PER_EXTRA, SUMMARY, ShingleOrder, as_lists, shingle_sets
 from airshed.llm.words import over_texts
 from airshed.operators.components import connected_components
 from airshed.operators.frames import derive, derive_once
@@ -123,24 +123,38 @@ class JaccardJoin:
         shingles = over_texts(lambda texts: as_lists(shingle_sets(texts, width)), "array<bigint>")
         return stage(wanted.select("set_id", shingles.alias("shingles")))
 
+    def _sharing_enough(self, entries: DataFrame, owner: str) -> DataFrame:
+        """Drop the entries of sets or families that are in too few shared lists to have a link.
+
+        Unrelated texts share a rare shingle now and then, and ever more often as the corpus grows.
+        """
+        smallest_partner = f"min(size) * {self._ratio.numerator} DIV {self._ratio.denominator}"
+        stored = stage(entries)
+        owners = stored.groupBy(owner).agg(*named(enough=f"count(*) > {smallest_partner} DIV {SHINGLES_PER_EXTRA}"))
+        return lookup_join(stored, snapshot(owners.where("enough").select(owner)), [owner], "left_semi")
+
     @cached_property
     def _index(self) -> DataFrame:
-        """The entries of those inverted lists in which two sets can meet.
+        """The entries of those inverted lists in which two similar sets can have their first common shingles.
 
-        ``reach`` is the largest set that an entry can match if this is their first common shingle.
+        ``reach`` is the largest set that an entry can match if this is their very first one.
         ``previous`` is its set's shingle before this one, and ``favourite`` marks its longest list.
         """
         needed, whole = self._ratio.numerator, self._ratio.denominator
+
+        def reach(position: str) -> str:
+            return f"(size - ({position})) * {needed + whole} DIV {needed} - size"
+
         distinct = self._sets.where("doc_id = set_id")
         listed = distinct.selectExpr("set_id", "size", "posexplode(prefix) AS (position, shingle)")
-        reach = f"(size - position) * {needed + whole} DIV {needed} - size"
-        lists = listed.groupBy("shingle").agg(*named(length="count(*)", open=f"bool_or({reach} >= size)"))
-        useful = measure(stage(lists.where("length > 1 AND open").drop("open")))
+        early = f"bool_or({reach(f'position - size DIV {SHINGLES_PER_EXTRA}')} >= size)"
+        lists = listed.groupBy("shingle").agg(*named(length="count(*)", early=early))
+        useful = measure(stage(lists.where("length > 1 AND early").drop("early")))
 
         of_set = "PARTITION BY set_id"
         described = derive(
-            lookup_join(listed, useful, ["shingle"]),
-            reach=reach,
+            self._sharing_enough(lookup_join(listed, useful, ["shingle"]), "set_id"),
+            reach=reach("position"),
             previous=f"lag(shingle, 1, 0L) OVER ({of_set} ORDER BY position)",
             support=f"sum(length) OVER ({of_set})",
             favourite=f"shingle = max_by(shingle, struct(length, shingle)) OVER ({of_set})",
@@ -182,9 +196,12 @@ class JaccardJoin:
         entries = stage(of_family.agg(*named(size="min(size)", reach="max(reach)", previous=agreed)))
 
         counts = named(probes="count(*)", targets="count_if(reach >= size)", previous=agreed)
-        lists = entries.groupBy("shingle").agg(*counts).where("probes > 1 AND targets > 0 AND previous = 0")
-        sides = named(rows=f"ceil(probes / {self.tile_entries})", columns=f"ceil(targets / {self.tile_entries})")
-        sized = lookup_join(entries, measure(stage(lists.select("shingle", *sides))), ["shingle"])
+        lists = entries.groupBy("shingle").agg(*counts).where("probes > 1")
+        # Where all entries have the same previous shingle, they have met in that one's list.
+        columns = f"IF(previous = 0, ceil(targets / {self.tile_entries}), 0)"
+        grids = lists.select("shingle", *named(rows=f"ceil(probes / {self.tile_entries})", columns=columns))
+        shared = lookup_join(entries, measure(stage(grids)), ["shingle"])
+        sized = self._sharing_enough(shared, "family").where("columns > 0")
 
         # An entry probes along its row of tiles, and is indexed down its column.
         homed = derive(sized, row="pmod(xxhash64(family), rows)", column="pmod(xxhash64(family, 1), columns)")

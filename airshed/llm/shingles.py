@@ -19,6 +19,8 @@ from airshed.llm.words import TEXT, Spelling, Words, bounds_of, owners, pieces,
 from airshed.sources.scratch import stage
 
 SUMMARY = "size bigint, digest binary, prefix array<bigint>"
+# A prefix gets one more shingle for every so many of its set, and similar sets then share that many more.
+SHINGLES_PER_EXTRA = 64
 
 _MAX_COMMON = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -87,12 +89,13 @@ class ShingleOrder:
         return cls(np.append(kept["shingle"], np.iinfo(np.int64).max), np.append(kept["grade"], np.int8(0)))
 
     def summarise(self, sets: Sequence[np.ndarray], threshold: Fraction) -> pa.Array:
-        """Each set's size, a digest, and the first shingles, of which any similar set must share one."""
+        """Each set's size, a digest, and the first shingles, of which any similar set must share some."""
         prefixes = []
         for own in sets:
             at = self.common.searchsorted(own)
             order = np.argsort(self.grades[at] * (self.common[at] == own), kind="stable")
-            prefixes.append(own[order[: len(own) - math.ceil(threshold * len(own)) + 1]])
+            may_differ = len(own) - math.ceil(threshold * len(own))
+            prefixes.append(own[order[: may_differ + 1 + len(own) // SHINGLES_PER_EXTRA]])
         sizes = pa.array([len(own) for own in sets], pa.int64())
         digests = pa.array([hashlib.sha256(own).digest()[:16] for own in sets], pa.binary())
         return pa.StructArray.from_arrays([sizes, digests, as_lists(prefixes)], ["size", "digest", "prefix"])
