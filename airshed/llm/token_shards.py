@@ -71,6 +71,8 @@ def _shards(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, sh
     """Encode documents in order, closing a shard with the document that fills it."""
 
     def build(parts: list[tuple]) -> Shard:
+        # Arrow keeps what encoding freed for itself, while the matrix is built in NumPy's memory.
+        pa.default_memory_pool().release_unused()
         doc_ids, lengths, tokens = zip(*parts, strict=True)
         matrix = WaveletMatrix.of(np.concatenate(tokens))
         return Shard(pa.concat_arrays(doc_ids), bounds_of(np.concatenate(lengths)), matrix)
@@ -80,7 +82,8 @@ def _shards(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, sh
         doc_ids = batch["doc_id"]
         for piece in pieces(batch["text"]):
             ids, bounds = encoder.encode(piece)
-            tokens, lengths = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+            narrow = ids.astype(np.min_scalar_type(ids.max(initial=end_id)))
+            tokens, lengths = np.insert(narrow, bounds[1:], end_id), np.diff(bounds) + 1
             while len(lengths):
                 count = min(np.cumsum(lengths).searchsorted(room) + 1, len(lengths))
                 size = lengths[:count].sum()
