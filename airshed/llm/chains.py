@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from airshed.llm.words import bounds_of, ranges
 
 
-def _lockstep(bounds: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+def _lockstep(bounds: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """Lay sequences out by position, longest first, so that one array operation advances all of them.
 
-    Gives each element's slot, and per step the slots before and after it.
+    Gives each element's slot, and the first slot of each position.
     """
     lengths = np.diff(bounds)
     lanes = np.argsort(np.argsort(-lengths, kind="stable"))
-    running = len(lengths) - np.cumsum(np.bincount(lengths, minlength=1))[:-1]
-    first = bounds_of(running)
-    marks = first.tolist()
-    steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(marks, marks[1:], marks[2:])]
-    return first[ranges(0, lengths)] + np.repeat(lanes, lengths), steps
+    first = bounds_of(len(lengths) - np.cumsum(np.bincount(lengths, minlength=1))[:-1])
+    return first[ranges(0, lengths)] + np.repeat(lanes, lengths), first.tolist()
+
+
+def _steps(first: list[int], direction: int = 1) -> Iterator[tuple[slice, slice]]:
+    """The slots before and after each step, for the sequences that take it."""
+    for position in range(len(first) - 2)[::direction]:
+        before, after, end = first[position : position + 3]
+        yield slice(before, before + end - after), slice(after, end)
 
 
 def best_path(scores: np.ndarray, codes: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """The state of each word that maximises the sum of ``scores[state, code]`` less ``penalty`` per switch."""
-    slots, steps = _lockstep(bounds)
+    slots, first = _lockstep(bounds)
     laid_out = np.empty_like(codes)
     laid_out[slots] = codes
     trellis = scores.take(laid_out, axis=1)
-    for before, after in steps:
+    for before, after in _steps(first):
         reached = trellis[:, before]
         trellis[:, after] += np.maximum(reached - np.maximum.reduce(reached), -penalty)
 
     path, columns = trellis.argmax(axis=0), np.arange(len(codes))
     stays = trellis >= trellis.max(axis=0) - penalty
-    for before, after in reversed(steps):
+    for before, after in _steps(first, -1):
         np.copyto(path[before], path[after], where=stays[path[after], columns[before]])
     return path[slots]
 
@@ -43,7 +49,7 @@ def marginals(scores: np.ndarray, bounds: np.ndarray, coupling: float) -> tuple[
 
     A tagging's log-weight is the sum of ``scores`` over its tagged words plus ``coupling`` per such pair.
     """
-    slots, steps = _lockstep(bounds)
+    slots, first = _lockstep(bounds)
     own, bond = np.empty(len(scores)), np.exp(coupling)
     own[slots] = np.exp(np.clip(scores, -50, 50))
 
@@ -52,10 +58,10 @@ def marginals(scores: np.ndarray, bounds: np.ndarray, coupling: float) -> tuple[
 
     forward, backward = own.copy(), own.copy()
     previous = np.zeros_like(own)
-    for before, after in steps:
+    for before, after in _steps(first):
         previous[after] = forward[before]
         forward[after] *= message(forward[before])
-    for before, after in reversed(steps):
+    for before, after in _steps(first, -1):
         backward[before] *= message(backward[after])
 
     odds, both = forward * backward / own, previous * backward * bond

@@ -44,7 +44,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, ends = word_offsets(text).T
             tags = np.zeros(len(starts), bool)
             for span in spans or ():
-                tags |= (starts < span["end"]) & (ends > span["start"])
+                tags[ends.searchsorted(span["start"], "right") : starts.searchsorted(span["end"])] = True
             for first in range(0, len(tags), _PASSAGE_WORDS):
                 own = slice(first, first + _PASSAGE_WORDS)
                 passages.append({"text": text[starts[first] : ends[own][-1]], "tags": tags[own]})
