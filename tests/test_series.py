@@ -62,8 +62,8 @@ def test_stuck_sensor_is_constant_however_often_its_rows_repeat(spark):
 
 
 def test_stuck_run_needs_a_week_of_one_value_without_a_gap(spark):
-    days = days_of(spark, series([*[8] * 7, *[9] * 6, None, 9, *[20] * 8]))
-    assert values_of(episodes.stuck_runs(days), "value", "days", "above_who") == [(8, 7, 0), (20, 8, 1)]
+    clean = archive(spark, series([*[8] * 7, *[9] * 6, None, 9, *[20] * 8])).clean.union()
+    assert values_of(episodes.stuck_runs(clean), "value", "days", "above_who") == [(8, 7, 0), (20, 8, 1)]
 
 
 def test_usual_mean_leaves_the_month_itself_out(spark):
