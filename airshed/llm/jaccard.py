@@ -24,7 +24,7 @@ from airshed.functions.sql import named
 from airshed.llm.rows import attach, settle_repeats
 from airshed.llm.set_relations import CANDIDATES, LINKS, candidate_families, linked_packs
 from airshed.llm.shingles import SHINGLES_PER_EXTRA, SUMMARY, ShingleOrder, as_lists, shingle_sets
-from airshed.llm.words import over_texts
+from airshed.llm.words import TEXT, over_texts
 from airshed.operators.components import connected_components
 from airshed.operators.frames import derive, derive_once
 from airshed.operators.skew import lookup_join
@@ -116,12 +116,23 @@ class JaccardJoin:
         joined = lookup_join(linkable, snapshot(equal.where("n > 1")), ["digest"], "left")
         return derive(joined, set_id="bigint(coalesce(first, doc_id))", copies="coalesce(n, 1)")
 
-    def _shingles(self, ids: DataFrame) -> DataFrame:
-        """The whole sets with these ids. Few are ever needed, so they are made anew rather than stored."""
-        width, texts = self.width, self._unique.selectExpr("bigint(doc_id) AS set_id", "text")
-        wanted = lookup_join(texts, snapshot(ids.toDF("set_id").distinct()), ["set_id"], "left_semi")
-        shingles = over_texts(lambda texts: as_lists(shingle_sets(texts, width)), "array<bigint>")
-        return stage(wanted.select("set_id", shingles.alias("shingles")))
+    def _with_texts(self, pairs: DataFrame, **ids: str) -> DataFrame:
+        """Add, under each keyword, the text of the set that a column of stored ``pairs`` names.
+
+        Few sets are ever needed, and a text is half the size of its hashes. So texts are fetched,
+        salted for sets that are in many pairs, and only then shingled.
+        """
+        everything = self._unique.selectExpr("bigint(doc_id) AS id", "text")
+        wanted = snapshot(pairs.selectExpr(f"explode(array({', '.join(ids.values())})) AS id").distinct())
+        texts = stage(lookup_join(everything, wanted, ["id"], "left_semi").selectExpr("id", f"{TEXT} AS text"))
+
+        joined, salt = pairs, f"pmod(xxhash64({', '.join(ids.values())}), salts)"
+        for name, key in ids.items():
+            uses = snapshot(pairs.groupBy(key).agg(*named(salts=f"ceil(count(*) / {self.pack_members})")))
+            copies = derive(lookup_join(texts.toDF(key, name), uses, [key]), salt="explode(sequence(0L, salts - 1))")
+            salted = derive(lookup_join(joined, uses, [key]), salt=salt)
+            joined = salted.join(copies, [key, "salts", "salt"]).drop("salts", "salt")
+        return joined
 
     def _sharing_enough(self, entries: DataFrame, owner: str) -> DataFrame:
         """Drop the entries of sets or families that are in too few shared lists to have a link.
@@ -159,7 +170,7 @@ class JaccardJoin:
             support=f"sum(length) OVER ({of_set})",
             favourite=f"shingle = max_by(shingle, struct(length, shingle)) OVER ({of_set})",
         )
-        return stage(described.drop("length"))
+        return stage(described)
 
     @cached_property
     def _members(self) -> DataFrame:
@@ -167,19 +178,20 @@ class JaccardJoin:
         needed, whole = self._ratio.numerator, self._ratio.denominator
         # The most central set of a list has the fewest rarer shingles, which are what edits add.
         head = "min(struct(position / size, -support, set_id AS family, size AS base_size))"
-        heads = self._index.groupBy("shingle").agg(*named(head=head, wanted="bool_or(favourite)"))
-        bases = snapshot(heads.where("wanted").select("shingle", "head.family", "head.base_size"))
         indexed = self._index.where("favourite").select("set_id", "size", "shingle")
+        # Two sets alone gain nothing from being a family.
+        popular = snapshot(self._index.where("favourite AND length > 2").select("shingle").distinct())
+        heads = lookup_join(self._index, popular, ["shingle"], "left_semi").groupBy("shingle").agg(*named(head=head))
+        bases = snapshot(heads.select("shingle", "head.family", "head.base_size"))
         alike = f"set_id <> family AND least(size, base_size) * {whole} >= greatest(size, base_size) * {needed}"
         proposed = stage(lookup_join(indexed, bases, ["shingle"]).where(alike).select("set_id", "size", "family"))
 
         count = f"ceil(sum(1 + size / {_MEMBER_SHINGLES}) / {self.pack_members})"
         families = snapshot(proposed.groupBy("family").agg(*named(packs=f"least({count}, count(*))")))
-        shingles = self._shingles(proposed.selectExpr("explode(array(set_id, family))"))
         dealt = derive(lookup_join(proposed, families, ["family"]), pack="pmod(xxhash64(set_id), packs)")
-        base_sets = families.frame.join(shingles.toDF("family", "base"), "family")
-        per_pack = base_sets.selectExpr("family", "explode(sequence(0L, packs - 1)) AS pack", "base")
-        paired = dealt.join(shingles, "set_id").join(per_pack, ["family", "pack"])
+        texts, width = self._with_texts(dealt, shingles="set_id", base="family"), self.width
+        shingled = partial(over_texts, lambda some: as_lists(shingle_sets(some, width)), "array<bigint>")
+        paired = texts.withColumns({name: shingled(column=name) for name in ("shingles", "base")})
 
         changed = derive_once(paired, gained="array_except(shingles, base)", lost="array_except(base, shingles)")
         followers = changed.where(f"(size - size(gained)) * {whole} >= (size + size(lost)) * {needed}")
@@ -192,7 +204,8 @@ class JaccardJoin:
     def _candidates(self) -> DataFrame:
         """The pairs of families that may hold a link. A family's entry is as lenient as any of its members'."""
         agreed = "IF(min(previous) = max(previous), min(previous), 0)"
-        of_family = self._index.join(self._members.select("set_id", "family"), "set_id").groupBy("shingle", "family")
+        families = measure(self._members.select("set_id", "family"))
+        of_family = lookup_join(self._index, families, ["set_id"]).groupBy("shingle", "family")
         entries = stage(of_family.agg(*named(size="min(size)", reach="max(reach)", previous=agreed)))
 
         counts = named(probes="count(*)", targets="count_if(reach >= size)", previous=agreed)
@@ -214,16 +227,12 @@ class JaccardJoin:
 
     def _linked(self, pairs: DataFrame) -> DataFrame:
         """Compare pairs of families, pack by pack."""
-        bases = self._shingles(pairs.selectExpr("explode(array(family, other))")).toDF("family", "base")
         members = named(members="sort_array(collect_list(struct(set_id, copies, gained, lost)))")
-        packs = self._members.groupBy("family", "pack").agg(*members).join(bases, "family")
-        others = packs.select("family", "pack", "members", "base").toDF("other", "its_pack", "its_members", "its_base")
-
-        # Pairs are first spread over the packs as bare ids, so the sets of a large family meet in no one task.
-        names = self._members.select("family", "pack").distinct()
-        spread = pairs.join(names, "family").join(names.toDF("other", "its_pack"), "other")
-        once = spread.where("family <> other OR pack <= its_pack")
-        met = once.join(packs, ["family", "pack"]).join(others, ["other", "its_pack"])
+        packs = snapshot(self._members.groupBy("family", "pack").agg(*members))
+        others = packs.subset(lambda rows: rows.toDF("other", "its_pack", "its_members"))
+        based = self._with_texts(pairs, base="family", its_base="other")
+        both = lookup_join(lookup_join(based, packs, ["family"]), others, ["other"])
+        met = both.where("family <> other OR pack <= its_pack")
         same = "family = other AND pack = its_pack AS same"
-        ready = met.selectExpr("family", "other", same, "base", "members", "its_base", "its_members")
-        return ready.mapInArrow(partial(linked_packs, threshold=self._ratio), LINKS)
+        ready = met.selectExpr("family", "other", same, "members", "its_members", "base", "its_base")
+        return ready.mapInArrow(partial(linked_packs, width=self.width, threshold=self._ratio), LINKS)

@@ -13,7 +13,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from airshed.llm.words import bounds_of, ranges
+from airshed.llm.shingles import shingle_sets
+from airshed.llm.words import bounds_of, pieces, ranges
 
 CANDIDATES = "family bigint, other bigint"
 LINKS = "family bigint, other bigint, set_ids array<bigint>, links array<bigint>"
@@ -75,12 +76,12 @@ class Pack:
     sign: np.ndarray
 
     @classmethod
-    def of(cls, base: pa.Array, members: pa.StructArray) -> Pack:
+    def of(cls, base: np.ndarray, members: pa.StructArray) -> Pack:
         ids, copies, *changes = members.flatten()
         member = np.concatenate([change.value_parent_indices().to_numpy() for change in changes])
         gained, lost = (change.flatten().to_numpy() for change in changes)
         sign = np.repeat([1, -1], [len(gained), len(lost)])
-        return cls(base.to_numpy(), ids.to_numpy(), copies.to_numpy(), member, np.append(gained, lost), sign)
+        return cls(base, ids.to_numpy(), copies.to_numpy(), member, np.append(gained, lost), sign)
 
     def sizes(self) -> np.ndarray:
         """The size of each member's set."""
@@ -111,14 +112,18 @@ def _within(shingles: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered.take(ordered.searchsorted(shingles), mode="clip") == shingles
 
 
-def linked_packs(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def linked_packs(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """One row per pair of packs with a link: the linked sets, and how many documents each links to."""
     ids = pa.list_(pa.int64())
     schema = pa.schema({"family": pa.int64(), "other": pa.int64(), "set_ids": ids, "links": ids})
+
+    def sets_of(texts: pa.Array) -> Iterator[np.ndarray]:
+        return (own for piece in pieces(texts) for own in shingle_sets(piece, width))
+
     for batch in batches:
-        rows = []
-        for family, other, same, base, members, other_base, other_members in zip(*batch.columns, strict=True):
-            left, right = Pack.of(base.values, members.values), Pack.of(other_base.values, other_members.values)
+        rows, columns = [], [*batch.columns[:-2], *map(sets_of, batch.columns[-2:])]
+        for family, other, same, members, its_members, base, its_base in zip(*columns, strict=True):
+            left, right = Pack.of(base, members.values), Pack.of(its_base, its_members.values)
             shared = left.overlaps(right)
             union = left.sizes()[:, None] + right.sizes() - shared
             linked = shared * threshold.denominator >= union * threshold.numerator

@@ -128,10 +128,12 @@ def pieces(texts: pa.Array, size: int = _PIECE_BYTES) -> Iterator[pa.Array]:
         yield texts[start:stop].cast(pa.string())
 
 
-def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, size: int = _PIECE_BYTES) -> Column:
-    """A column that holds ``compute`` of the ``text`` column, applied piece by piece."""
+def over_texts(
+    compute: Callable[[pa.Array], pa.Array], returns: str, size: int = _PIECE_BYTES, column: str = TEXT
+) -> Column:
+    """A column that holds ``compute`` of a text column, applied piece by piece."""
 
     def in_pieces(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(piece) for piece in pieces(texts, size)])
 
-    return F.arrow_udf(in_pieces, returns)(F.expr(TEXT))
+    return F.arrow_udf(in_pieces, returns)(F.expr(column))
