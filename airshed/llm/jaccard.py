@@ -2,7 +2,7 @@
 
 1. Documents with equal sets become one set, named by their smallest id.
 2. Each set is indexed under its rarest shingles, of which a similar set must share several.
-3. A set that links to the most central set of its longest index list joins that one's *family*,
+3. A set that links to the least edited set of its longest index list joins that one's *family*,
    and is kept as its few differences from that *base*. However many near copies a text has, they
    then take one entry per list, and are not compared with each other to be grouped.
 4. The lists are probed in blocks, skipping by size and position, for families that may link.
@@ -71,7 +71,7 @@ class JaccardJoin:
         followers = members.where("set_id <> family")
         bases = followers.selectExpr("family AS set_id").distinct()
         chained = followers.join(bases, "set_id", "left_semi")
-        edges = self._linked(self._candidates).select("family", "other").union(chained).toDF("a", "b")
+        edges = self._linked(self.candidates).select("family", "other").union(chained).toDF("a", "b")
         merged = snapshot(connected_components(edges).withColumnRenamed("node", "family"))
 
         labelled = derive(lookup_join(members, merged, ["family"], "left"), component="coalesce(component, family)")
@@ -86,7 +86,7 @@ class JaccardJoin:
         No pair is written out, but unlike :meth:`components` this weighs all pairs within a family.
         """
         inner = self._members.where("set_id <> family").selectExpr("family", "family AS other").distinct()
-        found = self._linked(self._candidates.union(inner)).selectExpr("inline(arrays_zip(set_ids, links))")
+        found = self._linked(self.candidates.union(inner)).selectExpr("inline(arrays_zip(set_ids, links))")
         totals = snapshot(found.groupBy(F.col("set_ids").alias("set_id")).agg(*named(links="sum(links)")))
         counted = lookup_join(self._sets.select("doc_id", "copies", "set_id"), totals, ["set_id"], "left")
         return counted.selectExpr("doc_id", "copies - 1 + coalesce(links, 0) AS n_links")
@@ -149,7 +149,9 @@ class JaccardJoin:
         """The entries of those inverted lists in which two similar sets can have their first common shingles.
 
         ``reach`` is the largest set that an entry can match if this is their very first one.
-        ``previous`` is its set's shingle before this one, and ``favourite`` marks its longest list.
+        ``previous`` is its set's shingle before this one. ``favourite`` marks the set's longest list,
+        if possible of those in which it is indexed. Its ``support`` counts its long lists, and its
+        ``oddity`` is the share of rarer shingles before and among them, which are what edits add.
         """
         needed, whole = self._ratio.numerator, self._ratio.denominator
 
@@ -162,22 +164,23 @@ class JaccardJoin:
         lists = listed.groupBy("shingle").agg(*named(length="count(*)", early=early))
         useful = measure(stage(lists.where("length > 1 AND early").drop("early")))
 
-        of_set = "PARTITION BY set_id"
+        of_set = "OVER (PARTITION BY set_id)"
         described = derive(
             self._sharing_enough(lookup_join(listed, useful, ["shingle"]), "set_id"),
             reach=reach("position"),
-            previous=f"lag(shingle, 1, 0L) OVER ({of_set} ORDER BY position)",
-            support=f"sum(length) OVER ({of_set})",
-            favourite=f"shingle = max_by(shingle, struct(length, shingle)) OVER ({of_set})",
+            previous="lag(shingle, 1, 0L) OVER (PARTITION BY set_id ORDER BY position)",
+            favourite=f"shingle = max_by(shingle, struct({reach('position')} >= size, length, shingle)) {of_set}",
+            typical=f"2 * length >= max(length) {of_set}",
         )
-        return stage(described)
+        support = f"count_if(typical) {of_set}"
+        oddity = f"(max(IF(typical, position, 0)) {of_set} + 1 - {support}) / size"
+        return stage(derive(described, support=support, oddity=oddity).drop("typical"))
 
     @cached_property
     def _members(self) -> DataFrame:
         """Every indexed set with its ``family`` and ``pack``, and what it ``gained`` and ``lost`` against the base."""
         needed, whole = self._ratio.numerator, self._ratio.denominator
-        # The most central set of a list has the fewest rarer shingles, which are what edits add.
-        head = "min(struct(position / size, -support, set_id AS family, size AS base_size))"
+        head = "min(struct(oddity, -support, set_id AS family, size AS base_size))"
         indexed = self._index.where("favourite").select("set_id", "size", "shingle")
         # Two sets alone gain nothing from being a family.
         popular = snapshot(self._index.where("favourite AND length > 2").select("shingle").distinct())
@@ -201,8 +204,11 @@ class JaccardJoin:
         return stage(derive(members, **{name: f"coalesce({name}, {value})" for name, value in alone.items()}))
 
     @cached_property
-    def _candidates(self) -> DataFrame:
-        """The pairs of families that may hold a link. A family's entry is as lenient as any of its members'."""
+    def candidates(self) -> DataFrame:
+        """The pairs ``(family, other)`` that must be compared; their number is what the join costs beyond its scans.
+
+        A family's entry in a list is as lenient as any of its members'.
+        """
         agreed = "IF(min(previous) = max(previous), min(previous), 0)"
         families = measure(self._members.select("set_id", "family"))
         of_family = lookup_join(self._index, families, ["set_id"]).groupBy("shingle", "family")

@@ -65,6 +65,19 @@ def test_links_are_exact_with_other_settings_and_no_broadcast(spark, small_broad
     assert_exact(spark, drifting_copies(2), 2, 0.9)
 
 
+def test_near_copies_are_not_paired_even_when_they_are_mostly_boilerplate(spark):
+    def words(stem, count):
+        return [f"{stem}-{number}" for number in range(count)]
+
+    boilerplate = words("footer", 170)
+    original = words("story", 30) + boilerplate
+    copies = [[*original[: 5 + n % 190], f"edit-{n}", *original[6 + n % 190 :]] for n in range(600)]
+    texts = [*copies, original, *(words(n, 28) + boilerplate for n in range(900))]
+    join = JaccardJoin(numbered(spark, map(" ".join, texts)))
+    assert [row.component_id for row in sorted(join.components().collect())] == [0] * 601 + [*range(601, 1501)]
+    assert join.candidates.count() < len(texts)
+
+
 def test_odd_rows(spark):
     def count_to(stop):
         return " ".join(map(str, range(stop)))
