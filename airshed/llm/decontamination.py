@@ -13,35 +13,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from airshed.functions.sql import literal, named, rows_from
+from airshed.functions.sql import literals, named
 from airshed.llm.rows import attach
 from airshed.operators.frames import derive, derive_once
 from airshed.operators.skew import lookup_join
 from airshed.sources.scratch import Snapshot, measure, snapshot, stage
 
-# Digits, A-Z, a-z and everything beyond ASCII.
-_WORD = literal(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-_WORDS = f"regexp_extract_all({_LOWERED}, {_WORD}, 0)"
+# Words end at any ASCII character but a letter or digit. Turning those into spaces, in the same pass
+# that lower-cases, and splitting there takes well under half the time of a regular expression.
+_BREAKS = bytes(code for code in range(128) if not chr(code).isalnum())
+_REPLACED = f"concat('{string.ascii_uppercase}', string(X'{_BREAKS.hex()}'))"
+_SPACED = f"translate(coalesce(text, ''), {_REPLACED}, '{string.ascii_lowercase}{' ' * len(_BREAKS)}')"
+_WORDS = f"array_remove(split({_SPACED}, ' '), '')"
 # Identifies a row even where ids are null or repeated. Rows that agree in both have the same hits.
 _ROW = {"_id": "xxhash64(doc_id)", "_content": "xxhash64(text)"}
 # The low bits of a k-gram's hash carry its position, so that a minimum tells where it lies.
-_PLACE_BITS = 8
+_PLACE_BITS = 4
 _PLACES = 1 << _PLACE_BITS
 
 
-def _winnow(texts: DataFrame) -> DataFrame:
-    """One row per ``fingerprint`` of ``words``, with the ``position`` of its k-gram.
+def _hashes(words: str) -> str:
+    return f"transform({words}, word -> xxhash64(word))"
 
-    K-grams have ``gram`` words, and every run of ``span`` words holds a fingerprint.
+
+def _winnow(texts: DataFrame, gram: int, longest: int) -> DataFrame:
+    """One row per ``fingerprint`` of a text's word ``hashes``, with the ``position`` of its k-gram.
+
+    Every run of ``span`` words holds a fingerprint. That column is ``longest``, or else below ``gram``,
+    and the run is then its own k-gram. The steps are spelled out column by column, because Spark
+    compiles those but interprets functions over arrays.
     """
-    hashed = f"shiftleft(xxhash64(slice(words, i + 1, gram)), {_PLACE_BITS}) + i % {_PLACES}"
-    long_enough = texts.where("size(words) >= span")
-    grams = derive_once(long_enough, grams=f"transform(sequence(0, size(words) - gram), i -> {hashed})")
-    minima = "transform(sequence(1, size(words) - span + 1), i -> array_min(slice(grams, i, span - gram + 1)))"
-    slid = derive_once(grams, minima=minima).selectExpr("*", "posexplode_outer(minima) AS (first, least)")
-    kept = slid.where("first = 0 OR least <> get(minima, first - 1)")
-    position = f"int(first + pmod(pmod(least, {_PLACES}) - first, {_PLACES}))"
+
+    def kgram(at: int) -> str:
+        words = ", ".join(f"IF(span > {word}, word{at + word}, NULL)" for word in range(gram))
+        return f"shiftleft(xxhash64({words}), {_PLACE_BITS}) | (first + {at - 1}) & {_PLACES - 1}"
+
+    def minimum(at: int) -> str:
+        later = (f"IF(span = {longest}, gram{at + step}, NULL)" for step in range(1, longest - gram + 1))
+        return f"least({', '.join([f'gram{at}', *later, 'NULL'])})"
+
+    runs = derive(texts.where("size(hashes) >= span"), first="explode(sequence(0, size(hashes) - span))")
+    words = derive(runs, **{f"word{at}": f"get(hashes, first + {at - 1})" for at in range(longest + 1)})
+    grams = derive(words, **{f"gram{at}": kgram(at) for at in range(longest - gram + 2)})
+    kept = derive_once(grams, previous=minimum(0), least=minimum(1)).where("first = 0 OR least <> previous")
+    position = f"int(first + pmod((least & {_PLACES - 1}) - first, {_PLACES}))"
     return derive(kept, fingerprint=f"shiftright(least, {_PLACE_BITS})", position=position)
 
 
@@ -57,17 +72,14 @@ def _hits(documents: DataFrame, windows: DataFrame, lengths: Sequence[int], gram
 
     Windows shorter than ``gram`` are their own k-gram. The shortest of the others sets the span.
     """
-    span = min((length for length in lengths if length >= gram), default=gram)
-
-    def scheme(length: str | int) -> dict[str, str]:
-        return {"gram": f"least({length}, {gram})", "span": f"least({length}, {span})"}
-
-    openings = _winnow(derive(windows, **scheme("size(words)"))).where("first = 0")
-    known = snapshot(openings.selectExpr("fingerprint", "size(words) AS length").distinct())
-
-    schemes = rows_from(map(scheme, sorted({min(length, span) for length in lengths} or {span})))
-    texts = derive_once(documents.select(*named(**_ROW), "text"), words=_WORDS).selectExpr("*", schemes)
-    prints = _winnow(texts).selectExpr(*_ROW, "fingerprint", "position", "span - gram AS slack")
+    span = min(min((length for length in lengths if length >= gram), default=gram), gram + _PLACES - 2)
+    items = derive_once(windows, hashes=_hashes("words"), length="size(words)", span=f"least(size(words), {span})")
+    known = snapshot(_winnow(items, gram, span).where("first = 0").select("fingerprint", "length").distinct())
+
+    spans = literals(sorted({min(length, span) for length in lengths} or {span}))
+    texts = derive_once(documents.select(*named(**_ROW), "text"), hashes=_hashes(_WORDS))
+    winnowed = _winnow(derive(texts, span=f"explode(array({spans}))"), gram, span)
+    prints = winnowed.selectExpr(*_ROW, "fingerprint", "position", f"greatest(span - {gram}, 0) AS slack")
     starts = "explode(sequence(greatest(position - slack, 0), position))"
     extended = derive(lookup_join(prints, known, ["fingerprint"]), start=starts)
     return extended.groupBy(*_ROW).agg(*named(places="collect_set(struct(start, length))"))
@@ -75,8 +87,8 @@ def _hits(documents: DataFrame, windows: DataFrame, lengths: Sequence[int], gram
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Snapshot:
     """``n_hit``, ``item_ids`` and ``spans`` of the contaminated rows."""
-    if not 0 < gram <= window < gram + _PLACES - 1:
-        raise ValueError(f"Need 0 < gram <= window < gram + {_PLACES - 1}, not gram {gram} and window {window}.")
+    if not 0 < gram <= window:
+        raise ValueError(f"Need 0 < gram <= window, not gram {gram} and window {window}.")
     windows = measure(stage(_item_windows(benchmark, window)), lengths="collect_set(size(words))")
     hits = snapshot(_hits(documents, windows.frame, windows.measured["lengths"], gram))
 
@@ -109,7 +121,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     marked = attach(documents, _overlaps(documents, benchmark, window, gram), "left", **_ROW)
     return derive(
         marked,
-        n_words=f"bigint(coalesce(regexp_count(text, {_WORD}), 0))",
+        n_words=f"bigint(size({_WORDS}))",
         n_hit="coalesce(n_hit, 0)",
         item_ids="coalesce(item_ids, array())",
         spans="coalesce(spans, array())",

@@ -44,7 +44,8 @@ def assert_exact(spark, window, gram, item_lengths):
 
 
 @pytest.mark.parametrize(
-    ("window", "gram", "item_lengths"), [(10, 5, [10, 11, 40, 25]), (10, 5, [0, 1, 4, 5, 8, 30]), (6, 6, [6, 20])]
+    ("window", "gram", "item_lengths"),
+    [(10, 5, [10, 11, 40, 25]), (10, 5, [0, 1, 4, 5, 8, 30]), (6, 6, [6, 20]), (50, 3, [50, 80])],
 )
 def test_every_shared_window_is_found(spark, window, gram, item_lengths):
     assert_exact(spark, window, gram, item_lengths)
