@@ -112,7 +112,10 @@ class VersionedTable:
         return files.child(self.path, f"{version:012d}", *names)
 
     def _versions(self) -> list[int]:
-        return [int(path.split("/")[-2]) for path in files.matching(self.spark, self.path, f"*/{_CONTENTS}")]
+        complete = files.matching(self.spark, self.path, f"*/{_CONTENTS}")
+        if not complete and files.has_match(self.spark, self.path, "*-{full,change}"):
+            raise ValueError(f"{self.path} has the unpartitioned layout of version 0.1. Rebuild it in a new folder.")
+        return [int(path.split("/")[-2]) for path in complete]
 
     def _contents(self, version: int) -> _Contents:
         return dict(json.loads(files.read_text(self.spark, self._folder(version, _CONTENTS)))) if version >= 0 else {}

@@ -12,6 +12,7 @@ from airshed.jobs.ingest import READING_ORDER
 from airshed.plans.readings import typed_readings
 from airshed.plans.stations import clean_stations
 from airshed.session import session_settings
+from airshed.sources.files import temporary_folder
 from airshed.sources.folder import DataFolder, SchemaMismatch
 from airshed.sources.formats import write_csv, write_parquet
 from airshed.sources.ordered import in_total_order, with_sort_rank
@@ -98,6 +99,10 @@ def test_landing_folder_without_files_is_an_empty_table(spark, tmp_path):
     assert DataFolder(spark, str(tmp_path)).readings().isEmpty()
 
 
+def test_scratch_folders_name_their_storage(spark, tmp_path):
+    assert temporary_folder(spark, str(tmp_path)).startswith(f"file:{tmp_path}/")
+
+
 def test_conversion_never_overwrites_its_input(spark, tmp_path):
     with pytest.raises(ValueError, match="must not be the source"):
         convert_readings(spark, str(tmp_path), f"file://{tmp_path}/")

@@ -78,3 +78,9 @@ def test_partitions_are_read_and_rewritten_on_their_own(table, rows):
     assert table.changed_since(0) == {1, 2, 3}
     read = {Path(file).parts[-3:-1] for file in table.read().inputFiles()}
     assert {(int(version), part) for version, part in read} == {(0, "_part=0"), (9, "_part=1"), (9, "_part=3")}
+
+
+def test_table_in_the_unpartitioned_layout_is_refused_rather_than_taken_for_empty(table):
+    Path(table.path, "000000000000-full").mkdir(parents=True)
+    with pytest.raises(ValueError, match="Rebuild"):
+        table.read()
