@@ -89,7 +89,8 @@ class ToxicityTagger:
         limits = {1: toxic_examples, 0: max_examples - toxic_examples}
         sample = union_all(bounded_sample(known.where(f"label = {label}"), "doc_id", n) for label, n in limits.items())
         examples = stage(labelled_texts(documents, sample))
-        return cls.fit_spans(with_cue_spans(examples))._with_fitted_pooling(examples)
+        # Staged again, since two Python steps in one stage would take two workers' memory per core.
+        return cls.fit_spans(stage(with_cue_spans(examples)))._with_fitted_pooling(examples)
 
     @classmethod
     def fit_spans(cls, annotated: DataFrame, max_passages: int = 20_000) -> ToxicityTagger:
