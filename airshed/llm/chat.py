@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from airshed.functions.sql import literal, named
 from airshed.llm.argument_checks import NO_PROBLEMS, Schema, problem, violations
-from airshed.operators.frames import derive, derive_once
+from airshed.operators.frames import derive, derive_once, top_per_group
 from airshed.operators.skew import lookup_join
 from airshed.sources.scratch import snapshot, stage
 
@@ -31,20 +31,28 @@ _IN_ORDER = f"""aggregate(
 
 
 def _messages(log: DataFrame) -> DataFrame:
-    """The distinct messages, each named by a digest in ``message``."""
+    """The messages, each named by a digest in ``message`` that repeated rows share."""
     optional = {"tool_calls": f"cast(NULL AS {TOOL_CALLS})", "tool_call_id": "string(NULL)"}
     whole = derive(log, **{name: null for name, null in optional.items() if name not in log.columns})
     call = "struct(call.id, call.name, call.arguments, array_compact(coalesce(call.depends_on, array())) AS depends_on)"
-    calls = f"transform(array_compact(coalesce(tool_calls, array())), call -> {call}) AS calls"
-    distinct = whole.selectExpr("conv_id", "turn", "role", "text", "tool_call_id", calls).distinct()
-    return derive(distinct, message="unhex(md5(to_json(struct(*))))")
+    calls = f"transform(array_compact(coalesce(tool_calls, array())), call -> {call})"
+    columns = ["conv_id", "turn", "role", "text", "tool_call_id"]
+    tidy = derive_once(whole.select(*columns, "tool_calls"), calls=calls).drop("tool_calls")
+    return derive_once(tidy, message="unhex(md5(to_json(struct(*))))")
 
 
-def _calls(messages: DataFrame) -> DataFrame:
-    """One row per call, with its ``place`` as logged and its ``step`` in dependency order; 0 if in a cycle."""
+def _calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """One row per call: its ``place`` as logged, its ``step`` in dependency order (0 in a cycle) and its ``faults``.
+
+    The arguments are checked here and left behind, so that linking shuffles only ids.
+    """
     ordered = derive_once(derive_once(messages.where("size(calls) > 0"), waits=_WAITS), steps=_IN_ORDER)
-    calls = ordered.selectExpr("conv_id", "turn", "message", "steps", "posexplode(calls) AS (place, call)")
-    return calls.selectExpr("conv_id", "turn", "message", "place", "array_position(steps, place) AS step", "call.*")
+    calls = ordered.selectExpr("conv_id", "turn", "message", "steps", "posexplode_outer(calls) AS (place, call)")
+    by_tool = "".join(f" WHEN call.name = {literal(name)} THEN {violations('parsed', tools[name])}" for name in tools)
+    faults = f"CASE WHEN parsed IS NULL THEN array('malformed arguments'){by_tool} ELSE array('unknown tool') END"
+    found = named(step="array_position(steps, place)", id="call.id", depends_on="call.depends_on", faults=faults)
+    parsed = derive_once(calls, parsed="try_parse_json(call.arguments)")
+    return parsed.select("conv_id", "turn", "message", "place", *found).distinct()
 
 
 def _owners(calls: DataFrame, messages: DataFrame) -> DataFrame:
@@ -57,7 +65,7 @@ def _owners(calls: DataFrame, messages: DataFrame) -> DataFrame:
     return derive(linked, result="IF(result.turn < call.turn, NULL, result)")
 
 
-def _judged(calls: DataFrame, owners: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+def _judged(calls: DataFrame, owners: DataFrame) -> DataFrame:
     """The calls with their ``result`` and ``problems``."""
     where = ["message", "place"]
     needs = calls.selectExpr(*where, "conv_id", "turn", "explode(depends_on) AS id")
@@ -66,19 +74,14 @@ def _judged(calls: DataFrame, owners: DataFrame, tools: Mapping[str, Schema]) ->
     links = owners.selectExpr("call.message", "call.place", "true AS owns", "result")
     linked = calls.join(links.hint("shuffle_hash"), where, "left").join(unmet, where, "left")
 
-    by_tool = "".join(f" WHEN name = {literal(name)} THEN {violations('parsed', tools[name])}" for name in tools)
-    faults = {
+    unlinked = {
         "ambiguous id": "owns IS NULL",
         "no result": "result IS NULL",
         "unknown dependency": "unmet",
         "dependency cycle": "step = 0",
     }
-    problems = [
-        *(problem(condition, literal(fault)) for fault, condition in faults.items()),
-        f"CASE WHEN parsed IS NULL THEN array('malformed arguments'){by_tool} ELSE array('unknown tool') END",
-    ]
-    labelled = f"transform(concat({', '.join(problems)}), fault -> concat(coalesce(id, '?'), ': ', fault))"
-    return derive(derive_once(linked, parsed="try_parse_json(arguments)"), problems=labelled)
+    listed = ", ".join(problem(condition, literal(fault)) for fault, condition in unlinked.items())
+    return derive(linked, problems=f"transform(concat({listed}, faults), fault -> coalesce(id, '?') || ': ' || fault)")
 
 
 def format_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -86,7 +89,7 @@ def format_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
     ``log`` holds ``conv_id``, ``turn``, ``role``, ``text``, and optionally ``tool_calls`` (see
     :data:`TOOL_CALLS`) and, for results, ``tool_call_id``; other columns are ignored. ``tools`` maps
-    names to the JSON Schema of their arguments.
+    names to the JSON Schema of their arguments. The log is scanned three times, so it must be repeatable.
 
     ``json`` has sorted keys, no white space and no null fields. A call follows the siblings it depends
     on, otherwise keeps its logged order, and holds its result. Calls in or behind a cycle come last.
@@ -95,19 +98,21 @@ def format_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     message of its own, as do all where ``conv_id`` is null. Repeated rows count once, a null text is
     empty, and an empty log gives no rows.
     """
-    messages = stage(_messages(log))
-    calls = stage(_calls(messages))
+    messages = _messages(log)
+    calls = stage(_calls(messages, tools))
     owners = stage(_owners(calls, messages))
 
     answer = "IF(result IS NULL, NULL, coalesce(result.text, '')) AS result"
-    entry = f"struct(step = 0, step, place, arguments, depends_on, id, name, {answer}, problems)"
-    gathered = _judged(calls, owners, tools).groupBy("message").agg(*named(made=f"sort_array(collect_list({entry}))"))
+    entry = f"struct(step = 0, step, place, {answer}, problems)"
+    gathered = _judged(calls, owners).groupBy("message").agg(*named(made=f"sort_array(collect_list({entry}))"))
     claimed = owners.where("result IS NOT NULL").select("result.message")
-    whole = messages.join(claimed, "message", "left_anti").join(gathered, "message", "left")
+    distinct = top_per_group(messages, ["message"], "turn", 1)
+    whole = distinct.join(claimed, "message", "left_anti").join(gathered, "message", "left")
 
     arguments = "coalesce(try_parse_json(call.arguments), cast(call.arguments AS variant)) AS arguments"
     depends_on = "IF(size(call.depends_on) > 0, array_sort(array_distinct(call.depends_on)), NULL) AS depends_on"
-    tool_calls = f"transform(made, call -> struct({arguments}, {depends_on}, call.id, call.name, call.result))"
+    call = f"struct({arguments}, {depends_on}, call.id, call.name, link.result)"
+    tool_calls = f"zip_with(made, transform(made, link -> calls[link.place]), (link, call) -> {call})"
     fields = f"struct(coalesce(text, '') AS content, role, tool_call_id, {tool_calls} AS tool_calls)"
     stray = problem("tool_call_id IS NOT NULL", "concat(tool_call_id, ': stray result')")
     return whole.selectExpr(
