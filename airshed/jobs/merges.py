@@ -30,7 +30,7 @@ from airshed.session import concurrently
 from airshed.sources import files
 from airshed.sources.folder import DataFolder
 from airshed.sources.scratch import Snapshot, checkpoint, snapshot, stage
-from airshed.sources.versioned import VersionedTable, month_of
+from airshed.sources.versioned import VersionedTable, quarter_of
 
 _READING = {
     "date": "date",
@@ -54,7 +54,8 @@ def station_registry(spark: SparkSession, folder: str) -> VersionedTable:
 
 def reading_store(spark: SparkSession, folder: str) -> VersionedTable:
     """The archive's plausible readings, and each feed sensor's current one per day. See :func:`in_force`."""
-    return VersionedTable(spark, files.child(folder, "readings"), _READING | _DELIVERED, SENSOR_DAY, month_of("date"))
+    columns = _READING | _DELIVERED
+    return VersionedTable(spark, files.child(folder, "readings"), columns, SENSOR_DAY, quarter_of("date"))
 
 
 def monthly_store(spark: SparkSession, folder: str) -> VersionedTable:
@@ -144,7 +145,7 @@ def _prepare(archive: Archive, source: str, target: str) -> list:
 
 
 def _store_newer(store: VersionedTable, delivered: DataFrame) -> None:
-    """Store the readings that were received after their sensor's stored one, reading only their months."""
+    """Store the readings that were received after their sensor's stored one, reading only their quarters."""
     stored, received = store.read(partitions=store.partitions_of(delivered)), "struct(received_at, delivery_id)"
     held = stored.where("sensor_id IS NOT NULL").selectExpr(*SENSOR_DAY, f"{received} AS held")
     newer = snapshot(delivered.join(held, SENSOR_DAY, "left").where(f"held IS NULL OR {received} > held").drop("held"))

@@ -29,9 +29,9 @@ _CONTENTS = "_CONTENTS"
 _Contents = dict[int, list[int]]
 
 
-def month_of(day: str) -> str:
-    """A partition per calendar month, numbered like 202510."""
-    return f"year({day}) * 100 + month({day})"
+def quarter_of(day: str) -> str:
+    """A partition per calendar quarter, numbered like 20254. Back-filled days would make months many tiny files."""
+    return f"year({day}) * 10 + quarter({day})"
 
 
 @dataclass(frozen=True)

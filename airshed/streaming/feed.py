@@ -18,7 +18,7 @@ from airshed.plans.feed import DELIVERY, SENSOR_DAY, WEEK
 from airshed.schemas import SERIES, SERIES_DAY, TABLES
 from airshed.sources.folder import DataFolder
 from airshed.sources.scratch import Snapshot, checkpoint, snapshot
-from airshed.sources.versioned import VersionedTable, month_of
+from airshed.sources.versioned import VersionedTable, quarter_of
 from airshed.streaming.job import StreamJob
 
 
@@ -76,7 +76,7 @@ class CurrentReadings(FeedJob):
     @property
     def readings(self) -> VersionedTable:
         """One row per sensor and day."""
-        return self.table("readings", {**_CURRENT_READING, "versions": "bigint"}, SENSOR_DAY, month_of("date"))
+        return self.table("readings", {**_CURRENT_READING, "versions": "bigint"}, SENSOR_DAY, quarter_of("date"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return feed.current_readings(feed.without_replays(self.accepted(stream)))
@@ -96,14 +96,14 @@ class WeeklyMeans(FeedJob):
     @property
     def readings(self) -> VersionedTable:
         """The current readings, from which touched windows are redone."""
-        return self.table("readings", _CURRENT_READING, SENSOR_DAY, month_of("date"))
+        return self.table("readings", _CURRENT_READING, SENSOR_DAY, quarter_of("date"))
 
     @property
     def windows(self) -> VersionedTable:
         """One row per station, pollutant and window that holds a reading."""
         figures = {"readings": "bigint", "mean_value": "double", "max_value": "double", "readings_above": "bigint"}
         columns = _columns(*SERIES, window_start="date", window_end="date", **figures)
-        return self.table("windows", columns, WEEK, month_of("window_start"))
+        return self.table("windows", columns, WEEK, quarter_of("window_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return feed.current_readings(self.accepted(stream)).drop("versions")
@@ -135,7 +135,7 @@ class AlertEpisodes(FeedJob):
         """One row per episode, those still open included."""
         span = {"start_date": "date", "end_date": "date", "days": "int"}
         columns = _columns(*SERIES, **span, alerts="bigint", peak_value="double")
-        return self.table("episodes", columns, [*SERIES, "end_date"], month_of("end_date"))
+        return self.table("episodes", columns, [*SERIES, "end_date"], quarter_of("end_date"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return feed.without_replays(self.accepted(stream).where("above_who = 1")).select(*SERIES_DAY, "value")

@@ -107,7 +107,7 @@ def test_empty_newer_page_wins_over_an_older_one_that_lands_later(feed_to):
     assert values_of(job.quarantine.read(), "fetch_id", "fault") == [(4, "failed")]
 
 
-def test_batches_neither_read_nor_write_the_months_they_do_not_touch(spark, tmp_path, feed_to, monkeypatch):
+def test_batches_neither_read_nor_write_the_quarters_they_do_not_touch(spark, tmp_path, feed_to, monkeypatch):
     feed_to(feed.WeeklyMeans, [delivery(0, 1, 5.0, period_start=datetime(2025, 3, 15, tzinfo=UTC))])
     for day in range(10, 21):
         land(tmp_path, "reading_feed", arrow_table("reading_feed", [delivery(day, day, float(day))]))
@@ -122,8 +122,8 @@ def test_batches_neither_read_nor_write_the_months_they_do_not_touch(spark, tmp_
         patch.setattr(VersionedTable, "_load", recording)
         job = feed.WeeklyMeans(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
         job.start().awaitTermination()
-    assert job.windows.latest() == 11 and read == {202510}
-    assert {int(part.parent.name) for part in (tmp_path / "out").glob("*/*/_part=202503")} == {0}
+    assert job.windows.latest() == 11 and read == {20254}
+    assert {int(part.parent.name) for part in (tmp_path / "out").glob("*/*/_part=20251")} == {0}
     assert values_of(job.result().where("readings = 7"), "mean_value") == [13, 14, 15, 16, 17]
     assert job.result().count() == 7 + 17
 
