@@ -24,12 +24,12 @@ from airshed.operators.vectors import dot, principal_components
 from airshed.sources.scratch import checkpoint, snapshot
 
 _GRID_SIDE = 96
-_STEPS_PER_PASS = 25
-_FIRST_RATE, _LAST_RATE = 1.0, 0.1
+_STEPS_PER_PASS = 15
+_FIRST_RATE, _LAST_RATE = 0.5, 0.03
 # The share by which a pass must lower the loss for the step size to stay.
-_PROGRESS = 0.03
+_PROGRESS = 0.01
 _REPELLERS = 20
-_REPULSION = 3.0
+_REPULSION = 4.0
 _STATE = "cell string, id bigint, neighbours array<bigint>, seen_in array<string>, x double, y double, loss double"
 
 
