@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Ten axes of six bits fill a key that Spark can hold as a bigint.
 _AXES, _BITS = 10, 6
@@ -28,6 +30,14 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
+def as_matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """One row of doubles per embedding, padded with zeros."""
+    matrix = np.zeros((len(embeddings), width))
+    filled = np.arange(width) < pc.list_value_length(embeddings).to_numpy()[:, None]
+    matrix[filled] = pc.list_flatten(embeddings).to_numpy()
+    return matrix
+
+
 def _directions(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
@@ -51,8 +61,13 @@ class Curves:
         spread = (directions @ projection).std(axis=0) + 1e-9
         return cls(directions.mean(axis=0), projection / spread, rng.uniform(0.25, 0.75, curves * _AXES))
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """One key per vector and curve."""
+    def first(self, count: int) -> Curves:
+        """Only the first few curves."""
+        return Curves(self.centre, self.projection[:, : count * _AXES], self.shifts[: count * _AXES])
+
+    def keys(self, embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """One key per embedding and curve."""
+        vectors = as_matrix(embeddings, len(self.centre))
         evened = 0.5 + 0.5 * np.tanh(0.8 * (_directions(vectors) - self.centre) @ self.projection)
         cells = ((evened + self.shifts) * (1 << _BITS - 1)).astype(np.uint8)
         return hilbert_index(cells.reshape(len(vectors), len(self.shifts) // _AXES, _AXES).transpose(2, 0, 1), _BITS)

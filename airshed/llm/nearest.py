@@ -2,14 +2,12 @@
 
 Vectors and queries are ranked together on each of several Hilbert curves by a range partitioning.
 A query is compared with a window of its neighbours on every curve, and the windows are merged and
-reranked. How wide they must be depends on the data, so that is measured against brute force.
+reranked. How many are needed, and how wide, depends on the data and is measured against brute force.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -19,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.sql import named
-from airshed.llm.hilbert import Curves
-from airshed.llm.rows import bounded_sample
+from airshed.llm.curve_windows import Search, Windows, gaps_between, sufficient_windows
+from airshed.llm.hilbert import Curves, as_matrix
+from airshed.llm.rows import bounded_sample, settle_repeats
 from airshed.operators.frames import derive, top_per_group
 from airshed.operators.running import with_total_before
-from airshed.sources.scratch import measure, stage
+from airshed.operators.skew import lookup_join
+from airshed.sources.scratch import measure, snapshot, stage
 
 _MATCH = "query_id bigint, vec_id bigint, score double"
 # Scores, and candidate matches, that a task holds at once.
@@ -33,42 +33,32 @@ _SCORES_AT_ONCE = 1 << 19
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-@dataclass(frozen=True)
-class Search:
-    """How to search. Windows are widened until ``probes`` sampled queries reach ``recall``.
-
-    ``sample_rows`` vectors centre the curves, and a task compares ``block_rows`` vectors at a time.
-    """
-
-    curves: int = 16
-    recall: float = 0.95
-    probes: int = 256
-    sample_rows: int = 4096
-    block_rows: int = 1024
-    seed: int = 0
-
-
 def _usable(rows: DataFrame, key: str) -> DataFrame:
+    def greatest(repeats: DataFrame) -> DataFrame:
+        return repeats.groupBy("id").agg(*named(embedding="max(embedding)"))
+
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     valid = rows.where(f"{key} IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
-    return valid.groupBy(*named(id=f"bigint({key})")).agg(*named(embedding="max(embedding)"))
+    return settle_repeats(valid.selectExpr(f"bigint({key}) AS id", "embedding"), "id", greatest)
+
 
+def _findable(vectors: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie, so beyond the k + 1 smallest ids none of them can appear in any result."""
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(embeddings), width))
-    filled = np.arange(width) < pc.list_value_length(embeddings).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(embeddings).to_numpy()
-    return matrix
+    def smallest(copies: DataFrame) -> DataFrame:
+        return top_per_group(copies, ["embedding"], "id", k + 1).drop("place")
+
+    return settle_repeats(_usable(vectors, "vec_id"), "embedding", smallest)
 
 
 def _compare(queries: pa.RecordBatch | pa.Table, block: pa.RecordBatch | pa.Table, width: int, k: int):
     """Yield each query's best ``k`` of a block, with all that tie or nearly tie with the last."""
-    ids, vectors = block["id"].to_numpy(), _matrix(block["embedding"], width)
+    ids, vectors = block["id"].to_numpy(), as_matrix(block["embedding"], width)
     step, longest = max(_SCORES_AT_ONCE // len(ids), 1), np.linalg.norm(vectors, axis=1).max()
     columns = np.ascontiguousarray(vectors.T)
     for start in range(0, len(queries), step):
         some = queries.slice(start, step)
-        askers, asked = some["id"].to_numpy(), _matrix(some["embedding"], width)
+        askers, asked = some["id"].to_numpy(), as_matrix(some["embedding"], width)
         other = askers[:, None] != ids
         rough = np.where(other, asked @ columns, -np.inf)
         last = max(len(ids) - k, 0)
@@ -123,11 +113,11 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 
-def _places(points: DataFrame, curves: Curves, width: int) -> DataFrame:
+def _places(points: DataFrame, curves: Curves) -> DataFrame:
     """Per point its ``places``: for each curve in turn, the vectors before it on that and earlier curves."""
 
     def keys(embeddings: pa.Array) -> pa.Array:
-        table = curves.keys(_matrix(embeddings, width))
+        table = curves.keys(embeddings)
         return pa.ListArray.from_arrays(np.arange(len(table) + 1) * table.shape[1], table.ravel())
 
     on_curves = F.posexplode_outer(F.arrow_udf(keys, "array<bigint>")("embedding")).alias("curve", "key")
@@ -136,18 +126,37 @@ def _places(points: DataFrame, curves: Curves, width: int) -> DataFrame:
     return ranked.groupBy("asks", "id").agg(*named(places="sort_array(collect_list(place))"))
 
 
-def _reach(points: DataFrame, places: DataFrame, width: int, k: int, search: Search) -> int:
-    """How far windows must extend for the probe queries to meet the wanted share of their true neighbours."""
-    probes = bounded_sample(points.where("asks"), "id", search.probes).toArrow()
+def _true_pairs(points: DataFrame, width: int, k: int, count: int) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
+    """The embeddings of ``count`` sampled queries beside those of their true neighbours."""
+    vectors, probes = points.where("NOT asks"), bounded_sample(points.where("asks"), "id", count).toArrow()
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merged((matches for batch in batches for matches in _compare(probes, batch, width, k)), k)
 
-    truth = _ranked(points.where("NOT asks").mapInArrow(brute_force, _MATCH), k)
-    asked = places.where("asks").selectExpr("id AS query_id", "places AS own").join(F.broadcast(truth), "query_id")
-    pairs = places.where("NOT asks").withColumnRenamed("id", "vec_id").join(F.broadcast(asked), "vec_id")
-    [gaps] = pairs.selectExpr("array_min(zip_with(own, places, (a, b) -> abs(a - b)))").toArrow()
-    return max(k + 1, math.ceil(np.quantile(gaps.to_numpy(), search.recall)) if len(gaps) else 0)
+    truth = _ranked(vectors.mapInArrow(brute_force, _MATCH), k).selectExpr("query_id", "vec_id AS id")
+    found = vectors.join(F.broadcast(truth), "id").select("query_id", "embedding").toArrow()
+    return probes["embedding"].take(pc.index_in(found["query_id"], probes["id"])), found["embedding"]
+
+
+def _dealt(points: DataFrame, places: DataFrame, size: int, windows: Windows, lane_queries: int) -> DataFrame:
+    """A row per ``block`` that a vector lies in or that a query's windows touch.
+
+    A block with too many queries becomes several, each with all its vectors and some of the queries.
+    """
+    reach = f"IF(asks, {windows.reach}, 0)"
+    first = f"greatest(place - {reach}, curve * {size}L) DIV {windows.block_rows}"
+    last = f"least(place + {reach}, (curve + 1) * {size}L - 1) DIV {windows.block_rows}"
+    blocks = f"explode(flatten(transform(places, (place, curve) -> sequence({first}, {last})))) AS block"
+    visits = places.where("asks").selectExpr(blocks).groupBy("block")
+    crowded = visits.agg(*named(lanes=f"ceil(count(*) / {lane_queries})")).where("lanes > 1")
+    split = snapshot(crowded, most="max(lanes)")
+
+    dealt = points.join(places, ["asks", "id"]).selectExpr(blocks, "asks", "id", "embedding")
+    if not split.rows:
+        return dealt
+    sized = derive(lookup_join(dealt, split, ["block"], "left"), lanes="coalesce(lanes, 1)")
+    laned = derive(sized, lane="explode(IF(asks, array(pmod(xxhash64(id), lanes)), sequence(0L, lanes - 1)))")
+    return laned.selectExpr(f"block * {split.measured['most']} + lane AS block", "asks", "id", "embedding")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: Search = Search()) -> DataFrame:
@@ -161,25 +170,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: S
     component. Rows that share an id count once, with the greatest vector. Shorter vectors are padded
     with zeros. Without vectors or queries the result is empty.
     """
-    # Equal vectors tie, so beyond the k + 1 smallest ids none of them can appear in any result.
-    entries = top_per_group(_usable(vectors, "vec_id"), ["embedding"], "id", k + 1).drop("place")
-    both = derive(entries, asks="false").unionByName(derive(_usable(queries, "query_id"), asks="true"))
+    both = derive(_findable(vectors, k), asks="false").unionByName(derive(_usable(queries, "query_id"), asks="true"))
     stored = measure(stage(both), size="count_if(NOT asks)", width="max(size(embedding))")
     points, size, width = stored.frame, stored.measured["size"], stored.measured["width"]
     if size in (0, stored.rows):
         return _ranked(vectors.sparkSession.createDataFrame([], _MATCH), k)
 
     sample = bounded_sample(points.where("NOT asks"), "id", search.sample_rows).toArrow()
-    curves = Curves.fit(_matrix(sample["embedding"], width), search.curves, search.seed)
-    places = stage(_places(points, curves, width))
-    reach = f"IF(asks, {_reach(points, places, width, k, search)}, 0)"
-
-    # Windows are rounded up to whole blocks, so a block is never more than a small part of a curve.
-    block_rows = min(search.block_rows, math.ceil(size / 32))
-    first = f"greatest(place - {reach}, curve * {size}L) DIV {block_rows}"
-    last = f"least(place + {reach}, (curve + 1) * {size}L - 1) DIV {block_rows}"
-    blocks = f"explode(flatten(transform(places, (place, curve) -> sequence({first}, {last})))) AS block"
-    dealt = points.join(places, ["asks", "id"]).selectExpr(blocks, "asks", "id", "embedding")
+    curves = Curves.fit(as_matrix(sample["embedding"], width), search.curves, search.seed)
+    gaps = gaps_between(points.where("NOT asks"), curves, *_true_pairs(points, width, k, search.probes))
+    choices = sufficient_windows(gaps, size, width, k, search)
+    windows = min(choices, key=lambda choice: choice.cost(size, stored.rows - size))
+
+    places = stage(_places(points, curves.first(windows.curves)))
+    dealt = _dealt(points, places, size, windows, search.lane_queries)
     in_order = dealt.repartitionByRange("block").sortWithinPartitions("block", "asks")
     found = in_order.mapInArrow(lambda batches: _merged(_search_blocks(batches, width, k), k), _MATCH)
     return _ranked(found.distinct(), k)

@@ -3,10 +3,12 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from airshed.llm.hilbert import hilbert_index
-from airshed.llm.nearest import Search, nearest_neighbours
+from airshed.llm.curve_windows import Search, gaps_between, sufficient_windows
+from airshed.llm.hilbert import Curves, hilbert_index
+from airshed.llm.nearest import nearest_neighbours
 from tests.llm.build import with_clashes
 
 
@@ -42,6 +44,34 @@ def test_recall_with_uneven_lengths_and_a_third_of_the_rows_equal(spark, cluster
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
 
 
+def test_gaps_count_the_vectors_between_two_keys(spark):
+    points = np.random.default_rng(1).normal(size=(200, 12))
+    points[:50] = points[0]
+    curves, embeddings = Curves.fit(points, 4, seed=0), pa.array(points.tolist())
+    vectors = spark.createDataFrame(pa.table({"embedding": embeddings})).repartition(3)
+    keys = curves.keys(embeddings)
+    low, high = np.minimum(keys[:60], keys[40:100])[:, None], np.maximum(keys[:60], keys[40:100])[:, None]
+    expected = ((low <= keys) & (keys <= high)).sum(axis=1)
+    assert gaps_between(vectors, curves, embeddings[:60], embeddings[40:100]).tolist() == expected.tolist()
+
+
+def test_further_curves_are_followed_only_if_they_narrow_the_windows():
+    def cheapest(gaps):
+        return min(sufficient_windows(gaps, 10**6, 64, 20, Search()), key=lambda choice: choice.cost(10**6, 10**5))
+
+    gaps = np.full((800, 16), 200_000)
+    assert (cheapest(gaps).curves, cheapest(gaps).reach) == (3, 200_000)
+    gaps[np.arange(800), np.arange(800) % 8] = 50
+    assert (cheapest(gaps).curves, cheapest(gaps).reach) == (8, 50)
+
+
+def test_sharing_a_crowded_block_among_tasks_changes_nothing(spark):
+    points = np.random.default_rng(2).normal(size=(300, 8))
+    points[::3] = points[0]
+    rows = list(enumerate(points.tolist()))
+    assert search(spark, rows, 5, lane_queries=20) == search(spark, rows, 5)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 5.0]), (3, [2.0]), (2, [-1.0, 1.0]), (2, [-3.0, 0.0])]
