@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 
 from airshed.functions.sql import literal, named
 from airshed.llm.argument_checks import NO_PROBLEMS, Schema, problem, violations
-from airshed.operators.frames import derive, derive_once, top_per_group
+from airshed.operators.frames import derive, derive_once, top_per_group, union_all
 from airshed.operators.skew import lookup_join
 from airshed.sources.scratch import snapshot, stage
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
+_TRANSCRIPT = ("conv_id", "part", "piece")
+
 # Kahn's algorithm on one message: each round appends the calls that wait for no sibling any more.
 _WAITS = "transform(calls, (call, place) -> struct(place, call.id, array_intersect(call.depends_on, calls.id) AS on))"
 _READY = "size(array_except(call.on, state.done.id)) = 0"
@@ -84,12 +86,39 @@ def _judged(calls: DataFrame, owners: DataFrame) -> DataFrame:
     return derive(linked, problems=f"transform(concat({listed}, faults), fault -> coalesce(id, '?') || ': ' || fault)")
 
 
-def format_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """One row per message: ``conv_id``, ``turn``, ``json``, ``n_calls`` and ``problems``.
+def _by_transcript(log: DataFrame, messages: DataFrame, notes: DataFrame, turns: int) -> DataFrame:
+    """Each message once, with its ``part``, its ``piece`` and the columns of the ``notes`` that name it.
+
+    One shuffle removes the repeats, attaches the notes and brings each transcript together. Only in a
+    crowded part are the repeats removed beforehand, so that they neither fill a task nor count towards its pieces.
+    """
+    part = f"floor(turn / {turns})"
+    tag = {"_part": f"xxhash64(conv_id, conv_id IS NULL, {part})"}
+    crowded = snapshot(log.groupBy(*named(**tag)).count().where(f"count > {turns}").select("_part"))
+    if crowded.rows:
+        tagged = derive(messages, **tag)
+        many, few = (lookup_join(tagged, crowded, ["_part"], how) for how in ("left_semi", "left_anti"))
+        distinct = stage(top_per_group(many, ["message"], "turn", 1))
+        pieces = snapshot(distinct.groupBy("_part").agg(*named(pieces=f"ceil(count(*) / {turns})")))
+        sized = lookup_join(union_all([few, distinct, derive(notes, **tag)]), pieces, ["_part"], "left")
+    else:
+        sized = derive(union_all([messages, notes]), pieces="1L")
+
+    dealt = derive(sized, part=part, piece="pmod(xxhash64(message), coalesce(pieces, 1))").repartition(*_TRANSCRIPT)
+    keys = [*_TRANSCRIPT, "turn", "message"]
+    values = {name: f"any_value({name}, true)" for name in messages.columns + notes.columns if name not in keys}
+    return dealt.groupBy(*keys).agg(*named(**values))
+
+
+def format_messages(log: DataFrame, tools: Mapping[str, Schema], turns: int = 1024) -> DataFrame:
+    """One row per message: ``conv_id``, ``part``, ``piece``, ``turn``, ``json``, ``n_calls`` and ``problems``.
 
     ``log`` holds ``conv_id``, ``turn``, ``role``, ``text``, and optionally ``tool_calls`` (see
     :data:`TOOL_CALLS`) and, for results, ``tool_call_id``; other columns are ignored. ``tools`` maps
-    names to the JSON Schema of their arguments. The log is scanned three times, so it must be repeatable.
+    names to the JSON Schema of their arguments. The log is scanned several times, so it must be repeatable.
+
+    A conversation is cut into a ``part`` per ``turns`` turn numbers, so none fills a task. Should a part
+    hold more distinct rows than that, through ties or null keys, they are dealt out by ``piece``.
 
     ``json`` has sorted keys, no white space and no null fields. A call follows the siblings it depends
     on, otherwise keeps its logged order, and holds its result. Calls in or behind a cycle come last.
@@ -104,10 +133,10 @@ def format_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
     answer = "IF(result IS NULL, NULL, coalesce(result.text, '')) AS result"
     entry = f"struct(step = 0, step, place, {answer}, problems)"
-    gathered = _judged(calls, owners).groupBy("message").agg(*named(made=f"sort_array(collect_list({entry}))"))
-    claimed = owners.where("result IS NOT NULL").select("result.message")
-    distinct = top_per_group(messages, ["message"], "turn", 1)
-    whole = distinct.join(claimed, "message", "left_anti").join(gathered, "message", "left")
+    of_message = _judged(calls, owners).groupBy("conv_id", "turn", "message")
+    gathered = of_message.agg(*named(made=f"sort_array(collect_list({entry}))"))
+    claims = owners.where("result IS NOT NULL").selectExpr("conv_id", "result.turn", "result.message", "true AS taken")
+    whole = _by_transcript(log, messages, union_all([gathered, claims]), turns).where("taken IS NULL")
 
     arguments = "coalesce(try_parse_json(call.arguments), cast(call.arguments AS variant)) AS arguments"
     depends_on = "IF(size(call.depends_on) > 0, array_sort(array_distinct(call.depends_on)), NULL) AS depends_on"
@@ -116,7 +145,7 @@ def format_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     fields = f"struct(coalesce(text, '') AS content, role, tool_call_id, {tool_calls} AS tool_calls)"
     stray = problem("tool_call_id IS NOT NULL", "concat(tool_call_id, ': stray result')")
     return whole.selectExpr(
-        "conv_id",
+        *_TRANSCRIPT,
         "turn",
         f"to_json({fields}, map('ignoreNullFields', 'true')) AS json",
         "size(calls) AS n_calls",
@@ -124,22 +153,16 @@ def format_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     )
 
 
-def transcripts(messages: DataFrame, turns: int = 1024) -> DataFrame:
+def transcripts(messages: DataFrame) -> DataFrame:
     """Gather formatted messages as ``{"messages":[...]}``, by turn and then by their JSON, null turns last.
 
-    A conversation comes in one row per ``part`` of ``turns`` turn numbers, so none fills a task. Should
-    a part hold more messages than that, through ties or null keys, it is dealt out over several
-    ``piece`` rows. The other columns are ``n_messages``, ``n_calls``, ``problems`` and ``json``.
+    One row per ``conv_id``, ``part`` and ``piece``, with ``n_messages``, ``n_calls``, ``problems`` and
+    ``json``. :func:`format_messages` leaves its rows partitioned that way, so they are not shuffled again.
     """
-    parted = derive(messages, part=f"floor(turn / {turns})", _part=f"xxhash64(conv_id, floor(turn / {turns}))")
-    crowded = parted.groupBy("_part").agg(*named(pieces=f"ceil(count(*) / {turns})")).where("pieces > 1")
-    sized = lookup_join(parted, snapshot(crowded), ["_part"], "left")
-    dealt = derive(sized, piece="pmod(xxhash64(turn, json), coalesce(pieces, 1))").groupBy("conv_id", "part", "piece")
-    gathered = dealt.agg(*named(held="sort_array(collect_list(struct(turn IS NULL, turn, json, n_calls, problems)))"))
+    held = "sort_array(collect_list(struct(turn IS NULL, turn, json, n_calls, problems)))"
+    gathered = messages.groupBy(*_TRANSCRIPT).agg(*named(held=held))
     return gathered.selectExpr(
-        "conv_id",
-        "part",
-        "piece",
+        *_TRANSCRIPT,
         "size(held) AS n_messages",
         "aggregate(held.n_calls, 0, (total, n) -> total + n) AS n_calls",
         "flatten(held.problems) AS problems",

@@ -93,12 +93,32 @@ def test_faults_are_reported_and_nothing_is_lost(spark):
 def test_long_and_crowded_conversations_are_split(spark):
     rows = [(1, turn, "user", str(turn)) for turn in range(25)] + [(None, None, "user", str(n)) for n in range(40)]
     log = spark.createDataFrame([*rows, (2, 0, "user", "w" * 1_000_000)], LOG.partition(", tool_calls")[0])
-    parts = transcripts(format_messages(log, {}), turns=10).orderBy("part").collect()
+    parts = transcripts(format_messages(log, {}, turns=10)).orderBy("part").collect()
     said = {key: [json.loads(row.json)["messages"] for row in parts if row.conv_id == key] for key in (1, 2, None)}
     assert [[int(turn["content"]) for turn in part] for part in said[1]] == [[*range(n, 25)][:10] for n in (0, 10, 20)]
     assert len(said[None]) == 4 and sum(map(len, said[None])) == 40
     assert len(said[2][0][0]["content"]) == 1_000_000
 
 
+def test_repeats_split_nothing_and_results_reach_their_calls_across_pieces(spark):
+    repeated = [(1, 0, "assistant", "", [call("a")], None), (1, 1, "tool", "a done", None, "a")] * 30
+    tied = [(2, 0, "assistant", "", [call(str(n))], None) for n in range(20)]
+    tied += [(2, 0, "tool", f"{n} done", None, str(n)) for n in range(20)]
+    found = transcripts(format_messages(spark.createDataFrame(repeated + tied, LOG).coalesce(2), TOOLS, 10)).collect()
+    assert [(row.n_messages, row.n_calls) for row in found if row.conv_id == 1] == [(1, 1)]
+    made = [message["tool_calls"][0] for row in found for message in json.loads(row.json)["messages"]]
+    assert len(found) > 2 and len(made) == 21
+    assert all(one["result"] == f"{one['id']} done" for one in made)
+
+
+def test_gathering_transcripts_adds_no_shuffle(spark, capsys):
+    def shuffles(rows):
+        rows.explain()
+        return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+    messages = formatted(spark, [(1, 0, "assistant", "", [call("a")], None)])
+    assert shuffles(transcripts(messages)) == shuffles(messages) > 0
+
+
 def test_empty_log(spark):
     assert transcripts(formatted(spark, [])).count() == 0
