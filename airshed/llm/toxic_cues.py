@@ -7,6 +7,7 @@ than chance or another cue explains. Within toxic documents, words with a cue ar
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.sql import named
-from airshed.llm.words import Spelling, Words, nest, over_texts, owners, pieces, scramble, word_offsets
+from airshed.llm.words import Spelling, Words, bounds_of, nest, over_texts, owners, pieces, scramble, word_offsets
+from airshed.operators.frames import derive
+from airshed.sources.scratch import stage
 
 _PREFIXES = (3, 4, 5, 6, 7, 8)
 _MIN_DOCUMENTS = 3
 # The least odds that a document with the cue is toxic, relative to those of an arbitrary word.
 _MIN_LIFT = 12
-_CANDIDATES = 4000
 # Log-likelihood ratios that accept a cue: in the documents that no other cue explains, or in all.
 # The second is the 5% level, to which Bonferroni's correction for the number of candidates is added.
 _NEW_EVIDENCE, _TOTAL_EVIDENCE = 8.0, 3.0
@@ -59,28 +61,68 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, odds: float) -> np.ndarray:
     return np.where((toxic >= _MIN_DOCUMENTS) & (toxic >= _MIN_LIFT * odds * clean), ratio, 0)
 
 
-def _explain(occurs: np.ndarray, contexts: np.ndarray, clean: np.ndarray, odds: np.ndarray) -> list[int]:
+@dataclass(frozen=True)
+class _Coverage:
+    """Which toxic documents have each candidate, as sparse bitmaps that the words of a copied text share.
+
+    Candidate ``i`` has the bitmap ``bitmap[i]``, whose elements are 64 ``bits`` for each of some ``blocks``
+    of documents. ``places`` holds each document's bit, counted through all blocks.
+    """
+
+    bitmap: np.ndarray
+    bounds: np.ndarray
+    blocks: np.ndarray
+    bits: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, uses: DataFrame, numbers: np.ndarray) -> _Coverage:
+        """From rows of a candidate's ``index`` and a document's ``number``, one of the sorted ``numbers``."""
+        by_block = uses.groupBy("index", *named(block="number DIV 64"))
+        packed = by_block.agg(*named(bits="bit_or(shiftleft(1L, int(number % 64)))"))
+        each = packed.groupBy("index").agg(*named(bitmap="sort_array(collect_list(struct(block, bits)))"))
+        bitmaps, sharing = each.groupBy("bitmap").agg(F.collect_list("index")).toArrow()
+        bitmap = pc.list_parent_indices(sharing).to_numpy()[pc.list_flatten(sharing).to_numpy().argsort()]
+        bounds = bounds_of(pc.list_value_length(bitmaps).to_numpy())
+        blocks, bits = (field.to_numpy() for field in pc.list_flatten(bitmaps).flatten())
+        known, block = np.unique(numbers // 64, return_inverse=True)
+        return cls(bitmap, bounds, known.searchsorted(blocks), bits.view(np.uint64), block * 64 + numbers % 64)
+
+    def documents(self, candidate: int) -> np.ndarray:
+        """Per document, whether it has the candidate."""
+        own = slice(*self.bounds[self.bitmap[candidate] :][:2])
+        packed = np.zeros(self.places[-1] // 64 + 1, "<u8")
+        packed[self.blocks[own]] = self.bits[own]
+        return np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool)[self.places]
+
+    def count(self, among: np.ndarray) -> np.ndarray:
+        """Per candidate, how many of the marked documents have it."""
+        marked = np.zeros((self.places[-1] // 64 + 1) * 64, bool)
+        marked[self.places] = among
+        shared = np.bitwise_count(self.bits & np.packbits(marked, bitorder="little").view("<u8")[self.blocks])
+        return np.add.reduceat(shared, self.bounds[:-1], dtype=np.int64)[self.bitmap]
+
+
+def _explain(coverage: _Coverage, contexts: np.ndarray, clean: np.ndarray, odds: np.ndarray) -> list[int]:
     """Choose among candidates, given which toxic documents have each and what each document adds to chance.
 
     The rare words of a much-copied toxic text are no cues: one real cue explains all its copies,
     and they occur in few distinct ``contexts``.
     """
     chosen: list[int] = []
-    unexplained = np.ones(occurs.shape[1], bool)
-    toxic = occurs.sum(axis=1)
+    unexplained = np.ones(len(odds), bool)
+    toxic = coverage.count(unexplained)
     independent = np.minimum(toxic, contexts) * (contexts >= _MIN_VARIETY * toxic)
-    new, overall = toxic.copy(), _evidence(independent, clean, odds.sum()) - _TOTAL_EVIDENCE - np.log(len(toxic))
+    overall = _evidence(independent, clean, odds.sum()) - _TOTAL_EVIDENCE - np.log(len(toxic))
     while True:
-        fresh = _evidence(new, clean, max(odds[unexplained].sum(), 1e-9)) - _NEW_EVIDENCE
+        fresh = _evidence(coverage.count(unexplained), clean, max(odds[unexplained].sum(), 1e-9)) - _NEW_EVIDENCE
         margin = fresh if fresh.max() >= 0 else overall
         if margin.max() < 0:
             return chosen
         chosen.append(int(margin.argmax()))
-        covered = occurs[chosen[-1]]
-        new -= occurs[:, covered & unexplained].sum(axis=1)
-        elsewhere = toxic - occurs[:, covered].sum(axis=1)
-        overall[elsewhere < _MIN_LIFT * odds[~covered].sum() * clean] = overall[chosen[-1]] = -1
-        unexplained &= ~covered
+        others = ~coverage.documents(chosen[-1])
+        overall[coverage.count(others) < _MIN_LIFT * odds[others].sum() * clean] = overall[chosen[-1]] = -1
+        unexplained &= others
 
 
 def _matches(words: Words, features: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,14 +136,18 @@ def _matches(words: Words, features: np.ndarray, cues: np.ndarray) -> tuple[np.n
 
 
 def find_cues(examples: DataFrame) -> np.ndarray:
-    """The hashes of the cues in a bounded, stored sample of ``(text, label)``."""
-    sizes = dict(examples.groupBy("label").agg(F.sum(F.length("text"))).collect())
+    """The hashes of the cues in a bounded, stored sample of ``(text, label)``.
+
+    Equal examples count once, and every feature with enough documents and lift is weighed.
+    """
+    distinct = stage(derive(examples.select("text", "label").distinct(), number="monotonically_increasing_id()"))
+    sizes = dict(distinct.groupBy("label").agg(F.sum(F.length("text"))).collect())
     if not sizes.get(0) or not sizes.get(1):
         return np.zeros(0, np.int64)
-    partial = examples.select("text", "label").mapInArrow(_document_counts, "cue bigint, toxic bigint, clean bigint")
+    partial = distinct.select("text", "label").mapInArrow(_document_counts, "cue bigint, toxic bigint, clean bigint")
     counts = partial.groupBy("cue").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
     likely = counts.where(f"toxic >= greatest({_MIN_DOCUMENTS}, clean * {_MIN_LIFT * sizes[1] / sizes[0]}D)")
-    candidates = likely.orderBy(F.desc("toxic"), "cue").limit(_CANDIDATES).toArrow()
+    candidates = likely.toArrow().sort_by([("toxic", "descending"), ("cue", "ascending")])
     cues = candidates["cue"].to_numpy()
     if not len(cues):
         return cues
@@ -112,17 +158,20 @@ def find_cues(examples: DataFrame) -> np.ndarray:
         features = word_features(words.vocabulary)
         positions, indices = _matches(words, features, cues)
         pairs, first = np.unique(owners(words.bounds)[positions] * len(cues) + indices, return_index=True)
-        before, after = (features[0, words.codes.take(positions[first] + step, mode="clip")] for step in (-1, 1))
+        hashes, followed = features[0, words.codes], words.followed()
+        before, after = np.zeros((2, len(hashes)), np.uint64)
+        before[followed + 1], after[followed] = hashes[followed], hashes[followed + 1]
+        around = (scramble(before) + after).view(np.int64)
         bounds = pairs.searchsorted(np.arange(len(texts) + 1) * len(cues))
-        return nest(bounds, index=pairs % len(cues), context=(scramble(before) + after).view(np.int64))
+        return nest(bounds, index=pairs % len(cues), context=around[positions[first]])
 
     listed = over_texts(present, "array<struct<index: bigint, context: bigint>>")
-    lengths, found = examples.where("label = 1").select(F.length("text"), listed).toArrow()
-    index, context = (field.to_numpy() for field in pc.list_flatten(found).flatten())
-    occurs = np.zeros((len(cues), len(found)), bool)
-    occurs[index, pc.list_parent_indices(found).to_numpy()] = True
-    contexts = np.bincount(np.unique([index, context], axis=1)[0], minlength=len(cues))
-    return cues[_explain(occurs, contexts, candidates["clean"].to_numpy(), lengths.to_numpy() / sizes[0])]
+    toxic = distinct.where("label = 1")
+    uses = toxic.select("number", listed.alias("found")).selectExpr("number", "inline(found)")
+    numbers, lengths = toxic.select("number", F.length("text")).toArrow().sort_by("number")
+    _, contexts = uses.groupBy("index").agg(F.count_distinct("context")).toArrow().sort_by("index")
+    coverage = _Coverage.of(uses, numbers.to_numpy())
+    return cues[_explain(coverage, contexts.to_numpy(), candidates["clean"].to_numpy(), lengths.to_numpy() / sizes[0])]
 
 
 def with_cue_spans(examples: DataFrame) -> DataFrame:

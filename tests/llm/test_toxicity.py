@@ -1,9 +1,11 @@
 """The toxicity tagger. Its "insults" are nonsense words made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 
+from airshed.llm.toxic_cues import find_cues
 from airshed.llm.toxicity import ToxicityTagger
 from tests.llm.build import by_id, documents, numbered, prose, with_clashes
 
@@ -47,6 +49,24 @@ def test_a_rare_word_of_a_much_copied_toxic_text_is_harmless(spark, tagger):
     assert row.score < 0.1 and not row.spans
 
 
+def test_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    rng = random.Random(1)
+    rare = ["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(3000)]
+    long = " ".join([*rare[:1500], "grawk", *rare[1500:]])
+    toxic = [text_with(i, 1 + i % 3) for i in range(90)] + [long] * 200 + [f"{long} page {i}" for i in range(200)]
+    texts = toxic + [prose(rng, 500) for _ in range(600)]
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts))], LABELS)
+    unseen = [f"bade {word} kilo" for word in (*INSULTS, rare[0], rare[700], rare[-1])]
+    found = by_id(ToxicityTagger.fit(numbered(spark, texts), labels).tag(numbered(spark, unseen)))
+    assert [offending(found[i]) for i in range(len(unseen))] == [[word] for word in INSULTS] + [[]] * 3
+
+
+def test_exact_copies_change_no_cue(spark):
+    rows = [(text_with(i, 0 if i % 3 else 2), int(i % 3 == 0)) for i in range(300)] + [("bade heron kilo", 1)]
+    once, copied = (spark.createDataFrame(rows + rows[-1:] * n, "text string, label int") for n in (0, 200))
+    assert sorted(find_cues(copied)) == sorted(find_cues(once)) != []
+
+
 def test_annotated_spans_teach_words_that_offend_only_together(spark):
     rows = []
     for seed in range(90):
