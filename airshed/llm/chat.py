@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from airshed.functions.sql import literal, named
 from airshed.llm.argument_checks import NO_PROBLEMS, Schema, problem, violations
-from airshed.operators.frames import derive, derive_once, top_per_group, union_all
+from airshed.operators.frames import derive, derive_once, union_all
+from airshed.operators.running import with_total_before
 from airshed.operators.skew import lookup_join
 from airshed.sources.scratch import snapshot, stage
 
@@ -86,28 +87,51 @@ def _judged(calls: DataFrame, owners: DataFrame) -> DataFrame:
     return derive(linked, problems=f"transform(concat({listed}, faults), fault -> coalesce(id, '?') || ': ' || fault)")
 
 
+def _merged(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row for a message, its repeats and its notes; none for a result that a call has taken."""
+    values = {name: f"any_value({name}, true)" for name in rows.columns if name not in keys}
+    return rows.groupBy(*keys).agg(*named(**values)).where("taken IS NULL")
+
+
+def _written(merged: DataFrame) -> DataFrame:
+    """The messages with their ``json``, ``n_calls`` and ``problems``."""
+    arguments = "coalesce(try_parse_json(call.arguments), cast(call.arguments AS variant)) AS arguments"
+    depends_on = "IF(size(call.depends_on) > 0, array_sort(array_distinct(call.depends_on)), NULL) AS depends_on"
+    call = f"struct({arguments}, {depends_on}, call.id, call.name, link.result)"
+    tool_calls = f"zip_with(made, transform(made, link -> calls[link.place]), (link, call) -> {call})"
+    fields = f"struct(coalesce(text, '') AS content, role, tool_call_id, {tool_calls} AS tool_calls)"
+    stray = problem("tool_call_id IS NOT NULL", "concat(tool_call_id, ': stray result')")
+    return derive(
+        merged,
+        json=f"to_json({fields}, map('ignoreNullFields', 'true'))",
+        n_calls="size(calls)",
+        problems=f"concat({stray}, coalesce(flatten(made.problems), {NO_PROBLEMS}))",
+    )
+
+
+def _in_pieces(rows: DataFrame, size: int) -> DataFrame:
+    """Merge messages and notes, and cut each ``_part`` into a ``piece`` per ``size`` messages in transcript order."""
+    written = stage(_written(_merged(rows, "message")))
+    counted = with_total_before(written, ["_part", "turn", "json", "problems", "message"], "1", "_place")
+    placed = stage(counted.select(*rows.columns, "_place"))
+    starts = snapshot(placed.groupBy("_part").agg(*named(_start="min(_place)")))
+    return derive(lookup_join(placed, starts, ["_part"]), piece=f"(_place - _start) DIV {size}")
+
+
 def _by_transcript(log: DataFrame, messages: DataFrame, notes: DataFrame, turns: int) -> DataFrame:
     """Each message once, with its ``part``, its ``piece`` and the columns of the ``notes`` that name it.
 
-    One shuffle removes the repeats, attaches the notes and brings each transcript together. Only in a
-    crowded part are the repeats removed beforehand, so that they neither fill a task nor count towards its pieces.
+    One shuffle removes the repeats, attaches the notes and brings each transcript together. Only a crowded
+    part is merged beforehand: its repeats must not fill a task, and its order depends on the finished messages.
     """
     part = f"floor(turn / {turns})"
     tag = {"_part": f"xxhash64(conv_id, conv_id IS NULL, {part})"}
     crowded = snapshot(log.groupBy(*named(**tag)).count().where(f"count > {turns}").select("_part"))
+    rows = derive(union_all([messages, notes]), part=part, piece="0L")
     if crowded.rows:
-        tagged = derive(messages, **tag)
-        many, few = (lookup_join(tagged, crowded, ["_part"], how) for how in ("left_semi", "left_anti"))
-        distinct = stage(top_per_group(many, ["message"], "turn", 1))
-        pieces = snapshot(distinct.groupBy("_part").agg(*named(pieces=f"ceil(count(*) / {turns})")))
-        sized = lookup_join(union_all([few, distinct, derive(notes, **tag)]), pieces, ["_part"], "left")
-    else:
-        sized = derive(union_all([messages, notes]), pieces="1L")
-
-    dealt = derive(sized, part=part, piece="pmod(xxhash64(message), coalesce(pieces, 1))").repartition(*_TRANSCRIPT)
-    keys = [*_TRANSCRIPT, "turn", "message"]
-    values = {name: f"any_value({name}, true)" for name in messages.columns + notes.columns if name not in keys}
-    return dealt.groupBy(*keys).agg(*named(**values))
+        many, few = (lookup_join(derive(rows, **tag), crowded, ["_part"], how) for how in ("left_semi", "left_anti"))
+        rows = union_all([few, _in_pieces(many, turns)]).select(*rows.columns)
+    return _merged(rows.repartition(*_TRANSCRIPT), *_TRANSCRIPT, "turn", "message")
 
 
 def format_messages(log: DataFrame, tools: Mapping[str, Schema], turns: int = 1024) -> DataFrame:
@@ -118,7 +142,8 @@ def format_messages(log: DataFrame, tools: Mapping[str, Schema], turns: int = 10
     names to the JSON Schema of their arguments. The log is scanned several times, so it must be repeatable.
 
     A conversation is cut into a ``part`` per ``turns`` turn numbers, so none fills a task. Should a part
-    hold more distinct rows than that, through ties or null keys, they are dealt out by ``piece``.
+    hold more messages than that, through ties or null keys, it is cut into a ``piece`` per ``turns``
+    messages, numbered from 0. Joined in that order, the pieces give the transcript of the uncut part.
 
     ``json`` has sorted keys, no white space and no null fields. A call follows the siblings it depends
     on, otherwise keeps its logged order, and holds its result. Calls in or behind a cycle come last.
@@ -136,21 +161,8 @@ def format_messages(log: DataFrame, tools: Mapping[str, Schema], turns: int = 10
     of_message = _judged(calls, owners).groupBy("conv_id", "turn", "message")
     gathered = of_message.agg(*named(made=f"sort_array(collect_list({entry}))"))
     claims = owners.where("result IS NOT NULL").selectExpr("conv_id", "result.turn", "result.message", "true AS taken")
-    whole = _by_transcript(log, messages, union_all([gathered, claims]), turns).where("taken IS NULL")
-
-    arguments = "coalesce(try_parse_json(call.arguments), cast(call.arguments AS variant)) AS arguments"
-    depends_on = "IF(size(call.depends_on) > 0, array_sort(array_distinct(call.depends_on)), NULL) AS depends_on"
-    call = f"struct({arguments}, {depends_on}, call.id, call.name, link.result)"
-    tool_calls = f"zip_with(made, transform(made, link -> calls[link.place]), (link, call) -> {call})"
-    fields = f"struct(coalesce(text, '') AS content, role, tool_call_id, {tool_calls} AS tool_calls)"
-    stray = problem("tool_call_id IS NOT NULL", "concat(tool_call_id, ': stray result')")
-    return whole.selectExpr(
-        *_TRANSCRIPT,
-        "turn",
-        f"to_json({fields}, map('ignoreNullFields', 'true')) AS json",
-        "size(calls) AS n_calls",
-        f"concat({stray}, coalesce(flatten(made.problems), {NO_PROBLEMS})) AS problems",
-    )
+    whole = _by_transcript(log, messages, union_all([gathered, claims]), turns)
+    return _written(whole).select(*_TRANSCRIPT, "turn", "json", "n_calls", "problems")
 
 
 def transcripts(messages: DataFrame) -> DataFrame:

@@ -111,6 +111,25 @@ def test_repeats_split_nothing_and_results_reach_their_calls_across_pieces(spark
     assert all(one["result"] == f"{one['id']} done" for one in made)
 
 
+def test_pieces_join_up_to_the_uncut_transcript(spark):
+    rows = [(key, n % 13, "user", f"line {n}", None, None) for key in (1, None) for n in range(60)]
+    rows += [(1, None, "user", f"unplaced {n}", None, None) for n in range(25)]
+    rows += [(2, n % 2, "assistant", "", [call(str(n))], None) for n in range(25)]
+    rows += [(2, 2 + n, "tool", f"{n} done", None, str(n)) for n in range(20)] + [(3, 0, "user", "alone", None, None)]
+    log = spark.createDataFrame(rows + rows[::3], LOG).coalesce(2)
+    cut, uncut = (transcripts(format_messages(log, TOOLS, turns)).collect() for turns in (10, 1024))
+
+    def joined(found, key):
+        own = sorted((row for row in found if row.conv_id == key), key=lambda row: (row.part is None, *row[1:3]))
+        said = [message for row in own for message in json.loads(row.json)["messages"]]
+        return said, [fault for row in own for fault in row.problems]
+
+    for key in (1, 2, 3, None):
+        assert joined(cut, key) == joined(uncut, key)
+    assert sorted((row.piece, row.n_messages) for row in cut if row.conv_id == 2) == [(0, 10), (1, 10), (2, 5)]
+    assert max(row.n_messages for row in cut) == 10
+
+
 def test_gathering_transcripts_adds_no_shuffle(spark, capsys):
     def shuffles(rows):
         rows.explain()
