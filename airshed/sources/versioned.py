@@ -77,19 +77,9 @@ class VersionedTable:
         self._write(self._conformed(rows), self.latest() + 1, kept={})
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add rows to a table without a key.
-
-        Every 8th version takes in the 7 before it, every 64th the 63 before it, and so on. A read
-        thus opens few folders however long a stream has run, and a row is rewritten only a few times.
-        """
-        if _is_repeat(version, latest := self.latest()):
-            return
-        kept, recent, first = {}, [], _first_taken_in(version)
-        for part, chain in self._contents(latest).items():
-            recent += [(part, held) for held in chain if held >= first]
-            if older := [held for held in chain if held < first]:
-                kept[part] = older
-        self._write(union_all(map(self._conformed, [rows, self._load(recent)])), version, kept)
+        """Add rows to a table without a key. They are written once, to the folder of their version."""
+        if not _is_repeat(version, latest := self.latest()):
+            self._write(self._conformed(rows), version, self._contents(latest))
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None) -> None:
         """Let ``rows`` replace all stored rows with their keys; other keys in ``removed`` are deleted."""
@@ -162,13 +152,6 @@ class VersionedTable:
         files.publish_text(self.spark, self._folder(version, _CONTENTS), json.dumps(sorted(contents.items())))
 
 
-def _first_taken_in(version: int) -> int:
-    span = 1
-    while (version + 1) % (span * _CHANGES_BEFORE_REWRITE) == 0:
-        span *= _CHANGES_BEFORE_REWRITE
-    return version + 1 - span
-
-
 def _is_repeat(version: int, latest: int) -> bool:
     if version < latest:
         raise ValueError(f"Cannot write version {version} after {latest}. Has the stream lost its checkpoint?")

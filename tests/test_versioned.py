@@ -67,7 +67,7 @@ def test_table_without_a_key_appends_each_version_once(spark, tmp_path, rows):
     assert content(log) == [(1, 1), (1, 1)]
 
 
-def test_appended_versions_are_gathered_into_ever_larger_folders(table, rows):
+def test_appended_rows_stay_in_the_folder_of_their_version(table, rows):
     log, versions = replace(table, key=()), [0, 1, 7, 8, 15, 16, 63, 64]
     for version in versions:
         log.append(rows((1, version), (1, version)), version)
@@ -75,9 +75,9 @@ def test_appended_versions_are_gathered_into_ever_larger_folders(table, rows):
     def folders(before):
         return sorted({int(Path(file).parts[-3]) for file in log.read(before).inputFiles()})
 
-    assert [folders(before) for before in (7, 8, 17, None)] == [[0, 1], [7], [7, 15, 16], [63, 64]]
+    assert [folders(before) for before in (7, 8, 17, None)] == [versions[:2], versions[:3], versions[:6], versions]
     assert content(log) == [(1, version) for version in sorted(versions * 2)]
-    assert [int(Path(folder).name) for folder in log.superseded_folders()] == versions[:-2]
+    assert log.superseded_folders() == []
 
 
 def test_partitions_are_read_and_rewritten_on_their_own(table, rows):
