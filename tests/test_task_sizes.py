@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, plan_of, run_sql
 WITH_SQL = [
     "stuck_sensor_runs",
     "repeated_reading_audit",
+    "monthly_aggregates_refresh",
 ]
 WITHOUT_SQL = [
 ]
