@@ -15,6 +15,7 @@ WITH_SQL = [
     "stuck_sensor_runs",
     "repeated_reading_audit",
     "monthly_aggregates_refresh",
+    "pollutant_correlations",
 ]
 WITHOUT_SQL = [
 ]
