@@ -18,6 +18,7 @@ WITH_SQL = [
     "pollutant_correlations",
 ]
 WITHOUT_SQL = [
+    "next_day_exceedance_forecast",
 ]
 DIVIDED_BY_VALUE = [
     "stuck_sensor_runs",
