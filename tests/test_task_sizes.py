@@ -19,6 +19,7 @@ WITH_SQL = [
 ]
 WITHOUT_SQL = [
     "next_day_exceedance_forecast",
+    "regional_episodes",
 ]
 DIVIDED_BY_VALUE = [
     "stuck_sensor_runs",
