@@ -17,6 +17,7 @@ WITH_SQL = [
     "monthly_aggregates_refresh",
     "pollutant_correlations",
     "rolling_station_means",
+    "pm25_estimation",
 ]
 WITHOUT_SQL = [
     "next_day_exceedance_forecast",
