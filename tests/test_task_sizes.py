@@ -18,6 +18,7 @@ WITH_SQL = [
     "pollutant_correlations",
     "rolling_station_means",
     "pm25_estimation",
+    "measurement_upsert",
 ]
 WITHOUT_SQL = [
     "next_day_exceedance_forecast",
