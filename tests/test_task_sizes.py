@@ -19,6 +19,7 @@ WITH_SQL = [
     "rolling_station_means",
     "pm25_estimation",
     "measurement_upsert",
+    "bi_csv_export",
 ]
 WITHOUT_SQL = [
     "next_day_exceedance_forecast",
