@@ -22,6 +22,7 @@ WITH_SQL = [
     "bi_csv_export",
     "pollution_episodes",
     "annual_exceedance_days",
+    "country_daily_series",
 ]
 WITHOUT_SQL = [
     "next_day_exceedance_forecast",
