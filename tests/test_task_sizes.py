@@ -23,6 +23,7 @@ WITH_SQL = [
     "pollution_episodes",
     "annual_exceedance_days",
     "country_daily_series",
+    "outlier_neighbour_review",
 ]
 WITHOUT_SQL = [
     "next_day_exceedance_forecast",
