@@ -24,6 +24,7 @@ WITH_SQL = [
     "annual_exceedance_days",
     "country_daily_series",
     "outlier_neighbour_review",
+    "station_daily_means",
 ]
 WITHOUT_SQL = [
     "next_day_exceedance_forecast",
