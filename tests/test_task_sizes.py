@@ -29,6 +29,7 @@ WITH_SQL = [
 WITHOUT_SQL = [
     "next_day_exceedance_forecast",
     "regional_episodes",
+    "network_adjusted_levels",
 ]
 DIVIDED_BY_VALUE = [
     "stuck_sensor_runs",
