@@ -25,6 +25,7 @@ WITH_SQL = [
     "country_daily_series",
     "outlier_neighbour_review",
     "station_daily_means",
+    "country_episodes",
 ]
 WITHOUT_SQL = [
     "next_day_exceedance_forecast",
