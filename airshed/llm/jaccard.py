@@ -24,6 +24,7 @@ from airshed.functions.sql import named
 from airshed.llm.rows import attach, settle_repeats
 from airshed.llm.set_relations import CANDIDATES, LINKS, candidate_families, linked_packs
 from airshed.llm.shingles import SHINGLES_PER_EXTRA, SUMMARY, ShingleOrder, as_lists, shingle_sets
+from airshed.llm.task_memory import releasing
 from airshed.llm.words import TEXT, over_texts
 from airshed.operators.components import connected_components
 from airshed.operators.frames import derive, derive_once
@@ -229,7 +230,7 @@ class JaccardJoin:
         tiled = homed.selectExpr("*", f"inline(IF(reach >= size, array_union({along}, {down}), {along}))")
         entry = "struct(family, size, reach, previous, x = row AS probing, y = column AND reach >= size AS indexed)"
         tiles = tiled.groupBy("shingle", "x", "y").agg(*named(entries=f"collect_list({entry})"))
-        return stage(tiles.select("entries").mapInArrow(candidate_families, CANDIDATES).distinct())
+        return stage(tiles.select("entries").mapInArrow(releasing(candidate_families), CANDIDATES).distinct())
 
     def _linked(self, pairs: DataFrame) -> DataFrame:
         """Compare pairs of families, pack by pack."""
@@ -241,4 +242,4 @@ class JaccardJoin:
         met = both.where("family <> other OR pack <= its_pack")
         same = "family = other AND pack = its_pack AS same"
         ready = met.selectExpr("family", "other", same, "members", "its_members", "base", "its_base")
-        return ready.mapInArrow(partial(linked_packs, width=self.width, threshold=self._ratio), LINKS)
+        return ready.mapInArrow(releasing(partial(linked_packs, width=self.width, threshold=self._ratio)), LINKS)

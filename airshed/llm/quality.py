@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from airshed.llm.learning import binary_labels, descend, labelled_texts, sigmoid
 from airshed.llm.rows import bounded_sample
+from airshed.llm.task_memory import releasing
 from airshed.llm.words import TEXT, Spelling, Words, bucket_of, over_texts, pieces, ranges
 
 _WORD_SLOTS, _SHAPE_SLOTS = 1 << 14, 1 << 11
@@ -67,7 +68,7 @@ class WordVectors:
             yield pa.record_batch([used, *sums[used].T], columns)
 
         schema = ", ".join(f"{name} bigint" for name in columns)
-        partial = documents.selectExpr(f"{TEXT} AS text").mapInArrow(partial_sums, schema)
+        partial = documents.selectExpr(f"{TEXT} AS text").mapInArrow(releasing(partial_sums), schema)
         slot, *totals = (column.to_numpy() for column in partial.groupBy("slot").sum(*columns[1:]).toArrow())
         table = np.zeros((_SLOTS, _DIMENSIONS))
         table[slot] = np.column_stack(totals)

@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from airshed.functions.sql import named
+from airshed.llm.task_memory import releasing
 from airshed.llm.words import TEXT, Spelling, Words, bounds_of, owners, pieces, scramble
 from airshed.sources.scratch import stage
 
@@ -23,6 +25,7 @@ SUMMARY = "size bigint, digest binary, prefix array<bigint>"
 SHINGLES_PER_EXTRA = 64
 
 _MAX_COMMON = 1 << 20
+_SHINGLES_AT_ONCE, _SETS_AT_ONCE = 5 << 20, 100_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,6 +58,28 @@ def as_lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds_of(np.array([len(array) for array in arrays], int)), flat)
 
 
+def _recurring(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The shingles that recur among the distinct sets of each run of texts, however those are batched."""
+    digests, held = set(), bytearray()
+
+    def repeated() -> pa.RecordBatch:
+        seen = np.frombuffer(held, np.int64)
+        seen.sort()
+        shingle, repeats = np.unique(seen[1:][seen[1:] == seen[:-1]], return_counts=True)
+        return pa.record_batch({"shingle": shingle, "repeats": repeats})
+
+    for piece in (piece for batch in batches for piece in pieces(batch["text"])):
+        for own in shingle_sets(piece.unique(), width):
+            content = own.tobytes()
+            if hash(content) not in digests:
+                digests.add(hash(content))
+                held += content
+        if len(held) // 8 >= _SHINGLES_AT_ONCE or len(digests) >= _SETS_AT_ONCE:
+            yield repeated()
+            digests, held = set(), bytearray()
+    yield repeated()
+
+
 @dataclass(frozen=True)
 class ShingleOrder:
     """Orders shingles by a grade of commonness, then by hash. Shingles not in ``common`` have grade 0.
@@ -67,22 +92,15 @@ class ShingleOrder:
 
     @classmethod
     def fit(cls, documents: DataFrame, width: int) -> ShingleOrder:
-        """Grade shingles by how often they recur within a batch, summed over all documents.
+        """Grade shingles by how often they recur within a run of texts, summed over all documents.
 
         The mass of unique shingles is thus never shuffled. The highest grades that together hold
         at most a million shingles are kept.
         """
-
-        def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in pieces(batch["text"].unique(), 32 << 20):
-                    seen = np.concatenate([own for piece in pieces(part) for own in shingle_sets(piece, width)])
-                    seen.sort()
-                    shingle, repeats = np.unique(seen[1:][seen[1:] == seen[:-1]], return_counts=True)
-                    yield pa.record_batch({"shingle": shingle, "repeats": repeats})
-
-        partial = documents.selectExpr(f"{TEXT} AS text").mapInArrow(recurring, "shingle bigint, repeats bigint")
-        graded = stage(partial.groupBy("shingle").agg(*named(grade="tinyint(1 + log2(sum(repeats)))")))
+        recurring = partial(_recurring, width=width)
+        texts = documents.selectExpr(f"{TEXT} AS text")
+        counted = texts.mapInArrow(releasing(recurring), "shingle bigint, repeats bigint")
+        graded = stage(counted.groupBy("shingle").agg(*named(grade="tinyint(1 + log2(sum(repeats)))")))
         sizes = dict(graded.groupBy("grade").count().collect())
         fitting = [grade for grade in sizes if sum(n for other, n in sizes.items() if other >= grade) <= _MAX_COMMON]
         kept = graded.where(f"grade >= {min(fitting, default=127)}").toArrow().sort_by("shingle")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from airshed.functions.sql import named
 from airshed.llm import task_files
 from airshed.llm.encoding import Encoder, WordEncoder
+from airshed.llm.task_memory import release_freed, releasing
 from airshed.llm.wavelet import BitPlane, WaveletMatrix, plane_words
 from airshed.llm.words import TEXT, bounds_of, pieces
 from airshed.operators.running import with_total_before
@@ -72,10 +73,11 @@ def _shards(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, sh
 
     def build(parts: list[tuple]) -> Shard:
         # Arrow keeps what encoding freed for itself, while the matrix is built in NumPy's memory.
-        pa.default_memory_pool().release_unused()
+        release_freed()
         doc_ids, lengths, tokens = zip(*parts, strict=True)
-        matrix = WaveletMatrix.of(np.concatenate(tokens))
-        return Shard(pa.concat_arrays(doc_ids), bounds_of(np.concatenate(lengths)), matrix)
+        parts.clear()
+        tokens = np.concatenate(tokens)
+        return Shard(pa.concat_arrays(doc_ids), bounds_of(np.concatenate(lengths)), WaveletMatrix.of(tokens))
 
     parts, room = [], shard_tokens
     for batch in batches:
@@ -137,7 +139,7 @@ class TokenShards:
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text").repartitionByRange(*order)
         in_order = texts.sortWithinPartitions(*order).selectExpr("doc_id", f"{TEXT} AS text")
-        written = checkpoint(in_order.mapInArrow(write_shards, "file string, n_tokens bigint"))
+        written = checkpoint(in_order.mapInArrow(releasing(write_shards), "file string, n_tokens bigint"))
         with_total_before(written, ["file"], "n_tokens", "start").write.parquet(files.child(target, _MANIFEST))
         return cls(spark, target)
 
@@ -199,8 +201,9 @@ class TokenShards:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
                 with task_files.open_file(f"{folder}/{entry['file']}") as stream:
                     yield pa.record_batch(answer(Shard.from_bytes(stream.read()), entry["start"]))
+                release_freed()
 
         # A manifest row is tiny but stands for a whole shard, so Spark must not size the tasks by it.
         shards = manifest.count()
         tasks = max(min(shards, 4 * self.spark.sparkContext.defaultParallelism), shards // 16, 1)
-        return manifest.repartition(tasks).mapInArrow(open_shards, schema)
+        return manifest.repartition(tasks).mapInArrow(releasing(open_shards), schema)

@@ -28,6 +28,14 @@ def _runs(values: np.ndarray, size: int = _RUN) -> list[np.ndarray]:
     return [values[start : start + size] for start in range(0, max(len(values), 1), size)]
 
 
+def _looked_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]``, without a second copy of either the places or the result."""
+    found = np.empty(len(places), table.dtype)
+    for run, target in zip(_runs(places), _runs(found), strict=True):
+        table.take(run, out=target)
+    return found
+
+
 class BitPlane:
     """Bits with rank in constant and select in logarithmic time."""
 
@@ -92,17 +100,28 @@ class WaveletMatrix:
         numbers = np.zeros(len(uses), np.min_scalar_type(len(symbols)))
         numbers[symbols] = np.arange(len(symbols))
 
-        values, planes = np.concatenate([numbers.take(run) for run in _runs(tokens)]), []
+        values, planes = _looked_up(numbers, tokens), []
+        bits = np.empty(len(tokens), bool)
         for level in reversed(range(max(len(symbols) - 1, 0).bit_length())):
-            bits = np.concatenate([run & (1 << level) != 0 for run in _runs(values)])
+            # The zeros move up in place, so only the ones are held aside.
+            ones, filled = [], 0
+            for run, own in zip(_runs(values), _runs(bits), strict=True):
+                np.not_equal(run & (1 << level), 0, out=own)
+                ones.append(run.compress(own))
+                zeros = run.compress(~own)
+                values[filled : filled + len(zeros)] = zeros
+                filled += len(zeros)
+            np.concatenate(ones, out=values[filled:])
             planes.append(BitPlane.of(bits))
-            runs = list(zip(_runs(values), _runs(bits), strict=True))
-            np.concatenate([run.compress(own == bit) for bit in (False, True) for run, own in runs], out=values)
         return cls(len(tokens), symbols.astype("<u4"), planes)
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, by undoing the sorts from the last plane to the first."""
-        values, restored = np.zeros((2, self.length), np.min_scalar_type(len(self.symbols)))
+        return _looked_up(self.symbols, self._numbers())
+
+    def _numbers(self) -> np.ndarray:
+        values = np.zeros(self.length, np.min_scalar_type(len(self.symbols)))
+        restored = np.empty_like(values)
         for level, plane in enumerate(reversed(self.planes)):
             values[plane.zeros :] |= 1 << level
             cursors = [0, plane.zeros]
@@ -111,7 +130,7 @@ class WaveletMatrix:
                     run[places] = values[cursors[bit] : cursors[bit] + len(places)]
                     cursors[bit] += len(places)
             values, restored = restored, values
-        return np.concatenate([self.symbols.take(run) for run in _runs(values)])
+        return values
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The tokens at some positions, without restoring the others."""

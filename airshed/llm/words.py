@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airshed.llm.task_memory import release_freed
+
 WORD = r"[^\x20\x09-\x0D]+"
 # A text as tasks get it: never null, and always valid UTF-8.
 TEXT = "coalesce(make_valid_utf8(text), '')"
@@ -134,6 +136,8 @@ def over_texts(
     """A column that holds ``compute`` of a text column, applied piece by piece."""
 
     def in_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(piece) for piece in pieces(texts, size)])
+        computed = pa.concat_arrays([compute(piece) for piece in pieces(texts, size)])
+        release_freed()
+        return computed
 
     return F.arrow_udf(in_pieces, returns)(F.expr(column))

@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and
 the benchmark. All but the last return rows of ``docs`` with their columns unchanged, whatever those
-are named, and give no rows for none.
+are named, and give no rows for none. Those that hand texts to Python workers lower the session's
+Arrow batch size, unless it has chosen one.
 """
 
 from __future__ import annotations
@@ -12,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.llm import recipe
 from airshed.llm.decontamination import drop_contaminated
 from airshed.llm.jaccard import JaccardJoin
+from airshed.llm.task_memory import prefer_small_batches
 from airshed.sources.scratch import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the folder's quality classifier rejects, null and empty texts among them."""
+    prefer_small_batches(spark)
     return recipe.quality_classifier(spark, sf_dir).keep(docs, recipe.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Rows without words or id are in no group."""
+    prefer_small_batches(spark)
     return JaccardJoin(docs).deduplicated()
 
 
@@ -37,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
     """Write every row to token shards, copies and empty texts too, and describe each as it reads back."""
+    prefer_small_batches(spark)
     return recipe.token_shards(docs, target).documents(with_ids=False)
 
 
