@@ -6,9 +6,11 @@ from contextlib import contextmanager
 import pytest
 
 from airshed.operators.skew import split_crowded
+from airshed.plans.episodes import regional_episodes
 from airshed.queries import catalog
 from airshed.queries.sql import statement
 from airshed.session import MAX_GROUP_ROWS, ROWS_PER_TASK, session_settings
+from tests.build import values_of
 from tests.compare import assert_same_rows, plan_of, run_sql
 
 WITH_SQL = [
@@ -84,3 +86,17 @@ def test_tasks_keep_their_size_through_a_join_that_cannot_be_broadcast(spark, sm
     assert_same_rows(joined, rows.join(table, "key", how))
     sizes = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert sizes.selectExpr("max(count)").first()[0] < 500
+
+
+def test_cell_days_are_summed_in_as_many_tasks_as_they_need(spark):
+    days = spark.range(0, 200, 1, 2).selectExpr(
+        "'pm25' AS parameter",
+        "date_add(DATE '2023-03-30', int(id % 4)) AS date",
+        "50.5D AS latitude",
+        "double(2 * (id DIV 8)) AS longitude",
+        "20D AS daily_mean",
+        "1 AS above_who",
+    )
+    with session_settings(spark, {ROWS_PER_TASK: 10}), stage_widths(spark) as widths:
+        assert values_of(regional_episodes(days, 200), "origin_lon", "cell_days") == [(2 * n, 4) for n in range(25)]
+    assert max(widths) >= 20
