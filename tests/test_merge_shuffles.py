@@ -3,11 +3,12 @@
 import pytest
 
 from airshed.operators.skew import dated_lookup_join
-from airshed.session import MAX_BROADCAST_BYTES, session_settings
-from airshed.sources.scratch import snapshot
+from airshed.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK, session_settings
+from airshed.sources.scratch import snapshot, stage
 from airshed.sources.versioned import VersionedTable
 from tests.build import values_of
 from tests.compare import assert_same_rows, plan_of
+from tests.test_task_sizes import stage_widths
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -30,3 +31,14 @@ def test_rows_without_a_key_are_not_joined_to_the_changes(spark, tmp_path, small
     assert values_of(table.read(), "key", "value") == [(None, 0), (None, 1), (2, 2), (3, -3), (4, -4), (5, -5)]
     scans = [line for line in plan_of(table.read()).splitlines() if "struct<key:int,value:int" in line]
     assert any("isnull(key" in line for line in scans)
+
+
+def test_a_large_table_is_first_written_in_small_tasks_without_a_shuffle(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"), {"key": "bigint"}, ["key"], "int(key % 3)")
+    rows = stage(spark.range(0, 2000, 1, 20).toDF("key"))
+    with session_settings(spark, {ROWS_PER_TASK: 100}), stage_widths(spark) as widths:
+        table.overwrite(rows, 2000)
+    assert len(widths) == 1 and widths[0] >= 20
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.read(partitions={1}), rows.where("key % 3 = 1"))
