@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from airshed.operators.skew import spread_by
 from airshed.plans.levels import adjusted_levels, station_months
 from airshed.session import ROWS_PER_TASK, session_settings
 from airshed.sources.scratch import stage
@@ -27,3 +28,29 @@ def test_patterns_of_months_are_summed_in_as_many_tasks_as_they_need(spark):
     [tasks] = re.findall(r"Exchange hashpartitioning\(.*start#.*, (\d+)\), ", plan_of(levels))
     assert int(tasks) >= 96
     assert values_of(levels, "level") == pytest.approx([32, 42, 52, 62, 72, 82])
+
+
+def test_one_month_of_a_large_country_is_shared_among_tasks(spark, monkeypatch):
+    # All 1,024 ids are odd, so every station reports in January, each with its own choice of ten more months.
+    slots = spark.range(1024 * 11).selectExpr("2 * (id DIV 11) + 1 AS location_id", "int(id % 11) AS slot")
+    days = slots.where("bit_get(location_id, slot) = 1").selectExpr(
+        "location_id",
+        "'pm25' AS parameter",
+        "make_date(2023, slot + 1, 1) AS date",
+        "double(10 * slot + location_id) AS daily_mean",
+    )
+    months = stage(station_months(days).selectExpr("*", "'PL' AS country_code"))
+    shuffled = []
+
+    def recording(*arguments):
+        shuffled.append(spread_by(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr("airshed.plans.levels.spread_by", recording)
+    with session_settings(spark, {ROWS_PER_TASK: 48}):
+        levels = adjusted_levels(months, months.count())
+    [placed] = shuffled
+    sizes = placed.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert sizes.selectExpr("max(count)").first()[0] < 512
+    found = values_of(levels, "month", "stations", "level")
+    assert found == [(slot + 1, 512 if slot else 1024, pytest.approx(1024 + 10 * slot)) for slot in range(11)]
