@@ -1,11 +1,13 @@
 """Publishing a large table does not make a task hold a large share of it."""
 
 import time
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
 
-from airshed.jobs.preprocess import CleaningRun
+from airshed.config import FULL
+from airshed.jobs.preprocess import CleaningRun, run_preprocess
 from airshed.queries.sql import statement
 from airshed.session import session_settings, small_splits
 from airshed.sources.formats import write_parquet
@@ -56,6 +58,14 @@ def test_exports_scan_the_archive_in_small_splits(spark, tiny, large_files, tmp_
     assert_same_rows(exports["measurements_daily"], run_sql(statement("bi_csv_export"), tiny))
 
 
+def test_a_whole_run_scans_in_small_splits_whether_or_not_it_exports(spark, tiny, large_files, tmp_path):
+    with stage_widths(spark) as widths:
+        run = run_preprocess(spark, large_files, str(tmp_path / "out"), replace(FULL, bi_exports=False))
+    assert max(widths) >= FILES
+    assert spark.conf.get(SPLIT_BYTES, None) is None
+    assert_same_rows(run.monthly(), run_sql(statement("monthly_country_aggregates"), tiny))
+
+
 def test_a_chosen_split_size_is_kept(spark):
     with session_settings(spark, {SPLIT_BYTES: "64m"}), small_splits(spark):
         assert spark.conf.get(SPLIT_BYTES) == "64m"
